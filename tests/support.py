@@ -2,13 +2,17 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 
 from tickstrata.sources import schemas
 from tickstrata.sources.literal import literal_table
+from tickstrata.sources.manifest import Manifest
 
 DATASETS = ("api_responses", "topic_messages", "bronze_messages", "price_ticks", "listed_assets", "events")
 
@@ -77,3 +81,19 @@ def tick(message_id, time, price, asset="bitcoin", currency="USD", volume=1.0, l
 
 def silver_rows(spark, *ticks):
     return literal_table(spark, ticks, schemas.SILVER)
+
+
+@contextmanager
+def crash_at_commit(table, after=False):
+    """Expect the block to die just before, or just after, its first commit to ``<layer>/<name>``."""
+    publish = Manifest.publish
+
+    def crashing(manifest, *arguments, **options):
+        hit = manifest.data.path.endswith(f"/{table}/data")
+        if after or not hit:
+            publish(manifest, *arguments, **options)
+        if hit:
+            raise RuntimeError("simulated crash")
+
+    with mock.patch.object(Manifest, "publish", crashing), pytest.raises(Exception, match="simulated crash"):
+        yield
