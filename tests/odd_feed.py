@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 
 from tests.support import DATASETS, payload, tick, utc
 
-ODD_NAMES = ["", " ", " Padded ", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "cr\ronly", "\\N", "null", "back\\", "é🚀", "￮"]
+ODD_NAMES = ["", " ", " Padded ", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "cr\ronly", "\\N", "null", "back\\"]
+ODD_NAMES += ["é🚀", "￮"]
 ODD_NUMBERS = [None, math.nan, math.inf, 0.0, -0.0, -3.0, 1e-12, 500000.0, 500000.1]
 ODD_PAYLOADS = [
     None,
@@ -30,7 +31,12 @@ ODD_PAYLOADS = [
     payload().replace('"', "'"),
     f"\n {payload()}\n",
     payload(asset=7),
+    payload(asset="7"),
+    payload(asset=-1.5e300),
+    payload(asset=True),
+    payload(asset="true"),
     payload(asset={"name": "bitcoin"}),
+    payload(asset='{"name":"bitcoin"}'),
     payload(aud="150.0", usd=True),
     payload(aud="NaN", usd=[1]),
     payload(aud=0, usd=500000),
@@ -45,6 +51,11 @@ ODD_PAYLOADS = [
     payload(price_eur=90, volume_eur=9.5),
     payload(price_eur="90"),
     payload().replace("asset", "Asset"),
+    payload().replace("+00:00", ""),
+    payload().replace("2026-02-26T13:16:00+00:00", "2026-02-27T00:16:00.5+11:00"),
+    '{"smoke_test": true, "id": "probe", "timestamp": 1773964800.25}',
+    '{"smoke\\u005ftest": true, "id": 5, "timestamp": "soon"}',
+    '{"smoke_test": "true", "id": "no probe"}',
 ]
 
 
@@ -76,7 +87,8 @@ def _ticks(chance):
 
     def message(asset, time, price, volume=1.0, currencies=("AUD", "USD"), rate=1.5):
         message_id = chance.choice(["", "x", "é"]) + str(next(numbers))
-        landed = utc(*max(time, datetime(2026, 1, 1)).timetuple()[:4]) + timedelta(hours=chance.choice([-9, -9, -8, 70]))
+        lag = timedelta(hours=chance.choice([-9, -9, -8, 70]))
+        landed = utc(*max(time, datetime(2026, 1, 1)).timetuple()[:4]) + lag
         for currency in currencies:
             quoted = price * rate if price and currency == "AUD" else price
             yield tick(message_id, time, quoted, asset, currency, volume, min(landed, utc(2026, 3, 7)))
@@ -87,7 +99,8 @@ def _ticks(chance):
         time += timedelta(microseconds=chance.choice([0, 0, 1, 999_999, 60e6, 300e6, 600e6]))
         price *= chance.choice([1, 1, 1.004, 0.996, 1.06, 0.94])
         spiked = price * chance.choice([1] * 20 + [3, 9, 40, 0.2])
-        yield from message("walk", time, spiked, chance.choice([5.0, 7.0, *ODD_NUMBERS]), rate=chance.uniform(1.48, 1.52))
+        volume = chance.choice([5.0, 7.0, *ODD_NUMBERS])
+        yield from message("walk", time, spiked, volume, rate=chance.uniform(1.48, 1.52))
     for _ in range(120):
         yield from message("stuck", datetime(2026, 2, 9, 23, 59, 59), chance.choice([1.0, 1.0, 1.0, 1.02]))
     for step in range(150):
@@ -103,7 +116,8 @@ def _ticks(chance):
     # Neighbours in the chain are strongly correlated and its ends are not; two series never vary.
     prices = [10.0] * 8
     for day in range(60):
-        time, market = datetime(2026, 1, 1, 12) + timedelta(days=day), complex(chance.gauss(0, 0.03), chance.gauss(0, 0.03))
+        time = datetime(2026, 1, 1, 12) + timedelta(days=day)
+        market = complex(chance.gauss(0, 0.03), chance.gauss(0, 0.03))
         for link, name in enumerate((5, 2, 7, 0, 4, 6, 1, 3)):
             prices[link] *= math.exp((market * 1j ** (link / 4)).real)
             if chance.random() < 0.95:
@@ -124,7 +138,8 @@ def _bronze(chance):
         # Corrections around the night on which daylight saving ends.
         seconds = int(utc(2026, 4, 4, 15).timestamp()) + chance.choice([-90000, 0, 1800, 3600, 5400, 90000])
         landed = utc(2026, 4, 3, 15) + timedelta(hours=2 * number)
-        delivery = f"fix{number % 17}", payload(chance.choice(["bitcoin", "walk"]), usd=number, seconds=seconds), landed, landed
+        text = payload(chance.choice(["bitcoin", "walk"]), usd=number, seconds=seconds)
+        delivery = f"fix{number % 17}", text, landed, landed
         yield from [delivery] * chance.choice([1, 1, 3])
     for text, day in ((payload(), 10), (None, 11), ("", 12)):
         yield "blanked", text, utc(2026, 3, 9), utc(2026, 3, day)
@@ -164,16 +179,18 @@ def _responses(chance):
         "[1]",
     ]
     bodies = [f'{{"a": {each}, "b": {entry(usd=number + 1)}}}' for number, each in enumerate(entries)]
-    bodies += [f'{{"a": {entry()}, "b": {{}}, "a": {{}}, "b": {entry(aud=9)}}}', f'{{"a": {entry()}}} x', "{}", "[]", None]
+    bodies += [f'{{"a": {entry()}, "b": {{}}, "a": {{}}, "b": {entry(aud=9)}}}']
+    bodies += [f'{{"a": {entry()}}} x', "{}", "[]", None]
     bodies += [f"{{{json.dumps(name)}: {entry()}}}" for name in ODD_NAMES]
     for number, body in enumerate(bodies):
         requested = chance.choice(["a,b", "a,b", "a,a,,b, a", "null,c", "", None])
         status = 200 if number < len(bodies) - 2 else chance.choice([None, 503])
-        yield 999_990 + number, utc(2025, 10, 4, 23, 59, 59, number), chance.choice(["prd", None]), requested, "aud,usd", status, body
+        polled_at = utc(2025, 10, 4, 23, 59, 59, number)
+        yield 999_990 + number, polled_at, chance.choice(["prd", None]), requested, "aud,usd", status, body
 
 
 def _events(chance):
-    times = [None, datetime(2026, 3, 8, 2, 30), datetime(2026, 4, 4, 15, 30), datetime(2026, 4, 4, 16, 10), datetime(2026, 4, 4, 13)]
+    times = [None, datetime(2026, 3, 8, 2, 30), *[datetime(2026, 4, 4, *at) for at in ((15, 30), (16, 10), (13, 0))]]
     for _ in range(60):
         value = chance.choice([None, math.nan, 1.0, 2.0, 3.0])
         yield -chance.randrange(1, 30), chance.choice(times), 1, chance.choice([None, "view", "View"]), value, None

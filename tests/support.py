@@ -31,7 +31,8 @@ def run_sql(sql, data_dir):
 def records(rows):
     """A DataFrame or Arrow table as dicts, with instants in UTC."""
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
-    in_utc = [each.with_type(pa.timestamp("us", "UTC")) if getattr(each.type, "tz", None) else each for each in table.schema]
+    instant = pa.timestamp("us", "UTC")
+    in_utc = [each.with_type(instant) if getattr(each.type, "tz", None) else each for each in table.schema]
     return table.cast(pa.schema(in_utc)).to_pylist()
 
 

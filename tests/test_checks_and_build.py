@@ -14,7 +14,8 @@ NOW = utc(2026, 3, 1, 12)
 
 
 def test_each_kind_of_check_counts_its_failures(spark):
-    values = [("a", 0.0, 1.0), ("a", 10.0, 1.0), ("a", 10.5, 20.0), ("B", math.nan, None), (None, None, 1.0), (None, -1.0, 1.0)]
+    values = [("a", 0.0, 1.0), ("a", 10.0, 1.0), ("a", 10.5, 20.0), ("B", math.nan, None)]
+    values += [(None, None, 1.0), (None, -1.0, 1.0)]
     rows = literal_table(spark, values, "id string, low double, high double")
     declared = [
         checks.Unique("unique", "id"),
@@ -35,7 +36,8 @@ def test_each_kind_of_check_counts_its_failures(spark):
 
 def test_recency_passes_at_its_limit_and_on_an_empty_table(spark):
     hour = timedelta(hours=1)
-    declared = [checks.Recency(name, "_ingested_at", age, NOW) for name, age in (("at", hour), ("past", hour - hour.resolution))]
+    limits = {"at": hour, "past": hour - hour.resolution}
+    declared = [checks.Recency(name, "_ingested_at", age, NOW) for name, age in limits.items()]
     assert checks.run_checks(bronze_rows(spark, ("1", "", NOW - hour)), declared).failed == ["past"]
     assert checks.run_checks(bronze_rows(spark), declared).passed
 
@@ -60,3 +62,14 @@ def test_failed_silver_stays_written_and_gold_stays_as_it_was(spark, warehouse):
     recorded = warehouse.table("audit", "check_results").read()
     assert recorded.count() == (1 + 7 + 9) + (1 + 7)
     assert tuples(recorded.where("status = 'fail'")) == [("asset_accepted", 2, "fail", "dev.silver.prices", NOW)]
+
+
+def test_failing_rows_are_named_once_per_check(spark):
+    rows = literal_table(spark, [("a", -1.0), ("a", 1.0), ("b", None), (None, 2.0)], "id string, price double")
+    declared = [checks.Unique("unique", "id"), checks.not_null("has id", "id"), checks.between("positive", "price", 0)]
+    assert tuples(checks.failing_rows(rows, declared)) == [
+        ("a", -1.0, "positive"),
+        ("a", -1.0, "unique"),
+        ("a", 1.0, "unique"),
+        (None, 2.0, "has id"),
+    ]

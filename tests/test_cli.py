@@ -25,7 +25,8 @@ def run(tmp_path):
 def publish(run, tmp_path):
     def one_poll(asset):
         entry = {"aud": 3, "aud_24h_vol": 30, "usd": 2, "usd_24h_vol": 20, "last_updated_at": 1772111752}
-        poll = {"poll_id": 1, "polled_at": "2026-02-26T13:16:00Z", "http_status": 200, "body": json.dumps({asset: entry})}
+        body = json.dumps({asset: entry})
+        poll = {"poll_id": 1, "polled_at": "2026-02-26T13:16:00Z", "http_status": 200, "body": body}
         (tmp_path / asset).mkdir()
         (tmp_path / asset / "polls.json").write_text(json.dumps(poll))
         assert run("publish", tmp_path / "topic", "--responses", tmp_path / asset) == 0
@@ -60,11 +61,26 @@ def test_maintenance_commands_work_on_one_warehouse(spark, run, publish, tmp_pat
     assert assets_after("quarantine", "--listed", listed, table=warehouse.silver) == {"bitcoin"}
     assert assets_after("gold", "--full-refresh") == {"bitcoin"}
     assert assets_after("stream-silver", table=warehouse.silver) == both
-    assert assets_after("live", "latest", "--topic", tmp_path / "topic", table=warehouse.table("gold", "live_latest_prices")) == both
+    live = warehouse.table("gold", "live_latest_prices")
+    assert assets_after("live", "latest", "--topic", tmp_path / "topic", table=live) == both
     assert run("archive", *always) == run("add-currency", "EUR") == run("export", "--listed", listed) == 0
     assert list(Path(capsys.readouterr().out.splitlines()[-1]).glob("month=2026-02/*.csv"))
 
 
+def test_tables_and_reports_can_be_queried_with_sql(spark, run, publish, tmp_path, capsys):
+    topic, listed = publish("dogecoin"), tmp_path / "listed"
+    literal_table(spark, [("bitcoin", "Bitcoin")], schemas.LISTED_ASSETS).write.parquet(str(listed))
+    assert run("run", "--topic", topic) == run("failures") == run("sample") == run("dimension", "--listed", listed) == 0
+    assert run("preview", topic) == run("reconcile", topic) == run("compact") == run("report", "latest_prices") == 0
+    shown = capsys.readouterr().out
+    assert all(word in shown for word in ("DOGECOIN", "current", "/data/"))
+
+    views = "bronze_prices gold_prices gold_assets audit_silver_failures sandbox_prices reports_latest_prices".split()
+    counts = ", ".join(f"(SELECT count(*) FROM {view}) AS {view}" for view in views)
+    assert run("sql", f"SELECT {counts}", "--output", tmp_path / "counts") == 0
+    assert tuples(spark.read.parquet(str(tmp_path / "counts"))) == [(1, 2, 2, 2, 2, 2)]
+
+
 def test_named_queries_are_listed_and_run(spark, sample_dir, tmp_path, capsys):
     assert cli.main(["list"]) == 0 and "silver_checks" in capsys.readouterr().out
     assert cli.main(["query", "silver_checks", "--data", sample_dir, "--output", str(tmp_path / "result")]) == 0

@@ -34,7 +34,9 @@ def test_price_bands_are_prices_of_nearly_the_right_rank(spark):
 def test_distinct_counts_are_close_and_ignore_repeats(spark, warehouse):
     days = [0, 1, 2, 7, 8, 20]
     bronze = spark.range(40_000).select(F.explode(F.lit(days)).alias("day"), "id")
-    bronze = bronze.selectExpr("string(id + 10000 * day) AS message_id", "timestamp_seconds(86400 * day) AS _ingested_at")
+    bronze = bronze.selectExpr(
+        "string(id + 10000 * day) AS message_id", "timestamp_seconds(86400 * day) AS _ingested_at"
+    )
 
     def estimates(rows):
         return sorted(tuples(distinct_message_estimates(update_daily_sketches(warehouse, rows).read())))
@@ -49,15 +51,18 @@ def test_distinct_counts_are_close_and_ignore_repeats(spark, warehouse):
 
 
 def test_dominant_assets_stand_out_of_more_assets_than_the_sketch_holds(spark):
-    asset = "CASE WHEN id % 1000 < 300 THEN 'hot' WHEN id % 1000 < 320 THEN '' WHEN id % 1000 < 334 THEN 'cool' ELSE string(id) END"
-    bronze = spark.range(50_000, numPartitions=4).selectExpr(f"to_json(map('data', map('asset', {asset}))) AS raw_payload")
+    asset = """CASE WHEN id % 1000 < 300 THEN 'hot' WHEN id % 1000 < 320 THEN ''
+                    WHEN id % 1000 < 334 THEN 'cool' ELSE string(id) END"""
+    text = f"to_json(map('data', map('asset', {asset})))"
+    bronze = spark.range(50_000, numPartitions=4).selectExpr(f"{text} AS raw_payload")
     found = tuples(dominant_assets(bronze))
     assert found == [("", pytest.approx(1000, abs=250), 50_000), ("hot", pytest.approx(15_000, abs=250), 50_000)]
 
 
 def test_the_sample_is_balanced_whole_even_and_repeatable(spark):
     silver = spark.range(6000).selectExpr(
-        "string(id DIV 2) AS message_id", "CASE WHEN id < 20 THEN 'rare' WHEN id >= 1000 AND id % 2 = 0 THEN 'hot' END AS asset"
+        "string(id DIV 2) AS message_id",
+        "CASE WHEN id < 20 THEN 'rare' WHEN id >= 1000 AND id % 2 = 0 THEN 'hot' END AS asset",
     )
     sample = tuples(balanced_sample(silver))
     rows_per_message = Counter(int(message_id) for message_id, _ in sample)

@@ -29,7 +29,8 @@ def test_published_messages_carry_their_entry_and_can_be_ingested(spark, warehou
         poll, message = polls[row["poll_id"]], json.loads(row["payload"])
         assert message["data"] == {name: row[name] for name in row.keys() - {"poll_id", "payload"}}
         polled_at = poll["polled_at"].isoformat(timespec="microseconds")
-        assert message["metadata"] == {"source": "quotefeed", "ingested_at": polled_at, "environment": poll["environment"]}
+        metadata = {"source": "quotefeed", "ingested_at": polled_at, "environment": poll["environment"]}
+        assert message["metadata"] == metadata
 
     landed = records(run_bronze(warehouse, StreamSource(str(tmp_path / "topic"))).read())
     assert sorted(row["raw_payload"] for row in landed) == sorted(row["payload"] for row in messages)
@@ -37,7 +38,8 @@ def test_published_messages_carry_their_entry_and_can_be_ingested(spark, warehou
 
     rejected = records(warehouse.table("audit", "rejected_responses").read())
     assert {row["poll_id"] for row in messages + rejected} == polls.keys()
-    assert {"failed_poll", "unreadable_or_empty_body", "entry_not_an_object", "no_price_usd"} <= {row["reason"] for row in rejected}
+    reasons = {row["reason"] for row in rejected}
+    assert {"failed_poll", "unreadable_or_empty_body", "entry_not_an_object", "no_price_usd"} <= reasons
 
 
 def test_backfilling_the_same_archive_again_changes_nothing(spark, warehouse, sample_dir, tmp_path):
@@ -71,7 +73,8 @@ def test_an_export_loses_nothing_and_replaces_the_one_before(spark, warehouse):
     schema = "trade_date date, asset string, display_name string, close_usd double"
     export.export_report(warehouse, literal_table(spark, [(date(2020, 1, 1), "old", None, 1.0)], schema))
     names = [None, *ODD_NAMES, '"', '""', '",', "\n", "\r", "\t", "#", "﻿", "\x00", "x" * 70_000]
-    rows = [(date(2026, 1 + at % 2, 28), name, name, 1.2345678901234567e-9 if at % 3 else None) for at, name in enumerate(names)]
+    tiny = 1.2345678901234567e-9
+    rows = [(date(2026, 1 + at % 2, 28), name, name, tiny if at % 3 else None) for at, name in enumerate(names)]
     report = literal_table(spark, rows, schema)
     folder = Path(export.export_report(warehouse, report))
     assert tuples(export.read_report(warehouse)) == tuples(report)

@@ -2,6 +2,8 @@
 
 import json
 import random
+from functools import reduce
+from operator import getitem
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -9,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.odd_feed import ODD_PAYLOADS
 from tests.support import payload, records
-from tickstrata.functions.binding import let
-from tickstrata.functions.json_text import members, node_number, node_type, node_whole_number, to_node
+from tickstrata.functions.json_text import node_number, node_type, node_whole_number, read_members
 from tickstrata.plans.messages import parse_messages
 from tickstrata.sources.literal import literal_table
 
-TYPE_NAMES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null", int: "integer", float: "float"}
+TYPE_NAMES = {dict: "object", list: "array", str: "string", bool: "boolean", int: "integer", float: "float"}
+TYPE_NAMES[type(None)] = "null"
 NEARLY_JSON = [
     '{"data": {"asset": "a", "price_usd": NaN}}',
     '{"data": {"asset": "a",}}',
@@ -54,7 +56,8 @@ def test_fields_are_read_exactly_when_a_strict_parser_reads_them(spark):
     for row in records(parsed):
         document = strict_object(row["raw_payload"])
         has_data = document is not None and isinstance(document.get("data"), dict)
-        asset, seconds, price = map((document["data"] if has_data else {}).get, ("asset", "source_timestamp", "price_usd"))
+        data = document["data"] if has_data else {}
+        asset, seconds, price = map(data.get, ("asset", "source_timestamp", "price_usd"))
         assert row == {
             "raw_payload": row["raw_payload"],
             "is_json": document is not None,
@@ -66,12 +69,21 @@ def test_fields_are_read_exactly_when_a_strict_parser_reads_them(spark):
 
 
 def member_values(spark, texts, function):
-    nodes = let(to_node(F.col("text")), members)
-    rows = literal_table(spark, [[text] for text in texts], "text string")
-    return [row[0] for row in rows.select(F.transform_values(nodes, lambda _, node: function(node))).collect()]
+    """``function`` of each object's members, which must not depend on where the object stands in a document."""
 
+    def applied(documents, *path):
+        nodes = reduce(getitem, path, read_members(F.col("text")))
+        rows = literal_table(spark, [[text] for text in documents], "text string")
+        return [row[0] for row in rows.select(F.transform_values(nodes, lambda _, node: function(node))).collect()]
 
-TEXTS = st.text('as"\\{[ é1\n', max_size=4)
+    among_objects = applied([f'{{"it": {{}}, "it": {text}}}' for text in texts], "objects", "it")
+    assert applied([f'{{"it": 1, "it": {text}, "x": "{{}}"}}' for text in texts], "objects", "it") == among_objects
+    at_the_top = applied(['{"other": 1' + ("}" if text == "{}" else f", {text[1:]}") for text in texts], "others")
+    assert [{key: found[key] for key in found.keys() - {"other"}} for found in at_the_top] == among_objects
+    return among_objects
+
+
+TEXTS = st.text('as:"\\{[ é1\n', max_size=4)
 SCALARS = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | TEXTS
 VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner) | st.dictionaries(TEXTS, inner), max_leaves=4)
 
@@ -79,7 +91,8 @@ VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner) | st.dictionaries(T
 @settings(max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.lists(st.tuples(TEXTS, VALUES), max_size=6), min_size=25))
 def test_members_keep_their_type_and_the_last_of_a_repeated_key(spark, documents):
-    texts = ["{" + ", ".join(f"{json.dumps(key)}: {json.dumps(value)}" for key, value in pairs) + "}" for pairs in documents]
+    members = [[f"{json.dumps(key)}: {json.dumps(value)}" for key, value in pairs] for pairs in documents]
+    texts = ["{" + ", ".join(each) + "}" for each in members]
     expected = [{key: TYPE_NAMES[type(value)] for key, value in pairs} for pairs in documents]
     assert member_values(spark, texts, node_type) == expected
 

@@ -29,7 +29,8 @@ def listed(spark):
 
 def test_the_latest_delivery_gives_one_row_per_currency(spark):
     early, late = utc(2026, 3, 1), utc(2026, 3, 2)
-    bronze = bronze_rows(spark, ("1", payload(usd=1), early), ("1", payload(), late), ("1", payload(), late), ("2", "oops", early))
+    redelivery = ("1", payload(), late)
+    bronze = bronze_rows(spark, ("1", payload(usd=1), early), redelivery, redelivery, ("2", "oops", early))
     quoted = datetime(2026, 2, 27, 0, 15, 52)
     assert tuples(flatten(bronze)) == [
         ("1AUD", "1", late, "bitcoin", quoted, "AUD", 150.0, 15.0),
@@ -48,13 +49,15 @@ def test_local_time_follows_daylight_saving(spark):
 
 def test_zone_and_currencies_are_parameters(spark):
     feed = Feed(zone="Asia/Tokyo", currencies=(Currency("JPY", "yen", "yen_traded"),))
-    (row,) = records(flatten(bronze_rows(spark, ("1", payload(seconds=0, yen=7, yen_traded=70), utc(2026, 3, 1))), feed))
+    bronze = bronze_rows(spark, ("1", payload(seconds=0, yen=7, yen_traded=70), utc(2026, 3, 1)))
+    (row,) = records(flatten(bronze, feed))
     assert (row["primary_key"], row["event_time_aest"].hour, row["price"], row["volume"]) == ("1JPY", 9, 7, 70)
 
 
 def test_open_and_close_go_by_time_then_id_as_text_even_if_null(spark):
     first, last = datetime(2026, 1, 5), datetime(2026, 1, 5, 23, 59, 59)
-    silver = silver_rows(spark, tick(9, first, 1.0), tick(10, first, None), tick(100, last, 8.0), tick(99, last, 3.0, volume=4.0))
+    opening = tick(9, first, 1.0), tick(10, first, None)
+    silver = silver_rows(spark, *opening, tick(100, last, 8.0), tick(99, last, 3.0, volume=4.0))
     key = hashlib.md5(b"2026-01-05-bitcoin-USD").hexdigest()
     assert tuples(summarise(silver)) == [(key, date(2026, 1, 5), "bitcoin", "USD", None, 8.0, 1.0, 3.0, 4.0, 4.0, 4)]
 
@@ -81,7 +84,8 @@ def test_rows_at_the_mark_wait_for_a_full_refresh(spark, warehouse):
 
 def test_the_look_back_decides_which_late_rows_reach_gold(spark, warehouse):
     def ticks_per_day(**options):
-        return [count for _, count in tuples(run_gold(warehouse, **options).read().select("trade_date", "tick_count"))]
+        counts = dict(tuples(run_gold(warehouse, **options).read().select("trade_date", "tick_count")))
+        return [counts[time and time.date()] for time in times]
 
     times = [datetime(2026, 1, 1), datetime(2026, 1, 2), datetime(2026, 1, 3), None]
     warehouse.silver.replace(silver_rows(spark, *[tick(f"a{time}", time, 1.0) for time in times]))

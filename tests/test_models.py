@@ -36,7 +36,9 @@ def daily_ticks(spark, returns):
     return silver_rows(spark, *rows)
 
 
-@pytest.mark.parametrize("rows", [[], [(1, 2, 3), (2, 5, 1)], [(x, 3 * x + 1, x * x) for x in range(9)], [(0.2, x, x) for x in range(9)]])
+@pytest.mark.parametrize(
+    "rows", [[], [(1, 2, 3), (2, 5, 1)], [(x, 3 * x + 1, x * x) for x in range(9)], [(0.2, x, x) for x in range(9)]]
+)
 def test_least_squares_has_no_weights_unless_they_are_unique(spark, rows):
     assert linear.fit_least_squares(literal_table(spark, rows, "a double, b double, y double"), ["a", "b"], "y") == {}
 
@@ -62,7 +64,8 @@ def test_range_forecasts_beat_repeating_the_previous_day(spark, warehouse):
 
 def test_direction_probabilities_are_those_of_gradient_descent(warehouse, odd_dir, odd_ticks):
     examples = run_sql(sql.DIRECTION_EXAMPLES, odd_dir).to_pandas().sort_values(["asset", "trade_date"])
-    inputs, outcome = examples.assign(one=1.0)[["one", "own_move", "market_move"]].to_numpy(), examples.went_up.to_numpy()
+    inputs = examples.assign(one=1.0)[["one", "own_move", "market_move"]].to_numpy()
+    outcome = examples.went_up.to_numpy()
     train, weights = (examples.trade_date < CUT_OFF).to_numpy(), np.zeros(3)
     for _ in range(20_000):
         chance = 1 / (1 + np.exp(-inputs @ weights))
@@ -83,8 +86,10 @@ def test_tiers_are_stable_and_every_asset_is_nearest_to_its_own(warehouse, odd_d
     traits = found[list(TRAITS)]
     points = (traits - traits.mean()) / traits.std(ddof=0)
     centres = points.groupby(found.cluster_id).mean().to_numpy()
-    assert ((points.to_numpy()[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1).tolist() == found.cluster_id.tolist()
-    stored = {row["trait"]: row["standardised_centres"] for row in records(warehouse.table("models", "asset_tiers").read())}
+    nearest = ((points.to_numpy()[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert nearest.tolist() == found.cluster_id.tolist()
+    model = records(warehouse.table("models", "asset_tiers").read())
+    stored = {row["trait"]: row["standardised_centres"] for row in model}
     assert len(centres) == 4 and np.allclose([stored[trait] for trait in TRAITS], centres.T)
 
 
@@ -100,13 +105,17 @@ def test_k_means_is_close_to_the_best_of_all_partitions(spark, points):
     centres = fit_centres(literal_table(spark, points, "x double, y double"), ["x", "y"], 4)
     points = np.array(points)
     labellings = (np.array([0, *rest]) for rest in itertools.product(range(4), repeat=len(points) - 1))
-    best = min(sum(points[labels == each].var(axis=0).sum() * (labels == each).sum() for each in set(labels)) for labels in labellings)
+    best = min(
+        sum(points[labels == each].var(axis=0).sum() * (labels == each).sum() for each in set(labels))
+        for labels in labellings
+    )
     assert len(centres) == min(4, len(np.unique(points, axis=0)))
     assert ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1).sum() <= 1.01 * best
 
 
 def test_factor_shares_are_those_of_a_full_decomposition(warehouse, odd_dir, odd_ticks):
-    matrix = run_sql(f"FROM {USD_RETURNS}", odd_dir).to_pandas().pivot(index="trade_date", columns="asset", values="log_return")
+    returns = run_sql(f"FROM {USD_RETURNS}", odd_dir).to_pandas()
+    matrix = returns.pivot(index="trade_date", columns="asset", values="log_return")
     matrix = matrix.loc[:, (matrix.count() >= 5) & (matrix.abs().sum() > 0)].fillna(0)
     matrix /= np.linalg.norm(matrix, axis=0)
     shares = (np.linalg.svd(matrix)[0][:, :3].T @ matrix) ** 2
@@ -119,12 +128,14 @@ def test_factor_shares_are_those_of_a_full_decomposition(warehouse, odd_dir, odd
 
 def test_there_are_no_more_factors_than_the_rank(spark, warehouse):
     ticks = daily_ticks(spark, np.outer([1, 2, -3, 0], [0.01, -0.02, 0.03, 0.01, 0.02]))
-    assert tuples(explain_by_factors(warehouse, ticks)) == [(f"000{at}", 1, pytest.approx(1), pytest.approx(1)) for at in range(3)]
+    everything = pytest.approx(1)
+    assert tuples(explain_by_factors(warehouse, ticks)) == [(f"000{at}", 1, everything, everything) for at in range(3)]
 
 
 def test_planted_faults_are_flagged_for_their_reason_and_little_else(spark, warehouse):
     random, rows = np.random.default_rng(1), []
-    faults = {("calm", 50): "price_move", ("wild", 80): "volume", ("calm", 110): "exchange_rate", ("wild", 140): "delay"}
+    faults = {("calm", 50): "price_move", ("calm", 110): "exchange_rate"}
+    faults |= {("wild", 80): "volume", ("wild", 140): "delay"}
     for asset, step_size in (("calm", 0.0005), ("wild", 0.03)):
         for minute, price in enumerate(np.exp(np.cumsum(random.normal(0, step_size, 300)))):
             fault, time = faults.get((asset, minute)), START + timedelta(minutes=minute)
@@ -132,8 +143,10 @@ def test_planted_faults_are_flagged_for_their_reason_and_little_else(spark, ware
             usd = price * (1.05 if minute == 50 else 1)
             aud = usd * (1.53 if fault == "exchange_rate" else random.normal(1.5, 0.0003))
             volume = random.uniform(95, 105) * (30 if fault == "volume" else 1)
-            landed = utc(*time.timetuple()[:5]) + timedelta(hours=-11, minutes=-30 if fault == "delay" else random.uniform(1, 10))
-            rows += [tick(f"{asset}{minute}", time, each, asset, code, volume, landed) for code, each in (("AUD", aud), ("USD", usd))]
+            waited = -30 if fault == "delay" else random.uniform(1, 10)
+            landed = utc(*time.timetuple()[:5]) + timedelta(hours=-11, minutes=waited)
+            for code, quoted in (("AUD", aud), ("USD", usd)):
+                rows.append(tick(f"{asset}{minute}", time, quoted, asset, code, volume, landed))
     rows += [tick("no-price", START, None), tick("nan", START, math.nan), tick("no-time", None, 1.0)]
     rows += [tick("alone", START, 1.0, "lonely", volume=None, landed=utc(2026, 1, 1, 1, 5))]
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.support import tuples
 from tickstrata import tuning
-from tickstrata.operators.blocks import BLOCK, cut_into_blocks
+from tickstrata.operators.blocks import BLOCK, cut_into_blocks, with_neighbours
 from tickstrata.operators.clipping import sigma_clip
 from tickstrata.operators.components import connected_components
 from tickstrata.operators.deadband import thin
+from tickstrata.operators.ranks import medians
 from tickstrata.operators.runs import equal_value_runs
 from tickstrata.sources.literal import literal_table
 
@@ -49,7 +50,9 @@ def block_rows(spark, request):
 
 @pytest.mark.parametrize("block_rows", [1000], indirect=True)
 def test_a_hot_series_is_cut_evenly_even_within_one_instant(spark, block_rows):
-    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id % 500) AS name", "if(id % 2 = 0, 0, id) AS at", "string(id) AS id")
+    rows = spark.range(60_000).selectExpr(
+        "if(id % 3 = 0, -1, id % 500) AS name", "if(id % 2 = 0, 0, id) AS at", "string(id) AS id"
+    )
     placed = sorted(tuples(cut_into_blocks(rows, ["name"], ["at", "id"]).rows.select("name", "at", "id", BLOCK)))
     blocks = [(name, block) for name, _, _, block in placed]
     assert blocks == sorted(blocks)
@@ -57,6 +60,23 @@ def test_a_hot_series_is_cut_evenly_even_within_one_instant(spark, block_rows):
     assert {block for name, block in blocks if name != -1} == {0}
 
 
+def test_every_row_sees_its_neighbours_across_seams(spark, block_rows):
+    def around(series):
+        return {"back": F.lag("at", 3).over(series), "ahead": F.lead("at", 3).over(series)}
+
+    expected = [
+        (name, at, value, at - 3 if at >= 3 else None, at + 3 if at + 3 < len(values) else None)
+        for name, values in sorted(walks().items())
+        for at, value in enumerate(values)
+    ]
+    assert sorted(tuples(with_neighbours(as_rows(spark, walks()), ["name"], ["at"], 3, around))) == expected
+
+
+def test_medians_are_exact(spark, block_rows):
+    expected = [(name, np.median(values)) for name, values in sorted(walks().items())]
+    assert tuples(medians(as_rows(spark, walks()), ["name"], "value", "at", "median")) == expected
+
+
 def test_thinning_equals_one_pass_in_order(spark, block_rows):
     expected = []
     for name, values in walks().items():
@@ -65,7 +85,8 @@ def test_thinning_equals_one_pass_in_order(spark, block_rows):
             if not kept or value / kept[-1][2] > 1.01 or value / kept[-1][2] < 0.99:
                 kept.append((name, at, value, len(kept) + 1))
         expected += kept
-    assert sorted(tuples(thin(as_rows(spark, walks()), ["name"], ["at"], "value", (0.99, 1.01), "number"))) == sorted(expected)
+    thinned = thin(as_rows(spark, walks()), ["name"], ["at"], "value", (0.99, 1.01), "number")
+    assert sorted(tuples(thinned)) == sorted(expected)
 
 
 def test_runs_equal_grouping_in_order(spark, block_rows):
@@ -80,13 +101,20 @@ def test_runs_equal_grouping_in_order(spark, block_rows):
 
 @pytest.mark.parametrize("block_rows", [20, 10_000], indirect=True)
 def test_clipping_goes_on_until_nothing_is_removed(spark, block_rows):
-    series = {"ladder": [1.0, 1.1] * 20 + [10.0**power for power in range(1, 7)], "equal": [0.1] * 30, "single": [2.0]}
+    series = {
+        "equal": [0.1] * 30,
+        "ladder": [1.0, 1.1] * 20 + [10.0**power for power in range(1, 7)],
+        "single": [2.0],
+        "stuck but for spikes": [5.0] * 300 + [1e-9, 4e5, 4e5],
+        "with heavy tails": (1000 + np.random.default_rng(4).standard_cauchy(700).clip(-999)).tolist(),
+    }
     expected = []
     for name, values in sorted(series.items()):
         kept, rounds = np.array(values), 0
         while (far := np.abs(kept - kept.mean()) > 3 * kept.std() + 1e-9 * kept.mean()).any():
             kept, rounds = kept[~far], rounds + 1
-        expected.append((name, rounds, len(kept), len(values) - len(kept), kept.max(), kept.min(), pytest.approx(kept.mean())))
+        measures = kept.max(), kept.min(), pytest.approx(kept.mean())
+        expected.append((name, rounds, len(kept), len(values) - len(kept), *measures))
     assert expected[1][1] == 6
     assert tuples(sigma_clip(as_rows(spark, series), ["name"], "value", "at", 3.0)) == expected
 
@@ -96,4 +124,5 @@ def test_components_follow_long_chains_stars_and_cycles(spark):
     chain, star, cycle = nodes[:200], nodes[200:290], nodes[290:]
     edges = [*itertools.pairwise(chain), *[(star[0], leaf) for leaf in star], *itertools.pairwise(cycle * 2)]
     found = connected_components(literal_table(spark, edges, "a int, b int"), "a", "b").orderBy(F.col("node"))
-    assert found.collect() == sorted((node, min(part)) for part in (chain, star, cycle) for node in part if node != min(part))
+    expected = [(node, min(part)) for part in (chain, star, cycle) for node in part if node != min(part)]
+    assert found.collect() == sorted(expected)

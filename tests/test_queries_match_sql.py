@@ -35,7 +35,8 @@ def check(spark, data_dir, name):
     actual = QUERIES[name](spark, data_dir).toArrow()
     stamps = [column for column in RUN_TIME_COLUMNS if column in actual.column_names]
     assert all(actual[column].null_count == 0 for column in stamps)
-    assert_same(actual.drop_columns(stamps), run_sql(STATEMENTS[name], data_dir), 1e-9 if name in NEAR_ZERO_RESULTS else 0.0)
+    tolerance = 1e-9 if name in NEAR_ZERO_RESULTS else 0.0
+    assert_same(actual.drop_columns(stamps), run_sql(STATEMENTS[name], data_dir), tolerance)
     return actual
 
 

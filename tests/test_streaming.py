@@ -35,7 +35,8 @@ class Inbox:
     def __call__(self, *rows):
         """Deliver ``rows`` and return the stream."""
         if rows:
-            literal_table(self.spark, rows, self.source.schema).coalesce(1).write.mode("append").parquet(self.source.path)
+            one_file = literal_table(self.spark, rows, self.source.schema).coalesce(1)
+            one_file.write.mode("append").parquet(self.source.path)
         return self.source.open(self.spark)
 
 
@@ -91,7 +92,8 @@ def test_a_run_that_stopped_between_layers_is_run_again(warehouse, topic):
     with crash_at_commit("gold/prices"):
         run_all_layers(warehouse, topic.source)
     assert run_all_layers(warehouse, topic.source).stages["gold_checks"].failed_checks == 2
-    assert tuples(warehouse.gold.read().select("currency", "daily_close", "tick_count")) == [("AUD", None, 2), ("USD", 7, 2)]
+    gold = warehouse.gold.read().select("currency", "daily_close", "tick_count")
+    assert tuples(gold) == [("AUD", None, 2), ("USD", 7, 2)]
 
 
 def test_silver_keeps_the_latest_landing_whatever_the_order_of_batches(warehouse, bronze):
@@ -111,14 +113,15 @@ def test_gold_counts_a_replayed_batch_once_and_takes_late_rows(spark, warehouse,
     stream_gold(warehouse, silver(*recent))
     with crash_at_commit("gold/live_prices", after=True):
         stream_gold(warehouse, silver(*late))
-    assert_same(stream_gold(warehouse, silver()).read().select(*FACT_COLUMNS), summarise(silver_rows(spark, *recent, *late)))
+    gold = stream_gold(warehouse, silver()).read()
+    assert_same(gold.select(*FACT_COLUMNS), summarise(silver_rows(spark, *recent, *late)))
 
 
 def test_redeliveries_are_recognised_after_a_restart(spark, warehouse, topic):
     landed = literal_table(spark, [("landed",)], "message_id string")
     stream_unique(warehouse, topic(message("old", -10**7), message("new", 0), message("landed", 0)), landed)
     with crash_at_commit("bronze/unique_messages", after=True):
-        stream_unique(warehouse, topic(message("old", -10**7), message("older", -10**8), message("older", -10**8)), landed)
+        stream_unique(warehouse, topic(message("old", -(10**7)), *[message("older", -(10**8))] * 2), landed)
     assert [row[0] for row in tuples(stream_unique(warehouse, topic(), landed).read())] == ["new", "old", "older"]
 
 
@@ -126,7 +129,8 @@ def test_redeliveries_are_recognised_after_a_restart(spark, warehouse, topic):
 def test_candles_count_each_message_once_wherever_the_crash(warehouse, topic, table):
     stream_candles(warehouse, topic(message("1", 60, usd=5)))
     with crash_at_commit(table, after=True):
-        stream_candles(warehouse, topic(message("1", 60, usd=5), message("2", 3600, 3, age=3600), message("3", 3602, age=3601)))
+        fresh, stale = message("2", 3600, usd=3, age=3600), message("3", 3602, age=3601)
+        stream_candles(warehouse, topic(message("1", 60, usd=5), fresh, stale))
     candles = candle_prices(stream_candles(warehouse, topic()).read())
     assert tuples(candles) == [("bitcoin", "USD", utc(2026, 4, 7), 3, 5, 3, 5, 2)]
     assert tuples(warehouse.table("audit", "stale_ticks").read().select("message_id")) == [("3",)]
@@ -151,7 +155,8 @@ def test_alerts_remember_the_last_price_and_are_raised_once(warehouse, silver, t
 
 
 def test_a_late_message_joins_two_sessions_across_midnight(warehouse, topic):
-    sessions = stream_sessions(warehouse, topic(message("0", -10**6), message("1", -200), message("2", 400), message("3", 701)))
+    apart = message("0", -(10**6)), message("1", -200), message("2", 400), message("3", 701)
+    sessions = stream_sessions(warehouse, topic(*apart))
     assert sessions.read().count() == 4
     with crash_at_commit("audit/feed_sessions", after=True):
         stream_sessions(warehouse, topic(message("bridge", 100), message("2", 400)))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import tuples
+from tickstrata.sources.days import days_between, days_in, days_since
 from tickstrata.sources.literal import literal_table
 from tickstrata.sources.manifest import Step
 from tickstrata.sources.table import Table
@@ -76,9 +77,9 @@ def test_a_step_is_applied_once_per_writer(table, rows):
 
 def test_replace_days_keeps_other_and_undated_rows(table, rows):
     table.replace(rows(("a", MONDAY, 1), ("b", TUESDAY, 2), ("c", FRIDAY, 3), ("d", None, 4)))
-    table.replace_days(rows(("e", TUESDAY, 5), ("outside", FRIDAY, 6)), MONDAY, TUESDAY)
+    table.replace_days(rows(("e", TUESDAY, 5), ("outside", FRIDAY, 6)), days_between(MONDAY, TUESDAY))
     assert tuples(table.read()) == [("c", FRIDAY, 3), ("d", None, 4), ("e", TUESDAY, 5)]
-    assert tuples(table.read(since=FRIDAY)) == [("c", FRIDAY, 3)]
+    assert tuples(table.read(days_since(FRIDAY))) == [("c", FRIDAY, 3)]
 
 
 def test_missing_and_empty_tables_have_no_greatest_value(table, rows):
@@ -89,3 +90,34 @@ def test_missing_and_empty_tables_have_no_greatest_value(table, rows):
     assert table.greatest(F.col("day")) == MONDAY
     table.clear()
     assert table.greatest(F.col("day")) is None
+
+
+def test_the_days_of_a_batch_are_read_without_those_between_them(table, rows):
+    table.replace(rows(("a", MONDAY, 1), ("b", TUESDAY, 2), ("c", FRIDAY, 3), ("d", None, 4)))
+
+    def ids_on(*dates):
+        batch = rows(*[("any", day, 0) for day in dates])
+        return "".join(row[0] for row in tuples(table.read(days_in(batch, table.day))))
+
+    assert [ids_on(MONDAY, FRIDAY), ids_on(None, TUESDAY), ids_on()] == ["ac", "bd", ""]
+
+
+def test_adopted_files_are_shared_until_a_change_and_never_touched(spark, table, rows, tmp_path):
+    source = tmp_path / "100% foreign"
+    for row in (("a", MONDAY, 1), ("b", FRIDAY, 2)):
+        rows(row, (f"{row[0]}2", TUESDAY, 0)).coalesce(1).write.mode("append").parquet(str(source))
+    content = {file: file.read_bytes() for file in source.iterdir()}
+    table.adopt(spark.read.parquet(str(source)))
+    assert tuples(table.read(days_since(FRIDAY))) == [("b", FRIDAY, 2)]
+
+    table.upsert(rows(("a", FRIDAY, 9)), ["id"])
+    assert tuples(table.read()) == [("a", FRIDAY, 9), ("a2", TUESDAY, 0), ("b", FRIDAY, 2), ("b2", TUESDAY, 0)]
+    assert sum("foreign" in file for file in table.read().inputFiles()) == 1
+    assert {file: file.read_bytes() for file in source.iterdir()} == content
+    assert table.manifest.unreferenced() == []
+
+
+def test_only_strictly_newer_rows_win_also_when_too_many_to_broadcast(table, rows, as_if_huge):
+    table.upsert_newer(rows(("a", TUESDAY, 1), ("b", TUESDAY, 1), ("c", TUESDAY, 1)), ["id"], "day")
+    table.upsert_newer(rows(("a", MONDAY, 2), ("b", TUESDAY, 2), ("c", FRIDAY, 2), ("d", MONDAY, 2)), ["id"], "day")
+    assert tuples(table.read()) == [("a", TUESDAY, 1), ("b", TUESDAY, 1), ("c", FRIDAY, 2), ("d", MONDAY, 2)]

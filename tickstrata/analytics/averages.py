@@ -32,7 +32,8 @@ def time_weighted(ticks: DataFrame) -> DataFrame:
 
 def fast_and_slow(ticks: DataFrame, fast: int = HOUR, slow: int = DAY) -> DataFrame:
     """Two exponential averages per series and instant, with the given half-lives in microseconds."""
-    return exponential_smoothing(last_price_per_instant(ticks), SERIES, TIME, "price", {"fast_avg": fast, "slow_avg": slow})
+    half_lives = {"fast_avg": fast, "slow_avg": slow}
+    return exponential_smoothing(last_price_per_instant(ticks), SERIES, TIME, "price", half_lives)
 
 
 def clipped_days(ticks: DataFrame, sigmas: float = 3.0) -> DataFrame:

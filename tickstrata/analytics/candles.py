@@ -40,9 +40,10 @@ def candles(ticks: DataFrame, widths_minutes: Sequence[int] = (5, 60, 240)) -> D
 
 def periods(ticks: DataFrame, grains: Sequence[str] = ("week", "month", "quarter")) -> DataFrame:
     """One row per grain, calendar period and series. The mean is over ticks, not over daily means."""
-    starts = [F.struct(F.lit(grain).alias("grain"), F.trunc("trade_date", grain).alias("period_start")) for grain in grains]
+    starts = F.create_map(*[part for grain in grains for part in (F.lit(grain), F.trunc("trade_date", grain))])
+    days = daily_bars(ticks).select("*", F.explode(starts).alias("grain", "period_start"))
     key = ["grain", "period_start", *SERIES]
-    bars = combine_bars(daily_bars(ticks).select("*", F.inline(F.array(*starts))), key, F.count("*").alias("trade_days"))
+    bars = combine_bars(days, key, F.count("*").alias("trade_days"))
     return bars.select(*key, *bar_measures("{}_price"), "trade_days")
 
 
@@ -54,7 +55,8 @@ def days_by_zone(bronze: DataFrame, zones: Sequence[str] = REPORTING_ZONES, feed
     """
     messages = keep_latest(parse_messages(bronze, feed.measure_fields), ["message_id"], ["_ingested_at"])
     dates = {f"_date_{at}": local_date("quote_time", zone) for at, zone in enumerate(zones)}
-    stretches = make_bars(message_ticks(messages, feed).withColumns(dates), [*SERIES, *dates], ["quote_time", "message_id"])
+    ticks = message_ticks(messages, feed).withColumns(dates)
+    stretches = make_bars(ticks, [*SERIES, *dates], ["quote_time", "message_id"])
     days = [
         F.struct(F.lit(zone).alias("time_zone"), F.col(day).alias("trade_date"))
         for zone, day in zip(zones, dates, strict=True)
@@ -70,7 +72,7 @@ def local_day_summary(rows: DataFrame, row_id: str, time: str, category: str, va
     zoneless = isinstance(rows.schema[time].dataType, TimestampNTZType)
     instant = F.timestamp_micros(wall_micros(time)) if zoneless else F.col(time)
     latest = keep_latest(rows, [row_id], [time, value, category]).where(F.isnotnull(time))
-    key = ["local_date", category]
-    bars = make_bars(latest.withColumn("local_date", local_date(instant, zone)), key, [time, row_id], value, volume=None)
+    dated, key = latest.withColumn("local_date", local_date(instant, zone)), ["local_date", category]
+    bars = make_bars(dated, key, [time, row_id], value, volume=None)
     summary = bars.select(*key, *bar_measures("{}_value")).drop("peak_24h_volume")
     return summary.withColumnRenamed("tick_count", "event_count")

@@ -73,10 +73,10 @@ def intraday_volatility(ticks: DataFrame, bar_width: int = 5 * MINUTE) -> DataFr
 
 def deepest_drawdowns(ticks: DataFrame) -> DataFrame:
     """Each series' deepest fall from a running peak, with the times of peak, trough and recovery."""
-    with_peaks = cut_into_blocks(ticks, SERIES, ORDER).with_greatest_before("peak", F.col("price"))
-    peak = F.greatest("peak", "price")
+    with_peaks = cut_into_blocks(ticks, SERIES, ORDER).with_least_before("negated_peak", -F.col("price"))
+    peak = F.greatest(-F.col("negated_peak"), "price")
     fall = F.struct((F.col("price") / peak).alias("share"), F.struct(*ORDER).alias("at"), "price", peak.alias("peak"))
-    troughs = Lookup(ordered_aggregate(with_peaks, SERIES, F.min(fall).alias("trough")), SERIES)
+    troughs = Lookup(with_peaks.groupBy(*SERIES).agg(F.min(fall).alias("trough")), SERIES)
 
     trough = F.col("trough")
     recovered = (F.struct(*ORDER) > trough["at"]) & (trough["share"] < 1)

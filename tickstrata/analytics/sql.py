@@ -58,7 +58,8 @@ walk (asset, currency, place, is_kept, last_kept) AS (
     UNION ALL
     SELECT tick.asset, tick.currency, tick.place, price / last_kept NOT BETWEEN 0.99 AND 1.01,
            CASE WHEN price / last_kept BETWEEN 0.99 AND 1.01 THEN last_kept ELSE price END
-    FROM walk JOIN numbered tick ON tick.asset = walk.asset AND tick.currency = walk.currency AND tick.place = walk.place + 1)
+    FROM walk JOIN numbered tick
+      ON tick.asset = walk.asset AND tick.currency = walk.currency AND tick.place = walk.place + 1)
 SELECT primary_key, asset, currency, row_number() OVER ({_SERIES}) AS move_no, event_time_aest, price
 FROM numbered JOIN walk USING (asset, currency, place) WHERE is_kept
 """
@@ -71,14 +72,16 @@ WITH known AS (
     WHERE _ingested_at_utc <= known_from GROUP BY ALL),
 revised AS (
     FROM known
-    QUALIFY daily_close IS DISTINCT FROM lag(daily_close) OVER (PARTITION BY asset, currency, trade_date ORDER BY known_from))
+    QUALIFY daily_close IS DISTINCT FROM lag(daily_close)
+            OVER (PARTITION BY asset, currency, trade_date ORDER BY known_from))
 SELECT asset, currency, trade_date, (row_number() OVER history)::INT AS version, daily_close, known_from,
        lead(known_from) OVER history AS known_to
 FROM revised WINDOW history AS (PARTITION BY asset, currency, trade_date ORDER BY known_from)
 """
 
 FILLED_PRICE_GRID = f"""
-SELECT asset, currency, grid_time, last(price ORDER BY event_time_aest, message_id) AS price, max(event_time_aest) AS quote_time
+SELECT asset, currency, grid_time, last(price ORDER BY event_time_aest, message_id) AS price,
+       max(event_time_aest) AS quote_time
 FROM (SELECT *, date_trunc('hour', event_time_aest) + to_hours(unnest(range(25))) AS grid_time FROM {TICKS})
 WHERE event_time_aest <= grid_time AND event_time_aest > grid_time - INTERVAL 24 HOUR
 GROUP BY asset, currency, grid_time
@@ -86,7 +89,8 @@ GROUP BY asset, currency, grid_time
 
 LATEST_PRICES = f"""
 WITH latest AS (
-    SELECT asset, currency, event_time_aest, price, volume FROM {TICKS} QUALIFY lead(message_id) OVER ({_SERIES}) IS NULL)
+    SELECT asset, currency, event_time_aest, price, volume FROM {TICKS}
+    QUALIFY lead(message_id) OVER ({_SERIES}) IS NULL)
 SELECT *, price / price_24h_ago AS change_ratio FROM (
     SELECT latest.*, last(earlier.price ORDER BY earlier.event_time_aest, earlier.message_id) AS price_24h_ago
     FROM latest LEFT JOIN {TICKS} earlier
@@ -108,7 +112,8 @@ _INSTANTS = f"""(
 
 CROSS_RATES = f"""
 SELECT primary_key, tick.asset, tick.currency, tick.event_time_aest,
-       CASE WHEN leader.event_time_aest >= tick.event_time_aest - INTERVAL 1 HOUR THEN leader.event_time_aest END AS lead_time,
+       CASE WHEN leader.event_time_aest >= tick.event_time_aest - INTERVAL 1 HOUR
+            THEN leader.event_time_aest END AS lead_time,
        CASE WHEN lead_time IS NOT NULL THEN leader.price END AS lead_price, tick.price / lead_price AS cross_rate
 FROM {TICKS} tick ASOF LEFT JOIN (FROM {_INSTANTS} WHERE asset = 'bitcoin') leader
   ON tick.currency = leader.currency AND tick.event_time_aest >= leader.event_time_aest
@@ -133,13 +138,15 @@ walk AS (
     SELECT tick.*,
            pow(0.5, tick.elapsed / 3600) * fast_avg + (1 - pow(0.5, tick.elapsed / 3600)) * tick.price,
            pow(0.5, tick.elapsed / 86400) * slow_avg + (1 - pow(0.5, tick.elapsed / 86400)) * tick.price
-    FROM walk JOIN numbered tick ON tick.asset = walk.asset AND tick.currency = walk.currency AND tick.place = walk.place + 1)
+    FROM walk JOIN numbered tick
+      ON tick.asset = walk.asset AND tick.currency = walk.currency AND tick.place = walk.place + 1)
 SELECT * EXCLUDE (place, elapsed) FROM walk
 """
 
 CLIPPED_DAILY_AVERAGE = f"""
 WITH RECURSIVE clipping AS (
-    SELECT trade_date, asset, currency, count(*) AS ticks, 0 AS rounds, list(price) AS remaining FROM {TICKS} GROUP BY ALL
+    SELECT trade_date, asset, currency, count(*) AS ticks, 0 AS rounds, list(price) AS remaining
+    FROM {TICKS} GROUP BY ALL
     UNION ALL
     SELECT trade_date, asset, currency, ticks, rounds + 1, survivors
     FROM (SELECT *, [price for price in remaining if abs(price - mean) <= 3 * deviation + 1e-9 * mean] AS survivors
@@ -176,7 +183,9 @@ WITH bars AS (
     SELECT asset, currency, trade_date, time_bucket(INTERVAL 5 MINUTE, event_time_aest) AS bar,
            last(price ORDER BY event_time_aest, message_id) AS bar_close
     FROM {TICKS} GROUP BY ALL),
-moves AS (SELECT *, ln(bar_close / lag(bar_close) OVER (PARTITION BY asset, currency, trade_date ORDER BY bar)) AS move FROM bars)
+moves AS (
+    SELECT *, ln(bar_close / lag(bar_close) OVER (PARTITION BY asset, currency, trade_date ORDER BY bar)) AS move
+    FROM bars)
 SELECT asset, currency, trade_date, count(*) AS return_count, sqrt(sum(move * move)) AS volatility,
        max(abs(move)) AS largest_move
 FROM moves WHERE move IS NOT NULL GROUP BY ALL
@@ -185,10 +194,11 @@ FROM moves WHERE move IS NOT NULL GROUP BY ALL
 MAX_DRAWDOWN = f"""
 WITH numbered AS (SELECT *, row_number() OVER ({_SERIES}) AS place, max(price) OVER ({_SERIES}) AS peak FROM {TICKS}),
 troughs AS (FROM numbered QUALIFY row_number() OVER (PARTITION BY asset, currency ORDER BY price / peak, place) = 1)
-SELECT asset, currency, min(tick.event_time_aest) FILTER (tick.price = trough.peak) AS peak_time, trough.peak AS peak_price,
+SELECT asset, currency, min(tick.event_time_aest) FILTER (tick.price = trough.peak) AS peak_time,
+       trough.peak AS peak_price,
        trough.event_time_aest AS trough_time, trough.price AS trough_price, 1 - trough.price / trough.peak AS drawdown,
-       min(tick.event_time_aest) FILTER (tick.place > trough.place AND tick.price >= trough.peak AND trough.price < trough.peak)
-       AS recovered_time
+       min(tick.event_time_aest) FILTER (
+           tick.place > trough.place AND tick.price >= trough.peak AND trough.price < trough.peak) AS recovered_time
 FROM troughs trough JOIN numbered tick USING (asset, currency) GROUP BY ALL
 """
 
@@ -198,7 +208,8 @@ WITH weights AS (
     FROM {TICKS} SEMI JOIN listed_assets USING (asset) WHERE isfinite(volume) AND volume > 0 GROUP BY ALL)
 SELECT currency, trade_date, count(*) AS members, count(*) FILTER (daily_close > previous_close) AS rising,
        count(*) FILTER (daily_close < previous_close) AS falling,
-       100 * exp(sum(sum(weight * log_return) / sum(weight)) OVER (PARTITION BY currency ORDER BY trade_date)) AS index_level
+       100 * exp(sum(sum(weight * log_return) / sum(weight))
+                 OVER (PARTITION BY currency ORDER BY trade_date)) AS index_level
 FROM {DAILY_RETURNS} JOIN weights USING (asset, currency, trade_date) GROUP BY currency, trade_date
 """
 

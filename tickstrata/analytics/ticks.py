@@ -49,7 +49,8 @@ def base_ticks(silver: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
 def message_ticks(messages: DataFrame, feed: Feed, *further: str) -> DataFrame:
     """Ticks straight from parsed messages, timed by the instant ``quote_time``."""
     quotes = by_currency(messages, feed).withColumn("quote_time", F.timestamp_seconds("source_timestamp"))
-    return quotes.where(is_usable("quote_time", feed)).select("message_id", *SERIES, "quote_time", "price", "volume", *further)
+    ticks = quotes.where(is_usable("quote_time", feed))
+    return ticks.select("message_id", *SERIES, "quote_time", "price", "volume", *further)
 
 
 def last_price_per_instant(ticks: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def package_module(package: str, name: str) -> ModuleType:
+    """A package's ``queries`` or ``sql`` module."""
     return importlib.import_module(f"tickstrata.{package}.{name}")
 
 

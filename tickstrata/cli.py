@@ -13,15 +13,20 @@ from tickstrata.catalogue import named_queries
 from tickstrata.feed import DEFAULT_FEED, Currency, Feed
 from tickstrata.functions.clock import utc_date
 from tickstrata.monitoring.freshness import freshness_timeline
+from tickstrata.monitoring.payloads import newest_messages
+from tickstrata.monitoring.reconciliation import reconcile_layers
 from tickstrata.plans.archive import archive_bronze
 from tickstrata.plans.backfill import backfill_gold, read_response_archive
-from tickstrata.plans.build import run_all_layers, run_build
+from tickstrata.plans.build import run_all_layers, run_build, store_silver_failures
 from tickstrata.plans.catch_up import replay_nightly_runs
+from tickstrata.plans.dimension import describe_assets
 from tickstrata.plans.export import export_report, prices_side_by_side
 from tickstrata.plans.gold import DEFAULT_LOOK_BACK_DAYS, restate_range, run_gold
 from tickstrata.plans.repair import merge_and_repair
 from tickstrata.plans.responses import publish_messages
+from tickstrata.plans.sandbox import balanced_sample
 from tickstrata.plans.silver import add_currency, run_silver, run_silver_with_quarantine
+from tickstrata.reports import REPORTS, run_report
 from tickstrata.session import get_spark
 from tickstrata.sources import schemas
 from tickstrata.sources.streams import StreamSource
@@ -57,6 +62,9 @@ ARGUMENTS = {
     "--zone": {"default": DEFAULT_FEED.zone, "help": "time zone of the trade dates"},
     "--currencies": {"nargs": "+", "default": DEFAULT_FEED.currency_codes},
     "--accepted-assets": {"nargs": "+", "default": DEFAULT_FEED.accepted_assets},
+    "--max-price": {"type": float, "default": DEFAULT_FEED.max_price},
+    "--lead-asset": {"default": DEFAULT_FEED.lead_asset},
+    "--base-currency": {"default": DEFAULT_FEED.base_currency},
     "--topic": {"help": "folder of topic files; leave out for a connector"},
     "--format": {"default": "parquet", "help": "file format of the topic, or a connector's name"},
     "--option": {**_REPEATED_ASSIGNMENT, "help": "option of the stream reader"},
@@ -73,23 +81,44 @@ ARGUMENTS = {
     "--volume-field": {"help": "default volume_<code>"},
     "--data": {"required": True, "help": "folder of the datasets"},
     "--output": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
-    "topic_folder": {"help": "folder that receives the messages"},
+    "topic_folder": {"help": "folder of the topic's messages, as Parquet"},
     "code": {"help": "currency code"},
     "table": {"choices": LIVE_TABLES},
+    "report": {"choices": REPORTS},
+    "statement": {"help": "SQL over the views <layer>_<name>, such as gold_prices"},
     "name": {"choices": named_queries(), "metavar": "name", "help": "see the list command"},
 }
-WAREHOUSE = ("--master", "--root", "--env", "--zone", "--currencies", "--accepted-assets")
+FEED = ("--zone", "--currencies", "--accepted-assets", "--max-price", "--lead-asset", "--base-currency")
+WAREHOUSE = ("--master", "--root", "--env", *FEED)
 TOPIC = ("--topic", "--format", "--option", "--column")
 
 
 def _warehouse(args: Namespace) -> Warehouse:
-    currencies = tuple(map(Currency.named, args.currencies))
-    feed = Feed(zone=args.zone, currencies=currencies, accepted_assets=tuple(args.accepted_assets))
+    feed = Feed(
+        zone=args.zone,
+        currencies=tuple(map(Currency.named, args.currencies)),
+        accepted_assets=tuple(args.accepted_assets),
+        lead_asset=args.lead_asset,
+        base_currency=args.base_currency,
+        max_price=args.max_price,
+    )
     return Warehouse(get_spark(args.master), args.root, args.env, feed)
 
 
 def _topic(args: Namespace) -> StreamSource:
-    return StreamSource(args.topic, schemas.TOPIC if args.topic else None, args.format, dict(args.option), dict(args.column))
+    schema = schemas.TOPIC if args.topic else None
+    return StreamSource(args.topic, schema, args.format, dict(args.option), dict(args.column))
+
+
+def _topic_rows(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    return warehouse.spark.read.schema(schemas.TOPIC).parquet(args.topic_folder)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)
 
 
 def _listed(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -118,7 +147,8 @@ def _gold(warehouse: Warehouse, args: Namespace) -> None:
 
 def _build(warehouse: Warehouse, args: Namespace) -> bool:
     """source check, silver, its checks, gold, its checks; stops at a failed check"""
-    result = run_build(warehouse, args.as_of or datetime.now(UTC), full_refresh=args.full_refresh, screened=args.screened)
+    as_of = args.as_of or datetime.now(UTC)
+    result = run_build(warehouse, as_of, full_refresh=args.full_refresh, screened=args.screened)
     result.to_frame(warehouse.spark).show()
     return result.failed
 
@@ -143,7 +173,7 @@ def _catch_up(warehouse: Warehouse, args: Namespace) -> None:
 
 def _repair(warehouse: Warehouse, args: Namespace) -> None:
     """merge new bronze rows into silver and recompute exactly the gold groups they touch"""
-    merge_and_repair(warehouse, warehouse.bronze.read()).groupBy("change_type").count().show()
+    merge_and_repair(warehouse).groupBy("change_type").count().show()
 
 
 def _restate(warehouse: Warehouse, args: Namespace) -> None:
@@ -153,7 +183,8 @@ def _restate(warehouse: Warehouse, args: Namespace) -> None:
 
 def _quarantine(warehouse: Warehouse, args: Namespace) -> None:
     """rebuild silver from clean rows and set the others aside"""
-    run_silver_with_quarantine(warehouse, warehouse.bronze.read(), _listed(warehouse, args)).groupBy("reason").count().show()
+    held = run_silver_with_quarantine(warehouse, warehouse.bronze.read(), _listed(warehouse, args))
+    held.groupBy("reason").count().show()
 
 
 def _add_currency(warehouse: Warehouse, args: Namespace) -> None:
@@ -194,13 +225,53 @@ def _live(warehouse: Warehouse, args: Namespace) -> None:
     LIVE_TABLES[args.table](warehouse, _topic(args).open(warehouse.spark))
 
 
+def _failures(warehouse: Warehouse, args: Namespace) -> None:
+    """store which silver rows fail which check"""
+    store_silver_failures(warehouse).groupBy("check_name").count().show(truncate=False)
+
+
+def _dimension(warehouse: Warehouse, args: Namespace) -> None:
+    """rebuild the asset dimension"""
+    warehouse.store("gold", "assets", describe_assets(warehouse.silver.read(), _listed(warehouse, args)))
+
+
+def _sample(warehouse: Warehouse, args: Namespace) -> None:
+    """replace the sandbox's balanced sample of silver"""
+    warehouse.store("sandbox", "prices", balanced_sample(warehouse.silver.read()))
+
+
+def _preview(warehouse: Warehouse, args: Namespace) -> None:
+    """show the newest price messages in a topic folder without landing them"""
+    newest_messages(_topic_rows(warehouse, args), feed=warehouse.feed).show(truncate=40)
+
+
+def _reconcile(warehouse: Warehouse, args: Namespace) -> None:
+    """account for every message across topic, bronze and silver"""
+    reconcile_layers(warehouse, _topic_rows(warehouse, args), warehouse.bronze.read(), warehouse.silver.read()).show()
+
+
+def _compact(warehouse: Warehouse, args: Namespace) -> None:
+    """rewrite silver and gold into well-sized files, and print the folders that are no longer used"""
+    for table in (warehouse.silver, warehouse.gold):
+        if table.exists():
+            table.compact()
+            print(*table.manifest.unreferenced(), sep="\n")
+
+
+def _report(warehouse: Warehouse, args: Namespace) -> None:
+    """compute a report or model from the layers and store it as reports.<report>"""
+    run_report(warehouse, args.report).show(truncate=40)
+
+
+def _sql(warehouse: Warehouse, args: Namespace) -> None:
+    """query the warehouse's tables"""
+    warehouse.register_views()
+    _deliver(warehouse.spark.sql(args.statement), args)
+
+
 def _query(args: Namespace) -> None:
     """run a named query over a folder of datasets"""
-    result = named_queries()[args.name](get_spark(args.master), args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=40)
+    _deliver(named_queries()[args.name](get_spark(args.master), args.data), args)
 
 
 def _list(args: Namespace) -> None:
@@ -228,6 +299,14 @@ JOBS = {
     "stream-silver": (_stream_silver,),
     "stream-quality": (_stream_quality, "--listed"),
     "live": (_live, "table", *TOPIC),
+    "failures": (_failures,),
+    "dimension": (_dimension, "--listed"),
+    "sample": (_sample,),
+    "preview": (_preview, "topic_folder"),
+    "reconcile": (_reconcile, "topic_folder"),
+    "compact": (_compact,),
+    "report": (_report, "report"),
+    "sql": (_sql, "statement", "--output"),
 }
 
 

@@ -24,7 +24,11 @@ class Currency:
 
 @dataclass(frozen=True)
 class Feed:
-    """Settings that all jobs over one feed share."""
+    """Settings that all jobs over one feed share.
+
+    ``zone`` decides the trade date of a quote. ``accepted_assets`` and ``max_price`` are what the data
+    tests allow. Assets are priced against ``lead_asset`` and compared with each other in ``base_currency``.
+    """
 
     source: str = "quotefeed"
     zone: str = "Australia/Melbourne"
@@ -36,10 +40,17 @@ class Feed:
 
     @property
     def currency_codes(self) -> list[str]:
+        """The codes of the currencies, in order."""
         return [currency.code for currency in self.currencies]
 
+    @property
+    def counter_currency(self) -> str:
+        """The currency whose exchange rate against the base is watched: the first other one, if there is any."""
+        return next((code for code in self.currency_codes if code != self.base_currency), self.base_currency)
+
     @property
     def price_fields(self) -> list[str]:
+        """Payload fields with a price in them."""
         return [currency.price_field for currency in self.currencies]
 
     @property

@@ -25,6 +25,11 @@ def epoch_micros(moment: datetime) -> int:
     return (moment - datetime(1970, 1, 1, tzinfo=UTC)) // timedelta(microseconds=1)
 
 
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from one instant to another, with their fraction."""
+    return (F.unix_micros(end) - F.unix_micros(start)) / SECOND
+
+
 def wall_micros(wall_time: Column | str) -> Column:
     """A wall-clock time as microseconds after 1970-01-01 00:00 on the same clock."""
     elapsed = (F.col(wall_time) if isinstance(wall_time, str) else wall_time) - F.expr(_WALL_EPOCH)

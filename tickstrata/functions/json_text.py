@@ -2,88 +2,104 @@
 
 Left to itself ``from_json`` accepts single quotes, ``NaN`` and text after the closing brace, and reads
 any value as a string. Here a document counts only if all of it is one JSON object, and a field only if
-it has the declared type.
+it has the declared type. An ordinary document is parsed once; only doubtful ones get a second look.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickstrata.functions.binding import let
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 _CLOSER = "_end_of_document"
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-_STRING_TAG = "s"
-_PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
+# How ``from_json`` renders a value that is not a string when it is asked for one.
+_RENDERED_VALUE = r'\A(?:[{\["]|(?:true|false|-?[0-9][-+.0-9eE]*)\z)'
+# A string literal, with the colon before it if it is the value of a member.
+_STRING_LITERAL = r'(?:(:)[ \t\r\n]*+)?"((?:[^"\\]++|\\.)*+)"'
+_STRING_TAG = ":"
+_TAGGED_DECIMAL = r"\A:-?[0-9]+(\.[0-9]+)?\z"
+_NODES = "map<string, string>"
+
 
+def _attempt(text: Column, document_type: str) -> Column:
+    """Parse ``text`` inside a frame whose closer the parser reaches only if nothing trails the document."""
+    framed = F.concat(F.lit('{"documents":['), text, F.lit(f'],"{_CLOSER}":true}}'))
+    return F.from_json(framed, f"documents array<{document_type}>, {_CLOSER} boolean, flaw string", _STRICT)
 
-def _framed(text: Column) -> Column:
-    """``[text, closer]``: the parser reaches the closer only if nothing trails the document."""
-    return F.concat(F.lit("["), text, F.lit(f',{{"{_CLOSER}":true}}]'))
 
+def _sole_document(attempt: Column) -> Column:
+    return F.when(attempt[_CLOSER] & (F.size(attempt["documents"]) == 1), F.get(attempt["documents"], 0))
 
-def _holds_one_object(frame: Column) -> Column:
-    return (F.size(frame) == 2) & F.get(frame, 0).isNotNull() & F.get(frame, 1)[_CLOSER]
+
+def _flawless(text: Column, document_type: str) -> Column:
+    return let(_attempt(text, document_type), lambda attempt: F.when(attempt["flaw"].isNull(), _sole_document(attempt)))
 
 
 def is_json_object(text: Column) -> Column:
     """Whether the whole text is one valid JSON object; false for null."""
-    frame = F.from_json(_framed(text), f"array<struct<{_CLOSER}: boolean>>", _STRICT)
-    return F.coalesce(let(frame, _holds_one_object), F.lit(False))
+    return _flawless(text, "struct<>").isNotNull()
 
 
 def parse_object(text: Column, fields: str) -> Column:
     """Read the declared ``fields`` (``name: type, ...``) as a struct; null unless the text is a JSON object.
 
-    A missing or mistyped field is null and spoils no other. Declare text fields as ``variant`` and read
-    them with :func:`string_value`. Only documents with a flaw are parsed a second time, to tell a
-    mistyped field from broken syntax.
+    A missing or mistyped field is null and spoils no other. Read ``string`` fields through :func:`string_at`.
     """
-    attempt = F.from_json(
-        F.concat(F.lit('{"frame":'), _framed(text), F.lit("}")),
-        f"frame array<struct<{fields}, {_CLOSER}: boolean>>, flaw string",
-        {**_STRICT, "columnNameOfCorruptRecord": "flaw"},
-    )
 
-    def accepted(parsed: Column) -> Column:
-        well_formed = parsed["flaw"].isNull() | is_json_object(text)
-        return F.when(_holds_one_object(parsed["frame"]) & well_formed, F.get(parsed["frame"], 0))
+    def accepted(attempt: Column) -> Column:
+        return F.when(attempt["flaw"].isNull() | is_json_object(text), _sole_document(attempt))
 
-    return let(attempt, accepted)
+    return let(_attempt(text, f"struct<{fields}>"), accepted)
 
 
-def string_value(field: Column) -> Column:
-    """The text of a ``variant`` field if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
+def string_at(text: Column, parsed: Column, *path: str) -> Column:
+    """A ``string`` field of the struct ``parsed`` from ``text``; null unless the text has a JSON string there."""
+    schema = reduce(lambda inner, name: f"struct<`{name}`: {inner}>", reversed(path), "variant")
+    value, typed = parsed, F.from_json(text, schema)
+    for name in path:
+        value, typed = value[name], typed[name]
+    return F.when(~value.rlike(_RENDERED_VALUE) | (F.schema_of_variant(typed) == "STRING"), value)
 
 
-def to_node(text: Column) -> Column:
-    """A document with unknown keys as a *node* for the functions below; null unless it is a JSON object.
+def read_members(text: Column) -> Column:
+    """A JSON object with unknown keys, two levels deep; null for any other text. Of a repeated key the last counts.
 
-    A node is a JSON value as text in which every string starts with a tag, so that ``"1"`` and ``1``
-    can still be told apart after ``from_json`` has taken the quotes off.
+    The result's ``objects`` maps every key to the members of its value, or to null if that is no object;
+    ``others`` then has the value. Values are *nodes* for the functions below: JSON text in which a string
+    has a tag in place of its quotes, so that ``"1"`` and ``1`` can be told apart.
     """
-    return F.when(is_json_object(text), F.ltrim(F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_TAG}$1"'), F.lit(" \t\r\n")))
 
+    def result(objects: Column, others: Column) -> Column:
+        inner = F.transform_values(objects, lambda _, fields: _last_of_each_key(fields))
+        return F.when(objects.isNotNull(), F.struct(inner.alias("objects"), others.alias("others")))
+
+    def of_objects_only(objects: Column) -> Column:
+        return let(_last_of_each_key(objects), lambda unique: result(unique, F.lit(None).cast(_NODES)))
+
+    def of_any_values(nodes: Column) -> Column:
+        objects = F.transform_values(nodes, lambda _, node: F.when(node.startswith("{"), F.from_json(node, _NODES)))
+        return let(_last_of_each_key(objects), lambda unique: result(unique, _last_of_each_key(nodes)))
+
+    def of_tagged(tagged: Column) -> Column:
+        usual = let(_flawless(tagged, f"map<string, {_NODES}>"), of_objects_only)
+        return F.coalesce(usual, let(_flawless(tagged, _NODES), of_any_values))
+
+    return let(F.regexp_replace(text, _STRING_LITERAL, '$1"$1$2"'), of_tagged)
 
-def members(node: Column) -> Column:
-    """An object's members as a map from key to node; null for other nodes. Of a repeated key the last counts."""
 
-    def untagged(pairs: Column) -> Column:
-        return F.transform(pairs, lambda pair: F.struct(F.substr(pair["key"], F.lit(2)), pair["value"]))
+def _last_of_each_key(members: Column) -> Column:
+    """``from_json`` keeps repeated keys in a map, and a lookup would find the first."""
+    keys = F.map_keys(members)
 
-    def last_of_each_key(pairs: Column) -> Column:
-        return let(
-            F.reverse(pairs["key"]),
-            lambda keys: F.when(F.size(F.array_distinct(keys)) == F.size(keys), pairs).otherwise(
-                F.filter(pairs, lambda pair, at: F.array_position(keys, pair["key"]) == F.size(keys) - at)
-            ),
-        )
+    def is_last(member: Column, at: Column) -> Column:
+        return F.array_position(F.reverse(keys), member["key"]) == F.size(keys) - at
 
-    pairs = F.map_entries(F.from_json(node, "map<string, string>", _STRICT))
-    return F.when(node.startswith("{"), F.map_from_entries(untagged(let(pairs, last_of_each_key))))
+    all_differ = F.size(F.array_distinct(keys)) == F.size(keys)
+    return F.when(all_differ, members).otherwise(F.map_from_entries(F.filter(F.map_entries(members), is_last)))
 
 
 def node_type(node: Column) -> Column:
@@ -94,14 +110,13 @@ def node_type(node: Column) -> Column:
         .when(node.startswith("{"), "object")
         .when(node.startswith("["), "array")
         .when(node.isin("true", "false"), "boolean")
-        .when(node.rlike(r"\A-?[0-9]+\z"), "integer")
+        .when(~node.contains(".") & node.rlike(r"\A-?[0-9]+\z"), "integer")
         .otherwise("float")
     )
 
 
 def _digits(node: Column) -> Column:
-    content = F.substr(node, F.lit(2))
-    return F.when(~node.startswith(_STRING_TAG), node).when(content.rlike(_PLAIN_DECIMAL), content)
+    return F.when(~node.startswith(_STRING_TAG), node).when(node.rlike(_TAGGED_DECIMAL), F.substr(node, F.lit(2)))
 
 
 def node_number(node: Column) -> Column:

@@ -48,7 +48,9 @@ def forecast_ranges(warehouse: Warehouse, ticks: DataFrame, cut_off: date) -> Da
         return F.sqrt(F.avg((F.col(prediction) - F.col("actual_range")) ** 2))
 
     evaluation = later.agg(
-        F.count("*").alias("examples"), error("predicted_range").alias("rmse"), error("previous_range").alias("naive_rmse")
+        F.count("*").alias("examples"),
+        error("predicted_range").alias("rmse"),
+        error("previous_range").alias("naive_rmse"),
     )
     warehouse.store("models", "daily_range_evaluation", evaluation)
     return later.select("asset", "trade_date", "actual_range", "predicted_range")
@@ -60,13 +62,14 @@ def direction_examples(ticks: DataFrame) -> DataFrame:
     def scaled(move: Column) -> Column:
         return F.greatest(F.least(move, F.lit(MAX_MOVE)), F.lit(-MAX_MOVE)) * RETURN_SCALE
 
-    returns = materialize(daily_returns(ticks).withColumn("previous", day_before("log_return")).where(F.isnotnull("log_return")))
-    market = returns.groupBy(F.date_add("trade_date", 1).alias("trade_date")).agg(scaled(F.avg("log_return")).alias("market_move"))
-    return (
-        returns.where(F.isnotnull("previous"))
-        .join(market, "trade_date")
-        .select("asset", "trade_date", (F.col("log_return") > 0).alias("went_up"), scaled(F.col("previous")).alias("own_move"), "market_move")
-    )
+    log_return, previous = F.col("log_return"), F.col("previous")
+    days = daily_returns(ticks).withColumn("previous", day_before("log_return"))
+    returns = materialize(days.where(log_return.isNotNull()))
+    next_date = F.date_add("trade_date", 1).alias("trade_date")
+    market = returns.groupBy(next_date).agg(scaled(F.avg(log_return)).alias("market_move"))
+    own = [(log_return > 0).alias("went_up"), scaled(previous).alias("own_move")]
+    examples = returns.where(previous.isNotNull()).join(market, "trade_date")
+    return examples.select("asset", "trade_date", *own, "market_move")
 
 
 def classify_directions(warehouse: Warehouse, ticks: DataFrame, cut_off: date) -> DataFrame:
@@ -88,4 +91,5 @@ def classify_directions(warehouse: Warehouse, ticks: DataFrame, cut_off: date) -
         (-later_rate * F.log(base_rate) - (1 - later_rate) * F.log(1 - base_rate)).alias("naive_log_loss"),
     )
     warehouse.store("models", "direction_evaluation", evaluation)
-    return examples.where(~earlier).select("asset", "trade_date", "went_up", linear.sigmoid(margin).alias("probability_up"))
+    probability = linear.sigmoid(margin).alias("probability_up")
+    return examples.where(~earlier).select("asset", "trade_date", "went_up", probability)

@@ -80,10 +80,12 @@ def linear_score(weights: Weights) -> Column:
     """The weighted sum of a row's features; null without a model."""
     if not weights:
         return F.lit(None).cast("double")
-    return sum((F.col(term) * weight for term, weight in weights.items() if term != INTERCEPT), F.lit(weights[INTERCEPT]))
+    products = [F.col(term) * weight for term, weight in weights.items() if term != INTERCEPT]
+    return sum(products, F.lit(weights[INTERCEPT]))
 
 
 def sigmoid(margin: Column) -> Column:
+    """The probability that a logistic model's score stands for."""
     return 1 / (1 + F.exp(-margin))
 
 
@@ -94,8 +96,10 @@ def log_loss(margin: Column, label: Column) -> Column:
 
 
 def store_weights(table: Table, weights: Weights) -> None:
+    """Replace the model in ``table``, one row per term."""
     table.replace(literal_table(table.spark, list(weights.items()), "term string, weight double"))
 
 
 def load_weights(table: Table) -> Weights:
+    """The model in ``table``."""
     return dict(sorted(table.read().collect()))

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from tickstrata.analytics.ticks import SERIES, TIME, is_usable, usable_ticks, usable_volume
 from tickstrata.feed import Feed
 from tickstrata.functions.clock import MINUTE, wall_clock, wall_micros
-from tickstrata.monitoring.quotes import exchange_rates, with_neighbour_medians
+from tickstrata.monitoring.quotes import with_market_rate, with_neighbour_medians
 from tickstrata.operators.matching import Lookup
-from tickstrata.sources.scratch import materialize
 from tickstrata.sources.warehouse import Warehouse
 
 # The deviations, each with the least size that counts as usual, so that a flat series is not oversensitive.
@@ -34,25 +33,27 @@ _BINS_PER_DOUBLING = 8
 
 def deviations(ticks: DataFrame, feed: Feed) -> DataFrame:
     """Every tick with its four deviations; one that cannot be measured is null."""
-    neighbours = {"near_price": "price", "near_volume": "volume"}
-    rates = exchange_rates(ticks).select("message_id", (F.col("implied_rate") / F.col("market_rate")).alias("off_rate"))
+
+    def message_price(currency: str) -> Column:
+        return F.max(F.when(F.col("currency") == currency, F.col("price"))).over(Window.partitionBy("message_id"))
+
     waited = wall_micros(wall_clock("_ingested_at_utc", feed.zone)) - wall_micros(TIME)
     # Long delays are common and are damped; a quote from the future counts for every minute.
     delay = F.when(waited >= 0, F.log1p(waited / NORMAL_DELAY)).otherwise(waited / MINUTE * REVIEW_DISTANCE)
-    return (
-        with_neighbour_medians(ticks.withColumn("volume", usable_volume()), neighbours)
-        .join(rates, "message_id", "left")
-        .select(
-            "primary_key",
-            *SERIES,
-            TIME,
-            "price",
-            F.log(F.col("price") / F.col("near_price")).alias("price_move"),
-            F.log(F.col("volume") / F.col("near_volume")).alias("volume"),
-            F.log("off_rate").alias("exchange_rate"),
-            delay.alias("delay"),
-        )
+    prepared = ticks.withColumns({"volume": usable_volume(), "delay": delay})
+    measured = with_neighbour_medians(prepared, {"near_price": "price", "near_volume": "volume"}).select(
+        "primary_key",
+        *SERIES,
+        TIME,
+        "price",
+        F.log(F.col("price") / F.col("near_price")).alias("price_move"),
+        F.log(F.col("volume") / F.col("near_volume")).alias("volume"),
+        (message_price(feed.counter_currency) / message_price(feed.base_currency)).alias("implied_rate"),
+        "delay",
     )
+    rated = with_market_rate(measured, F.col("currency") == feed.base_currency, "primary_key")
+    off_rate = F.log(F.col("implied_rate") / F.col("market_rate"))
+    return rated.withColumn("exchange_rate", off_rate).drop("implied_rate", "market_rate")
 
 
 def usual_sizes(measured: DataFrame) -> DataFrame:
@@ -79,7 +80,9 @@ def usual_sizes(measured: DataFrame) -> DataFrame:
 
 def _quantile_bins(histograms: DataFrame, keys: Sequence[str]) -> DataFrame:
     group = Window.partitionBy(*keys)
-    counted = histograms.withColumns({"through": F.sum("ticks").over(group.orderBy("bin")), "total": F.sum("ticks").over(group)})
+    counted = histograms.withColumns(
+        {"through": F.sum("ticks").over(group.orderBy("bin")), "total": F.sum("ticks").over(group)}
+    )
     wanted = F.col("total") * USUAL_QUANTILE
     return counted.where((F.col("through") >= wanted) & (F.col("through") - F.col("ticks") < wanted))
 
@@ -91,7 +94,7 @@ def score_ticks(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
     ``models.usual_deviations``.
     """
     feed = warehouse.feed
-    measured = materialize(deviations(usable_ticks(silver, feed), feed))
+    measured = deviations(usable_ticks(silver, feed), feed)
     model = Lookup(warehouse.store("models", "usual_deviations", usual_sizes(measured)), SERIES)
     multiples = {name: F.abs(name) / F.col(f"usual_{name}") for name in LEAST_USUAL}
     distance = F.sqrt(sum(F.coalesce(each * each, F.lit(0.0)) for each in multiples.values()))

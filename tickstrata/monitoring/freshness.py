@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstrata.functions.clock import HOUR, MINUTE, SECOND, ceil_to, epoch_micros, floor_instant
+from tickstrata.functions.clock import HOUR, MINUTE, SECOND, ceil_to, epoch_micros, floor_instant, seconds_between
 from tickstrata.operators.ranks import percentile_position, values_at
 from tickstrata.plans.expectations import ERROR_AFTER, RECENCY_LIMIT, WARN_AFTER
 from tickstrata.sources.literal import time_grid
@@ -42,7 +42,8 @@ def _next_grid_point(instant: str, start: datetime, step: int) -> Column:
 
 def freshness_timeline(bronze: DataFrame, start: datetime, end: datetime, step: int = HOUR) -> DataFrame:
     """What the recency and freshness tests would have said at every ``step`` from ``start`` to ``end``."""
-    landed = bronze.groupBy(_next_grid_point("_ingested_at", start, step).alias("at")).agg(F.max("_ingested_at").alias("last"))
+    visible_at = _next_grid_point("_ingested_at", start, step)
+    landed = bronze.groupBy(visible_at.alias("at")).agg(F.max("_ingested_at").alias("last"))
     age = F.col("at") - F.unix_micros("newest")
     return (
         time_grid(bronze.sparkSession, start, end, step, "at")
@@ -67,7 +68,7 @@ def first_landings(bronze: DataFrame) -> DataFrame:
 
 def hourly_latency(bronze: DataFrame) -> DataFrame:
     """Per hour of publishing, exact percentiles of the seconds that messages took to land."""
-    latency = (F.unix_micros("landed") - F.unix_micros("published")) / SECOND
+    latency = seconds_between("published", "landed")
     hour = floor_instant("published", HOUR).alias("publish_hour")
     messages = materialize(first_landings(bronze).select(hour, latency.alias("latency"), "message_id"))
     positions = {f"p{percent}_seconds": percentile_position(percent) for percent in LATENCY_PERCENTILES}
@@ -91,9 +92,8 @@ def backlog_timeline(bronze: DataFrame, start: datetime, end: datetime, step: in
         _next_grid_point("published", start, step).alias("joins"),
         F.least(_next_grid_point("landed", start, step), F.lit(epoch_micros(end) + 1)).alias("leaves"),
     )
-    changes = waits.where(F.col("joins") < F.col("leaves")).select(
-        F.stack(F.lit(2), "joins", F.lit(1), F.lit(None), "leaves", F.lit(-1), "published").alias("at", "change", "leaver")
-    )
+    ends = F.stack(F.lit(2), "joins", F.lit(1), F.lit(None), "leaves", F.lit(-1), "published")
+    changes = waits.where(F.col("joins") < F.col("leaves")).select(ends.alias("at", "change", "leaver"))
     later = Window.orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
     waiting = -F.coalesce(F.sum("change").over(later), F.lit(0))
     return (

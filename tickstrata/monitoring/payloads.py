@@ -1,25 +1,35 @@
-"""What the feed really sends: a preview, the shapes of payloads and the health of polls."""
+"""What the feed really sends: a preview of the topic and the shapes of payloads."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstrata.feed import DEFAULT_FEED, Feed
-from tickstrata.functions.binding import let
-from tickstrata.functions.clock import utc_date
-from tickstrata.functions.json_text import members, node_type, to_node
+from tickstrata.functions.binding import pinned
+from tickstrata.functions.json_text import node_type, read_members
+from tickstrata.operators.parallelism import spread
 from tickstrata.plans.messages import METADATA_FIELDS, decode_deliveries, parse_messages
-from tickstrata.plans.responses import body_entries, entry_values
+from tickstrata.sources.scratch import materialize
 
-POLL_OUTCOMES = ("failed", "absent", "incomplete", "complete")
+# A preview first looks at this many of the newest deliveries for each message that it is to show.
+FIRST_LOOK = 100
 
 
 def newest_messages(topic: DataFrame, count: int = 5, feed: Feed = DEFAULT_FEED) -> DataFrame:
     """The ``count`` newest price messages, with their metadata and their price in the first currency.
 
-    Each input partition passes on only its own newest, so next to nothing is shuffled.
+    The publish times alone tell where the end of the topic is, and only payloads from there on are read.
+    If these hold too few price messages, the whole topic is parsed instead.
     """
+    published = F.col("publish_timestamp_in_millis")
+    (recently,) = topic.orderBy(published.desc()).limit(count * FIRST_LOOK).agg(F.min(published)).first()
+    preview = materialize(_newest(topic.where(published >= recently), count, feed))
+    return preview if preview.count() == count else _newest(topic, count, feed)
+
+
+def _newest(topic: DataFrame, count: int, feed: Feed) -> DataFrame:
+    """Each partition passes on only its own newest messages, so next to nothing is shuffled."""
     price = feed.price_fields[0]
     newest_first = [F.desc("source_published_at"), F.desc("message_id")]
     messages = parse_messages(decode_deliveries(topic), [price], METADATA_FIELDS).where(F.isnotnull("asset"))
@@ -38,50 +48,21 @@ def newest_messages(topic: DataFrame, count: int = 5, feed: Feed = DEFAULT_FEED)
 
 def field_census(bronze: DataFrame) -> DataFrame:
     """Every path, two levels deep, and JSON type that payloads carry, how often, and since and until when."""
-
-    def field(path: Column, json_type: Column) -> Column:
-        return F.struct(path.alias("path"), json_type.alias("json_type"))
-
-    def with_inner_fields(outer: Column) -> Column:
-        path = F.concat(F.lit("$."), outer["key"])
-        inner = F.transform(
-            F.map_entries(members(outer["value"])),
-            lambda member: field(F.concat(path, F.lit("."), member["key"]), node_type(member["value"])),
-        )
-        return F.concat(F.array(field(path, node_type(outer["value"]))), F.coalesce(inner, F.array()))
-
-    top_level = F.map_entries(let(to_node(F.col("raw_payload")), members))
-    fields = F.coalesce(F.flatten(F.transform(top_level, with_inner_fields)), F.array(field(F.lit("$"), F.lit("unreadable"))))
+    document, fields = F.col("document"), F.col("fields")
+    # A top-level member stands before its own fields as one without a key.
+    own_node = F.when(fields.isNull(), document["others"][F.col("member")]).otherwise("{}")
+    itself = F.struct(F.lit(None).cast("string").alias("key"), own_node.alias("value"))
+    json_type = F.when(document.isNull(), "unreadable").otherwise(node_type(F.col("value")))
     return (
-        bronze.select(F.inline(fields), "source_published_at")
-        .groupBy("path", "json_type")
+        spread(bronze)
+        .select("source_published_at", pinned(read_members(F.col("raw_payload"))).alias("document"))
+        .select("*", F.explode_outer(document["objects"]).alias("member", "fields"))
+        .where(document.isNull() | F.isnotnull("member"))
+        .select("*", F.inline(F.concat(F.array(itself), F.coalesce(F.map_entries(fields), F.array()))))
+        .groupBy(F.concat_ws(".", F.lit("$"), "member", "key").alias("path"), json_type.alias("json_type"))
         .agg(
             F.count("*").alias("deliveries"),
             F.min("source_published_at").alias("first_seen"),
             F.max("source_published_at").alias("last_seen"),
         )
     )
-
-
-def poll_outcomes(responses: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
-    """Per UTC date and requested asset: polls that failed, lacked it, had a flawed entry, or a complete one."""
-    requested = F.array_distinct(F.array_remove(F.split("requested_assets", ","), ""))
-
-    def is_complete(fields: Column) -> Column:
-        return F.forall(F.array(*entry_values(fields, feed).values()), F.isnotnull)
-
-    def request(entries: Column, asset: Column) -> Column:
-        outcome = (
-            F.when(entries.isNull(), "failed")
-            .when(~F.array_contains(F.map_keys(entries), asset), "absent")
-            .when(let(members(entries[asset]), is_complete), "complete")
-            .otherwise("incomplete")
-        )
-        return F.struct(asset.alias("asset"), outcome.alias("outcome"))
-
-    requests = let(body_entries(), lambda entries: F.transform(requested, lambda asset: request(entries, asset)))
-    return (
-        responses.select(utc_date("polled_at").alias("poll_date"), F.inline(requests))
-        .groupBy("poll_date", "asset")
-        .agg(F.count("*").alias("requests"), *[F.count_if(F.col("outcome") == name).alias(name) for name in POLL_OUTCOMES])
-    )

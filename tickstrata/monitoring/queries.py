@@ -5,11 +5,9 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickstrata.analytics.ticks import usable_ticks
-from tickstrata.functions.clock import utc_date
-from tickstrata.monitoring import freshness, payloads, quotes, reconciliation, volumes
+from tickstrata.monitoring import freshness, payloads, polls, quotes, reconciliation, transit, volumes
 from tickstrata.plans.queries import gold_incremental_merge
 from tickstrata.sources import datasets
 from tickstrata.sources.warehouse import Warehouse
@@ -38,6 +36,16 @@ def subscription_backlog(
     return freshness.backlog_timeline(datasets.bronze(spark, data_dir), start, end)
 
 
+def quote_age_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long quotes spent at the service, the publisher and the subscription, per day."""
+    return transit.stage_delays(datasets.bronze(spark, data_dir))
+
+
+def probe_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test messages that came through the topic, and how long they took."""
+    return transit.probe_trips(datasets.bronze(spark, data_dir))
+
+
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that landed more than once, and whether their content changed."""
     return reconciliation.repeated_deliveries(datasets.bronze(spark, data_dir))
@@ -71,13 +79,17 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a requested quote came back usable, per day and asset."""
-    return payloads.poll_outcomes(datasets.responses(spark, data_dir))
+    return polls.poll_outcomes(datasets.responses(spark, data_dir))
+
+
+def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of failed polls, and whether they outlasted the retries."""
+    return polls.outages(datasets.responses(spark, data_dir))
 
 
 def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every silver column per month of ingestion."""
-    month = F.trunc(utc_date("_ingested_at_utc"), "month")
-    return volumes.column_profile(datasets.silver(spark, data_dir), month, "ingest_month")
+    return volumes.monthly_profile(datasets.silver(spark, data_dir))
 
 
 def row_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,15 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickstrata.analytics.ticks import ORDER, SERIES, TIME
+from tickstrata.feed import DEFAULT_FEED, Feed
 from tickstrata.functions.binding import pinned
 from tickstrata.functions.clock import HOUR, SECOND, floor_wall, from_wall_micros, wall_micros
-from tickstrata.operators.blocks import cut_into_blocks
+from tickstrata.operators.blocks import with_neighbours
 from tickstrata.operators.matching import Lookup
 from tickstrata.operators.ranks import medians
 from tickstrata.operators.spans import bucket_spans, gaps_between
 from tickstrata.sources.scratch import materialize
 
-NEIGHBOURS_EACH_SIDE = 5
 MIN_NEIGHBOURS = 4
 
 
@@ -32,25 +32,28 @@ def silences(ticks: DataFrame, longer_than: int = HOUR) -> DataFrame:
     )
 
 
-def with_neighbour_medians(ticks: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def with_neighbour_medians(ticks: DataFrame, columns: Mapping[str, str], each_side: int = 5) -> DataFrame:
     """Add, for each ``name: column``, the column's median over the ticks around this one in its series.
 
     The tick itself does not count, and the median is null if too few neighbours have a value.
     """
-    offsets = [offset for offset in range(-NEIGHBOURS_EACH_SIDE, NEIGHBOURS_EACH_SIDE + 1) if offset]
+    offsets = [offset for offset in range(-each_side, each_side + 1) if offset]
 
     def neighbours(series: WindowSpec) -> dict[str, Column]:
-        return {name: F.array(*[F.lag(column, at).over(series) for at in offsets]) for name, column in columns.items()}
+        return {name: F.array(*[F.lag(of, at).over(series) for at in offsets]) for name, of in columns.items()}
 
-    def median(descending: Column) -> Column:
-        count = sum(descending[at].isNotNull().cast("int") for at in range(len(offsets)))
-        middle = F.get(descending, F.shiftright(count - 1, 1)) + F.get(descending, F.shiftright(count, 1))
-        return F.when(count >= MIN_NEIGHBOURS, middle / 2)
+    def in_order(values: Column) -> Column:
+        count = sum(values[at].isNotNull().cast("int") for at in range(len(offsets)))
+        return F.struct(F.sort_array(values, asc=False).alias("descending"), count.alias("count"))
 
-    rows = cut_into_blocks(ticks, SERIES, ORDER).with_neighbours(NEIGHBOURS_EACH_SIDE, neighbours)
-    in_order = F.struct(*[F.sort_array(name, asc=False).alias(name) for name in columns])
-    with_medians = {name: median(F.col("_in_order")[name]) for name in columns}
-    return rows.select(*ticks.columns, pinned(in_order).alias("_in_order")).withColumns(with_medians).drop("_in_order")
+    def median(found: Column) -> Column:
+        upper, lower = (F.get(found["descending"], F.shiftright(found["count"] - back, 1)) for back in (1, 0))
+        return F.when(found["count"] >= MIN_NEIGHBOURS, (upper + lower) / 2)
+
+    rows = with_neighbours(ticks, SERIES, ORDER, each_side, neighbours)
+    for name in columns:
+        rows = rows.withColumn(name, pinned(in_order(F.col(name)))).withColumn(name, pinned(median(F.col(name))))
+    return rows
 
 
 def spikes(ticks: DataFrame, factor: float = 1.2) -> DataFrame:
@@ -64,19 +67,21 @@ def spikes(ticks: DataFrame, factor: float = 1.2) -> DataFrame:
     )
 
 
-def exchange_rates(ticks: DataFrame, quoted: str = "AUD", base: str = "USD") -> DataFrame:
-    """Per message with both prices: the rate they imply, and the exact median of all such rates in its hour."""
-    quoted_prices = ticks.where(F.col("currency") == quoted).select("message_id", F.col("price").alias("quoted_price"))
-    pairs = materialize(
-        ticks.where(F.col("currency") == base)
-        .join(quoted_prices, "message_id")
-        .select("message_id", "asset", TIME, (F.col("quoted_price") / F.col("price")).alias("implied_rate"))
-    ).withColumn("hour", floor_wall(TIME, HOUR))
-    market = Lookup(medians(pairs, ["hour"], "implied_rate", "message_id", "market_rate"), ["hour"])
-    return market.join_to(pairs, "message_id").drop("hour")
+def with_market_rate(rows: DataFrame, voters: Column, row_id: str) -> DataFrame:
+    """Add ``market_rate``: the exact median ``implied_rate`` over the ``voters`` among the rows of the same hour."""
+    hourly = materialize(rows).withColumn("hour", floor_wall(TIME, HOUR))
+    votes = hourly.where(voters & F.isnotnull("implied_rate"))
+    market = Lookup(medians(votes, ["hour"], "implied_rate", row_id, "market_rate"), ["hour"])
+    return market.join_to(hourly, row_id, "left").drop("hour")
 
 
-def rate_mismatches(ticks: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """Messages whose implied exchange rate is off the market's by more than ``tolerance`` of it."""
-    market = F.col("market_rate")
-    return exchange_rates(ticks).where(F.abs(F.col("implied_rate") - market) > tolerance * market)
+def rate_mismatches(ticks: DataFrame, feed: Feed = DEFAULT_FEED, tolerance: float = 0.01) -> DataFrame:
+    """Messages whose two prices imply an exchange rate that is off the market's by more than ``tolerance`` of it."""
+    counter = ticks.where(F.col("currency") == feed.counter_currency)
+    pairs = (
+        ticks.where(F.col("currency") == feed.base_currency)
+        .join(counter.select("message_id", F.col("price").alias("counter_price")), "message_id")
+        .select("message_id", "asset", TIME, (F.col("counter_price") / F.col("price")).alias("implied_rate"))
+    )
+    implied, market = F.col("implied_rate"), F.col("market_rate")
+    return with_market_rate(pairs, F.lit(True), "message_id").where(F.abs(implied - market) > tolerance * market)

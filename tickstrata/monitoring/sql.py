@@ -1,7 +1,17 @@
 """What the health reports return, stated in DuckDB SQL."""
 
 from tickstrata.plans.sql import GOLD_FULL_REFRESH, GOLD_INCREMENTAL_MERGE
-from tickstrata.sources.sql import DECODED_TOPIC, RESPONSE_ENTRIES, TICKS, VALID_ENTRIES, json_object, parsed, utc_date
+from tickstrata.sources.sql import (
+    DECODED_TOPIC,
+    RESPONSE_ENTRIES,
+    TICKS,
+    VALID_ENTRIES,
+    json_number,
+    json_object,
+    json_string,
+    parsed,
+    utc_date,
+)
 
 
 def _grid(last: str, step: str) -> str:
@@ -14,7 +24,8 @@ SELECT as_of, newest, (epoch_us(as_of) - epoch_us(newest)) / 1e6 AS age_seconds,
        CASE WHEN age_seconds > 3600 THEN 'fail' ELSE 'pass' END AS recency,
        CASE WHEN age_seconds <= 43200 THEN 'pass' WHEN age_seconds <= 86400 THEN 'warn' ELSE 'error' END AS freshness
 FROM (SELECT as_of, max(_ingested_at) AS newest
-      FROM {_grid("2026-04-09", "HOUR")} LEFT JOIN (SELECT DISTINCT _ingested_at FROM bronze_messages) ON _ingested_at <= as_of
+      FROM {_grid("2026-04-09", "HOUR")}
+      LEFT JOIN (SELECT DISTINCT _ingested_at FROM bronze_messages) ON _ingested_at <= as_of
       GROUP BY as_of)
 """
 
@@ -32,10 +43,39 @@ FROM (SELECT date_trunc('hour', source_published_at AT TIME ZONE 'UTC') AT TIME
 
 SUBSCRIPTION_BACKLOG = f"""
 SELECT as_of, count(message_id) AS waiting, min(source_published_at) AS oldest_published_at
-FROM {_grid("2026-04-07", "MINUTE")} LEFT JOIN {_FIRST_DELIVERIES} ON source_published_at <= as_of AND as_of < _ingested_at
+FROM {_grid("2026-04-07", "MINUTE")}
+LEFT JOIN {_FIRST_DELIVERIES} ON source_published_at <= as_of AND as_of < _ingested_at
 GROUP BY as_of
 """
 
+_ZONED_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[-+]\d\d:\d\d)"
+
+QUOTE_AGE_BY_STAGE = f"""
+WITH timed AS (
+    SELECT {utc_date("_ingested_at")} AS ingest_date,
+           CASE WHEN regexp_full_match(ingested_at, '{_ZONED_TIME}')
+                THEN TRY_CAST(ingested_at AS TIMESTAMPTZ) END AS polled_at,
+           unnest(['service', 'publisher', 'subscription']) AS stage,
+           (epoch_us(unnest([polled_at, source_published_at, _ingested_at]))
+            - epoch_us(unnest([quote_time, polled_at, source_published_at]))) / 1e6 AS took
+    FROM {parsed(_FIRST_DELIVERIES)})
+SELECT ingest_date, stage, count(took) AS messages, avg(took) AS mean_seconds, max(took) AS max_seconds,
+       count(*) FILTER (took > 60) AS over_one_minute, count(*) FILTER (took > 3600) AS over_one_hour
+FROM timed GROUP BY ALL
+"""
+
+PROBE_ROUND_TRIPS = f"""
+WITH probes AS (
+    SELECT *, {json_string("id")} AS probe_id, {json_number("timestamp")} AS sent
+    FROM {parsed("bronze_messages")} WHERE (doc -> '$.smoke_test')::VARCHAR = 'true'
+    QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY _ingested_at) = 1)
+SELECT message_id, probe_id,
+       CASE WHEN sent BETWEEN 0 AND 4102444800 THEN make_timestamptz(floor(sent * 1e6 + 0.5)::BIGINT) END AS sent_at,
+       (epoch_us(source_published_at) - epoch_us(sent_at)) / 1e6 AS seconds_to_publish,
+       (epoch_us(_ingested_at) - epoch_us(sent_at)) / 1e6 AS seconds_to_land
+FROM probes
+"""
+
 DUPLICATE_DELIVERIES = """
 SELECT message_id, count(*) AS deliveries, count(DISTINCT _ingested_at) AS batches,
        count(DISTINCT [raw_payload]) AS payload_versions,
@@ -86,7 +126,8 @@ FROM {parsed(f"(SELECT DISTINCT * FROM {DECODED_TOPIC})")} WHERE asset IS NOT NU
 
 PAYLOAD_SCHEMA_DRIFT = f"""
 WITH deliveries AS MATERIALIZED (
-    SELECT row_number() OVER () AS delivery, source_published_at, {json_object("raw_payload")} AS doc FROM bronze_messages),
+    SELECT row_number() OVER () AS delivery, source_published_at, {json_object("raw_payload")} AS doc
+    FROM bronze_messages),
 outer_fields AS (
     SELECT delivery, '$.' || member.key AS field, member.type AS kind, member.value AS content
     FROM deliveries, json_each(doc) member
@@ -106,7 +147,8 @@ FROM fields JOIN deliveries USING (delivery) GROUP BY ALL
 
 POLL_HEALTH = f"""
 WITH requests AS (
-    SELECT poll_id, {utc_date("polled_at")} AS poll_date, unnest(list_distinct(string_split(requested_assets, ','))) AS asset,
+    SELECT poll_id, {utc_date("polled_at")} AS poll_date,
+           unnest(list_distinct(string_split(requested_assets, ','))) AS asset,
            http_status IS DISTINCT FROM 200 OR {json_object("body")} IS NULL AS has_failed
     FROM api_responses)
 SELECT poll_date, asset, count(*) AS requests, count(*) FILTER (has_failed) AS failed,
@@ -118,6 +160,21 @@ LEFT JOIN {VALID_ENTRIES} USING (poll_id, asset)
 WHERE asset <> '' GROUP BY poll_date, asset
 """
 
+POLL_OUTAGES = f"""
+WITH polls AS (
+    SELECT coalesce(environment, 'dev') AS environment, polled_at, poll_id,
+           http_status IS NOT DISTINCT FROM 200 AND {json_object("body")} IS NOT NULL AS answered
+    FROM api_responses),
+placed AS (
+    SELECT *, count(*) FILTER (answered) OVER history AS successes, lead(polled_at) OVER history AS next_poll
+    FROM polls WINDOW history AS (PARTITION BY environment ORDER BY polled_at, poll_id))
+SELECT environment, row_number() OVER (PARTITION BY environment ORDER BY successes) AS outage_no,
+       min(polled_at) AS first_failure, max(polled_at) AS last_failure, count(*) AS failed_polls,
+       (epoch_us(last(next_poll ORDER BY polled_at, poll_id)) - epoch_us(first_failure)) / 1e6 AS seconds_to_recover,
+       failed_polls >= 5 AS retries_exhausted
+FROM placed WHERE NOT answered GROUP BY environment, successes
+"""
+
 
 def _profiled(column: str, number: str = "NULL::DOUBLE") -> str:
     return f"""
@@ -130,13 +187,16 @@ def _profiled(column: str, number: str = "NULL::DOUBLE") -> str:
     GROUP BY ingest_month"""
 
 
+_NOT_NUMBERS = ("primary_key", "message_id", "_ingested_at_utc", "asset", "event_time_aest", "currency")
+
 SILVER_COLUMN_PROFILE = " UNION ALL ".join(
-    [_profiled(column) for column in ("primary_key", "message_id", "_ingested_at_utc", "asset", "event_time_aest", "currency")]
+    [_profiled(column) for column in _NOT_NUMBERS]
     + [_profiled(column, "CASE WHEN NOT isnan(content) THEN content END") for column in ("price", "volume")]
 )
 
 ROW_COUNT_ANOMALIES = f"""
-WITH counts AS (SELECT asset, {utc_date("_ingested_at_utc")} AS ingest_date, count(*) AS landed FROM price_ticks GROUP BY ALL),
+WITH counts AS (
+    SELECT asset, {utc_date("_ingested_at_utc")} AS ingest_date, count(*) AS landed FROM price_ticks GROUP BY ALL),
 calendar AS (
     SELECT asset, unnest(generate_series(min(ingest_date), (SELECT max(ingest_date) FROM counts), INTERVAL 1 DAY))::DATE
            AS ingest_date
@@ -146,7 +206,8 @@ weeks AS (
            (sum(landed) OVER (PARTITION BY asset ORDER BY ingest_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))::BIGINT
            AS prior_week_rows
     FROM calendar LEFT JOIN counts USING (asset, ingest_date))
-SELECT *, CASE WHEN 28 * row_count < prior_week_rows THEN 'drop' WHEN 7 * row_count > 4 * prior_week_rows THEN 'surge' END AS kind
+SELECT *, CASE WHEN 28 * row_count < prior_week_rows THEN 'drop'
+               WHEN 7 * row_count > 4 * prior_week_rows THEN 'surge' END AS kind
 FROM weeks WHERE prior_week_rows >= 14 AND kind IS NOT NULL
 """
 
@@ -159,7 +220,8 @@ FROM (SELECT DISTINCT asset, event_time_aest FROM {TICKS}) QUALIFY gap_seconds >
 PRICE_SPIKES = f"""
 SELECT primary_key, asset, currency, event_time_aest, price,
        (around[(len(around) + 1) // 2] + around[len(around) // 2 + 1]) / 2 AS neighbour_median,
-       CASE WHEN price > 1.2 * neighbour_median THEN 'up' WHEN 1.2 * price < neighbour_median THEN 'down' END AS direction
+       CASE WHEN price > 1.2 * neighbour_median THEN 'up'
+            WHEN 1.2 * price < neighbour_median THEN 'down' END AS direction
 FROM (SELECT *, list_sort(list(price) OVER (PARTITION BY asset, currency ORDER BY event_time_aest, message_id
                                             ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING EXCLUDE CURRENT ROW)) AS around
       FROM {TICKS})

@@ -47,6 +47,11 @@ def column_profile(rows: DataFrame, period: Column, period_name: str) -> DataFra
     )
 
 
+def monthly_profile(silver: DataFrame) -> DataFrame:
+    """The profile of silver's columns per UTC month of landing."""
+    return column_profile(silver, F.trunc(utc_date("_ingested_at_utc"), "month"), "ingest_month")
+
+
 def unusual_row_counts(silver: DataFrame, factor: int = 4, min_prior_rows: int = 14) -> DataFrame:
     """Dates on which an asset landed ``factor`` times fewer or more rows than its mean over the week before.
 
@@ -90,8 +95,8 @@ def distinct_message_estimates(sketches: DataFrame) -> DataFrame:
     dates = Window.orderBy(F.unix_date("ingest_date"))
     reach = {"messages_day": 0, "messages_7d": 1 - WEEK, "messages_to_date": Window.unboundedPreceding}
     union = F.theta_union_agg("sketch", SKETCH_LOG_ENTRIES)
-    estimates = [F.theta_sketch_estimate(union.over(dates.rangeBetween(back, 0))).alias(name) for name, back in reach.items()]
-    return sketches.select("ingest_date", "deliveries", *estimates)
+    estimates = {name: F.theta_sketch_estimate(union.over(dates.rangeBetween(back, 0))) for name, back in reach.items()}
+    return sketches.withColumns(estimates).drop("sketch")
 
 
 def dominant_assets(bronze: DataFrame, share: float = 0.02, error: float = 0.005) -> DataFrame:

@@ -1,9 +1,13 @@
 """Ordered work on series of any length.
 
 ``Window.partitionBy(series)`` sends a whole series through one task. Here a long series is cut into
-consecutive *blocks* of about equal size, at boundaries drawn from its own rows, so neither a hot series
-nor a hot instant within it makes a large task. Operators work inside each block and then repair the
-seams from a few rows per block. Short series are not cut, and if none is, the repair drops out of the plan.
+consecutive *blocks* of about equal size, at *seams* drawn from its own rows, so neither a hot series nor
+a hot instant within it makes a large task. Operators work inside each block, and either let blocks
+overlap or hand a summary on from one to the next. Short series are not cut, and if none is, the plan is
+that of a plain window.
+
+``keys`` are never null, and ``order`` is unique within a series. The block is a pure function of the row,
+so a task that is run again assigns the same blocks.
 """
 
 from __future__ import annotations
@@ -11,16 +15,17 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tickstrata import tuning
+from tickstrata.functions.binding import pinned
 
 BLOCK = "_block"
 IS_CUT = "_is_cut"
 
-# Blocks grow beyond the configured size rather than exceed this number, which bounds the boundary list.
+# Blocks grow beyond the configured size rather than exceed this number, which bounds the list of seams.
 MAX_BLOCKS = 65_536
 SAMPLES_PER_BLOCK = 16
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -42,6 +47,7 @@ class Blocks:
 
     @property
     def within_block(self) -> WindowSpec:
+        """The rows of a block, in order."""
         return Window.partitionBy(*self.block_keys).orderBy(*self.order)
 
     @property
@@ -49,71 +55,103 @@ class Blocks:
         """For a table with one row per block: the blocks of the series before this one."""
         return Window.partitionBy(*self.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
 
-    def with_greatest_before(self, name: str, value: Column) -> DataFrame:
-        """Add the greatest ``value`` over all earlier rows of the series; null on its first row."""
+    def with_least_before(self, name: str, value: Column) -> DataFrame:
+        """Add the least ``value`` over all earlier rows of the series; null on its first row."""
         carried = (
             self.rows.where(F.col(IS_CUT))
             .groupBy(*self.block_keys)
-            .agg(F.max(value).alias("_greatest"))
-            .select(*self.block_keys, F.max("_greatest").over(self.earlier_blocks).alias("_carried"))
+            .agg(F.min(value).alias("_least"))
+            .select(*self.block_keys, F.min("_least").over(self.earlier_blocks).alias("_carried"))
         )
-        local = F.max(value).over(self.within_block.rowsBetween(Window.unboundedPreceding, -1))
+        local = F.min(value).over(self.within_block.rowsBetween(Window.unboundedPreceding, -1))
         joined = self.rows.withColumn(name, local).join(carried, self.block_keys, "left")
-        return joined.withColumn(name, F.greatest(name, "_carried")).drop("_carried")
-
-    def with_neighbours(self, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> DataFrame:
-        """Add window ``columns`` that look at most ``reach`` rows back and ahead in the series.
+        return joined.withColumn(name, F.least(name, "_carried")).drop("_carried")
 
-        Rows that close to a seam are computed again among the rows within twice that distance.
-        """
 
-        def near_seam(distance: int) -> Column:
-            behind, ahead = (shift(IS_CUT, distance).over(self.within_block) for shift in (F.lag, F.lead))
-            return F.col(IS_CUT) & (behind.isNull() | ahead.isNull())
+def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Blocks:
+    """Cut the long series of ``rows``. Finding the seams reads ``keys`` and ``order`` up to twice."""
+    return _Seams(rows, keys, order, reach=1).blocks()
 
-        marked = self.rows.withColumns({"_at_seam": near_seam(reach), "_seam_context": near_seam(2 * reach)})
-        inside = marked.withColumns(dict(columns(self.within_block))).where(~F.col("_at_seam"))
-        across = Window.partitionBy(*self.keys).orderBy(*self.order)
-        seams = marked.where(F.col("_seam_context")).withColumns(dict(columns(across))).where(F.col("_at_seam"))
-        return inside.unionByName(seams).drop("_at_seam", "_seam_context")
 
+def with_neighbours(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    reach: int,
+    columns: Callable[[WindowSpec], Mapping[str, Column]],
+) -> DataFrame:
+    """Add window ``columns`` that look at most ``reach`` rows back and ahead in the series.
 
-def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Blocks:
-    """Cut the series of ``rows``. ``keys`` are never null, and ``order`` is unique within a series.
-
-    The block is a pure function of the row, so a task that is run again assigns the same blocks.
+    The rows around a seam are also sent to the block on its other side, where they only serve as neighbours.
     """
-    lengths = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    longest, total = lengths.agg(F.max("_rows"), F.sum("_rows")).collect()[0]
-    size = max(tuning.block_rows(rows.sparkSession), (total or 0) // MAX_BLOCKS)
-    placed = rows.withColumn("_series", F.xxhash64(*keys))
-    position = F.struct("_series", *order)
-    boundaries = []
-    if (longest or 0) > size:
-        boundaries = _boundaries(placed, order, size).select("_series", F.to_json(position, _EXACT_TIMES)).collect()
-    if not boundaries:
-        return Blocks(rows.withColumns({IS_CUT: F.lit(False), BLOCK: F.lit(0)}), keys, order, any_cut=False)
-
-    as_json = "[" + ",".join(text for _, text in boundaries) + "]"
-    position_type = placed.select(position).schema[0].dataType
-    in_order = F.sort_array(F.from_json(F.lit(as_json), ArrayType(position_type), _EXACT_TIMES))
-    cut_series = ", ".join(sorted({f"{series}L" for series, _ in boundaries}))
-    is_cut = F.expr(f"_series IN ({cut_series})")
-    block = F.when(is_cut, _count_not_above(in_order, len(boundaries), position)).otherwise(0)
-    return Blocks(placed.withColumns({IS_CUT: is_cut, BLOCK: block}).drop("_series"), keys, order, any_cut=True)
-
-
-def _boundaries(placed: DataFrame, order: Sequence[str], size: int) -> DataFrame:
-    """About every ``size``-th row of each series, found in a hash sample of bounded size."""
-    per_block = min(SAMPLES_PER_BLOCK, size)
-    sample = placed.where(F.pmod(F.xxhash64("_series", *order), F.lit(size // per_block)) == 0)
-    numbered = sample.withColumn("_number", F.row_number().over(Window.partitionBy("_series").orderBy(*order)))
-    return numbered.where(F.col("_number") % per_block == 0)
+    seams = _Seams(rows, keys, order, reach)
+    blocks = seams.blocks()
+    placed = blocks.rows.withColumn("_home", F.col(BLOCK))
+    if blocks.any_cut:
+        placed = placed.withColumn(BLOCK, F.explode(seams.blocks_in_reach(F.col("_home"))))
+    computed = placed.withColumns(dict(columns(blocks.within_block)))
+    return computed.where(F.col(BLOCK) == F.col("_home")).drop(BLOCK, IS_CUT, "_home")
+
+
+class _Seams:
+    """The rows at which blocks start, each with a row at least ``reach`` rows to either side of the seam."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int) -> None:
+        self._rows, self._keys, self._order = rows, keys, order
+        self._position = F.struct(*[F.col(name).alias(f"_{at}") for at, name in enumerate([*keys, *order])])
+        lengths = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+        longest, total = lengths.agg(F.max("_rows"), F.sum("_rows")).collect()[0]
+        size = max(tuning.block_rows(rows.sparkSession), (total or 0) // MAX_BLOCKS, reach)
+        self._seams = self._draw(size, reach) if (longest or 0) > size else []
+
+    def _draw(self, size: int, reach: int) -> list[Row]:
+        """About every ``size``-th row of each series, found in a hash sample of bounded size."""
+        per_block = min(SAMPLES_PER_BLOCK * reach, size)
+        along = Window.partitionBy(*self._keys).orderBy(*self._order)
+        return (
+            self._rows.where(F.pmod(F.xxhash64(*self._keys, *self._order), F.lit(size // per_block)) == 0)
+            .withColumn("_seam", F.to_json(self._position, _EXACT_TIMES))
+            .select(
+                F.xxhash64(*self._keys).alias("series"),
+                F.row_number().over(along).alias("number"),
+                F.lag("_seam", reach).over(along).alias("before"),
+                F.col("_seam").alias("at"),
+                F.lead("_seam", reach - 1).over(along).alias("after"),
+            )
+            .where((F.col("number") % per_block == 0) & F.isnotnull("before") & F.isnotnull("after"))
+            .collect()
+        )
+
+    def _positions(self, which: str) -> Column:
+        """One position of every seam, as a constant sorted array."""
+        as_json = "[" + ",".join(seam[which] for seam in self._seams) + "]"
+        position_type = self._rows.select(self._position).schema[0].dataType
+        return F.sort_array(F.from_json(F.lit(as_json), ArrayType(position_type), _EXACT_TIMES))
+
+    def blocks(self) -> Blocks:
+        """The rows with their blocks."""
+        is_cut, block = F.lit(False), F.lit(0)
+        if self._seams:
+            keys = ", ".join(f"`{name}`" for name in self._keys)
+            cut_series = ", ".join(sorted({f"{seam.series}L" for seam in self._seams}))
+            is_cut = F.expr(f"xxhash64({keys}) IN ({cut_series})")
+            passed = _count_not_above(self._positions("at"), len(self._seams), self._position)
+            # Unpinned, the search would run on in-memory rows before Spark has folded the seams to a constant.
+            block = pinned(F.when(is_cut, passed).otherwise(0))
+        placed = self._rows.withColumns({IS_CUT: is_cut, BLOCK: block})
+        return Blocks(placed, self._keys, self._order, any_cut=bool(self._seams))
+
+    def blocks_in_reach(self, home: Column) -> Column:
+        """A row's ``home`` block, and the adjacent ones that may need it as a neighbour."""
+        needed_before = F.col(IS_CUT) & (self._position <= F.get(self._positions("after"), home - 1))
+        needed_after = F.col(IS_CUT) & (self._position >= F.get(self._positions("before"), home))
+        first, last = F.when(needed_before, home - 1).otherwise(home), F.when(needed_after, home + 1).otherwise(home)
+        return F.sequence(first, last)
 
 
 def _count_not_above(in_order: Column, length: int, value: Column) -> Column:
     """Binary search in a constant sorted array."""
-    strides = F.lit([1 << power for power in range(length.bit_length(), -1, -1)])
+    strides = F.lit([1 << power for power in reversed(range(length.bit_length()))])
 
     def advance(passed: Column, stride: Column) -> Column:
         return F.when(F.get(in_order, passed + stride - 1) <= value, passed + stride).otherwise(passed)

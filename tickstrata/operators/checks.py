@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstrata.sources.literal import literal_table
+from tickstrata.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -22,6 +23,7 @@ class RowCheck:
 
     @property
     def failures(self) -> Column:
+        """The aggregate that counts the failures."""
         return F.count_if(~self.condition)
 
 
@@ -36,6 +38,7 @@ class Recency:
 
     @property
     def failures(self) -> Column:
+        """The aggregate that counts the failures."""
         return F.when(F.max(self.column) < F.lit(self.as_of - self.max_age), 1).otherwise(0).cast("bigint")
 
 
@@ -51,10 +54,12 @@ Check = RowCheck | Recency | Unique
 
 
 def not_null(name: str, column: str) -> RowCheck:
+    """Every row has a value."""
     return RowCheck(name, F.col(column).isNotNull())
 
 
 def accepted_values(name: str, column: str, values: Sequence[object]) -> RowCheck:
+    """Every value is one of ``values``, compared exactly."""
     return RowCheck(name, F.col(column).isin(*values))
 
 
@@ -78,13 +83,16 @@ class CheckReport:
 
     @property
     def failed(self) -> list[str]:
+        """The names of the checks with a failure."""
         return [name for name, count in self.failures.items() if count]
 
     @property
     def passed(self) -> bool:
+        """Whether no check failed."""
         return not self.failed
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per check, with its failures and its status."""
         rows = [(name, count, "fail" if count else "pass") for name, count in self.failures.items()]
         return literal_table(spark, rows, "check_name string, failures bigint, status string")
 
@@ -93,7 +101,7 @@ def run_checks(rows: DataFrame, checks: Sequence[Check]) -> CheckReport:
     """Run all checks as one query: a single scan, plus a shuffle of one column for each :class:`Unique`."""
     if len({check.name for check in checks}) != len(checks):
         raise ValueError("checks need distinct names")
-    parts = [_repeated_values(rows, check) for check in checks if isinstance(check, Unique)]
+    parts = [_count_repeated(rows, check) for check in checks if isinstance(check, Unique)]
     counts = [check.failures.alias(check.name) for check in checks if not isinstance(check, Unique)]
     if counts:
         parts.append(rows.agg(*counts).unpivot([], None, "check_name", "failures"))
@@ -101,12 +109,27 @@ def run_checks(rows: DataFrame, checks: Sequence[Check]) -> CheckReport:
     return CheckReport({check.name: found[check.name] for check in checks})
 
 
-def _repeated_values(rows: DataFrame, check: Unique) -> DataFrame:
-    counted = rows.where(F.isnotnull(check.column)).groupBy(check.column).agg(F.count("*").alias("_rows"))
-    return counted.agg(F.lit(check.name).alias("check_name"), F.count_if(F.col("_rows") > 1).alias("failures"))
+def _repeated(rows: DataFrame, column: str) -> DataFrame:
+    counted = rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("_rows"))
+    return counted.where(F.col("_rows") > 1).select(column)
+
+
+def _count_repeated(rows: DataFrame, check: Unique) -> DataFrame:
+    return _repeated(rows, check.column).agg(F.lit(check.name).alias("check_name"), F.count("*").alias("failures"))
 
 
 def passing_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """The rows that fail none of the row-level checks."""
     verdicts = [F.coalesce(check.condition, F.lit(True)) for check in checks if isinstance(check, RowCheck)]
     return reduce(DataFrame.where, verdicts, rows)
+
+
+def failing_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Each row once for every row-level or uniqueness check that it fails, named in ``check_name``."""
+    names = [F.when(~check.condition, check.name) for check in checks if isinstance(check, RowCheck)]
+    found = rows.withColumn("check_name", F.explode(F.array(*names).cast("array<string>"))).dropna(subset="check_name")
+    for check in checks:
+        if isinstance(check, Unique):
+            repeated = rows.join(materialize(_repeated(rows, check.column)), check.column, "left_semi")
+            found = found.unionByName(repeated.withColumn("check_name", F.lit(check.name)))
+    return found

@@ -1,106 +1,122 @@
-"""Sigma clipping: outliers are removed again and again until none is left."""
+"""Sigma clipping: outliers are removed again and again until none is left.
+
+What a group keeps is always an interval of values, from a ``floor`` to a ``ceiling``. A small group is one
+array, on which a task repeats the removal. A large group is cut into blocks by value. The task then gets
+only the blocks at the two ends of the interval as arrays, and the closed blocks between them as their
+moments. It goes on until a bound moves into a closed block; only that costs another pass.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tickstrata import tuning
-from tickstrata.functions.binding import let, pinned
+from tickstrata.operators.blocks import BLOCK, IS_CUT, cut_into_blocks
 from tickstrata.operators.matching import Lookup
+from tickstrata.sources.scratch import materialize
 
-# Share of the mean added to the allowed distance, so that rounding never splits equal values.
+# Share of the mean added to the allowed distance, so that floating-point error never splits equal values.
 ROUNDING_MARGIN = 1e-9
-_RESULT = ("rounds", "kept", "removed", "high", "low", "mean")
+_MOMENTS = ("size", "mean", "variance", "low", "high")
+_OUTCOME = "rounds int, floor double, ceiling double, settled boolean, kept long, high double, low double, mean double"
 
 
 def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, row_id: str, sigmas: float) -> DataFrame:
     """Per key, drop all positive values further than ``sigmas`` deviations from the mean, until none is.
 
     Returns the keys, the ``rounds`` that removed something, the counts ``kept`` and ``removed``, and
-    ``high``, ``low`` and ``mean`` of the rest. A group within ``tuning.block_rows`` does all its rounds
-    on an array. Larger groups are never gathered: each of their rounds is an aggregation.
+    ``high``, ``low`` and ``mean`` of the rest.
     """
-    values = rows.select(*keys, value, row_id)
-    limit = tuning.block_rows(rows.sparkSession)
-    first_round = _moments(values, keys, value).where(F.col("kept") > limit)
-    large = Lookup(first_round.withColumns({"rounds": F.lit(0), "removed": F.lit(0).cast("bigint")}), keys)
-    if large.rows.isEmpty():
-        return _clip_arrays(values, keys, value, sigmas)
-    small = _clip_arrays(large.join_to(values, row_id, "left_anti"), keys, value, sigmas)
-    return small.unionByName(_clip_by_aggregation(values, large, value, row_id, sigmas))
-
-
-def _is_near(value: Column, mean: Column, deviation: Column, sigmas: float) -> Column:
-    return F.abs(value - mean) <= sigmas * deviation + ROUNDING_MARGIN * mean
-
-
-def _clip_arrays(values: DataFrame, keys: Sequence[str], value: str, sigmas: float) -> DataFrame:
-    def average(numbers: Column, term=lambda each: each) -> Column:
-        return F.aggregate(numbers, F.lit(0.0), lambda total, each: total + term(each)) / F.size(numbers)
-
-    def survivors(kept: Column) -> Column:
-        def around(mean: Column) -> Column:
-            deviation = F.sqrt(average(kept, lambda each: (each - mean) * (each - mean)))
-            return let(deviation, lambda spread: F.filter(kept, lambda each: _is_near(each, mean, spread, sigmas)))
-
-        return let(average(kept), around)
-
-    def state(kept: Column, rounds: Column, settled: Column) -> Column:
-        return F.struct(kept, rounds, settled).cast("struct<kept: array<double>, rounds: int, settled: boolean>")
-
-    def one_round(before: Column, _: Column) -> Column:
-        def after(kept: Column) -> Column:
-            settled = F.size(kept) == F.size(before["kept"])
-            return state(kept, before["rounds"] + (~settled).cast("int"), settled)
-
-        return F.when(before["settled"], before).otherwise(let(survivors(before["kept"]), after))
-
-    # Every round but the last removes a value, so one step per value always suffices.
-    final = F.aggregate("_values", state(F.col("_values"), F.lit(0), F.lit(False)), one_round)
-    kept = F.col("_final.kept")
-    return (
-        values.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(value)).alias("_values"))
-        .select(*keys, F.size("_values").alias("_count"), pinned(final).alias("_final"))
-        .select(
-            *keys,
-            F.col("_final.rounds"),
-            F.size(kept).cast("bigint").alias("kept"),
-            (F.col("_count") - F.size(kept)).cast("bigint").alias("removed"),
-            F.array_max(kept).alias("high"),
-            F.array_min(kept).alias("low"),
-            average(kept).alias("mean"),
-        )
+    if sigmas < 1:
+        raise ValueError("less than one deviation could remove every value")
+    blocks = cut_into_blocks(rows.select(*keys, value, row_id), keys, [value, row_id])
+    moments = [F.count("*"), F.avg(value), F.var_pop(value), F.min(value), F.max(value)]
+    packed = blocks.rows.groupBy(F.xxhash64(*keys).alias("_key_hash"), *blocks.block_keys, IS_CUT).agg(
+        F.collect_list(value).alias("values"), *[each.alias(name) for name, each in zip(_MOMENTS, moments, strict=True)]
     )
-
-
-def _moments(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    return values.groupBy(*keys).agg(
-        F.count("*").alias("kept"),
-        F.max(value).alias("high"),
-        F.min(value).alias("low"),
-        F.avg(value).alias("mean"),
-        F.stddev_pop(value).alias("deviation"),
+    if blocks.any_cut:
+        packed = materialize(packed)
+
+    start = {"rounds": F.lit(0), "floor": F.lit(-math.inf), "ceiling": F.lit(math.inf)}
+    none_closed = F.slice(F.array(F.struct(*_MOMENTS)), 1, 0).alias("closed")
+    whole = packed.where(~F.col(IS_CUT)).select(*keys, F.col("size").alias("total"), "values", none_closed)
+    outcomes = _clip(whole.withColumns(start), keys, sigmas)
+    if blocks.any_cut:
+        for settled in _clip_in_passes(packed.where(F.col(IS_CUT)), keys, sigmas):
+            outcomes = outcomes.unionByName(settled)
+    removed = (F.col("total") - F.col("kept")).alias("removed")
+    return outcomes.select(*keys, "rounds", "kept", removed, "high", "low", "mean")
+
+
+def _clip_in_passes(packed: DataFrame, keys: Sequence[str], sigmas: float) -> Iterator[DataFrame]:
+    """The outcomes of the groups that settle in each pass. A block of equal values never needs opening."""
+    low, high, floor, ceiling = map(F.col, ("low", "high", "floor", "ceiling"))
+    is_open = ((low <= floor) | (high >= ceiling)) & (low < high)
+    states = packed.groupBy(*keys).agg(
+        F.sum("size").alias("total"), F.lit(0).alias("rounds"), F.min(low).alias("floor"), F.max(high).alias("ceiling")
     )
-
-
-def _clip_by_aggregation(values: DataFrame, groups: Lookup, value: str, row_id: str, sigmas: float) -> DataFrame:
-    """What a group has kept is always the interval from ``low`` to ``high``, so one row describes it."""
-
-    def near(column: str) -> Column:
-        return _is_near(F.col(column), F.col("mean"), F.col("deviation"), sigmas)
-
-    settled = near("low") & near("high")
-    while not groups.rows.where(~settled).isEmpty():
-        survivors = (
-            groups.join_to(values, row_id)
-            .where(~settled & F.col(value).between(F.col("low"), F.col("high")) & near(value))
-            .withColumns({"rounds": F.col("rounds") + 1, "_count": F.col("kept") + F.col("removed")})
+    while (pending := Lookup(states, keys)).bytes:
+        gathered = (
+            pending.join_to(packed, BLOCK)
+            .where((high >= floor) & (low <= ceiling))
+            .groupBy(*states.columns)
+            .agg(
+                F.flatten(F.collect_list(F.when(is_open, F.col("values")))).alias("values"),
+                F.collect_list(F.when(~is_open, F.struct(*_MOMENTS))).alias("closed"),
+            )
         )
-        advanced = _moments(survivors, [*groups.key, "rounds", "_count"], value)
-        advanced = advanced.withColumn("removed", F.col("_count") - F.col("kept")).drop("_count")
-        groups = Lookup(groups.rows.where(settled).unionByName(advanced), groups.key)
-    return groups.rows.select(*groups.key, *_RESULT)
+        outcomes = materialize(_clip(gathered, keys, sigmas))
+        yield outcomes.where(F.col("settled"))
+        states = outcomes.where(~F.col("settled")).select(*states.columns)
+
+
+def _clip(groups: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
+    carried = [*keys, "total"]
+    schema = StructType([*groups.select(*carried).schema.toNullable(), *StructType.fromDDL(_OUTCOME)])
+    return groups.mapInArrow(partial(map, partial(_clip_batch, carried=carried, sigmas=sigmas)), schema)
+
+
+def _cells(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Single values and closed blocks alike as columns of moments, sorted by the batch row that owns them."""
+    values, closed = batch["values"].flatten().to_numpy(), batch["closed"].flatten()
+    singles = [np.ones_like(values), values, np.zeros_like(values), values, values]
+    cells = np.hstack([singles, [closed.field(name).to_numpy() for name in _MOMENTS]])
+    owner = np.concatenate([pc.list_parent_indices(batch[name]).to_numpy() for name in ("values", "closed")])
+    in_order = np.argsort(owner, kind="stable")
+    return owner[in_order], cells[:, in_order]
+
+
+def _clip_batch(batch: pa.RecordBatch, carried: list[str], sigmas: float) -> pa.RecordBatch:
+    """Clip all groups of a batch at once; each drops out when it has settled or needs a closed block."""
+    rounds, floor, ceiling = (np.array(batch[name]) for name in ("rounds", "floor", "ceiling"))
+    kept, greatest, least, centre, allowed = np.zeros((5, len(batch)))
+    owner, cells = _cells(batch)
+    going = np.ones(len(batch), dtype=bool)
+    while going.any():
+        remaining = going[owner] & (cells[-1] >= floor[owner]) & (cells[-2] <= ceiling[owner])
+        owner, cells = owner[remaining], cells[:, remaining]
+        size, mean, variance, low, high = cells
+        starts = np.flatnonzero(np.diff(owner, prepend=-1))
+        kept[going] = np.add.reduceat(size, starts)
+        least[going], greatest[going] = np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts)
+        centre[going] = np.add.reduceat(size * mean, starts) / kept[going]
+        squares = np.add.reduceat(size * (variance + (mean - centre[owner]) ** 2), starts)
+        allowed[going] = sigmas * np.sqrt(squares / kept[going]) + ROUNDING_MARGIN * centre[going]
+
+        going &= (least >= floor) & (greatest <= ceiling) & ((least < centre - allowed) | (greatest > centre + allowed))
+        floor[going] = np.maximum(floor, centre - allowed)[going]
+        ceiling[going] = np.minimum(ceiling, centre + allowed)[going]
+        rounds += going
+
+    settled = (least >= floor) & (greatest <= ceiling)
+    outcome = [rounds, floor, ceiling, settled, kept.astype(np.int64), greatest, least, centre]
+    names = [column.split()[0] for column in _OUTCOME.split(",")]
+    return pa.record_batch([*batch.select(carried).columns, *outcome], names=[*carried, *names])

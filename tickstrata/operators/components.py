@@ -35,7 +35,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Each node ties itself and its lesser neighbours to the least of them."""
     moved = F.when(F.col("lesser") == F.col("least"), F.col("node")).otherwise(F.col("lesser"))
-    return links.join(_least_neighbours(links), "node").select(moved.alias("node"), F.col("least").alias("lesser")).distinct()
+    with_least = links.join(_least_neighbours(links), "node")
+    return with_least.select(moved.alias("node"), F.col("least").alias("lesser")).distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:

@@ -4,13 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstrata import tuning
-from tickstrata.sources.scratch import materialize, scratch_folder
+from tickstrata.sources.scratch import materialize
 
 SALTS = 64
+# What a row costs in a hash table beyond its values.
+_ROW_OVERHEAD_BYTES = 64
+
+
+def row_bytes(columns: Sequence[str]) -> Column:
+    """About how much memory a row of ``columns`` takes in a broadcast. Compressed sizes say little about that."""
+    return F.octet_length(F.struct(*columns).cast("string")) + 8 * len(columns) + _ROW_OVERHEAD_BYTES
 
 
 def _join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -32,19 +39,18 @@ def without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFr
 class Lookup:
     """One row per key, computed once, to be joined to a much larger table.
 
-    It is broadcast if its stored size is within ``tuning.broadcast_bytes``, so the large side is not
+    It is broadcast if its measured size is within ``tuning.broadcast_bytes``, so the large side is not
     shuffled. Beyond that the join is salted, so that a hot key is spread over many tasks.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
-        folder = scratch_folder(rows.sparkSession)
         self.key = list(key)
-        self.rows = materialize(rows, folder)
-        self._small = folder.size() <= tuning.broadcast_bytes(rows.sparkSession)
+        self.rows = materialize(rows)
+        self.bytes = self.rows.agg(F.sum(row_bytes(rows.columns))).collect()[0][0] or 0
 
     def join_to(self, large: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """Join with ``large`` on the left; ``spread_by`` is a column of it that varies within a key."""
-        if self._small:
+        if self.bytes <= tuning.broadcast_bytes(large.sparkSession):
             return _join(large, F.broadcast(self.rows), self.key, how)
         salted = large.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))

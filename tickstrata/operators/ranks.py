@@ -11,7 +11,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstrata.operators.blocks import cut_into_blocks
+from tickstrata.operators.blocks import Blocks, cut_into_blocks
+from tickstrata.operators.matching import Lookup
 
 Position = Callable[[Column], Column]
 
@@ -31,22 +32,31 @@ def values_at(
     """
     blocks = cut_into_blocks(rows.select(*keys, value, row_id), keys, [value, row_id])
     wanted = {name: position(F.col("_group_size")) for name, position in positions.items()}
-    extents = (
-        blocks.rows.groupBy(*blocks.block_keys)
-        .agg(F.count("*").alias("_size"))
-        .withColumn("_before", F.coalesce(F.sum("_size").over(blocks.earlier_blocks), F.lit(0)))
-        .withColumn("_group_size", F.sum("_size").over(Window.partitionBy(*keys)))
-        .where(F.exists(F.array(*wanted.values()), lambda at: (at - F.col("_before")).between(1, F.col("_size"))))
-    )
     by_value = Window.partitionBy(*blocks.block_keys).orderBy(value)
+    if blocks.any_cut:
+        sized = _blocks_holding(blocks, list(wanted.values())).join_to(blocks.rows, row_id)
+    else:
+        whole_group = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        sized = blocks.rows.withColumns({"_before": F.lit(0), "_group_size": F.count("*").over(whole_group)})
     return (
-        blocks.rows.join(extents, blocks.block_keys)
-        .withColumn("_position", F.col("_before") + F.row_number().over(by_value))
+        sized.withColumn("_position", F.col("_before") + F.row_number().over(by_value))
         .groupBy(*keys)
         .agg(*[F.max(F.when(F.col("_position") == at, F.col(value))).alias(name) for name, at in wanted.items()])
     )
 
 
+def _blocks_holding(blocks: Blocks, positions: Sequence[Column]) -> Lookup:
+    """The blocks with a wanted position, each with the number of rows before it and in its whole group."""
+    extents = (
+        blocks.rows.groupBy(*blocks.block_keys)
+        .agg(F.count("*").alias("_size"))
+        .withColumn("_before", F.coalesce(F.sum("_size").over(blocks.earlier_blocks), F.lit(0)))
+        .withColumn("_group_size", F.sum("_size").over(Window.partitionBy(*blocks.keys)))
+        .where(F.exists(F.array(*positions), lambda at: (at - F.col("_before")).between(1, F.col("_size"))))
+    )
+    return Lookup(extents, blocks.block_keys)
+
+
 def medians(rows: DataFrame, keys: Sequence[str], value: str, row_id: str, name: str) -> DataFrame:
     """Per key the exact median: the mean of the middle two for an even count."""
     middle = {

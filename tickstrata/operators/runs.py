@@ -45,13 +45,27 @@ def equal_value_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def _runs_within_blocks(blocks: Blocks, time: str, value: str) -> DataFrame:
+    """A run ends where the next one starts, so the starting rows tell all, and one sort serves both windows."""
     window = blocks.within_block
-    starts_run = ~F.lag(value).over(window).eqNullSafe(F.col(value))
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_block = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = {
+        "_starts": ~F.lag(value).over(window).eqNullSafe(F.col(value)),
+        "_time_before": F.lag(time).over(window),
+        "_row": F.row_number().over(window),
+        "_block_end": F.max(time).over(whole_block),
+        "_block_rows": F.count("*").over(whole_block),
+    }
     return (
-        blocks.rows.withColumn("_starts", starts_run.cast("int"))
-        .withColumn("_local_no", F.sum("_starts").over(so_far))
-        .groupBy(*blocks.block_keys, IS_CUT, "_local_no", value)
-        .agg(F.min(time).alias("valid_from"), F.max(time).alias("last_seen"), F.count("*").alias("length"))
-        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*blocks.block_keys).orderBy("_local_no")))
+        blocks.rows.withColumns(places)
+        .where(F.col("_starts"))
+        .select(
+            *blocks.block_keys,
+            IS_CUT,
+            F.row_number().over(window).cast("bigint").alias("_local_no"),
+            value,
+            F.col(time).alias("valid_from"),
+            F.coalesce(F.lead("_time_before").over(window), "_block_end").alias("last_seen"),
+            F.lead(time).over(window).alias("valid_to"),
+            (F.coalesce(F.lead("_row").over(window), F.col("_block_rows") + 1) - F.col("_row")).alias("length"),
+        )
     )

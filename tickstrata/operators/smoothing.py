@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstrata.functions.binding import let
-from tickstrata.functions.clock import DAY, floor_to, wall_micros
+from tickstrata.functions.clock import DAY, floor_to, from_wall_micros, wall_micros
 
 # Weights inside a bucket reach 2 to this power, which keeps them far from overflow.
 MAX_HALF_LIVES_PER_BUCKET = 256
@@ -17,7 +19,7 @@ MAX_HALF_LIVES_PER_BUCKET = 256
 def exponential_smoothing(
     rows: DataFrame, keys: Sequence[str], time: str, value: str, half_lives: Mapping[str, int]
 ) -> DataFrame:
-    """Add one average per named half-life (microseconds) to series with distinct wall-clock times.
+    """Series with distinct wall-clock times, with one average per named half-life (microseconds).
 
     An average starts at the first value and then follows ``w * previous + (1 - w) * value`` with
     ``w = 0.5 ** (elapsed / half-life)``. Unrolled, it is the value plus every earlier change of value,
@@ -33,18 +35,20 @@ def exponential_smoothing(
         weight = F.pow(2.0, (F.col("_at") - F.col("_bucket")) / half_life)
         return F.col(value) + F.coalesce(F.sum(F.col("_drop") * weight).over(earlier), F.lit(0.0)) / weight
 
+    # Both uses of ``local`` read the same columns under the same filters, so they share their shuffles.
     local = (
-        rows.withColumn("_at", wall_micros(time))
+        rows.select(*keys, wall_micros(time).alias("_at"), value)
         .withColumn("_bucket", floor_to(F.col("_at"), width))
+        .where(reduce(and_, map(F.isnotnull, bucket_keys)))
         .withColumn("_drop", F.col(value) - F.lead(value).over(in_bucket))
         .withColumns({name: within_bucket(half_life) for name, half_life in half_lives.items()})
     )
-    handed_over = _hand_overs(local, keys, value, half_lives)
     averages = [
-        (F.col(name) + F.coalesce(_remainder(F.col("_past"), name, half_life, F.col("_at")), F.lit(0.0))).alias(name)
+        (F.col(name) + _remainder(F.col("_past"), name, half_life, F.col("_at"))).alias(name)
         for name, half_life in half_lives.items()
     ]
-    return local.join(handed_over, bucket_keys).select(*rows.columns, *averages)
+    joined = local.join(_hand_overs(local, keys, value, half_lives), bucket_keys)
+    return joined.select(*keys, from_wall_micros(F.col("_at")).alias(time), value, *averages)
 
 
 def _remainder(past: Column, name: str, half_life: int, at: Column) -> Column:
@@ -63,7 +67,8 @@ def _hand_overs(local: DataFrame, keys: Sequence[str], value: str, half_lives: M
     buckets = F.col("_buckets")
 
     def past(since: Column, distances: Sequence[Column]) -> Column:
-        return F.struct(since.alias("since"), *[each.alias(name) for name, each in zip(half_lives, distances, strict=True)])
+        named = [distance.alias(name) for name, distance in zip(half_lives, distances, strict=True)]
+        return F.struct(since.alias("since"), *named)
 
     def extend(pasts: Column, bucket: Column) -> Column:
         def after(before: Column) -> Column:

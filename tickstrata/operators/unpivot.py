@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def unpivot_groups(rows: DataFrame, groups: Mapping[str, Sequence[str]], label: str, values: Sequence[str]) -> DataFrame:
+def unpivot_groups(
+    rows: DataFrame, groups: Mapping[str, Sequence[str]], label: str, values: Sequence[str]
+) -> DataFrame:
     """One row per input row and group, all-null groups included.
 
     ``groups`` maps each label to the columns that become ``values``. ``DataFrame.unpivot`` cannot do

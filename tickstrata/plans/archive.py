@@ -18,7 +18,7 @@ class ArchiveMismatchError(RuntimeError):
 
 
 def _manifest(warehouse: Warehouse) -> Manifest:
-    return Manifest(warehouse.spark, warehouse.location("bronze", "archive"))
+    return Manifest(warehouse.spark, warehouse.location("archive", "bronze"))
 
 
 def archive_bronze(warehouse: Warehouse, bronze: DataFrame) -> None:

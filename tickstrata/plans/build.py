@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstrata.operators.checks import Check, run_checks
+from tickstrata.operators.checks import Check, failing_rows, run_checks
 from tickstrata.plans import expectations
 from tickstrata.plans.gold import run_gold
-from tickstrata.plans.silver import run_silver
+from tickstrata.plans.silver import SILVER_KEY, run_silver
 from tickstrata.sources.literal import literal_table
 from tickstrata.sources.streams import StreamSource
 from tickstrata.sources.table import Table
@@ -37,9 +38,11 @@ class BuildResult:
 
     @property
     def failed(self) -> bool:
+        """Whether a check failed in any stage."""
         return any(outcome.status == "fail" for outcome in self.stages.values())
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per stage."""
         rows = [(stage, *outcome) for stage, outcome in self.stages.items()]
         return literal_table(spark, rows, "stage string, status string, row_count bigint, failed_checks int")
 
@@ -58,32 +61,43 @@ def run_build(
     ``screened`` keeps rows that would fail a check out of silver. Every check's result is appended to
     ``audit.check_results``.
     """
-    bronze = warehouse.bronze.read() if bronze is None else bronze
+    source = warehouse.bronze.read() if bronze is None else bronze
     silver_checks, gold_checks = expectations.for_silver(warehouse.feed), expectations.for_gold(warehouse.feed)
     screen = silver_checks if screened else ()
+    findings: list[DataFrame] = []
 
     def check(layer: str, rows: DataFrame, checks: Sequence[Check]) -> Outcome:
         report = run_checks(rows, checks)
         context = {"table_name": F.lit(warehouse.table_name(layer)), "as_of": F.lit(as_of)}
-        warehouse.table("audit", "check_results").append(report.to_frame(warehouse.spark).withColumns(context))
+        findings.append(report.to_frame(warehouse.spark).withColumns(context))
         return Outcome("pass" if report.passed else "fail", failed_checks=len(report.failed))
 
     def wrote(table: Table) -> Outcome:
         return Outcome("pass", row_count=table.last_written().count())
 
     stages: dict[str, Callable[[], Outcome]] = {
-        "source_check": lambda: check("bronze", bronze, expectations.for_bronze(as_of)),
+        "source_check": lambda: check("bronze", source, expectations.for_bronze(as_of)),
         "silver": lambda: wrote(run_silver(warehouse, bronze, full_refresh=full_refresh, screen=screen)),
         "silver_checks": lambda: check("silver", warehouse.silver.read(), silver_checks),
         "gold": lambda: wrote(run_gold(warehouse, full_refresh=full_refresh)),
         "gold_checks": lambda: check("gold", warehouse.gold.read(), gold_checks),
     }
     result = BuildResult({})
-    for stage, run in stages.items():
-        result.stages[stage] = Outcome("skipped") if stop_on_failure and result.failed else run()
+    try:
+        for stage, run in stages.items():
+            result.stages[stage] = Outcome("skipped") if stop_on_failure and result.failed else run()
+    finally:
+        if findings:
+            warehouse.table("audit", "check_results").append(reduce(DataFrame.union, findings))
     return result
 
 
+def store_silver_failures(warehouse: Warehouse) -> DataFrame:
+    """List in ``audit.silver_failures`` which row fails which of silver's checks, to look into a failed build."""
+    failures = failing_rows(warehouse.silver.read(), expectations.for_silver(warehouse.feed))
+    return warehouse.store("audit", "silver_failures", failures.select("check_name", *SILVER_KEY))
+
+
 def run_all_layers(warehouse: Warehouse, source: StreamSource) -> BuildResult:
     """Drain the topic into bronze, then build silver and gold. Checks are recorded but stop nothing.
 

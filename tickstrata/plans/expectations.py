@@ -14,10 +14,12 @@ ERROR_AFTER = timedelta(hours=24)
 
 
 def for_bronze(as_of: datetime) -> list[Check]:
+    """Ingestion has not fallen behind."""
     return [Recency("ingested_recently", "_ingested_at", RECENCY_LIMIT, as_of)]
 
 
 def for_silver(feed: Feed = DEFAULT_FEED) -> list[Check]:
+    """Every row has a key of its own, its two times, a known asset and currency, and a plausible price."""
     return [
         Unique("primary_key_unique", "primary_key"),
         not_null("primary_key_not_null", "primary_key"),
@@ -30,6 +32,7 @@ def for_silver(feed: Feed = DEFAULT_FEED) -> list[Check]:
 
 
 def for_gold(feed: Feed = DEFAULT_FEED) -> list[Check]:
+    """Every row has a key of its own, a date, a known asset and currency, and measures that make sense."""
     return [
         Unique("key_unique", "daily_summary_pk"),
         not_null("key_not_null", "daily_summary_pk"),

@@ -41,7 +41,7 @@ def prices_side_by_side(ticks: DataFrame, listed_assets: DataFrame, feed: Feed =
 
 
 def _manifest(warehouse: Warehouse) -> Manifest:
-    return Manifest(warehouse.spark, warehouse.location("gold", "report_extract"))
+    return Manifest(warehouse.spark, warehouse.location("exports", "daily_prices"))
 
 
 def export_report(warehouse: Warehouse, report: DataFrame) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickstrata.functions.keys import surrogate_key
 from tickstrata.operators.bars import bar_measures, make_bars
+from tickstrata.sources.days import Days, days_between, days_since
 from tickstrata.sources.manifest import Step
 from tickstrata.sources.table import Table
 from tickstrata.sources.warehouse import Warehouse
@@ -22,6 +23,7 @@ DEFAULT_LOOK_BACK_DAYS = 1
 
 
 def with_trade_date(silver: DataFrame) -> DataFrame:
+    """Add the local date of each quote."""
     return silver.withColumn("trade_date", F.col("event_time_aest").cast("date"))
 
 
@@ -33,7 +35,8 @@ def daily_bars(silver: DataFrame, tie_break: str = "message_id") -> DataFrame:
 def to_facts(bars: DataFrame, *further: Column | str) -> DataFrame:
     """Daily bars as gold rows. Rows without a time have no order, so their group has no open or close."""
     facts = bars.select(surrogate_key(*GROUP).alias(*GOLD_KEY), *GROUP, *bar_measures("daily_{}"), *further)
-    return facts.withColumns({end: F.when(F.isnotnull("trade_date"), F.col(end)) for end in ("daily_open", "daily_close")})
+    dated = F.isnotnull("trade_date")
+    return facts.withColumns({end: F.when(dated, F.col(end)) for end in ("daily_open", "daily_close")})
 
 
 def summarise(silver: DataFrame, tie_break: str = "message_id") -> DataFrame:
@@ -46,6 +49,13 @@ def stamped(facts: DataFrame, at: datetime | None = None) -> DataFrame:
     return facts.withColumn(STAMP, F.current_timestamp() if at is None else F.lit(at))
 
 
+def _silver_of(warehouse: Warehouse, silver: DataFrame | None, days: Days | None) -> DataFrame:
+    """The rows of some days, or of all, from ``silver`` or else from the warehouse's own table."""
+    if silver is None:
+        return warehouse.silver.read(days)
+    return silver if days is None else silver.where(days(warehouse.silver.day))
+
+
 def run_gold(
     warehouse: Warehouse,
     silver: DataFrame | None = None,
@@ -63,16 +73,12 @@ def run_gold(
     """
     gold = warehouse.gold
     newest = None if full_refresh else gold.greatest(F.col("trade_date"))
-    since = None if newest is None else newest - timedelta(days=look_back_days)
-    if silver is None:
-        silver = warehouse.silver.read(since)
-    elif since is not None:
-        silver = silver.where(F.col("event_time_aest").cast("date") >= since)
-    facts = stamped(summarise(silver), at)
+    days = None if newest is None else days_since(newest - timedelta(days=look_back_days))
+    facts = stamped(summarise(_silver_of(warehouse, silver, days)), at)
     if full_refresh:
         gold.replace(facts, step)
     else:
-        gold.upsert(facts, GOLD_KEY, since=since, step=step)
+        gold.upsert(facts, GOLD_KEY, days=days, step=step)
     return gold
 
 
@@ -80,10 +86,8 @@ def restate_range(
     warehouse: Warehouse, listed_assets: DataFrame, first: date, last: date, silver: DataFrame | None = None
 ) -> Table:
     """Replace gold's dates ``first`` to ``last`` by the summary of listed assets' in-range prices, at once."""
-    if first > last:
-        raise ValueError(f"the range starts on {first}, after its end on {last}")
-    silver = warehouse.silver.read(first, last) if silver is None else silver
-    clean = silver.where(F.col("price").between(0, warehouse.feed.max_price)).join(listed_assets, "asset", "left_semi")
-    gold = warehouse.gold
-    gold.replace_days(stamped(summarise(clean)), first, last)
+    gold, days = warehouse.gold, days_between(first, last)
+    in_range = _silver_of(warehouse, silver, days).where(F.col("price").between(0, warehouse.feed.max_price))
+    facts = summarise(in_range).join(listed_assets, "asset", "left_semi").select(*FACT_COLUMNS)
+    gold.replace_days(stamped(facts), days)
     return gold

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tickstrata.feed import MAX_EPOCH_SECONDS, Feed
 from tickstrata.functions.binding import pinned
-from tickstrata.functions.json_text import parse_object, string_value
+from tickstrata.functions.json_text import parse_object, string_at
+from tickstrata.operators.parallelism import spread
 from tickstrata.operators.unpivot import unpivot_groups
 
 METADATA_FIELDS = ("source", "environment", "ingested_at")
@@ -30,20 +31,24 @@ def parse_messages(deliveries: DataFrame, numbers: Sequence[str] = (), metadata:
     Adds ``is_json`` and ``has_data``, ``asset``, ``source_timestamp``, the data fields in ``numbers`` and
     the text fields in ``metadata``. A field that is missing or of another type is null.
     """
-    data_fields = ["asset: variant", "source_timestamp: bigint", *[f"`{name}`: double" for name in numbers]]
+    data_fields = ["asset: string", "source_timestamp: bigint", *[f"`{name}`: double" for name in numbers]]
     fields = f"data: struct<{', '.join(data_fields)}>"
     if metadata:
-        fields += f", metadata: struct<{', '.join(f'`{name}`: variant' for name in metadata)}>"
-    message = F.col("_message")
+        fields += f", metadata: struct<{', '.join(f'`{name}`: string' for name in metadata)}>"
+    text, message = F.col("raw_payload"), F.col("_message")
     data, seconds = message["data"], message["data"]["source_timestamp"]
-    return deliveries.withColumn("_message", pinned(parse_object(F.col("raw_payload"), fields))).select(
-        *deliveries.columns,
-        message.isNotNull().alias("is_json"),
-        data.isNotNull().alias("has_data"),
-        string_value(data["asset"]).alias("asset"),
-        F.when(seconds.between(0, MAX_EPOCH_SECONDS), seconds).alias("source_timestamp"),
-        *[data[name].alias(name) for name in numbers],
-        *[string_value(message["metadata"][name]).alias(name) for name in metadata],
+    return (
+        spread(deliveries)
+        .withColumn("_message", pinned(parse_object(text, fields)))
+        .select(
+            *deliveries.columns,
+            message.isNotNull().alias("is_json"),
+            data.isNotNull().alias("has_data"),
+            string_at(text, message, "data", "asset").alias("asset"),
+            F.when(seconds.between(0, MAX_EPOCH_SECONDS), seconds).alias("source_timestamp"),
+            *[data[name].alias(name) for name in numbers],
+            *[string_at(text, message, "metadata", name).alias(name) for name in metadata],
+        )
     )
 
 

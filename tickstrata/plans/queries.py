@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import reduce
 
@@ -13,13 +12,15 @@ from tickstrata.analytics.ticks import usable_ticks
 from tickstrata.feed import Currency
 from tickstrata.functions.clock import local_date
 from tickstrata.operators.checks import run_checks
+from tickstrata.operators.parallelism import side_by_side
 from tickstrata.plans import archive, backfill, environments, expectations, export, gold, responses, silver
-from tickstrata.plans.build import run_all_layers, run_build
+from tickstrata.plans.build import run_all_layers, run_build, store_silver_failures
 from tickstrata.plans.catch_up import replay_nightly_runs
 from tickstrata.plans.dimension import describe_assets
 from tickstrata.plans.repair import merge_and_repair
 from tickstrata.plans.sandbox import balanced_sample
 from tickstrata.sources import datasets
+from tickstrata.sources.streams import StreamSource
 from tickstrata.sources.warehouse import ENVIRONMENTS, Warehouse
 
 FIRST_GOLD_RUN = datetime(2026, 2, 10, tzinfo=UTC)
@@ -42,10 +43,15 @@ def silver_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.run_silver(Warehouse.temporary(spark), datasets.bronze(spark, data_dir), full_refresh=True).read()
 
 
+def _warehouse_with_silver(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.temporary(spark)
+    warehouse.silver.adopt(datasets.silver(spark, data_dir))
+    return warehouse
+
+
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The existing silver table after merging the deliveries past its high-water mark."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse.silver.replace(datasets.silver(spark, data_dir))
+    warehouse = _warehouse_with_silver(spark, data_dir)
     return silver.run_silver(warehouse, datasets.bronze(spark, data_dir)).read()
 
 
@@ -67,6 +73,11 @@ def silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_checks(datasets.silver(spark, data_dir), expectations.for_silver()).to_frame(spark)
 
 
+def silver_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which silver row fails which data test."""
+    return store_silver_failures(_warehouse_with_silver(spark, data_dir))
+
+
 def gold_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily open, high, low, close and average, rebuilt from all of silver."""
     return gold.run_gold(Warehouse.temporary(spark), datasets.silver(spark, data_dir), full_refresh=True).read()
@@ -96,8 +107,7 @@ def gold_restate_range(
 
 def gold_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that merging bronze into silver causes in gold."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse.silver.replace(datasets.silver(spark, data_dir))
+    warehouse = _warehouse_with_silver(spark, data_dir)
     gold.run_gold(warehouse)
     return merge_and_repair(warehouse, datasets.bronze(spark, data_dir))
 
@@ -109,13 +119,13 @@ def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_build(spark: SparkSession, data_dir: str, as_of: datetime = BUILD_TIME) -> DataFrame:
     """The stages of two builds: one that keeps all rows and one that screens them."""
-    bronze = datasets.bronze(spark, data_dir)
+    root, bronze = Warehouse.temporary(spark).root, datasets.bronze(spark, data_dir)
 
-    def stages(build: str, screened: bool) -> DataFrame:
-        result = run_build(Warehouse.temporary(spark), as_of, bronze, screened=screened)
+    def stages(build: str) -> DataFrame:
+        result = run_build(Warehouse(spark, f"{root}/{build}"), as_of, bronze, screened=build == "screened")
         return result.to_frame(spark).select(F.lit(build).alias("build"), "*")
 
-    return stages("raw", screened=False).union(stages("screened", screened=True))
+    return reduce(DataFrame.union, side_by_side(spark, stages, ["raw", "screened"]))
 
 
 def topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +135,15 @@ def topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.gold.read()
 
 
+def responses_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily facts after publishing the archived responses and carrying them through every layer."""
+    warehouse = Warehouse.temporary(spark)
+    topic = StreamSource(f"{warehouse.root}/topic")
+    responses.publish_messages(warehouse, datasets.responses(spark, data_dir), topic.path)
+    run_all_layers(warehouse, topic)
+    return warehouse.gold.read().select(*gold.FACT_COLUMNS)
+
+
 def nightly_schedule_replay(
     spark: SparkSession, data_dir: str, first: date = date(2026, 4, 4), last: date = date(2026, 4, 8)
 ) -> DataFrame:
@@ -136,11 +155,14 @@ def nightly_schedule_replay(
 
 def environment_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every layer after building dev, test and prd from one feed."""
-    root = Warehouse.temporary(spark)
-    warehouses = [replace(root, environment=environment) for environment in ENVIRONMENTS]
-    for warehouse in warehouses:
+    root = Warehouse.temporary(spark).root
+
+    def build(environment: str) -> DataFrame:
+        warehouse = Warehouse(spark, root, environment)
         environments.build_environment(warehouse, datasets.bronze_source(data_dir).open(spark))
-    return reduce(DataFrame.union, map(environments.layer_sizes, warehouses))
+        return environments.layer_sizes(warehouse)
+
+    return reduce(DataFrame.union, side_by_side(spark, build, ENVIRONMENTS))
 
 
 def response_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from tickstrata.functions.keys import surrogate_key
 from tickstrata.operators.matching import Lookup, with_keys
 from tickstrata.plans.gold import FACT_COLUMNS, GOLD_KEY, GROUP, MEASURES, stamped, summarise, with_trade_date
-from tickstrata.plans.silver import SILVER_KEY, flatten, past_high_water_mark
+from tickstrata.plans.silver import SILVER_KEY, flatten, new_deliveries
+from tickstrata.sources.days import days_in
 from tickstrata.sources.scratch import materialize
 from tickstrata.sources.warehouse import Warehouse
 
 
-def merge_and_repair(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
+def merge_and_repair(warehouse: Warehouse, bronze: DataFrame | None = None) -> DataFrame:
     """Merge new deliveries into an existing silver table, repair gold, and return the changes to gold.
 
     A group is touched if a merged row belongs to it or a replaced row did. Touched groups are noted
     before silver changes and forgotten only after gold has, so a run may stop at any point.
     """
     silver, pending = warehouse.silver, warehouse.table("audit", "groups_to_repair")
-    incoming = materialize(flatten(past_high_water_mark(bronze, silver), warehouse.feed))
+    incoming = materialize(flatten(new_deliveries(warehouse, bronze), warehouse.feed))
     replaced = with_keys(silver.read(), incoming, SILVER_KEY)
     pending.append(with_trade_date(incoming.unionByName(replaced)).select(*GROUP).distinct())
     silver.upsert(incoming, SILVER_KEY)
@@ -33,8 +34,9 @@ def repair_gold(warehouse: Warehouse, groups: DataFrame) -> DataFrame:
     """Make the given groups of gold agree with silver. The changes are kept in ``gold.change_feed``."""
     gold = warehouse.gold
     touched = Lookup(groups.select(*GROUP).distinct(), GROUP)
-    after = summarise(touched.join_to(with_trade_date(warehouse.silver.read()), "message_id", "left_semi"))
-    before = gold.read().select(*GOLD_KEY, F.col("tick_count").alias("old_tick_count"))
+    days = days_in(touched.rows, gold.day)
+    after = summarise(touched.join_to(with_trade_date(warehouse.silver.read(days)), "message_id", "left_semi"))
+    before = gold.read(days).select(*GOLD_KEY, F.col("tick_count").alias("old_tick_count"))
     change_type = F.when(F.col("tick_count") == 0, "delete").when(F.col("old_tick_count") == 0, "insert")
     changes = warehouse.store(
         "gold",
@@ -46,5 +48,6 @@ def repair_gold(warehouse: Warehouse, groups: DataFrame) -> DataFrame:
         .select(change_type.otherwise("update").alias("change_type"), *FACT_COLUMNS, "old_tick_count"),
     )
     emptied = F.col("change_type") == "delete"
-    gold.upsert(stamped(changes.where(~emptied).select(*FACT_COLUMNS)), GOLD_KEY, deletes=changes.where(emptied))
+    facts = stamped(changes.where(~emptied).select(*FACT_COLUMNS))
+    gold.upsert(facts, GOLD_KEY, deletes=changes.where(emptied), days=days)
     return changes

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstrata.feed import DEFAULT_FEED, Feed
-from tickstrata.functions.binding import let, pinned
+from tickstrata.functions.binding import pinned
 from tickstrata.functions.clock import iso_utc
-from tickstrata.functions.json_text import members, node_number, node_whole_number, to_node
+from tickstrata.functions.json_text import node_number, node_whole_number, read_members
+from tickstrata.operators.parallelism import spread
 from tickstrata.sources.scratch import materialize
 from tickstrata.sources.warehouse import Warehouse
 
@@ -25,8 +26,8 @@ HTTP_OK = 200
 
 
 def body_entries() -> Column:
-    """A response's map from asset to entry; null if the poll failed or its body is no JSON object."""
-    return F.when(F.col("http_status") == HTTP_OK, let(to_node(F.col("body")), members))
+    """A response's map from asset to its entry's fields; null if the poll failed or its body is no JSON object."""
+    return F.when(F.col("http_status") == HTTP_OK, read_members(F.col("body"))["objects"])
 
 
 def entry_values(fields: Column, feed: Feed) -> dict[str, Column]:
@@ -38,11 +39,8 @@ def entry_values(fields: Column, feed: Feed) -> dict[str, Column]:
 
 def _entries(responses: DataFrame) -> DataFrame:
     """One row per poll and asset with the entry's ``fields``; one row without an asset if there is none."""
-    return (
-        responses.select("*", F.posexplode_outer(body_entries()).alias("entry_no", "asset", "entry"))
-        .withColumn("fields", pinned(members(F.col("entry"))))
-        .drop("body", "entry")
-    )
+    entries = F.posexplode_outer(body_entries()).alias("entry_no", "asset", "fields")
+    return spread(responses).select("poll_id", "polled_at", "environment", "http_status", entries)
 
 
 def validate_entries(responses: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
@@ -55,26 +53,27 @@ def validate_entries(responses: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFra
     )
     for name in values:
         reason = reason.when(F.isnull(name), f"no_{name}")
-    judged = _entries(responses).withColumns(values).withColumn("reason", reason)
+    numbers = pinned(F.struct(*[value.alias(name) for name, value in values.items()]))
+    judged = _entries(responses).withColumn("numbers", numbers).select("*", "numbers.*").withColumn("reason", reason)
     return judged.select("poll_id", "polled_at", "environment", "entry_no", "asset", *values, "reason")
 
 
 def quotes_in_any_currency(responses: DataFrame) -> DataFrame:
     """One row per poll, asset and three-letter currency that has a price, whether requested or not."""
-    fields = F.col("fields")
-
-    def quote(key: Column) -> Column:
-        return F.struct(
-            F.upper(key).alias("currency"),
-            node_number(fields[key]).alias("price"),
-            node_number(fields[F.concat(key, F.lit(VOLUME_SUFFIX))]).alias("volume"),
-        )
-
-    currency_keys = F.filter(F.map_keys(fields), lambda key: key.rlike(r"\A[a-z]{3}\z"))
+    fields, code = F.col("fields"), F.col("code")
     return (
         _entries(responses)
         .withColumn("source_timestamp", node_whole_number(fields[TIME_KEY]))
-        .select("poll_id", "asset", F.inline(F.transform(currency_keys, quote)), "source_timestamp")
+        .select("*", F.explode(fields).alias("code", "quoted"))
+        .where(code.rlike(r"\A[a-z]{3}\z"))
+        .select(
+            "poll_id",
+            "asset",
+            F.upper(code).alias("currency"),
+            pinned(node_number(F.col("quoted"))).alias("price"),
+            node_number(fields[F.concat(code, F.lit(VOLUME_SUFFIX))]).alias("volume"),
+            "source_timestamp",
+        )
         .where(F.isnotnull("price"))
     )
 
@@ -94,7 +93,8 @@ def publish_messages(warehouse: Warehouse, responses: DataFrame, topic_folder: s
     """
     feed = warehouse.feed
     valid = F.isnull("reason")
-    entries = materialize(validate_entries(responses, feed).withColumn("payload", F.when(valid, message_payload(feed))))
+    payload = F.when(valid, message_payload(feed))
+    entries = materialize(validate_entries(responses, feed).withColumn("payload", payload))
     rejected = entries.where(~valid).select("poll_id", "polled_at", "asset", "reason")
     warehouse.table("audit", "rejected_responses").append(rejected)
     entries.where(valid).select(

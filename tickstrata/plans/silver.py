@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstrata.feed import DEFAULT_FEED, Currency, Feed
-from tickstrata.functions.clock import wall_clock
+from tickstrata.functions.clock import utc_date, wall_clock
 from tickstrata.operators.checks import Check, passing_rows
 from tickstrata.operators.dedup import keep_latest
 from tickstrata.plans.messages import by_currency, mark_listed, parse_messages
+from tickstrata.sources.days import days_since
 from tickstrata.sources.scratch import materialize
 from tickstrata.sources.table import Table
 from tickstrata.sources.warehouse import Warehouse
@@ -23,7 +24,7 @@ SILVER_KEY = ["primary_key"]
 def flatten(bronze: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
     """Silver rows for the latest delivery of each message. A bad message still gets its rows, with nulls.
 
-    Payloads are parsed before the only shuffle, which therefore moves a few numbers instead of raw text.
+    Payloads are parsed before the shuffle by id, which therefore moves a few numbers instead of raw text.
     """
     return _silver_rows(parse_messages(bronze, feed.measure_fields), feed)
 
@@ -42,10 +43,17 @@ def _silver_rows(messages: DataFrame, feed: Feed, *further: str) -> DataFrame:
     )
 
 
-def past_high_water_mark(bronze: DataFrame, silver: Table) -> DataFrame:
-    """The deliveries that landed after silver's newest one; all of them if silver is missing or empty."""
-    mark = silver.greatest(F.unix_micros("_ingested_at_utc"))
-    return bronze if mark is None else bronze.where(F.col("_ingested_at") > F.timestamp_micros(F.lit(mark)))
+def new_deliveries(warehouse: Warehouse, bronze: DataFrame | None = None) -> DataFrame:
+    """The deliveries that landed after silver's high-water mark; all of them if silver is missing or empty.
+
+    ``bronze`` defaults to the warehouse's own, of which only the days from the mark on are opened.
+    """
+    newest = warehouse.silver.greatest(F.unix_micros("_ingested_at_utc"))
+    if newest is None:
+        return warehouse.bronze.read() if bronze is None else bronze
+    mark = F.timestamp_micros(F.lit(newest))
+    landed = warehouse.bronze.read(days_since(utc_date(mark))) if bronze is None else bronze
+    return landed.where(F.col("_ingested_at") > mark)
 
 
 def run_silver(
@@ -56,13 +64,11 @@ def run_silver(
     ``bronze`` defaults to the warehouse's own. Rows that fail a check in ``screen`` are left out.
     """
     silver = warehouse.silver
-    bronze = warehouse.bronze.read() if bronze is None else bronze
-    deliveries = bronze if full_refresh else past_high_water_mark(bronze, silver)
-    rows = passing_rows(flatten(deliveries, warehouse.feed), screen)
     if full_refresh:
-        silver.replace(rows)
+        deliveries = warehouse.bronze.read() if bronze is None else bronze
+        silver.replace(passing_rows(flatten(deliveries, warehouse.feed), screen))
     else:
-        silver.upsert(rows, SILVER_KEY)
+        silver.upsert(passing_rows(flatten(new_deliveries(warehouse, bronze), warehouse.feed), screen), SILVER_KEY)
     return silver
 
 

@@ -28,7 +28,9 @@ WHERE price IS NOT NULL
 
 SILVER_FULL_REFRESH = f"SELECT * FROM {flattened('bronze_messages')}"
 
-_PAST_MARK = "(SELECT * FROM bronze_messages WHERE coalesce(_ingested_at > (SELECT max(_ingested_at_utc) FROM price_ticks), true))"
+_PAST_MARK = """(
+    SELECT * FROM bronze_messages
+    WHERE coalesce(_ingested_at > (SELECT max(_ingested_at_utc) FROM price_ticks), true))"""
 
 SILVER_INCREMENTAL_MERGE = f"""
 WITH incoming AS {flattened(_PAST_MARK)} SELECT * FROM {upserted("price_ticks", "incoming", "primary_key")}
@@ -91,6 +93,13 @@ def _gold_checks(table: str) -> str:
 
 SILVER_CHECKS = f"SELECT * FROM {_silver_checks('price_ticks')}"
 
+_REPEATED_KEY = "primary_key IN (SELECT primary_key FROM price_ticks GROUP BY ALL HAVING count(*) > 1)"
+
+SILVER_CHECK_FAILURES = " UNION ALL ".join(
+    f"SELECT '{name}' AS check_name, primary_key FROM price_ticks WHERE {condition}"
+    for name, condition in {"primary_key_unique": _REPEATED_KEY, **_SILVER_FAILURES}.items()
+)
+
 GOLD_CHECKS = f"WITH gold AS {summarised('price_ticks')} SELECT * FROM {_gold_checks('gold')}"
 
 GOLD_FULL_REFRESH = f"SELECT * FROM {summarised('price_ticks')}"
@@ -111,7 +120,8 @@ SELECT * FROM {upserted("earlier", "recomputed", "daily_summary_pk")}
 _CLEAN_TICKS = "(SELECT * FROM price_ticks SEMI JOIN listed_assets USING (asset) WHERE price BETWEEN 0 AND 500000)"
 
 GOLD_RESTATE_RANGE = f"""
-SELECT * FROM (SELECT *, false AS restated FROM {_EARLIER_GOLD} UNION ALL SELECT *, true FROM {summarised(_CLEAN_TICKS)})
+SELECT * FROM (SELECT *, false AS restated FROM {_EARLIER_GOLD}
+               UNION ALL SELECT *, true FROM {summarised(_CLEAN_TICKS)})
 WHERE restated = coalesce(trade_date BETWEEN DATE '2026-01-26' AND DATE '2026-02-08', false)
 """
 
@@ -196,14 +206,21 @@ def _layer_sizes(environment: str) -> str:
 
 ENVIRONMENT_BUILDS = " UNION ALL ".join(f"SELECT * FROM {_layer_sizes(each)}" for each in ("dev", "test", "prd"))
 
-RESPONSE_BACKFILL = f"""
-WITH silver AS (
-    SELECT poll_id AS message_id, asset, to_timestamp(source_timestamp) AT TIME ZONE 'Australia/Melbourne' AS event_time_aest,
+
+def _response_quotes(tie_break: str) -> str:
+    return f"""(
+    SELECT {tie_break} AS message_id, asset,
+           CASE WHEN source_timestamp BETWEEN 0 AND 4102444800
+                THEN to_timestamp(source_timestamp) AT TIME ZONE 'Australia/Melbourne' END AS event_time_aest,
            unnest(['AUD', 'USD']) AS currency, unnest([price_aud, price_usd]) AS price,
            unnest([volume_aud, volume_usd]) AS volume
-    FROM {VALID_ENTRIES} WHERE source_timestamp BETWEEN 0 AND 4102444800)
-SELECT * FROM {summarised("silver")}
-"""
+    FROM {VALID_ENTRIES})"""
+
+
+RESPONSE_BACKFILL = f"SELECT * FROM {summarised(_response_quotes('poll_id'))} WHERE trade_date IS NOT NULL"
+
+# Published ids have the poll's number in them, followed by a hyphen, and compare as text.
+RESPONSES_TO_GOLD = "SELECT * FROM " + summarised(_response_quotes("poll_id || '-'"))
 
 BRONZE_DAILY_ARCHIVE = """
 SELECT (_ingested_at AT TIME ZONE 'UTC')::DATE AS ingest_date, count(*) AS deliveries,
@@ -227,7 +244,8 @@ WITH assets AS (
     SELECT asset, bool_or(listed_assets.asset IS NOT NULL) AS listed, any_value(display_name) AS display_name,
            count(primary_key) AS tick_count, count(DISTINCT event_time_aest::DATE) AS trade_days,
            min(event_time_aest) AS first_event, max(event_time_aest) AS last_event,
-           ((SELECT epoch_us(max(_ingested_at_utc)) FROM price_ticks) - epoch_us(max(_ingested_at_utc))) / 3600e6 AS hours
+           ((SELECT epoch_us(max(_ingested_at_utc)) FROM price_ticks)
+            - epoch_us(max(_ingested_at_utc))) / 3600e6 AS hours
     FROM price_ticks FULL JOIN listed_assets USING (asset) WHERE asset IS NOT NULL GROUP BY asset)
 SELECT asset, listed, display_name,
        CASE WHEN NOT listed AND lower(trim(asset, ' ')) IN (SELECT asset FROM listed_assets)

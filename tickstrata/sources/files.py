@@ -27,15 +27,13 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
     def make(self, name: str = "") -> None:
+        """Create the folder, or a subfolder."""
         self._fs.mkdirs(self._at(name))
 
     def exists(self, name: str = "") -> bool:
+        """Whether the folder, or an entry of it, exists."""
         return self._fs.exists(self._at(name))
 
-    def size(self) -> int:
-        """Bytes in all files below the folder."""
-        return self._fs.getContentSummary(self._at("")).getLength()
-
     def names(self, name: str = "") -> list[str]:
         """Sorted entries of a subfolder, without the hidden ones; none if it does not exist."""
         if not self.exists(name):
@@ -56,6 +54,7 @@ class Folder:
             raise OSError(f"cannot move {name} to {new_name} in {self.path}")
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._fs.open(self._at(name))
         try:
             return bytes(stream.readAllBytes()).decode()

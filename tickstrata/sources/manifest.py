@@ -39,13 +39,14 @@ class Version:
 
 
 class Manifest:
-    """The versions of one dataset, for one writer at a time. Paths are relative to ``data``."""
+    """The versions of one dataset, for one writer at a time. Paths are relative to ``data``, or full URIs."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.data = Folder(spark, f"{location}/data")
         self._versions = Folder(spark, f"{location}/versions")
 
     def current(self) -> Version:
+        """The version published last."""
         latest = self._versions.last_match("*.json")
         return Version(**json.loads(self._versions.read_text(latest))) if latest else Version()
 
@@ -55,9 +56,12 @@ class Manifest:
         return uuid.uuid4().hex
 
     def resolve(self, path: str) -> str:
-        return f"{self.data.path}/{path}"
+        """A path of a version as Spark reads it."""
+        return path if ":/" in path else f"{self.data.path}/{path}"
 
-    def publish(self, base: Version, paths: Sequence[str], schema: dict | None = None, step: Step | None = None) -> None:
+    def publish(
+        self, base: Version, paths: Sequence[str], schema: dict | None = None, step: Step | None = None
+    ) -> None:
         """Make ``paths`` the successor of ``base``; fails if another writer has published one meanwhile."""
         steps = {**base.steps, step.writer: step.number} if step else base.steps
         version = Version(base.number + 1, list(paths), schema or base.schema, steps)

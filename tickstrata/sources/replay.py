@@ -7,9 +7,12 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickstrata.operators.parallelism import spread
 from tickstrata.sources.scratch import scratch_folder
 
 DEFAULT_ARRIVALS = 3
+# Small row groups let every core share in an instalment that only a few tasks wrote.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 
 def replay(rows: DataFrame, arrival: Column) -> Iterator[DataFrame]:
@@ -19,7 +22,8 @@ def replay(rows: DataFrame, arrival: Column) -> Iterator[DataFrame]:
     stops and resumes from its checkpoint between instalments, as it would on a schedule.
     """
     folder = scratch_folder(rows.sparkSession)
-    rows.withColumn("arrival", arrival).write.partitionBy("arrival").parquet(f"{folder.path}/waiting")
+    writer = spread(rows).withColumn("arrival", arrival).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.partitionBy("arrival").parquet(f"{folder.path}/waiting")
     folder.make("inbox")
     reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
     stream = reader.parquet(f"{folder.path}/inbox")

@@ -28,12 +28,12 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return Folder.temporary(spark, shared_root(spark), "tickstrata")
 
 
-def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared space and read them back.
 
     This cuts the lineage in a way that survives lost executors. Unlike an RDD checkpoint the copy is
     columnar, and Spark knows its true size when it plans joins.
     """
-    folder = folder or scratch_folder(rows.sparkSession)
+    folder = scratch_folder(rows.sparkSession)
     rows.write.mode("append").parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

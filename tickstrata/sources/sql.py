@@ -27,7 +27,8 @@ DAILY_RETURNS = f"""(
     FROM closes today LEFT JOIN closes before
       ON (before.asset, before.currency, before.trade_date + 1) = (today.asset, today.currency, today.trade_date))"""
 
-USD_RETURNS = f"(SELECT asset, trade_date, log_return FROM {DAILY_RETURNS} WHERE currency = 'USD' AND log_return IS NOT NULL)"
+USD_RETURNS = f"""(
+    SELECT asset, trade_date, log_return FROM {DAILY_RETURNS} WHERE currency = 'USD' AND log_return IS NOT NULL)"""
 
 
 def json_object(text: str) -> str:
@@ -36,15 +37,25 @@ def json_object(text: str) -> str:
 
 
 def _field(path: str, json_types: str, sql_type: str) -> str:
-    return f"CASE WHEN json_type(doc, '$.{path}') IN ({json_types}) THEN TRY_CAST(doc ->> '$.{path}' AS {sql_type}) END"
+    value = f"TRY_CAST(doc ->> '$.{path}' AS {sql_type})"
+    return f"CASE WHEN json_type(doc, '$.{path}') IN ({json_types}) THEN {value} END"
+
+
+def json_string(path: str) -> str:
+    """The value at ``path`` in ``doc`` if it is a string."""
+    return _field(path, "'VARCHAR'", "VARCHAR")
+
+
+def json_number(path: str) -> str:
+    """The value at ``path`` in ``doc`` if it is a number."""
+    return _field(path, "'DOUBLE', 'BIGINT', 'UBIGINT'", "DOUBLE")
 
 
 def parsed(deliveries: str) -> str:
     """``deliveries`` with the payload as ``doc`` and its readable fields as columns."""
     texts = ["data.asset", "metadata.source", "metadata.environment", "metadata.ingested_at"]
     numbers = [f"data.{measure}_{code}" for measure in ("price", "volume") for code in ("aud", "usd", "eur")]
-    fields = {path: _field(path, "'VARCHAR'", "VARCHAR") for path in texts}
-    fields |= {path: _field(path, "'DOUBLE', 'BIGINT', 'UBIGINT'", "DOUBLE") for path in numbers}
+    fields = {path: json_string(path) for path in texts} | {path: json_number(path) for path in numbers}
     columns = ", ".join(f"{value} AS {path.split('.')[1]}" for path, value in fields.items())
     seconds = _field("data.source_timestamp", "'BIGINT', 'UBIGINT'", "BIGINT")
     return f"""(
@@ -55,7 +66,8 @@ def parsed(deliveries: str) -> str:
 def quotes(deliveries: str, currencies: tuple[str, ...] = ("AUD", "USD")) -> str:
     """Parsed ``deliveries`` with one row per currency."""
     rows = " UNION ALL ".join(
-        f"SELECT *, '{code}' AS currency, price_{code} AS price, volume_{code} AS volume FROM messages" for code in currencies
+        f"SELECT *, '{code}' AS currency, price_{code} AS price, volume_{code} AS volume FROM messages"
+        for code in currencies
     )
     return f"(WITH messages AS {parsed(deliveries)} {rows})"
 
@@ -67,7 +79,8 @@ def quote_ticks(deliveries: str) -> str:
 
 
 def latest_deliveries(bronze: str) -> str:
-    return f"(SELECT * FROM {bronze} QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY _ingested_at DESC) = 1)"
+    """One row of ``bronze`` per message."""
+    return f"(SELECT DISTINCT ON (message_id) * FROM {bronze} ORDER BY message_id, _ingested_at DESC)"
 
 
 def flattened(bronze: str, currencies: tuple[str, ...] = ("AUD", "USD")) -> str:
@@ -106,12 +119,14 @@ def summarised(silver: str) -> str:
 
 
 def upserted(stored: str, incoming: str, key: str) -> str:
+    """``stored`` after merging ``incoming`` into it."""
     return f"(SELECT * FROM {incoming} UNION ALL SELECT * FROM {stored} ANTI JOIN {incoming} USING ({key}))"
 
 
 RESPONSE_ENTRIES = f"""(
     SELECT poll_id, member.key AS asset, member.value AS entry
-    FROM (SELECT poll_id, {json_object("body")} AS doc FROM api_responses WHERE http_status = 200), json_each(doc) member
+    FROM (SELECT poll_id, {json_object("body")} AS doc FROM api_responses WHERE http_status = 200),
+         json_each(doc) member
     QUALIFY row_number() OVER (PARTITION BY poll_id, member.key ORDER BY member.id DESC) = 1)"""
 
 
@@ -132,4 +147,5 @@ VALID_ENTRIES = f"""(
 
 
 def utc_date(instant: str) -> str:
+    """The UTC calendar date at an instant."""
     return f"({instant} AT TIME ZONE 'UTC')::DATE"

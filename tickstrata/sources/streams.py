@@ -6,14 +6,18 @@ import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickstrata.sources import schemas
+from tickstrata.sources.days import Days
 from tickstrata.sources.files import Folder
 from tickstrata.sources.literal import literal_table
 from tickstrata.sources.manifest import Step
 
+_PARTITION = "ingest_date"
+
 
 @dataclass(frozen=True)
 class StreamSource:
@@ -30,6 +34,7 @@ class StreamSource:
     columns: Mapping[str, str] = field(default_factory=dict)
 
     def open(self, spark: SparkSession) -> DataFrame:
+        """The source as a streaming DataFrame."""
         reader = spark.readStream.format(self.format).options(**self.options)
         stream = (reader.schema(self.schema) if self.schema else reader).load(self.path)
         return stream.selectExpr(*[f"{value} AS {name}" for name, value in self.columns.items()] or "*")
@@ -60,24 +65,33 @@ def drain(
 
 @dataclass(frozen=True)
 class LandingTable:
-    """An append-only table behind Spark's file sink, whose log makes each batch appear whole and once."""
+    """An append-only table behind Spark's file sink, whose log makes each batch appear whole and once.
+
+    It has one folder per ``day``, so that a read of the latest days opens no older file.
+    """
 
     spark: SparkSession
     location: str
     checkpoint: str
     schema: str
+    day: Column
+
+    def exists(self) -> bool:
+        """Whether a stream has been started on the table."""
+        return Folder(self.spark, self.location).exists()
 
     def land(self, stream: DataFrame) -> None:
         """Append all that the stream has to offer since the checkpoint, then stop."""
-        writer = stream.writeStream.format("parquet").outputMode("append").option("path", self.location)
-        _run_until_drained(writer, self.checkpoint)
+        writer = stream.withColumn(_PARTITION, self.day).writeStream.partitionBy(_PARTITION)
+        _run_until_drained(writer.format("parquet").outputMode("append").option("path", self.location), self.checkpoint)
 
-    def read(self) -> DataFrame:
-        """The rows of all finished batches; none before the first."""
-        if not Folder(self.spark, self.location).exists():
+    def read(self, days: Days | None = None) -> DataFrame:
+        """The rows of all finished batches, or those of some days; none before the first batch."""
+        if not self.exists():
             return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.location)
+        rows = self.spark.read.schema(f"{self.schema}, {_PARTITION} date").parquet(self.location)
+        return (rows if days is None else rows.where(days(F.col(_PARTITION)))).drop(_PARTITION)
 
     def stream(self) -> DataFrame:
         """The table as a stream for the next layer."""
-        return StreamSource(self.location, self.schema).open(self.spark)
+        return StreamSource(self.location, f"{self.schema}, {_PARTITION} date").open(self.spark).drop(_PARTITION)

@@ -1,75 +1,81 @@
 """Parquet tables that can be upserted, which plain Spark cannot do with ``MERGE INTO``.
 
 A change is an ordinary Spark job: a semi-join finds the files that hold an affected row, only these
-are rewritten, and the manifest switches to the result. The cost follows the change, not the table.
+are rewritten, and the manifest switches to the result. What is written follows the change, not the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable, Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickstrata.operators.matching import with_keys, without_keys
+from tickstrata import tuning
+from tickstrata.operators.matching import row_bytes, with_keys, without_keys
+from tickstrata.sources.days import Days
 from tickstrata.sources.manifest import Manifest, Step, Version
 from tickstrata.sources.scratch import materialize
 
 _DAY = "_day"
-
-Day = date | Column | None
-
-
-def _within(since: Day, until: Day) -> Column:
-    after = F.lit(True) if since is None else F.col(_DAY) >= F.lit(since)
-    return after if until is None else after & (F.col(_DAY) <= F.lit(until))
+_FILE = "_file"
 
 
 class Table:
     """A stored table. Every change is atomic, and one that names a ``step`` is applied at most once.
 
     ``day`` gives each row a date. Files are clustered by it, with busy days spread over many files, and
-    it is stored with the rows, so that reads of a date range skip other row groups by their statistics.
+    it is stored with the rows, so that a read of some ``days`` skips other row groups by their statistics.
     """
 
     def __init__(self, spark: SparkSession, location: str, day: Column | None = None) -> None:
         self.spark = spark
         self.location = location
+        self.day = day
         self.manifest = Manifest(spark, location)
-        self._day = day
 
     def exists(self) -> bool:
+        """Whether the table has been written at least once."""
         return self.manifest.current().number > 0
 
     def has_applied(self, step: Step) -> bool:
+        """Whether the work of ``step`` is already in the table."""
         return self.manifest.current().includes(step)
 
-    def read(self, since: Day = None, until: Day = None) -> DataFrame:
-        """The current rows, or those of a range of days. Later changes do not affect the result."""
+    def read(self, days: Days | None = None) -> DataFrame:
+        """The current rows, or those of some days. Later changes do not affect the result."""
         version = self.manifest.current()
         if not version.number:
             raise FileNotFoundError(f"no table at {self.location}")
-        return self._scan(version, version.paths).where(_within(since, until)).drop(_DAY)
+        return self._located(version, version.paths, days).drop(_FILE)
 
     def last_written(self) -> DataFrame:
         """The rows that the latest ``replace``, ``append``, ``upsert`` or ``replace_days`` brought."""
         version = self.manifest.current()
-        return self._scan(version, version.paths[-1:]).drop(_DAY)
+        return self._scan(version, version.paths[-1:])
 
     def greatest(self, value: Column) -> object | None:
         """The greatest value over the stored rows; ``None`` if the table is missing or has none."""
         return self.read().agg(F.max(value)).collect()[0][0] if self.exists() else None
 
+    def adopt(self, stored: DataFrame) -> None:
+        """Make the table a copy of ``stored``, a plain read of Parquet files, without moving any data.
+
+        The files are only ever read: a change writes new files of the table's own in their place.
+        """
+        files = sorted(map(unquote, stored.inputFiles()))
+        self.manifest.publish(self.manifest.current(), files, stored.schema.jsonValue())
+
     def replace(self, rows: DataFrame, step: Step | None = None) -> None:
         """Create the table, or replace all it held."""
         base = self.manifest.current()
         if not base.includes(step):
-            self.manifest.publish(base, [self._write(rows)], self._dated(rows).schema.jsonValue(), step)
+            self.manifest.publish(base, [self._write(rows)], rows.schema.jsonValue(), step)
 
     def compact(self) -> None:
-        """Rewrite the table into well-sized files after many small changes."""
+        """Rewrite the table into well-sized files of its own, after many small changes or an adoption."""
         self.replace(self.read())
 
     def clear(self) -> None:
@@ -77,8 +83,8 @@ class Table:
         self.manifest.publish(self.manifest.current(), [])
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Add rows; creates the table if need be."""
-        self._change(rows, step, lambda base, added: [*base.paths, self._write(added)])
+        """Add rows. Like all changes below, this creates the table if need be."""
+        self._change(rows, step, lambda base: [*base.paths, self._write(rows)])
 
     def upsert(
         self,
@@ -86,31 +92,43 @@ class Table:
         key: Sequence[str],
         *,
         deletes: DataFrame | None = None,
-        since: Day = None,
+        days: Days | None = None,
         step: Step | None = None,
     ) -> None:
         """Replace stored rows that match on ``key``, insert the others and remove the keys in ``deletes``.
 
-        Two incoming rows for one stored key are an error. Pass ``since`` when no match can be older.
+        Two incoming rows for one stored key are an error. Pass ``days`` when no match can lie outside them.
         """
 
-        def change(base: Version, incoming: DataFrame) -> list[str]:
-            added = self._write(incoming)
+        def change(base: Version) -> list[str]:
+            added = self._write(rows)
             keys = _unique_keys(self._scan(base, [added]), key)
             if deletes is not None:
                 keys = keys.unionByName(deletes.select(*key))
-            files = self._files(base, lambda stored: with_keys(stored.where(_within(since, None)), keys, key))
-            return [*self._rewrite(base, files, lambda stored: without_keys(stored, keys, key)), added]
+            matches = materialize(with_keys(self._located(base, base.paths, days), keys, key).select(*key, _FILE))
+            return [*self._remove(base, matches, key), added]
 
         self._change(rows, step, change)
 
+    def upsert_newer(self, rows: DataFrame, key: Sequence[str], time: str) -> None:
+        """Upsert the rows that are new or whose ``time`` is later than the stored one; order does not matter."""
+
+        def change(base: Version) -> list[str]:
+            staged, is_newer = materialize(rows), F.col("_offered") > F.col(time)
+            offered = staged.select(*key, F.col(time).alias("_offered"))
+            matches = materialize(self._located(base, base.paths).select(*key, time, _FILE).join(offered, list(key)))
+            added = self._write(without_keys(staged, matches.where(~is_newer), key))
+            return [*self._remove(base, matches.where(is_newer), key), added]
+
+        self._change(rows, None, change)
+
     def fold(
         self,
         rows: DataFrame,
         key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         *,
-        since: Day = None,
+        days: Days | None = None,
         step: Step | None = None,
     ) -> None:
         """Merge partial results into the stored ones that match on ``key``.
@@ -118,67 +136,83 @@ class Table:
         ``combine`` reduces the union of stored and new rows, and leaves rows without a match as they are.
         """
 
-        def change(base: Version, incoming: DataFrame) -> list[str]:
-            staged = materialize(incoming)
-            files = self._files(base, lambda stored: with_keys(stored.where(_within(since, None)), staged, key))
-            combined = combine(self._scan(base, files).drop(_DAY).unionByName(staged))
-            return [*self._except(base, files), self._write(combined)]
+        def change(base: Version) -> list[str]:
+            staged = materialize(rows)
+            kept, affected = self._split(base, _files(with_keys(self._located(base, base.paths, days), staged, key)))
+            return [*kept, self._write(combine(self._scan(base, affected).unionByName(staged)))]
 
         self._change(rows, step, change)
 
-    def replace_days(self, rows: DataFrame, since: date, until: date) -> None:
-        """Replace all rows of a range of days, both included, by those of ``rows`` in that range."""
-        in_range = _within(since, until)
+    def replace_days(self, rows: DataFrame, days: Days) -> None:
+        """Replace all stored rows of ``days`` by those that ``rows`` has for them."""
+        chosen = days(self.day)
 
-        def change(base: Version, incoming: DataFrame) -> list[str]:
-            files = self._files(base, lambda stored: stored.where(in_range))
-            kept = self._rewrite(base, files, lambda stored: stored.where(~in_range | F.isnull(_DAY)))
-            return [*kept, self._write(incoming)]
+        def change(base: Version) -> list[str]:
+            kept, affected = self._split(base, _files(self._located(base, base.paths, days)))
+            if affected:
+                kept.append(self._write(self._scan(base, affected).where(~chosen.eqNullSafe(True)), clustered=True))
+            return [*kept, self._write(rows.where(chosen))]
 
-        self._change(self._dated(rows).where(in_range).drop(_DAY), None, change)
+        self._change(rows.where(chosen), None, change)
 
-    def _change(self, rows: DataFrame, step: Step | None, new_paths: Callable[[Version, DataFrame], list[str]]) -> None:
+    def _change(self, rows: DataFrame, step: Step | None, new_paths: Callable[[Version], list[str]]) -> None:
         base = self.manifest.current()
         if not base.number:
             self.replace(rows, step)
         elif not base.includes(step):
-            stored, given = StructType.fromJson(base.schema), self._dated(rows).schema
-            if _column_types(stored) != _column_types(given):
-                raise ValueError(f"{self.location} holds {stored.simpleString()}, not {given.simpleString()}")
-            self.manifest.publish(base, new_paths(base, rows), step=step)
-
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        return rows if self._day is None else rows.withColumn(_DAY, self._day)
-
-    def _write(self, rows: DataFrame) -> str:
+            stored = StructType.fromJson(base.schema)
+            if _column_types(stored) != _column_types(rows.schema):
+                raise ValueError(f"{self.location} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
+            self.manifest.publish(base, new_paths(base), step=step)
+
+    def _write(self, rows: DataFrame, clustered: bool = False) -> str:
+        """Write a new folder. Rows that still lie as they did in the table's files need no shuffle."""
+        if self.day is not None:
+            rows = rows.withColumn(_DAY, self.day)
+        if not clustered:
+            rows = rows.hint("rebalance") if self.day is None else _cluster_by_day(rows)
         path = self.manifest.new_path()
-        if self._day is None:
-            arranged = rows.hint("rebalance")
-        else:
-            arranged = self._dated(rows).hint("rebalance", _DAY).sortWithinPartitions(_DAY)
-        arranged.write.parquet(self.manifest.resolve(path))
+        rows.write.parquet(self.manifest.resolve(path))
         return path
 
     def _scan(self, version: Version, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*map(self.manifest.resolve, paths))
+        return self._located(version, paths).drop(_FILE)
+
+    def _located(self, version: Version, paths: Sequence[str], days: Days | None = None) -> DataFrame:
+        """The rows under ``paths``, each with the folder and name of its file."""
+        schema = StructType.fromJson(version.schema).add(_DAY, "date")
+        rows = self.spark.read.schema(schema).parquet(*map(self.manifest.resolve, paths))
+        if days is not None:
+            # The first filter is the one that Parquet can use; adopted files lack its column.
+            rows = rows.where(days(F.col(_DAY)) | F.isnull(_DAY)).where(days(self.day))
+        return rows.withColumn(_FILE, F.substring_index("_metadata.file_path", "/", -2)).drop(_DAY)
+
+    def _split(self, base: Version, files: Collection[str]) -> tuple[list[str], list[str]]:
+        """The paths of ``base`` without and with ``files``. A folder stays one path until it loses a file."""
+        wanted = set(map(unquote, files))
+        opened = {file.split("/")[0] for file in wanted}.intersection(base.paths)
+        paths = [path for path in base.paths if path not in opened]
+        paths += [f"{folder}/{name}" for folder in sorted(opened) for name in self.manifest.data.names(folder)]
+        affected = {path for path in paths if "/".join(path.split("/")[-2:]) in wanted}
+        return [path for path in paths if path not in affected], sorted(affected)
 
-    def _files(self, base: Version, affected: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The files that hold an affected row. Only the columns that ``affected`` looks at are read."""
-        located = self._scan(base, base.paths).withColumn("_file", F.substring_index("_metadata.file_path", "/", -2))
-        return [row[0] for row in affected(located).select("_file").distinct().collect()]
+    def _remove(self, base: Version, matches: DataFrame, key: Sequence[str]) -> list[str]:
+        """The paths of ``base`` after rewriting the files of ``matches`` without these rows."""
+        key_bytes = dict(matches.groupBy(_FILE).agg(F.sum(row_bytes(key))).collect())
+        kept, affected = self._split(base, key_bytes)
+        if not affected:
+            return kept
+        small = sum(key_bytes.values()) <= tuning.broadcast_bytes(self.spark)
+        survivors = without_keys(self._scan(base, affected), F.broadcast(matches) if small else matches, key)
+        return [*kept, self._write(survivors, clustered=small)]
 
-    def _except(self, base: Version, files: Sequence[str]) -> list[str]:
-        """The paths of ``base`` without ``files``. A folder stays one entry until it loses a file."""
-        dropped, opened = set(files), {file.split("/")[0] for file in files}
-        paths = [path for path in base.paths if path not in opened]
-        for folder in opened.intersection(base.paths):
-            paths += [f"{folder}/{name}" for name in self.manifest.data.names(folder)]
-        return [path for path in paths if path not in dropped]
-
-    def _rewrite(self, base: Version, files: Sequence[str], survivors: Callable[[DataFrame], DataFrame]) -> list[str]:
-        if not files:
-            return list(base.paths)
-        return [*self._except(base, files), self._write(survivors(self._scan(base, files)))]
+
+def _cluster_by_day(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", _DAY).sortWithinPartitions(_DAY)
+
+
+def _files(located: DataFrame) -> list[str]:
+    return [file for (file,) in located.select(_FILE).distinct().collect()]
 
 
 def _column_types(schema: StructType) -> dict[str, str]:

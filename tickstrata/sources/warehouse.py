@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstrata.feed import DEFAULT_FEED, Feed
+from tickstrata.functions.clock import utc_date
 from tickstrata.sources import schemas
+from tickstrata.sources.files import Folder
 from tickstrata.sources.scratch import scratch_folder
 from tickstrata.sources.streams import LandingTable
 from tickstrata.sources.table import Table
@@ -16,6 +18,7 @@ from tickstrata.sources.table import Table
 ENVIRONMENTS = ("dev", "test", "prd")
 DEFAULT_ENVIRONMENT = "dev"
 DEFAULT_SCHEMA = "default"
+LAYERS = ("bronze", "silver", "gold", "audit", "reports", "models", "sandbox")
 PRICES = "prices"
 
 
@@ -43,9 +46,11 @@ class Warehouse:
         return cls(spark, scratch_folder(spark).path)
 
     def table_name(self, layer: str | None, name: str = PRICES) -> str:
+        """A table's logical name."""
         return f"{self.environment}.{schema_name(layer)}.{name}"
 
     def location(self, layer: str | None, name: str = PRICES) -> str:
+        """A table's folder."""
         return f"{self.root}/{self.environment}/{schema_name(layer)}/{name}"
 
     def checkpoint(self, layer: str | None, name: str = PRICES) -> str:
@@ -53,6 +58,7 @@ class Warehouse:
         return f"{self.root}/{self.environment}/checkpoints/{schema_name(layer)}/{name}"
 
     def table(self, layer: str | None, name: str = PRICES, day: Column | None = None) -> Table:
+        """Any table of the environment, whether it exists yet or not."""
         return Table(self.spark, self.location(layer, name), day)
 
     def store(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
@@ -63,8 +69,9 @@ class Warehouse:
 
     @property
     def bronze(self) -> LandingTable:
-        """Raw deliveries, append-only."""
-        return LandingTable(self.spark, self.location("bronze"), self.checkpoint("bronze"), schemas.BRONZE)
+        """Raw deliveries, append-only, in one folder per UTC date of landing."""
+        landed_on = utc_date("_ingested_at")
+        return LandingTable(self.spark, self.location("bronze"), self.checkpoint("bronze"), schemas.BRONZE, landed_on)
 
     @property
     def silver(self) -> Table:
@@ -75,3 +82,16 @@ class Warehouse:
     def gold(self) -> Table:
         """One row per trade date, asset and currency."""
         return self.table("gold", day=F.col("trade_date"))
+
+    def register_views(self) -> list[str]:
+        """Make the present state of every table a view ``<layer>_<name>`` for SQL, and return these names."""
+        environment = Folder(self.spark, f"{self.root}/{self.environment}")
+        tables = {
+            f"{layer}_{name}": self.table(layer, name)
+            for layer in LAYERS
+            for name in environment.names(layer)
+        } | {f"bronze_{PRICES}": self.bronze}
+        views = {view: table.read() for view, table in sorted(tables.items()) if table.exists()}
+        for view, rows in views.items():
+            rows.createOrReplaceTempView(view)
+        return list(views)

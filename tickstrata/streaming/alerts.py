@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstrata.analytics.ticks import SERIES, TIME, usable_ticks
-from tickstrata.operators.bars import ordered_aggregate
+from tickstrata.analytics.ticks import ORDER, SERIES, TIME, usable_ticks
+from tickstrata.functions.clock import from_wall_micros, wall_micros
 from tickstrata.operators.blocks import cut_into_blocks
-from tickstrata.operators.dedup import top_per_key
 from tickstrata.sources.manifest import Step
 from tickstrata.sources.scratch import materialize
 from tickstrata.sources.streams import drain
@@ -16,22 +15,31 @@ from tickstrata.sources.table import Table
 from tickstrata.sources.warehouse import Warehouse
 
 DEFAULT_BAND = (0.95, 1.05)
+ALERT_COLUMNS = ["primary_key", *SERIES, TIME, "previous_price", "price", "change_ratio"]
+_LANDING_ORDER = ["_ingested_at_utc", *ORDER]
 
 
-def _first_at_each_time(ticks: DataFrame) -> DataFrame:
-    """Of a series' ticks with one time only the first to land can be accepted. No landing time means "before all"."""
-    first = F.min(F.struct("_ingested_at_utc", "message_id", "primary_key", "price")).alias("first")
-    return ordered_aggregate(ticks, [*SERIES, TIME], first).select(*SERIES, TIME, "first.*")
+def _precedence() -> Column:
+    """Least for the last accepted of some ticks: the newest, and of several such the first to land."""
+    return F.struct((-wall_micros(TIME)).alias("age"), "_ingested_at_utc", "message_id", "price")
 
 
-def _moves(candidates: DataFrame, band: tuple[float, float]) -> DataFrame:
-    """The newest tick that landed before a row is the last accepted one, so one running maximum finds both."""
-    blocks = cut_into_blocks(candidates, SERIES, ["_ingested_at_utc", TIME])
-    ratio = F.col("price") / F.col("known.price")
+def _alerts_and_block_ends(ticks: DataFrame, band: tuple[float, float]) -> DataFrame:
+    """The few ticks that raise an alert or end a block, each with the tick ``last_accepted`` by then."""
+    blocks = cut_into_blocks(ticks, SERIES, _LANDING_ORDER)
+    own, known = _precedence(), F.col("known")
+    ratio = F.col("price") / known["price"]
+    verdicts = {
+        "previous_price": known["price"],
+        "change_ratio": ratio,
+        "is_alert": (own["age"] < known["age"]) & ~ratio.between(*band),
+        "ends_block": F.lead("price").over(blocks.within_block).isNull(),
+    }
     return (
-        blocks.with_greatest_before("known", F.struct(TIME, "price"))
-        .where((F.col(TIME) > F.col("known")[TIME]) & ~ratio.between(*band))
-        .select("primary_key", *SERIES, TIME, F.col("known.price").alias("previous_price"), "price", ratio.alias("change_ratio"))
+        blocks.with_least_before("known", own)
+        .withColumns(verdicts)
+        .where(F.col("is_alert") | F.col("ends_block"))
+        .select(*ALERT_COLUMNS, "is_alert", F.least(known, own).alias("last_accepted"))
     )
 
 
@@ -39,20 +47,20 @@ def stream_alerts(warehouse: Warehouse, silver: DataFrame, band: tuple[float, fl
     """Append to ``gold.move_alerts`` every accepted tick whose ratio to the one before is outside ``band``.
 
     ``silver`` streams in order of landing. A tick is accepted if it is newer than all before it, so late
-    and republished quotes raise nothing. Each series' last accepted tick is kept in a table and put in
-    front of the next batch; per-key state functions would send a hot series' whole batch through one task.
+    and republished quotes raise nothing. Each series' last accepted tick is kept in a table; having no
+    landing time, it sorts in front of the next batch. Per-key state functions would instead send a hot
+    series' whole batch through one task.
     """
     alerts = warehouse.table("gold", "move_alerts", F.col(TIME).cast("date"))
-    last_accepted = warehouse.table("audit", "move_alerts_last_prices")
-
-    def apply(batch: DataFrame, step: Step) -> None:
-        ticks = usable_ticks(batch, warehouse.feed)
-        if last_accepted.exists():
-            ticks = ticks.unionByName(last_accepted.read(), allowMissingColumns=True)
-        candidates = materialize(_first_at_each_time(ticks))
-        alerts.append(_moves(candidates, band), step)
-        newest = top_per_key(candidates, SERIES, [F.desc(TIME)], 1, "_rank")
-        last_accepted.replace(newest.select(*SERIES, TIME, "price"), step)
-
-    drain(silver, warehouse.checkpoint("gold", "move_alerts"), apply)
+    last_prices = warehouse.table("audit", "move_alerts_last_prices")
+
+    def apply(ticks: DataFrame, step: Step) -> None:
+        if last_prices.exists():
+            ticks = ticks.unionByName(last_prices.read(), allowMissingColumns=True)
+        judged = materialize(_alerts_and_block_ends(ticks, band))
+        alerts.append(judged.where(F.col("is_alert")).select(*ALERT_COLUMNS), step)
+        last = judged.groupBy(*SERIES).agg(F.min("last_accepted").alias("tick"))
+        last_prices.replace(last.select(*SERIES, from_wall_micros(-F.col("tick.age")).alias(TIME), "tick.price"), step)
+
+    drain(usable_ticks(silver, warehouse.feed).drop("volume"), warehouse.checkpoint("gold", "move_alerts"), apply)
     return alerts

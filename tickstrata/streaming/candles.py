@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tickstrata.analytics.ticks import SERIES, message_ticks
 from tickstrata.functions.clock import HOUR, floor_instant, utc_date
 from tickstrata.operators.bars import bar_measures, combine_bars, make_bars
-from tickstrata.plans.messages import parse_messages
 from tickstrata.sources.manifest import Step
 from tickstrata.sources.table import Table
 from tickstrata.sources.warehouse import Warehouse
@@ -35,7 +34,7 @@ def stream_candles(warehouse: Warehouse, topic: DataFrame, stale_after: int = HO
         bars = make_bars(hourly, CANDLE_KEY, ["quote_time", "message_id"])
         candles.fold(bars, CANDLE_KEY, lambda both: combine_bars(both, CANDLE_KEY), step=step)
 
-    drain_each_message_once(warehouse, "hourly_candles", topic, lambda batch: parse_messages(batch, feed.measure_fields), apply)
+    drain_each_message_once(warehouse, "hourly_candles", topic, apply, feed.measure_fields)
     return candles
 
 

@@ -9,26 +9,22 @@ from tickstrata.operators.bars import combine_bars
 from tickstrata.plans.gold import FACT_COLUMNS, GOLD_KEY, GROUP, daily_bars, to_facts
 from tickstrata.plans.silver import SILVER_KEY, flatten
 from tickstrata.sources.manifest import Step
-from tickstrata.sources.scratch import materialize
 from tickstrata.sources.streams import drain
 from tickstrata.sources.table import Table
 from tickstrata.sources.warehouse import Warehouse
 
 
-def merge_newer(silver: Table, rows: DataFrame) -> None:
-    """Upsert the rows that are new or landed strictly later than the stored ones, so order does not matter."""
-    if silver.exists():
-        rows = materialize(rows)
-        stored = silver.read().select(*SILVER_KEY, F.col("_ingested_at_utc").alias("_stored_at"))
-        outdated = stored.join(rows, SILVER_KEY).where(F.col("_stored_at") >= F.col("_ingested_at_utc"))
-        rows = rows.join(outdated.select(*SILVER_KEY), SILVER_KEY, "left_anti")
-    silver.upsert(rows, SILVER_KEY)
-
-
 def stream_silver(warehouse: Warehouse, bronze: DataFrame) -> Table:
-    """Merge a stream of bronze rows into silver. A batch that is replayed changes nothing."""
+    """Merge a stream of bronze rows into silver.
+
+    A row only gives way to one that landed later, so neither the order of batches nor a replay matters.
+    """
     silver = warehouse.silver
-    drain(bronze, warehouse.checkpoint("silver"), lambda batch, _: merge_newer(silver, flatten(batch, warehouse.feed)))
+
+    def apply(batch: DataFrame, _: Step) -> None:
+        silver.upsert_newer(flatten(batch, warehouse.feed), SILVER_KEY, "_ingested_at_utc")
+
+    drain(bronze, warehouse.checkpoint("silver"), apply)
     return silver
 
 
@@ -47,5 +43,6 @@ def stream_gold(warehouse: Warehouse, silver: DataFrame) -> Table:
         changes = _facts_with_state(daily_bars(batch))
         gold.fold(changes, GOLD_KEY, lambda bars: _facts_with_state(combine_bars(bars, GROUP)), step=step)
 
-    drain(silver, warehouse.checkpoint("gold", "live_prices"), apply)
+    # Columns cannot be pruned from inside a batch, so the unused ones are dropped from the stream.
+    drain(silver.drop("primary_key", "_ingested_at_utc"), warehouse.checkpoint("gold", "live_prices"), apply)
     return gold

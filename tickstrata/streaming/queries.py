@@ -36,13 +36,16 @@ def _bronze_arrivals(spark: SparkSession, data_dir: str) -> Iterable[DataFrame]:
     return replay_in_time_order(datasets.bronze(spark, data_dir), F.unix_seconds("_ingested_at"))
 
 
-def _silver_arrivals(spark: SparkSession, data_dir: str) -> Iterable[DataFrame]:
-    return replay_in_time_order(datasets.silver(spark, data_dir), F.unix_seconds("_ingested_at_utc"))
+def _silver_arrivals(spark: SparkSession, data_dir: str, unused: str) -> Iterable[DataFrame]:
+    return replay_in_time_order(datasets.silver(spark, data_dir).drop(unused), F.unix_seconds("_ingested_at_utc"))
 
 
-def _run_on_each(arrivals: Iterable[DataFrame], job: Callable[..., Table], warehouse: Warehouse, *fixed: DataFrame) -> DataFrame:
-    *_, table = (job(warehouse, stream, *fixed) for stream in arrivals)
-    return table.read()
+def _run_on_each(
+    arrivals: Iterable[DataFrame], job: Callable[..., Table], warehouse: Warehouse, *fixed: DataFrame
+) -> DataFrame:
+    """Run a job after each instalment, and return its table as the last run left it."""
+    tables = [job(warehouse, stream, *fixed) for stream in arrivals]
+    return tables[-1].read()
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,13 +56,13 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The existing silver table after all of bronze was streamed into it."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.silver.replace(datasets.silver(spark, data_dir))
+    warehouse.silver.adopt(datasets.silver(spark, data_dir))
     return _run_on_each(_bronze_arrivals(spark, data_dir), stream_silver, warehouse)
 
 
 def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily facts, kept current from a stream of silver rows."""
-    facts = _run_on_each(_silver_arrivals(spark, data_dir), stream_gold, Warehouse.temporary(spark))
+    facts = _run_on_each(_silver_arrivals(spark, data_dir, "primary_key"), stream_gold, Warehouse.temporary(spark))
     return facts.select(*FACT_COLUMNS)
 
 
@@ -81,7 +84,7 @@ def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_move_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly landed prices that differ by more than 5% from the last one known."""
-    return _run_on_each(_silver_arrivals(spark, data_dir), stream_alerts, Warehouse.temporary(spark))
+    return _run_on_each(_silver_arrivals(spark, data_dir, "volume"), stream_alerts, Warehouse.temporary(spark))
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +101,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_pair_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's minute close over the lead asset's. The lead arrives in fewer instalments, so it runs ahead."""
     warehouse = Warehouse.temporary(spark)
-    ticks = base_ticks(datasets.silver(spark, data_dir))
+    ticks = base_ticks(datasets.silver(spark, data_dir)).drop("primary_key", "volume")
     is_lead, landed = F.col("asset") == warehouse.feed.lead_asset, F.unix_seconds("_ingested_at_utc")
     lead_arrivals = replay_in_time_order(ticks.where(is_lead), landed, arrivals=2)
     other_arrivals = replay_in_time_order(ticks.where(~is_lead), landed, arrivals=3)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tickstrata.analytics.ticks import ORDER, TIME
 from tickstrata.functions.clock import MINUTE, floor_wall
 from tickstrata.operators.bars import last_per_key
+from tickstrata.sources.days import days_in
 from tickstrata.sources.manifest import Step
+from tickstrata.sources.scratch import materialize
 from tickstrata.sources.streams import drain
 from tickstrata.sources.table import Table
 from tickstrata.sources.warehouse import Warehouse
@@ -38,10 +40,11 @@ def stream_ratios(warehouse: Warehouse, lead: DataFrame, others: DataFrame) -> T
     closes, ratios = warehouse.table("gold", "minute_closes", day), warehouse.table("gold", "minute_ratios", day)
 
     def apply(batch: DataFrame, step: Step) -> None:
-        since, until = batch.agg(F.min(day), F.max(day)).collect()[0]
-        closes.fold(_closes(batch), RATIO_KEY, _closes, since=since, step=step)
-        touched = closes.read(since, until).join(batch.select("minute_start").distinct(), "minute_start", "left_semi")
-        ratios.upsert(_ratios(touched, warehouse.feed.lead_asset), RATIO_KEY, since=since, step=step)
+        arrived = materialize(_closes(batch))
+        days = days_in(arrived, day)
+        closes.fold(arrived, RATIO_KEY, _closes, days=days, step=step)
+        touched = closes.read(days).join(arrived.select("minute_start").distinct(), "minute_start", "left_semi")
+        ratios.upsert(_ratios(touched, warehouse.feed.lead_asset), RATIO_KEY, days=days, step=step)
 
     ticks = lead.unionByName(others).select("asset", floor_wall(TIME, MINUTE).alias("minute_start"), *ORDER, "price")
     drain(ticks, warehouse.checkpoint("gold", "minute_ratios"), apply)

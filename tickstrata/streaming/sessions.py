@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickstrata.functions.clock import MINUTE, utc_date
 from tickstrata.operators.spans import bucket_spans, join_spans
-from tickstrata.plans.messages import parse_messages
+from tickstrata.sources.days import days_since
 from tickstrata.sources.manifest import Step
 from tickstrata.sources.table import Table
 from tickstrata.sources.warehouse import Warehouse
@@ -38,7 +38,7 @@ def stream_sessions(warehouse: Warehouse, topic: DataFrame, max_gap: int = 5 * M
         published = F.unix_micros("source_published_at")
         reach = messages.agg(utc_date(F.timestamp_micros(F.min(published) - max_gap))).scalar()
         spans = bucket_spans(messages.where(F.isnotnull("asset")), ["asset"], published, max_gap)
-        sessions.fold(joined(spans), ["asset"], rejoined, since=reach, step=step)
+        sessions.fold(joined(spans), ["asset"], rejoined, days=days_since(reach), step=step)
 
-    drain_each_message_once(warehouse, "feed_sessions", topic, parse_messages, apply)
+    drain_each_message_once(warehouse, "feed_sessions", topic, apply)
     return sessions

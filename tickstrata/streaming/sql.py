@@ -45,9 +45,11 @@ FROM accepted QUALIFY change_ratio > 1.05 OR change_ratio < 0.95
 STREAM_FEED_SESSIONS = f"""
 WITH paused AS (
     SELECT asset, message_id, source_published_at AS published,
-           epoch_ms(published) - lag(epoch_ms(published)) OVER (PARTITION BY asset ORDER BY published, message_id) AS pause
+           epoch_ms(published)
+           - lag(epoch_ms(published)) OVER (PARTITION BY asset ORDER BY published, message_id) AS pause
     FROM {parsed(_MESSAGES)} WHERE asset IS NOT NULL),
-numbered AS (SELECT *, count(*) FILTER (pause > 300000) OVER (PARTITION BY asset ORDER BY published) AS session FROM paused)
+numbered AS (
+    SELECT *, count(*) FILTER (pause > 300000) OVER (PARTITION BY asset ORDER BY published) AS session FROM paused)
 SELECT asset, min(published) AS session_start, max(published) AS session_end, count(*) AS messages
 FROM numbered GROUP BY asset, session
 """

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstrata.functions.clock import utc_date
-from tickstrata.plans.messages import decode_deliveries
+from tickstrata.plans.messages import decode_deliveries, parse_messages
+from tickstrata.sources.days import days_in
 from tickstrata.sources.manifest import Step
 from tickstrata.sources.scratch import materialize
 from tickstrata.sources.streams import drain
@@ -18,16 +19,15 @@ from tickstrata.sources.warehouse import Warehouse
 
 def _known_in(history: DataFrame, batch: DataFrame) -> DataFrame:
     """The batch's ids that ``history`` has. Asked this way round, a small batch needs no shuffle of the history."""
-    return history.select("message_id").join(batch.select("message_id").distinct(), "message_id", "left_semi").distinct()
+    asked = batch.select("message_id").distinct()
+    return history.select("message_id").join(asked, "message_id", "left_semi").distinct()
 
 
 def _without_seen(messages: DataFrame, batch: DataFrame, seen: Table) -> DataFrame:
     """A redelivery keeps its publish time, so only the batch's publish dates are looked up in ``seen``."""
     if not seen.exists():
         return messages
-    day = utc_date("source_published_at")
-    since, until = batch.agg(F.min(day), F.max(day)).collect()[0]
-    return messages.join(_known_in(seen.read(since, until), batch), "message_id", "left_anti")
+    return messages.join(_known_in(seen.read(days_in(batch, seen.day)), batch), "message_id", "left_anti")
 
 
 def stream_unique(warehouse: Warehouse, topic: DataFrame, landed: DataFrame) -> Table:
@@ -46,10 +46,10 @@ def drain_each_message_once(
     warehouse: Warehouse,
     job: str,
     topic: DataFrame,
-    parse: Callable[[DataFrame], DataFrame],
     apply: Callable[[DataFrame, Step], None],
+    numbers: Sequence[str] = (),
 ) -> None:
-    """Pass ``apply`` the messages of each batch that ``job`` has not had before, as ``parse`` reads them.
+    """Pass ``apply`` the messages of each batch that ``job`` has not had before, parsed with the fields ``numbers``.
 
     Their ids are noted only after ``apply`` has finished. A batch repeated after a crash thus brings the
     same messages under the same step, and tables that already took that step skip it.
@@ -58,7 +58,7 @@ def drain_each_message_once(
 
     def apply_to_new(batch: DataFrame, step: Step) -> None:
         if not seen.has_applied(step):
-            messages = parse(batch).drop("raw_payload").dropDuplicates(["message_id"])
+            messages = parse_messages(batch, numbers).drop("raw_payload").dropDuplicates(["message_id"])
             new = materialize(_without_seen(messages, batch, seen))
             apply(new, step)
             seen.append(new.select("message_id", "source_published_at"), step)

@@ -15,8 +15,8 @@ def block_rows(spark: SparkSession) -> int:
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest stored size at which a derived lookup table is broadcast."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(16 * 1024 * 1024)))
+    """The largest size in memory at which a derived lookup table is broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 
 def tile_series(spark: SparkSession) -> int:
