@@ -10,13 +10,17 @@ NEAR_ZERO_RESULTS = {"rolling_daily_statistics", "return_correlations", "daily_r
 SPLIT_WHEN_HUGE = [
     "clipped_daily_average",
     "correlated_asset_groups",
+    "cross_rates",
     "currency_mismatches",
+    "duplicate_deliveries",
     "gold_change_feed",
     "ingest_latency",
     "latest_prices",
     "max_drawdown",
+    "poll_outages",
     "price_spikes",
     "return_correlations",
+    "rolling_24h_range",
     "significant_moves",
     "stream_move_alerts",
     "unchanged_price_runs",

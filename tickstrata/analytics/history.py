@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickstrata.analytics.ticks import ORDER, SERIES, SERIES_DAY, TIME
 from tickstrata.functions.clock import DAY, HOUR, ceil_to, from_wall_micros, wall_micros
-from tickstrata.operators.bars import last_per_key, ordered_aggregate
+from tickstrata.operators.bars import last_per_key
 from tickstrata.operators.deadband import thin
 from tickstrata.operators.runs import equal_value_runs
 from tickstrata.plans.gold import with_trade_date
@@ -21,7 +21,7 @@ def without_republished(silver: DataFrame) -> DataFrame:
     quote = [*SERIES, TIME]
     latest = F.max(F.struct("_ingested_at_utc", "message_id", "price", "volume")).alias("latest")
     counts = [F.count("*").alias("copies"), F.count_distinct("price").alias("price_versions")]
-    quotes = ordered_aggregate(silver.where(F.isnotnull("asset") & F.isnotnull(TIME)), quote, latest, *counts)
+    quotes = silver.where(F.isnotnull("asset") & F.isnotnull(TIME)).groupBy(TIME, *SERIES).agg(latest, *counts)
     return quotes.select(*quote, "latest.message_id", "latest.price", "latest.volume", "copies", "price_versions")
 
 

@@ -2,38 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstrata.analytics.ticks import ORDER, SERIES, TIME
+from tickstrata.analytics.ticks import ORDER, SERIES, SERIES_DAY, TIME
 from tickstrata.feed import DEFAULT_FEED
 from tickstrata.functions.clock import DAY, HOUR, wall_micros
 from tickstrata.operators.asof import asof_join
-from tickstrata.operators.bars import last_per_key, ordered_aggregate
 from tickstrata.operators.matching import Lookup
+from tickstrata.operators.skew import SALT, salt_hot_keys
 from tickstrata.operators.sliding import trailing_range
+from tickstrata.plans.gold import with_trade_date
 
 
 def snapshot(ticks: DataFrame) -> DataFrame:
-    """Each series' last tick next to its last price of at least 24 hours before."""
-    last = F.max(F.struct(*ORDER, "price", "volume")).alias("last")
-    latest = Lookup(ordered_aggregate(ticks, SERIES, last), SERIES)
-    old_enough = wall_micros(TIME) <= wall_micros(F.col("last")[TIME]) - DAY
-    earlier = last_per_key(latest.join_to(ticks, "message_id").where(old_enough), SERIES, ORDER, ["price"])
-    return latest.rows.join(earlier.select(*SERIES, F.col("price").alias("price_24h_ago")), SERIES, "left").select(
-        *SERIES,
-        f"last.{TIME}",
-        "last.price",
-        "last.volume",
-        "price_24h_ago",
-        (F.col("last.price") / F.col("price_24h_ago")).alias("change_ratio"),
+    """Each series' last tick next to its last price of at least 24 hours before.
+
+    The time of each day's last tick tells in which short stretch these two lie, so few ticks are sorted.
+    """
+    ends = with_trade_date(ticks).groupBy(*SERIES_DAY).agg(wall_micros(F.max(TIME)).alias("end"))
+    end, newest, at = F.col("end"), F.col("newest"), wall_micros(TIME)
+    bounds = (
+        ends.withColumn("newest", F.max(end).over(Window.partitionBy(*SERIES)))
+        .groupBy(*SERIES, "newest")
+        .agg(F.max(F.when(end <= newest - DAY, end)).alias("earliest"))
+    )
+    is_earlier = at.between(F.coalesce("earliest", at), newest - DAY)
+    last = F.max(F.struct(*ORDER, "price", "volume"))
+    earlier = F.max(F.when(is_earlier, F.struct(*ORDER, "price")))["price"]
+    return (
+        Lookup(bounds, SERIES)
+        .join_to(ticks, "message_id")
+        .where((at == newest) | is_earlier)
+        .groupBy(*SERIES)
+        .agg(*[last[name].alias(name) for name in (TIME, "price", "volume")], earlier.alias("price_24h_ago"))
+        .withColumn("change_ratio", F.col("price") / F.col("price_24h_ago"))
     )
 
 
 def range_24h(ticks: DataFrame) -> DataFrame:
     """Every tick with the high, low and tick count of the 24 hours up to it, like the feed's rolling volume."""
     ranges = trailing_range(ticks, SERIES, TIME, "price", DAY)
-    return ticks.join(ranges, [*SERIES, TIME]).select(
+    dealt, copied = salt_hot_keys(with_trade_date(ticks), with_trade_date(ranges), SERIES_DAY, "primary_key")
+    return dealt.join(copied.drop("trade_date"), [TIME, *SERIES, SALT]).select(
         "primary_key",
         *SERIES,
         TIME,
@@ -47,7 +58,8 @@ def in_lead_asset(ticks: DataFrame, lead_asset: str = DEFAULT_FEED.lead_asset, t
     """Every other tick priced by the lead's most recent quote, if that is at most ``tolerance`` microseconds old."""
     is_lead = F.col("asset") == lead_asset
     lead = ticks.where(is_lead).select("currency", *ORDER, "price")
-    return asof_join(ticks.where(~is_lead), lead, ["currency"], TIME, tolerance, "lead").select(
+    others = ticks.where(~is_lead)
+    return asof_join(others, lead, ["currency"], TIME, tolerance=tolerance, row_id="primary_key", into="lead").select(
         "primary_key",
         *SERIES,
         TIME,

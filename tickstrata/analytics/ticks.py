@@ -55,7 +55,7 @@ def message_ticks(messages: DataFrame, feed: Feed, *further: str) -> DataFrame:
 
 def last_price_per_instant(ticks: DataFrame) -> DataFrame:
     """One row per series and distinct time, with the last price at that time."""
-    return last_per_key(ticks, [*SERIES, TIME], ["message_id"], ["price"]).drop("message_id")
+    return ticks.groupBy(TIME, *SERIES).agg(F.max_by("price", "message_id").alias("price"))
 
 
 def daily_closes(ticks: DataFrame) -> DataFrame:

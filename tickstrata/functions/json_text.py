@@ -19,7 +19,8 @@ _CLOSER = "_end_of_document"
 # How ``from_json`` renders a value that is not a string when it is asked for one.
 _RENDERED_VALUE = r'\A(?:[{\["]|(?:true|false|-?[0-9][-+.0-9eE]*)\z)'
 # A string literal, with the colon before it if it is the value of a member.
-_STRING_LITERAL = r'(?:(:)[ \t\r\n]*+)?"((?:[^"\\]++|\\.)*+)"'
+_STRING_LITERAL = r'(?:(:)[ \t\r\n]*+)?"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+_ANY_STRING_VALUE = r':[ \t\r\n]*+"'
 _STRING_TAG = ":"
 _TAGGED_DECIMAL = r"\A:-?[0-9]+(\.[0-9]+)?\z"
 _NODES = "map<string, string>"
@@ -88,7 +89,8 @@ def read_members(text: Column) -> Column:
         usual = let(_flawless(tagged, f"map<string, {_NODES}>"), of_objects_only)
         return F.coalesce(usual, let(_flawless(tagged, _NODES), of_any_values))
 
-    return let(F.regexp_replace(text, _STRING_LITERAL, '$1"$1$2"'), of_tagged)
+    with_tags = F.regexp_replace(text, _STRING_LITERAL, '$1"$1$2"')
+    return let(F.when(text.rlike(_ANY_STRING_VALUE), with_tags).otherwise(text), of_tagged)
 
 
 def _last_of_each_key(members: Column) -> Column:

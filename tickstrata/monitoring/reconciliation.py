@@ -15,7 +15,8 @@ from tickstrata.sources.warehouse import Warehouse
 def repeated_deliveries(bronze: DataFrame) -> DataFrame:
     """The messages that landed more than once, in how many batches and with how many different payloads.
 
-    Counting needs no payloads; only those of repeated messages are compared afterwards.
+    Counting needs no payloads; only those of repeated messages are compared afterwards. Copies collapse
+    before any shuffle by id, so a message may be repeated any number of times.
     """
     repeated = materialize(
         bronze.groupBy("message_id")
@@ -28,11 +29,12 @@ def repeated_deliveries(bronze: DataFrame) -> DataFrame:
     )
     # A SHA-256 digest stands for its text; wrapped in a struct, null counts as a version too.
     version = F.struct(F.unhex(F.sha2("raw_payload", 256))).alias("version")
+    landings = bronze.select("message_id", "_ingested_at", version).distinct()
     return (
-        bronze.select("message_id", "_ingested_at", version)
-        .join(repeated, "message_id")
-        .groupBy(*repeated.columns)
+        landings.join(repeated, "message_id", "left_semi")
+        .groupBy("message_id")
         .agg(F.count_distinct("_ingested_at").alias("batches"), F.count_distinct("version").alias("payload_versions"))
+        .join(repeated, "message_id")
         .select("message_id", "deliveries", "batches", "payload_versions", "first_ingested_at", "last_ingested_at")
     )
 

@@ -8,32 +8,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstrata.functions.clock import floor_to, wall_micros
+from tickstrata.operators.skew import SALT, salt_hot_keys
 
 
 def asof_join(
-    rows: DataFrame, quotes: DataFrame, keys: Sequence[str], time: str, tolerance: int, into: str
+    rows: DataFrame, quotes: DataFrame, keys: Sequence[str], time: str, *, tolerance: int, row_id: str, into: str
 ) -> DataFrame:
     """Add the struct ``into``: the last quote of the key at or before the row's wall-clock ``time``.
 
     It is null if no quote is at most ``tolerance`` microseconds old. Among quotes with one time, the
     greatest by their other columns is the last.
 
-    Only distinct times are matched, in buckets as wide as the tolerance, so a task's share is bounded
-    by the clock and not by the number of rows. The rows then fetch their match by an equi-join.
+    No pairs are formed. Rows and quotes are sorted into one timeline, in buckets as wide as the tolerance
+    that also get the quotes of the bucket before. Quotes are first reduced to one per time, and busy
+    buckets are salted.
     """
     quote = F.struct(time, *[name for name in quotes.columns if name not in (*keys, time)])
     bucket = floor_to(wall_micros(time), tolerance)
-    offered = (
-        quotes.groupBy(*keys, time)
-        .agg(F.max(quote).alias(into))
-        .withColumn("_bucket", F.explode(F.array(bucket, bucket + tolerance)))
+    last_quotes = quotes.groupBy(time, *keys).agg(F.max(quote).alias(into))
+    asking, offered = salt_hot_keys(
+        rows.withColumn("_bucket", bucket),
+        last_quotes.withColumn("_bucket", F.explode(F.array(bucket, bucket + tolerance))),
+        ["_bucket", *keys],
+        row_id,
     )
-    asked = rows.select(*keys, time).distinct().withColumn("_bucket", bucket)
-    timeline = offered.unionByName(asked, allowMissingColumns=True).withColumn("_asks", F.isnull(into))
-    so_far = Window.partitionBy(*keys, "_bucket").orderBy(time, "_asks").rowsBetween(Window.unboundedPreceding, 0)
-    matches = (
-        timeline.withColumn(into, F.last(into, ignorenulls=True).over(so_far))
-        .where(F.col("_asks") & (wall_micros(time) - wall_micros(F.col(into)[time]) <= tolerance))
-        .select(*keys, time, into)
+    so_far = Window.partitionBy("_bucket", *keys, SALT).orderBy(time, "_asks").rowsBetween(Window.unboundedPreceding, 0)
+    is_recent = wall_micros(time) - wall_micros(F.col(into)[time]) <= tolerance
+    return (
+        offered.unionByName(asking, allowMissingColumns=True)
+        .withColumn("_asks", F.isnull(into))
+        .withColumn(into, F.last(into, ignorenulls=True).over(so_far))
+        .where(F.col("_asks"))
+        .select(*rows.columns, F.when(is_recent, F.col(into)).alias(into))
     )
-    return rows.join(matches, [*keys, time], "left")

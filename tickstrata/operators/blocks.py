@@ -19,14 +19,12 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tickstrata import tuning
 from tickstrata.functions.binding import pinned
+from tickstrata.operators.skew import piece_size
 
 BLOCK = "_block"
 IS_CUT = "_is_cut"
 
-# Blocks grow beyond the configured size rather than exceed this number, which bounds the list of seams.
-MAX_BLOCKS = 65_536
 SAMPLES_PER_BLOCK = 16
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -99,47 +97,54 @@ class _Seams:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int) -> None:
         self._rows, self._keys, self._order = rows, keys, order
         self._position = F.struct(*[F.col(name).alias(f"_{at}") for at, name in enumerate([*keys, *order])])
-        lengths = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        longest, total = lengths.agg(F.max("_rows"), F.sum("_rows")).collect()[0]
-        size = max(tuning.block_rows(rows.sparkSession), (total or 0) // MAX_BLOCKS, reach)
-        self._seams = self._draw(size, reach) if (longest or 0) > size else []
+        size = piece_size(rows, keys)
+        self._seams = [] if size is None else self._draw(max(size, reach), reach)
 
     def _draw(self, size: int, reach: int) -> list[Row]:
-        """About every ``size``-th row of each series, found in a hash sample of bounded size."""
+        """About every ``size``-th row of each series, in order, from a hash sample. ``size`` bounds both."""
         per_block = min(SAMPLES_PER_BLOCK * reach, size)
         along = Window.partitionBy(*self._keys).orderBy(*self._order)
+        as_text = F.to_json(self._position, _EXACT_TIMES)
         return (
             self._rows.where(F.pmod(F.xxhash64(*self._keys, *self._order), F.lit(size // per_block)) == 0)
-            .withColumn("_seam", F.to_json(self._position, _EXACT_TIMES))
             .select(
+                self._position.alias("position"),
                 F.xxhash64(*self._keys).alias("series"),
                 F.row_number().over(along).alias("number"),
-                F.lag("_seam", reach).over(along).alias("before"),
-                F.col("_seam").alias("at"),
-                F.lead("_seam", reach - 1).over(along).alias("after"),
+                F.lag(as_text, reach).over(along).alias("before"),
+                as_text.alias("at"),
+                F.lead(as_text, reach - 1).over(along).alias("after"),
             )
             .where((F.col("number") % per_block == 0) & F.isnotnull("before") & F.isnotnull("after"))
+            .orderBy("position")
+            .drop("position", "number")
             .collect()
         )
 
-    def _positions(self, which: str) -> Column:
-        """One position of every seam, as a constant sorted array."""
-        as_json = "[" + ",".join(seam[which] for seam in self._seams) + "]"
+    def _positions(self, which: str, start: int = 0, step: int = 1) -> Column:
+        """One position of every ``step``-th seam, as a constant array."""
+        as_json = "[" + ",".join(seam[which] for seam in self._seams[start::step]) + "]"
         position_type = self._rows.select(self._position).schema[0].dataType
-        return F.sort_array(F.from_json(F.lit(as_json), ArrayType(position_type), _EXACT_TIMES))
+        return F.from_json(F.lit(as_json), ArrayType(position_type), _EXACT_TIMES)
 
     def blocks(self) -> Blocks:
-        """The rows with their blocks."""
-        is_cut, block = F.lit(False), F.lit(0)
-        if self._seams:
-            keys = ", ".join(f"`{name}`" for name in self._keys)
-            cut_series = ", ".join(sorted({f"{seam.series}L" for seam in self._seams}))
-            is_cut = F.expr(f"xxhash64({keys}) IN ({cut_series})")
-            passed = _count_not_above(self._positions("at"), len(self._seams), self._position)
-            # Unpinned, the search would run on in-memory rows before Spark has folded the seams to a constant.
-            block = pinned(F.when(is_cut, passed).otherwise(0))
-        placed = self._rows.withColumns({IS_CUT: is_cut, BLOCK: block})
-        return Blocks(placed, self._keys, self._order, any_cut=bool(self._seams))
+        """The rows with their blocks. A cut series' row is in the block numbered by the seams up to it."""
+        placed = self._rows.withColumns({IS_CUT: F.lit(False), BLOCK: F.lit(0)})
+        if not self._seams:
+            return Blocks(placed, self._keys, self._order, any_cut=False)
+
+        keys = ", ".join(f"`{name}`" for name in self._keys)
+        cut_series = ", ".join(sorted({f"{seam.series}L" for seam in self._seams}))
+        placed = placed.withColumn(IS_CUT, F.expr(f"xxhash64({keys}) IN ({cut_series})"))
+        # A binary search, one bit of the block number per step. It is pinned at both ends, so that Spark
+        # neither runs it before the seams are folded to constants nor copies it into filters.
+        placed = placed.withColumn("_position", pinned(self._position))
+        for bit in reversed(range(len(self._seams).bit_length())):
+            pivot = F.get(self._positions("at", (1 << bit) - 1, 2 << bit), F.col(BLOCK))
+            passed = F.when(F.col(IS_CUT) & (pivot <= F.col("_position")), 1).otherwise(0)
+            placed = placed.withColumn(BLOCK, 2 * F.col(BLOCK) + passed)
+        placed = placed.withColumn(BLOCK, pinned(F.col(BLOCK))).drop("_position")
+        return Blocks(placed, self._keys, self._order, any_cut=True)
 
     def blocks_in_reach(self, home: Column) -> Column:
         """A row's ``home`` block, and the adjacent ones that may need it as a neighbour."""
@@ -147,13 +152,3 @@ class _Seams:
         needed_after = F.col(IS_CUT) & (self._position >= F.get(self._positions("before"), home))
         first, last = F.when(needed_before, home - 1).otherwise(home), F.when(needed_after, home + 1).otherwise(home)
         return F.sequence(first, last)
-
-
-def _count_not_above(in_order: Column, length: int, value: Column) -> Column:
-    """Binary search in a constant sorted array."""
-    strides = F.lit([1 << power for power in reversed(range(length.bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(in_order, passed + stride - 1) <= value, passed + stride).otherwise(passed)
-
-    return F.coalesce(F.aggregate(strides, F.lit(0), advance), F.lit(0))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstrata.operators.blocks import BLOCK, IS_CUT, Blocks, cut_into_blocks
+from tickstrata.sources.scratch import materialize
 
 
 def equal_value_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
@@ -17,15 +19,19 @@ def equal_value_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     and last row), ``valid_to`` (the next run's start) and ``length``.
     """
     blocks = cut_into_blocks(rows.select(*keys, *order, value), keys, order)
+    columns = [*keys, "run_no", value, "valid_from", "last_seen", "valid_to", "length"]
     local = _runs_within_blocks(blocks, order[0], value)
-    at_seam = F.col(IS_CUT) & ((F.col("_local_no") == 1) | F.isnull("valid_to"))
+    if not blocks.any_cut:
+        return local.withColumnRenamed("_local_no", "run_no").select(*columns)
 
     # Only a block's first and last run can go on in a neighbour, so two rows per block settle all numbers.
+    at_seam = F.col(IS_CUT) & ((F.col("_local_no") == 1) | F.isnull("valid_to"))
     along = Window.partitionBy(*keys).orderBy(BLOCK, "_local_no")
     goes_on = F.lag(value).over(along).eqNullSafe(F.col(value))
     advance = F.when(F.col("_local_no") > 1, F.col("_local_no") - 1).when(goes_on, 0).otherwise(1)
-    seams = (
-        local.where(at_seam)
+    seams = materialize(
+        _runs_within_blocks(replace(blocks, rows=blocks.rows.where(F.col(IS_CUT))), order[0], value)
+        .where(at_seam)
         .withColumns({"_advance": advance, "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(along))})
         .withColumn("run_no", F.sum("_advance").over(along))
     )
@@ -41,7 +47,7 @@ def equal_value_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
         .join(offsets, blocks.block_keys, "left")
         .withColumn("run_no", F.col("_local_no") + F.coalesce("_offset", F.lit(0)))
     )
-    return stitched.unionByName(inside.select(*stitched.columns))
+    return stitched.select(*columns).unionByName(inside.select(*columns))
 
 
 def _runs_within_blocks(blocks: Blocks, time: str, value: str) -> DataFrame:

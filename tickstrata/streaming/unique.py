@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickstrata.functions.clock import utc_date
 from tickstrata.plans.messages import decode_deliveries, parse_messages
@@ -20,7 +19,7 @@ from tickstrata.sources.warehouse import Warehouse
 def _known_in(history: DataFrame, batch: DataFrame) -> DataFrame:
     """The batch's ids that ``history`` has. Asked this way round, a small batch needs no shuffle of the history."""
     asked = batch.select("message_id").distinct()
-    return history.select("message_id").join(asked, "message_id", "left_semi").distinct()
+    return history.select("message_id").distinct().join(asked, "message_id", "left_semi")
 
 
 def _without_seen(messages: DataFrame, batch: DataFrame, seen: Table) -> DataFrame:

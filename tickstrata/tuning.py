@@ -11,7 +11,7 @@ TILE_SERIES = "spark.tickstrata.tileSeries"
 
 def block_rows(spark: SparkSession) -> int:
     """A group with more rows than this is spread over several tasks."""
-    return int(spark.conf.get(BLOCK_ROWS, "100000"))
+    return int(spark.conf.get(BLOCK_ROWS, "50000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
