@@ -3,6 +3,7 @@
 import itertools
 import math
 from datetime import date, datetime, timedelta
+from zoneinfo import ZoneInfo
 
 import numpy as np
 import pytest
@@ -158,6 +159,27 @@ def test_planted_faults_are_flagged_for_their_reason_and_little_else(spark, ware
     assert {row["primary_key"][:-3]: row["reason"] for row in scored if row["needs_review"]} == expected
 
 
+def test_a_move_is_judged_by_the_time_it_took(spark, warehouse):
+    random = np.random.default_rng(6)
+    minutes = [*range(200), 30_000, 60_000, 90_000, 120_000, 150_000]
+    prices = np.exp(np.cumsum(random.normal(0, 0.0005, len(minutes))))
+    prices[[100, 202]] *= 1.1
+    times = [START + timedelta(minutes=minute) for minute in minutes]
+    rows = [
+        tick(at, time, prices[at], landed=time.replace(tzinfo=ZoneInfo(warehouse.feed.zone)) + timedelta(minutes=5))
+        for at, time in enumerate(times)
+    ]
+    flagged = score_ticks(warehouse, silver_rows(spark, *rows)).where("needs_review")
+    assert tuples(flagged.select("primary_key", "reason")) == [("100USD", "price_move")]
+
+
+def test_normal_returns_get_light_tails_and_intervals_to_match(spark, warehouse):
+    returns = np.random.default_rng(5).normal(0, 0.02, (40, 250))
+    models = forecast_risk(warehouse, daily_ticks(spark, returns)).toPandas()
+    assert models.degrees_of_freedom.median() == 30
+    assert np.log(models.high_99 / models.last_close).median() == pytest.approx(2.576 * 0.02, rel=0.06)
+
+
 def test_volatility_forecasts_track_the_truth_and_cover_held_out_closes(spark, warehouse):
     random, variance, returns = np.random.default_rng(2), np.full(150, 4e-4), []
     for _ in range(250):

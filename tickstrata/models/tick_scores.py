@@ -1,14 +1,16 @@
 """Scores that put the most suspicious silver rows first for review.
 
-A tick is described by four *deviations*, each near 0 when all is well: its price and its volume against
-the median of its neighbours, its message's exchange rate against the market's, and its landing delay.
+A tick is described by four *deviations*, each near 0 when all is well: the moves of its price and of its
+volume against its neighbours, its message's exchange rate against the market's, and its landing delay.
+A move is measured per square root of the minutes it took, as prices wander further in longer gaps.
+
 The model is the usual size of each deviation in each series, so that a jump that is normal for a small
 token stands out for a pegged one. Sizes are quantiles, which the bad ticks themselves hardly move.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,10 +20,14 @@ from tickstrata.feed import Feed
 from tickstrata.functions.clock import MINUTE, wall_clock, wall_micros
 from tickstrata.monitoring.quotes import with_market_rate, with_neighbour_medians
 from tickstrata.operators.matching import Lookup
+from tickstrata.sources.scratch import materialize
 from tickstrata.sources.warehouse import Warehouse
 
 # The deviations, each with the least size that counts as usual, so that a flat series is not oversensitive.
-LEAST_USUAL = {"price_move": 0.001, "volume": 0.01, "exchange_rate": 0.0005, "delay": 0.1}
+LEAST_USUAL = {"price_move": 0.0002, "volume": 0.005, "exchange_rate": 0.0005, "delay": 0.1}
+# All assets share one exchange rate, so a stuck series must not learn that being off it is usual.
+MARKET_WIDE = ("exchange_rate",)
+NEIGHBOURS_EACH_SIDE = 4
 USUAL_QUANTILE = 0.8
 # A series with this many ticks is judged half by its own sizes and half by the market's.
 PRIOR_TICKS = 20
@@ -34,20 +40,28 @@ _BINS_PER_DOUBLING = 8
 def deviations(ticks: DataFrame, feed: Feed) -> DataFrame:
     """Every tick with its four deviations; one that cannot be measured is null."""
 
+    def move(column: str) -> Callable[[Column], Column]:
+        def against(other: Column) -> Column:
+            minutes = 1 + F.abs(F.col("minute") - other["minute"])
+            return (F.col(column) - other[column]) / F.sqrt(minutes)
+
+        return against
+
     def message_price(currency: str) -> Column:
         return F.max(F.when(F.col("currency") == currency, F.col("price"))).over(Window.partitionBy("message_id"))
 
     waited = wall_micros(wall_clock("_ingested_at_utc", feed.zone)) - wall_micros(TIME)
     # Long delays are common and are damped; a quote from the future counts for every minute.
     delay = F.when(waited >= 0, F.log1p(waited / NORMAL_DELAY)).otherwise(waited / MINUTE * REVIEW_DISTANCE)
-    prepared = ticks.withColumns({"volume": usable_volume(), "delay": delay})
-    measured = with_neighbour_medians(prepared, {"near_price": "price", "near_volume": "volume"}).select(
+    levels = {"minute": wall_micros(TIME) / MINUTE, "log_price": F.log("price"), "log_volume": F.log(usable_volume())}
+    moves = {"price_move": move("log_price"), "volume": move("log_volume")}
+    prepared = ticks.withColumns({**levels, "delay": delay})
+    measured = with_neighbour_medians(prepared, NEIGHBOURS_EACH_SIDE, F.struct(*levels), moves).select(
         "primary_key",
         *SERIES,
         TIME,
         "price",
-        F.log(F.col("price") / F.col("near_price")).alias("price_move"),
-        F.log(F.col("volume") / F.col("near_volume")).alias("volume"),
+        *moves,
         (message_price(feed.counter_currency) / message_price(feed.base_currency)).alias("implied_rate"),
         "delay",
     )
@@ -62,7 +76,7 @@ def usual_sizes(measured: DataFrame) -> DataFrame:
     Quantiles come from histograms with logarithmic bins, which are small and do not depend on row order.
     """
     sizes = {name: F.abs(name) + least for name, least in LEAST_USUAL.items()}
-    histograms = (
+    histograms = materialize(
         measured.withColumns({name: F.ceil(F.log2(size) * _BINS_PER_DOUBLING) for name, size in sizes.items()})
         .unpivot(SERIES, list(sizes), "deviation", "bin")
         .where(F.isnotnull("bin"))
@@ -72,7 +86,8 @@ def usual_sizes(measured: DataFrame) -> DataFrame:
     own = _quantile_bins(histograms, [*SERIES, "deviation"])
     pooled = histograms.groupBy("deviation", "bin").agg(F.sum("ticks").alias("ticks"))
     market = _quantile_bins(pooled, ["deviation"]).select("deviation", F.col("bin").alias("market_bin"))
-    blended = (F.col("bin") * F.col("total") + F.col("market_bin") * PRIOR_TICKS) / (F.col("total") + PRIOR_TICKS)
+    evidence = F.when(F.col("deviation").isin(*MARKET_WIDE), 0).otherwise(F.col("total"))
+    blended = (F.col("bin") * evidence + F.col("market_bin") * PRIOR_TICKS) / (evidence + PRIOR_TICKS)
     size = F.pow(2.0, blended / _BINS_PER_DOUBLING)
     per_deviation = [F.max(F.when(F.col("deviation") == name, size)).alias(f"usual_{name}") for name in LEAST_USUAL]
     return own.join(market, "deviation").groupBy(*SERIES).agg(*per_deviation)

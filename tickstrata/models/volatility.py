@@ -1,7 +1,7 @@
 """A GARCH(1,1) model of changing volatility for every series (Bollerslev, 1986 and 1987).
 
 Tomorrow's variance is ``long-run * (1 - alpha - beta) + alpha * today's return ** 2 + beta * today's``.
-Returns are Student-t with four degrees of freedom, as prices jump more often than a normal law allows.
+Returns are Student-t with fitted tails, as some prices jump more often than a normal law allows.
 A series is one row of daily returns, bounded by the calendar, and a task fits many series at once.
 """
 
@@ -17,22 +17,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstrata.analytics.ticks import SERIES, daily_returns
+from tickstrata.sources.scratch import materialize
 from tickstrata.sources.warehouse import Warehouse
 
 MIN_RETURNS = 2
-# With fewer returns than this, volatility is taken to be constant.
+# With fewer returns than this, volatility is taken to be constant and the tails to be the heaviest.
 MIN_RETURNS_FOR_GARCH = 20
-# The likelihood is maximised over these reactions (alpha) and persistences (alpha + beta).
+# The likelihood is maximised over these tails, reactions (alpha) and persistences (alpha + beta).
+DEGREES_OF_FREEDOM = (4, 8, 30)
 REACTIONS = (0.02, 0.04, 0.06, 0.09, 0.12, 0.16, 0.2, 0.25, 0.3, 0.4, 0.5)
 PERSISTENCES = (0.3, 0.5, 0.65, 0.75, 0.82, 0.88, 0.92, 0.95, 0.97, 0.99)
 # Akaike's price, in log likelihood, for the two parameters that a constant variance does without.
 _PARAMETER_COST = 2.0
 _SERIES_PER_PASS = 512
-_FITTED = ("alpha", "beta", "long_run_volatility", "forecast_volatility")
+_FITTED = ("alpha", "beta", "degrees_of_freedom", "long_run_volatility", "forecast_volatility", "preferred")
 
 
 def fit_volatility(returns: DataFrame) -> DataFrame:
-    """One fitted model per series of daily closes and log returns, forecasting the day after its last close."""
+    """One fitted model per series of daily closes and log returns, forecasting the day after its last close.
+
+    A series may just not have had its jumps yet, so it never gets lighter tails than most series prefer.
+    """
     point = F.when(F.isnotnull("log_return"), F.struct(F.unix_date("trade_date").alias("day"), "log_return"))
     series = returns.groupBy(*SERIES).agg(
         F.date_add(F.max("trade_date"), 1).alias("forecast_date"),
@@ -41,7 +46,10 @@ def fit_volatility(returns: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(point)).alias("points"),
     )
     schema = ", ".join([series.drop("points").schema.toNullable().toDDL(), *[f"{name} double" for name in _FITTED]])
-    return series.where(F.col("returns") >= MIN_RETURNS).mapInArrow(_fit_batches, schema)
+    fits = materialize(series.where(F.col("returns") >= MIN_RETURNS).mapInArrow(_fit_batches, schema))
+    votes = fits.where((F.col("returns") >= MIN_RETURNS_FOR_GARCH) & (F.col("long_run_volatility") > 0))
+    usual = votes.agg(F.mode("preferred", deterministic=True)).scalar()
+    return fits.where(F.col("degrees_of_freedom") == F.least("preferred", usual)).drop("preferred")
 
 
 def forecast_risk(warehouse: Warehouse, ticks: DataFrame) -> DataFrame:
@@ -52,7 +60,9 @@ def forecast_risk(warehouse: Warehouse, ticks: DataFrame) -> DataFrame:
     """
 
     def growth(probability: float) -> Column:
-        return F.exp(_unit_quantile(probability) * F.col("forecast_volatility"))
+        tails = F.col("degrees_of_freedom")
+        quantiles = [F.when(tails == degrees, _unit_quantile(probability, degrees)) for degrees in DEGREES_OF_FREEDOM]
+        return F.exp(F.coalesce(*quantiles) * F.col("forecast_volatility"))
 
     models = warehouse.store("models", "volatility", fit_volatility(daily_returns(ticks)))
     bounds = {"low_99": 0.005, "low_95": 0.025, "high_95": 0.975, "high_99": 0.995}
@@ -60,13 +70,21 @@ def forecast_risk(warehouse: Warehouse, ticks: DataFrame) -> DataFrame:
     return models.withColumns({**intervals, "value_at_risk_99": 1 - growth(0.01)})
 
 
-def _unit_quantile(probability: float) -> float:
-    """The quantile of Student's t with four degrees of freedom, which has a closed form, at variance 1."""
-    root = math.sqrt(4 * probability * (1 - probability))
-    return math.copysign(math.sqrt(2 * (math.cos(math.acos(root) / 3) / root - 1)), probability - 0.5)
+def _log_density(square: np.ndarray, degrees: int) -> np.ndarray:
+    """The log density of Student's t at variance 1, given the square of the value."""
+    constant = math.lgamma((degrees + 1) / 2) - math.lgamma(degrees / 2) - math.log(math.pi * (degrees - 2)) / 2
+    return constant - (degrees + 1) / 2 * np.log1p(square / (degrees - 2))
+
+
+def _unit_quantile(probability: float, degrees: int) -> float:
+    """The quantile of Student's t at variance 1, by summing its density outwards from 0."""
+    edges, step = np.linspace(0, 20, 20_001, retstep=True)
+    mass = np.cumsum(np.exp(_log_density((edges[1:] - step / 2) ** 2, degrees))) * step
+    return math.copysign(np.interp(abs(probability - 0.5), mass, edges[1:]), probability - 0.5)
 
 
 def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each series' best fit for every choice of tails, and the choice that is ``preferred`` among them."""
     for batch in batches:
         for start in range(0, len(batch), _SERIES_PER_PASS):
             series = batch.slice(start, _SERIES_PER_PASS)
@@ -77,9 +95,9 @@ def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             days = np.repeat(series["forecast_date"].cast(pa.int32()).to_numpy()[:, None], present.shape[1], axis=1)
             returns = np.zeros(present.shape)
             days[present], returns[present] = points.field("day").to_numpy(), points.field("log_return").to_numpy()
-            fitted = series.drop_columns("points")
+            fitted = series.drop_columns("points").take(np.arange(len(series)).repeat(len(DEGREES_OF_FREEDOM)))
             for name, values in zip(_FITTED, _fit(returns[:, :-1], np.diff(days), lengths), strict=True):
-                fitted = fitted.append_column(name, pa.array(values))
+                fitted = fitted.append_column(name, pa.array(values.ravel()))
             yield fitted
 
 
@@ -92,14 +110,18 @@ def _fit(returns: np.ndarray, days_to_next: np.ndarray, lengths: np.ndarray) ->
 
     variance = np.ones((len(returns), len(candidates)))
     may_vary = (lengths >= MIN_RETURNS_FOR_GARCH) & (long_run > 0)
-    likelihood = np.where(alpha == 0, 0.0, np.where(may_vary, -_PARAMETER_COST, -np.inf)[:, None])
+    likelihood = np.zeros((len(returns), len(DEGREES_OF_FREEDOM), len(candidates))) - _PARAMETER_COST * (alpha > 0)
     for at in range(returns.shape[1]):
         live = at < lengths
         square, today = squares[live, at, None], variance[live]
-        likelihood[live] -= 0.5 * np.log(today) + 2.5 * np.log1p(square / (2 * today))
+        densities = np.stack([_log_density(square / today, degrees) for degrees in DEGREES_OF_FREEDOM], axis=1)
+        likelihood[live] += densities - np.log(today)[:, None] / 2
         excess = alpha * (square - 1) + (persistence - alpha) * (today - 1)
         variance[live] = 1 + excess * persistence ** (days_to_next[live, at, None] - 1)
 
-    best = likelihood.argmax(axis=1)
-    forecast = variance[np.arange(len(returns)), best] * long_run
-    return alpha[best], persistence[best] - alpha[best], np.sqrt(long_run), np.sqrt(forecast)
+    degrees = np.array(DEGREES_OF_FREEDOM, dtype=float)
+    best = np.where(may_vary[:, None], likelihood.argmax(axis=2), 0)
+    preferred = degrees[np.where(may_vary, likelihood.max(axis=2).argmax(axis=1), 0), None]
+    usual = np.sqrt(long_run)[:, None]
+    forecast = usual * np.sqrt(np.take_along_axis(variance, best, axis=1))
+    return np.broadcast_arrays(alpha[best], (persistence - alpha)[best], degrees, usual, forecast, preferred)

@@ -32,15 +32,18 @@ def silences(ticks: DataFrame, longer_than: int = HOUR) -> DataFrame:
     )
 
 
-def with_neighbour_medians(ticks: DataFrame, columns: Mapping[str, str], each_side: int = 5) -> DataFrame:
-    """Add, for each ``name: column``, the column's median over the ticks around this one in its series.
+def with_neighbour_medians(
+    ticks: DataFrame, each_side: int, seen: Column, measures: Mapping[str, Callable[[Column], Column]]
+) -> DataFrame:
+    """Add the median of each measure over the ticks around this one in its series.
 
-    The tick itself does not count, and the median is null if too few neighbours have a value.
+    A measure is a function of what is ``seen`` of a neighbour. The tick itself does not count, and the
+    median is null if too few neighbours give a value.
     """
-    offsets = [offset for offset in range(-each_side, each_side + 1) if offset]
+    offsets = {f"_neighbour_{each_side + at}": at for at in range(-each_side, each_side + 1) if at}
 
     def neighbours(series: WindowSpec) -> dict[str, Column]:
-        return {name: F.array(*[F.lag(of, at).over(series) for at in offsets]) for name, of in columns.items()}
+        return {name: F.lag("_seen", offset).over(series) for name, offset in offsets.items()}
 
     def in_order(values: Column) -> Column:
         count = sum(values[at].isNotNull().cast("int") for at in range(len(offsets)))
@@ -50,18 +53,22 @@ def with_neighbour_medians(ticks: DataFrame, columns: Mapping[str, str], each_si
         upper, lower = (F.get(found["descending"], F.shiftright(found["count"] - back, 1)) for back in (1, 0))
         return F.when(found["count"] >= MIN_NEIGHBOURS, (upper + lower) / 2)
 
-    rows = with_neighbours(ticks, SERIES, ORDER, each_side, neighbours)
-    for name in columns:
-        rows = rows.withColumn(name, pinned(in_order(F.col(name)))).withColumn(name, pinned(median(F.col(name))))
-    return rows
+    rows = with_neighbours(ticks.withColumn("_seen", seen), SERIES, ORDER, each_side, neighbours)
+    for name, measure in measures.items():
+        rows = (
+            rows.withColumn(name, F.array(*[measure(F.col(neighbour)) for neighbour in offsets]))
+            .withColumn(name, in_order(F.col(name)))
+            .withColumn(name, pinned(median(F.col(name))))
+        )
+    return rows.drop("_seen", *offsets)
 
 
-def spikes(ticks: DataFrame, factor: float = 1.2) -> DataFrame:
+def spikes(ticks: DataFrame, factor: float = 1.2, each_side: int = 5) -> DataFrame:
     """Ticks that lie more than ``factor`` times above or below the median of their neighbours."""
     price, median = F.col("price"), F.col("neighbour_median")
     direction = F.when(price > factor * median, "up").when(factor * price < median, "down")
     return (
-        with_neighbour_medians(ticks, {"neighbour_median": "price"})
+        with_neighbour_medians(ticks, each_side, price, {"neighbour_median": lambda its_price: its_price})
         .select("primary_key", *SERIES, TIME, "price", "neighbour_median", direction.alias("direction"))
         .where(F.isnotnull("direction"))
     )
