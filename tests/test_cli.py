@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import tuples
+from tests.support import bronze_rows, payload, tuples, utc
 from tickstrata import Warehouse, cli
 from tickstrata.sources import schemas
 from tickstrata.sources.literal import literal_table
@@ -81,6 +81,17 @@ def test_tables_and_reports_can_be_queried_with_sql(spark, run, publish, tmp_pat
     assert tuples(spark.read.parquet(str(tmp_path / "counts"))) == [(1, 2, 2, 2, 2, 2)]
 
 
+def test_folders_of_bronze_and_silver_rows_are_streamed(spark, run, tmp_path, capsys):
+    warehouse, feed, ticks = Warehouse(spark, str(tmp_path), "prd"), tmp_path / "feed", tmp_path / "ticks"
+    texts = payload(usd=4), payload("ethereum", usd=1), payload(environment="test")
+    bronze_rows(spark, *[(str(at), text, utc(2026, 3, 1)) for at, text in enumerate(texts)]).write.parquet(str(feed))
+    assert run("route", feed) == run("check-storage") == 0
+    assert "prd/catalog" in capsys.readouterr().out
+    warehouse.silver.read().write.parquet(str(ticks))
+    assert run("live-ticks", "ratios", ticks) == 0
+    assert tuples(warehouse.table("gold", "minute_ratios").read().select("asset", "ratio")) == [("ethereum", 0.25)]
+
+
 def test_named_queries_are_listed_and_run(spark, sample_dir, tmp_path, capsys):
     assert cli.main(["list"]) == 0 and "silver_checks" in capsys.readouterr().out
     assert cli.main(["query", "silver_checks", "--data", sample_dir, "--output", str(tmp_path / "result")]) == 0

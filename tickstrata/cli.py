@@ -8,7 +8,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
-from tickstrata.analytics.ticks import usable_ticks
+from tickstrata.analytics.ticks import base_ticks, usable_ticks
 from tickstrata.catalogue import named_queries
 from tickstrata.feed import DEFAULT_FEED, Currency, Feed
 from tickstrata.functions.clock import utc_date
@@ -20,25 +20,46 @@ from tickstrata.plans.backfill import backfill_gold, read_response_archive
 from tickstrata.plans.build import run_all_layers, run_build, store_silver_failures
 from tickstrata.plans.catch_up import replay_nightly_runs
 from tickstrata.plans.dimension import describe_assets
+from tickstrata.plans.environments import build_environment
 from tickstrata.plans.export import export_report, prices_side_by_side
 from tickstrata.plans.gold import DEFAULT_LOOK_BACK_DAYS, restate_range, run_gold
 from tickstrata.plans.repair import merge_and_repair
 from tickstrata.plans.responses import publish_messages
-from tickstrata.plans.sandbox import balanced_sample
+from tickstrata.plans.sandbox import balanced_sample, verify_storage
 from tickstrata.plans.silver import add_currency, run_silver, run_silver_with_quarantine
 from tickstrata.reports import REPORTS, run_report
 from tickstrata.session import get_spark
 from tickstrata.sources import schemas
 from tickstrata.sources.streams import StreamSource
 from tickstrata.sources.warehouse import DEFAULT_ENVIRONMENT, ENVIRONMENTS, Warehouse
+from tickstrata.streaming.alerts import stream_alerts
 from tickstrata.streaming.candles import stream_candles
 from tickstrata.streaming.ingest import run_bronze
 from tickstrata.streaming.latest import stream_latest
-from tickstrata.streaming.layers import stream_silver
+from tickstrata.streaming.layers import stream_gold, stream_silver
 from tickstrata.streaming.quality import stream_quality
+from tickstrata.streaming.ratios import stream_ratios
 from tickstrata.streaming.sessions import stream_sessions
+from tickstrata.streaming.unique import stream_unique
 
-LIVE_TABLES = {"candles": stream_candles, "latest": stream_latest, "sessions": stream_sessions}
+
+def _stream_not_landed(warehouse: Warehouse, topic: DataFrame) -> None:
+    stream_unique(warehouse, topic, warehouse.bronze.read())
+
+
+def _stream_lead_ratios(warehouse: Warehouse, silver: DataFrame) -> None:
+    ticks = base_ticks(silver, warehouse.feed)
+    is_lead = ticks["asset"] == warehouse.feed.lead_asset
+    stream_ratios(warehouse, ticks.where(is_lead), ticks.where(~is_lead))
+
+
+FROM_TOPIC = {
+    "candles": stream_candles,
+    "latest": stream_latest,
+    "sessions": stream_sessions,
+    "unique": _stream_not_landed,
+}
+FROM_TICKS = {"gold": stream_gold, "alerts": stream_alerts, "ratios": _stream_lead_ratios}
 
 
 def _instant(text: str) -> datetime:
@@ -83,7 +104,10 @@ ARGUMENTS = {
     "--output": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
     "topic_folder": {"help": "folder of the topic's messages, as Parquet"},
     "code": {"help": "currency code"},
-    "table": {"choices": LIVE_TABLES},
+    "topic_table": {"choices": FROM_TOPIC},
+    "tick_table": {"choices": FROM_TICKS},
+    "tick_folder": {"help": "folder in which new silver rows arrive, as Parquet"},
+    "feed_folder": {"help": "folder in which the bronze rows of all environments arrive, as Parquet"},
     "report": {"choices": REPORTS},
     "statement": {"help": "SQL over the views <layer>_<name>, such as gold_prices"},
     "name": {"choices": named_queries(), "metavar": "name", "help": "see the list command"},
@@ -159,7 +183,7 @@ def _run(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _freshness(warehouse: Warehouse, args: Namespace) -> bool:
-    """judge how old bronze's newest row is"""
+    """tell how old bronze's newest row is"""
     as_of = args.as_of or datetime.now(UTC)
     verdict = freshness_timeline(warehouse.bronze.read(), as_of, as_of).collect()[0]
     print(f"freshness: {verdict.freshness}, recency: {verdict.recency}, age in seconds: {verdict.age_seconds}")
@@ -222,7 +246,22 @@ def _stream_quality(warehouse: Warehouse, args: Namespace) -> None:
 
 def _live(warehouse: Warehouse, args: Namespace) -> None:
     """update a table that is kept straight from the topic"""
-    LIVE_TABLES[args.table](warehouse, _topic(args).open(warehouse.spark))
+    FROM_TOPIC[args.topic_table](warehouse, _topic(args).open(warehouse.spark))
+
+
+def _live_ticks(warehouse: Warehouse, args: Namespace) -> None:
+    """update a table that is kept from a stream of new silver rows"""
+    FROM_TICKS[args.tick_table](warehouse, StreamSource(args.tick_folder, schemas.SILVER).open(warehouse.spark))
+
+
+def _route(warehouse: Warehouse, args: Namespace) -> None:
+    """land this environment's share of a shared feed, and bring its silver and gold up to date"""
+    build_environment(warehouse, StreamSource(args.feed_folder, schemas.BRONZE).open(warehouse.spark))
+
+
+def _check_storage(warehouse: Warehouse, args: Namespace) -> None:
+    """copy silver to an external and a managed catalog table, and show what they hold and where"""
+    verify_storage(warehouse.silver.read(), "storage_check", warehouse.location("catalog")).show(truncate=False)
 
 
 def _failures(warehouse: Warehouse, args: Namespace) -> None:
@@ -298,7 +337,10 @@ JOBS = {
     "export": (_export, "--listed"),
     "stream-silver": (_stream_silver,),
     "stream-quality": (_stream_quality, "--listed"),
-    "live": (_live, "table", *TOPIC),
+    "live": (_live, "topic_table", *TOPIC),
+    "live-ticks": (_live_ticks, "tick_table", "tick_folder"),
+    "route": (_route, "feed_folder"),
+    "check-storage": (_check_storage,),
     "failures": (_failures,),
     "dimension": (_dimension, "--listed"),
     "sample": (_sample,),

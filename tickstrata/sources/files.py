@@ -15,14 +15,6 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @classmethod
-    def temporary(cls, spark: SparkSession, parent: str, prefix: str) -> Folder:
-        """Make a new, uniquely named folder under ``parent`` that goes away when the application ends."""
-        folder = cls(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
-        folder.make()
-        folder._fs.deleteOnExit(folder._at(""))
-        return folder
-
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
@@ -70,3 +62,18 @@ class Folder:
         finally:
             stream.close()
         self.move(draft, name)
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder under ``parent`` that goes away when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/tickstrata-{uuid.uuid4().hex}")
+        self._made = self._at("")
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+
+    def discard(self) -> None:
+        """Remove the folder that this object made."""
+        self._fs.delete(self._made, True)
+        self._fs.cancelDeleteOnExit(self._made)

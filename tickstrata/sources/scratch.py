@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickstrata.session import is_local
-from tickstrata.sources.files import Folder
+from tickstrata.sources.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names. Only a local session may do without one."""
@@ -23,9 +28,20 @@ def shared_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
-    """A new empty folder in the shared space, for the life of this application."""
-    return Folder.temporary(spark, shared_root(spark), "tickstrata")
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new empty folder in the shared space, until the enclosing :func:`scratch_scope` or the application ends."""
+    folder = TemporaryFolder(spark, shared_root(spark))
+    if (clean_up := _clean_up.get()) is not None:
+        clean_up.callback(folder.discard)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made inside the block when it ends. No result may still read from them then."""
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

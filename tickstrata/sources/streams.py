@@ -15,6 +15,7 @@ from tickstrata.sources.days import Days
 from tickstrata.sources.files import Folder
 from tickstrata.sources.literal import literal_table
 from tickstrata.sources.manifest import Step
+from tickstrata.sources.scratch import scratch_scope
 
 _PARTITION = "ingest_date"
 
@@ -56,7 +57,8 @@ def drain(
     folder = Folder(stream.sparkSession, checkpoint)
 
     def apply_step(batch: DataFrame, number: int) -> None:
-        apply(batch, Step(json.loads(folder.read_text("metadata"))["id"], number))
+        with scratch_scope():
+            apply(batch, Step(json.loads(folder.read_text("metadata"))["id"], number))
 
     _run_until_drained(stream.writeStream.outputMode(output_mode).foreachBatch(apply_step), checkpoint)
     if folder.last_match("commits/[0-9]*") is None:

@@ -17,7 +17,7 @@ from tickstrata import tuning
 from tickstrata.operators.matching import row_bytes, with_keys, without_keys
 from tickstrata.sources.days import Days
 from tickstrata.sources.manifest import Manifest, Step, Version
-from tickstrata.sources.scratch import materialize
+from tickstrata.sources.scratch import materialize, scratch_scope
 
 _DAY = "_day"
 _FILE = "_file"
@@ -163,7 +163,8 @@ class Table:
             stored = StructType.fromJson(base.schema)
             if _column_types(stored) != _column_types(rows.schema):
                 raise ValueError(f"{self.location} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
-            self.manifest.publish(base, new_paths(base), step=step)
+            with scratch_scope():
+                self.manifest.publish(base, new_paths(base), step=step)
 
     def _write(self, rows: DataFrame, clustered: bool = False) -> str:
         """Write a new folder. Rows that still lie as they did in the table's files need no shuffle."""
