@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import tuples
 from tickstrata import tuning
+from tickstrata.operators import skew
 from tickstrata.operators.blocks import BLOCK, cut_into_blocks, with_neighbours
 from tickstrata.operators.clipping import sigma_clip
 from tickstrata.operators.components import connected_components
@@ -99,8 +100,11 @@ def test_runs_equal_grouping_in_order(spark, block_rows):
     assert sorted(tuples(equal_value_runs(as_rows(spark, walks()), ["name"], ["at"], "value"))) == sorted(expected)
 
 
-@pytest.mark.parametrize("block_rows", [20, 10_000], indirect=True)
-def test_clipping_goes_on_until_nothing_is_removed(spark, block_rows):
+@pytest.mark.parametrize(
+    ("block_rows", "max_pieces"), [(20, skew.MAX_PIECES), (10_000, skew.MAX_PIECES), (20, 4)], indirect=["block_rows"]
+)
+def test_clipping_goes_on_until_nothing_is_removed(spark, block_rows, max_pieces, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_PIECES", max_pieces)
     series = {
         "equal": [0.1] * 30,
         "ladder": [1.0, 1.1] * 20 + [10.0**power for power in range(1, 7)],

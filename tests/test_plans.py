@@ -13,7 +13,7 @@ from tests.test_queries_match_sql import QUERIES, STATEMENTS
 from tickstrata import tuning
 from tickstrata.operators.matching import Lookup
 from tickstrata.operators.parallelism import spread
-from tickstrata.operators.skew import SALT, salt_hot_keys
+from tickstrata.operators.skew import SALT, Groups
 from tickstrata.plans.environments import build_environment
 from tickstrata.plans.gold import summarise
 from tickstrata.plans.silver import flatten, new_deliveries
@@ -83,7 +83,7 @@ def test_a_lookup_is_broadcast_only_within_its_bound(spark, plan_of, as_if_huge)
 def test_only_hot_keys_are_salted(spark, as_if_huge):
     spark.conf.set(tuning.BLOCK_ROWS, 100)
     rows = spark.range(3000).withColumn("name", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 50))
-    dealt, copied = salt_hot_keys(rows, rows.select("name").distinct(), ["name"], "id")
+    dealt, copied = Groups(rows, ["name"]).salted(rows.select("name").distinct(), "id")
     assert max(Counter(tuples(dealt.select("name", SALT))).values()) < 150
     assert (copied.count(), dealt.join(copied, ["name", SALT]).count()) == (50 + 10, 3000)
 

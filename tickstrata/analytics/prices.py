@@ -10,8 +10,7 @@ from tickstrata.feed import DEFAULT_FEED
 from tickstrata.functions.clock import DAY, HOUR, wall_micros
 from tickstrata.operators.asof import asof_join
 from tickstrata.operators.matching import Lookup
-from tickstrata.operators.skew import SALT, salt_hot_keys
-from tickstrata.operators.sliding import trailing_range
+from tickstrata.operators.sliding import with_trailing_range
 from tickstrata.plans.gold import with_trade_date
 
 
@@ -42,9 +41,7 @@ def snapshot(ticks: DataFrame) -> DataFrame:
 
 def range_24h(ticks: DataFrame) -> DataFrame:
     """Every tick with the high, low and tick count of the 24 hours up to it, like the feed's rolling volume."""
-    ranges = trailing_range(ticks, SERIES, TIME, "price", DAY)
-    dealt, copied = salt_hot_keys(with_trade_date(ticks), with_trade_date(ranges), SERIES_DAY, "primary_key")
-    return dealt.join(copied.drop("trade_date"), [TIME, *SERIES, SALT]).select(
+    return with_trailing_range(ticks, SERIES, TIME, "price", width=DAY, row_id="primary_key").select(
         "primary_key",
         *SERIES,
         TIME,

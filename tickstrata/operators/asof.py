@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstrata.functions.clock import floor_to, wall_micros
-from tickstrata.operators.skew import SALT, salt_hot_keys
+from tickstrata.operators.skew import SALT, Groups
 
 
 def asof_join(
@@ -26,12 +26,8 @@ def asof_join(
     quote = F.struct(time, *[name for name in quotes.columns if name not in (*keys, time)])
     bucket = floor_to(wall_micros(time), tolerance)
     last_quotes = quotes.groupBy(time, *keys).agg(F.max(quote).alias(into))
-    asking, offered = salt_hot_keys(
-        rows.withColumn("_bucket", bucket),
-        last_quotes.withColumn("_bucket", F.explode(F.array(bucket, bucket + tolerance))),
-        ["_bucket", *keys],
-        row_id,
-    )
+    in_reach = last_quotes.withColumn("_bucket", F.explode(F.array(bucket, bucket + tolerance)))
+    asking, offered = Groups(rows.withColumn("_bucket", bucket), ["_bucket", *keys]).salted(in_reach, row_id)
     so_far = Window.partitionBy("_bucket", *keys, SALT).orderBy(time, "_asks").rowsBetween(Window.unboundedPreceding, 0)
     is_recent = wall_micros(time) - wall_micros(F.col(into)[time]) <= tolerance
     return (

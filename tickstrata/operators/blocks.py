@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tickstrata.functions.binding import pinned
-from tickstrata.operators.skew import piece_size
+from tickstrata.operators.skew import Groups
 
 BLOCK = "_block"
 IS_CUT = "_is_cut"
@@ -31,11 +31,15 @@ _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNT
 
 @dataclass(frozen=True)
 class Blocks:
-    """``rows`` with a block number that rises along each series, and a flag for series that were cut."""
+    """``rows`` with a block number that rises along each series, and a flag for series that were cut.
+
+    The largest blocks have about ``size`` rows.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    size: int
     any_cut: bool
 
     @property
@@ -97,8 +101,9 @@ class _Seams:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int) -> None:
         self._rows, self._keys, self._order = rows, keys, order
         self._position = F.struct(*[F.col(name).alias(f"_{at}") for at, name in enumerate([*keys, *order])])
-        size = piece_size(rows, keys)
-        self._seams = [] if size is None else self._draw(max(size, reach), reach)
+        series = Groups(rows, keys)
+        self._size = min(series.largest, series.piece_size)
+        self._seams = self._draw(max(self._size, reach), reach) if series.any_hot else []
 
     def _draw(self, size: int, reach: int) -> list[Row]:
         """About every ``size``-th row of each series, in order, from a hash sample. ``size`` bounds both."""
@@ -131,7 +136,7 @@ class _Seams:
         """The rows with their blocks. A cut series' row is in the block numbered by the seams up to it."""
         placed = self._rows.withColumns({IS_CUT: F.lit(False), BLOCK: F.lit(0)})
         if not self._seams:
-            return Blocks(placed, self._keys, self._order, any_cut=False)
+            return Blocks(placed, self._keys, self._order, self._size, any_cut=False)
 
         keys = ", ".join(f"`{name}`" for name in self._keys)
         cut_series = ", ".join(sorted({f"{seam.series}L" for seam in self._seams}))
@@ -144,7 +149,7 @@ class _Seams:
             passed = F.when(F.col(IS_CUT) & (pivot <= F.col("_position")), 1).otherwise(0)
             placed = placed.withColumn(BLOCK, 2 * F.col(BLOCK) + passed)
         placed = placed.withColumn(BLOCK, pinned(F.col(BLOCK))).drop("_position")
-        return Blocks(placed, self._keys, self._order, any_cut=True)
+        return Blocks(placed, self._keys, self._order, self._size, any_cut=True)
 
     def blocks_in_reach(self, home: Column) -> Column:
         """A row's ``home`` block, and the adjacent ones that may need it as a neighbour."""

@@ -10,21 +10,25 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickstrata.operators.blocks import BLOCK, IS_CUT, cut_into_blocks
+from tickstrata import tuning
+from tickstrata.operators.bars import ordered_aggregate
+from tickstrata.operators.blocks import BLOCK, IS_CUT, Blocks, cut_into_blocks
 from tickstrata.operators.matching import Lookup
 from tickstrata.sources.scratch import materialize
 
 # Share of the mean added to the allowed distance, so that floating-point error never splits equal values.
 ROUNDING_MARGIN = 1e-9
+_PARTS_PER_BLOCK = 32
 _MOMENTS = ("size", "mean", "variance", "low", "high")
 _OUTCOME = "rounds int, floor double, ceiling double, settled boolean, kept long, high double, low double, mean double"
 
@@ -38,10 +42,11 @@ def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, row_id: str, si
     if sigmas < 1:
         raise ValueError("less than one deviation could remove every value")
     blocks = cut_into_blocks(rows.select(*keys, value, row_id), keys, [value, row_id])
+    if blocks.size > tuning.block_rows(rows.sparkSession):
+        blocks = _subdivided(blocks)
     moments = [F.count("*"), F.avg(value), F.var_pop(value), F.min(value), F.max(value)]
-    packed = blocks.rows.groupBy(F.xxhash64(*keys).alias("_key_hash"), *blocks.block_keys, IS_CUT).agg(
-        F.collect_list(value).alias("values"), *[each.alias(name) for name, each in zip(_MOMENTS, moments, strict=True)]
-    )
+    named = [moment.alias(name) for name, moment in zip(_MOMENTS, moments, strict=True)]
+    packed = ordered_aggregate(blocks.rows, [*blocks.block_keys, IS_CUT], F.collect_list(value).alias("values"), *named)
     if blocks.any_cut:
         packed = materialize(packed)
 
@@ -56,6 +61,16 @@ def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, row_id: str, si
     return outcomes.select(*keys, "rounds", "kept", removed, "high", "low", "mean")
 
 
+def _subdivided(blocks: Blocks) -> Blocks:
+    """The blocks of a huge table can be sorted, but are too long for arrays; cut each again by position."""
+    size = max(tuning.block_rows(blocks.rows.sparkSession), blocks.size // _PARTS_PER_BLOCK)
+    whole_block = blocks.within_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    part = F.ceil(F.row_number().over(blocks.within_block) / size)
+    is_cut = F.col(IS_CUT) | (F.count("*").over(whole_block) > size)
+    parts = blocks.rows.withColumns({BLOCK: F.struct(BLOCK, part.alias("part")), IS_CUT: is_cut})
+    return replace(blocks, rows=parts, size=size, any_cut=True)
+
+
 def _clip_in_passes(packed: DataFrame, keys: Sequence[str], sigmas: float) -> Iterator[DataFrame]:
     """The outcomes of the groups that settle in each pass. A block of equal values never needs opening."""
     low, high, floor, ceiling = map(F.col, ("low", "high", "floor", "ceiling"))

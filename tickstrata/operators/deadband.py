@@ -38,14 +38,16 @@ def thin(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
     if blocks.any_cut:
         entered = blocks.rows.join(_entries(blocks, value, band), blocks.block_keys, "left")
     thinner = partial(_thin_blocks, columns=rows.columns, value=value, band=band, number=number)
-    return _in_groups(entered, blocks.block_keys, order).mapInArrow(thinner, _extended(rows, f"{number} bigint"))
+    laid_out = _in_groups(entered, blocks.block_keys, order).drop(BLOCK, IS_CUT)
+    return laid_out.mapInArrow(thinner, _extended(rows, f"{number} bigint"))
 
 
 def _entries(blocks: Blocks, value: str, band: Band) -> DataFrame:
     """For each block of a cut series: the last value kept before it, and how many were kept."""
     identity = blocks.block_keys
     cut = blocks.rows.where(F.col(IS_CUT)).select(*identity, *blocks.order, value)
-    summaries = _in_groups(cut, identity, blocks.order).mapInArrow(
+    laid_out = _in_groups(cut, identity, blocks.order).drop(*blocks.order)
+    summaries = laid_out.mapInArrow(
         partial(_summarise_blocks, identity=identity, value=value, band=band),
         _extended(cut.select(*identity), "openings array<double>, exits array<double>, kept array<bigint>"),
     )

@@ -15,26 +15,36 @@ SALT = "_piece"
 MAX_PIECES = 65_536
 
 
-def piece_size(rows: DataFrame, keys: Sequence[str]) -> int | None:
-    """How many rows the pieces of a split group should have; ``None`` if no group has more than that."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    largest, total = sizes.agg(F.max("_rows"), F.sum("_rows")).collect()[0]
-    size = max(tuning.block_rows(rows.sparkSession), (total or 0) // MAX_PIECES)
-    return size if (largest or 0) > size else None
+class Groups:
+    """The groups that non-null ``keys`` form in ``rows``, measured in one pass over these columns.
 
-
-def salt_hot_keys(rows: DataFrame, partners: DataFrame, key: Sequence[str], row_id: str) -> tuple[DataFrame, DataFrame]:
-    """Add ``SALT`` to the two sides of a match on a non-null ``key`` that has a bounded number of ``partners``.
-
-    The rows of a hot key are dealt out by ``row_id`` over as many salts as their number calls for, and its
-    partners are copied to each. Other keys have one salt and no copies.
+    ``largest`` is the size of the largest group. One with more than ``piece_size`` rows is to be split.
     """
-    size = piece_size(rows, key)
-    if size is None:
-        return rows.withColumn(SALT, F.lit(0)), partners.withColumn(SALT, F.lit(0))
-    needed = rows.groupBy(*key).agg(F.ceil(F.count("*") / size).cast("int").alias("_salts"))
-    hot = Lookup(needed.where(F.col("_salts") > 1), key)
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = hot.join_to(rows, row_id, "left").withColumn(SALT, F.pmod(F.hash(row_id), salts))
-    copied = partners.join(hot.rows, list(key), "left").withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("_salts"), copied.drop("_salts")
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._rows, self._keys = rows, list(keys)
+        self._sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+        largest, total = self._sizes.agg(F.max("_rows"), F.sum("_rows")).collect()[0]
+        self.largest = largest or 0
+        self.piece_size = max(tuning.block_rows(rows.sparkSession), (total or 0) // MAX_PIECES)
+
+    @property
+    def any_hot(self) -> bool:
+        """Whether a group is too large for one task."""
+        return self.largest > self.piece_size
+
+    def salted(self, partners: DataFrame, row_id: str) -> tuple[DataFrame, DataFrame]:
+        """The rows and the ``partners`` they are to meet, of which a key has a bounded number, with a ``SALT``.
+
+        The rows of a hot key are dealt out by ``row_id`` over as many salts as their number calls for, and
+        its partners are copied to each. Other keys have one salt and no copies.
+        """
+        if not self.any_hot:
+            return self._rows.withColumn(SALT, F.lit(0)), partners.withColumn(SALT, F.lit(0))
+        needed = F.ceil(F.col("_rows") / self.piece_size).cast("int")
+        hot = Lookup(self._sizes.where(needed > 1).select(*self._keys, needed.alias("_salts")), self._keys)
+        salts = F.coalesce("_salts", F.lit(1))
+        dealt = hot.join_to(self._rows, row_id, "left").withColumn(SALT, F.pmod(F.hash(row_id), salts))
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        copied = partners.join(hot.rows, self._keys, "left").withColumn(SALT, every_salt)
+        return dealt.drop("_salts"), copied.drop("_salts")

@@ -1,36 +1,57 @@
-"""Extremes and counts over a trailing stretch of time."""
+"""Extremes and counts over a trailing stretch of time.
+
+A range frame would go over the whole stretch again for every row, and put a key in one task. With time
+cut into buckets as wide as the stretch, every stretch is the end of one bucket plus the start of the
+next. Both are running aggregates, so the work is linear and buckets are independent of each other.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickstrata import tuning
 from tickstrata.functions.clock import floor_to, wall_micros
+from tickstrata.operators.skew import SALT, Groups
 
 
-def trailing_range(rows: DataFrame, keys: Sequence[str], time: str, value: str, width: int) -> DataFrame:
-    """Per key and distinct wall-clock ``time`` t: ``high``, ``low`` and ``rows`` over (t - width, t].
+def with_trailing_range(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, *, width: int, row_id: str
+) -> DataFrame:
+    """Add ``high``, ``low`` and ``rows`` over the key's rows in (t - width, t], t being the wall-clock ``time``.
 
-    A range frame would go over the whole stretch again for every row, and put a key in one task. With
-    time cut into buckets of ``width`` microseconds, every stretch is the end of one bucket plus the start
-    of the next. Both are running aggregates, so the work is linear and each bucket is a task of its own.
+    ``width`` is in microseconds. If any bucket is busy, rows are first reduced to one per distinct time,
+    and fetch their result by a salted join.
     """
+    bucket = floor_to(wall_micros(time), width)
+    buckets = Groups(rows.withColumn("_bucket", bucket), [*keys, "_bucket"])
+    if buckets.largest <= tuning.block_rows(rows.sparkSession):
+        singles = {"high": F.col(value), "low": F.col(value), "rows": F.lit(1)}
+        return _slide(rows.withColumns(singles), keys, time, width)
+
     instants = rows.groupBy(*keys, time).agg(
         F.max(value).alias("high"), F.min(value).alias("low"), F.count("*").alias("rows")
     )
-    # Every instant appears twice: when it enters the stretch, and ``width`` later when it leaves.
+    dealt, copied = buckets.salted(_slide(instants, keys, time, width).withColumn("_bucket", bucket), row_id)
+    return dealt.join(copied.drop("_bucket"), [time, *keys, SALT]).select(*rows.columns, "high", "low", "rows")
+
+
+def _slide(rows: DataFrame, keys: Sequence[str], time: str, width: int) -> DataFrame:
+    """Replace each row's own ``high``, ``low`` and ``rows`` by those of the stretch that ends with it."""
+    # Every row appears twice: when it enters the stretch, and ``width`` later when it leaves.
     moments = (
-        instants.withColumn("_leaves", F.explode(F.lit([False, True])))
+        rows.withColumn("_leaves", F.explode(F.lit([False, True])))
         .withColumn("_at", wall_micros(time) + F.col("_leaves").cast("long") * width)
         .withColumn("_bucket", floor_to(F.col("_at"), width))
+        .withColumn("_bucket_hash", F.xxhash64(*keys, "_bucket"))
     )
-    bucket = Window.partitionBy(*keys, "_bucket")
-    entered = bucket.orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
-    yet_to_leave = bucket.orderBy(F.desc("_at"), "_leaves").rowsBetween(Window.unboundedPreceding, 0)
+    bucket = Window.partitionBy("_bucket_hash", *keys, "_bucket")
+    entered = bucket.orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    yet_to_leave = bucket.orderBy(F.desc("_at"), "_leaves").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def halves(aggregate, name: str) -> list[Column]:
+    def halves(aggregate: Callable[[Column], Column], name: str) -> list[Column]:
         return [
             aggregate(F.when(~F.col("_leaves"), F.col(name))).over(entered),
             aggregate(F.when(F.col("_leaves"), F.col(name))).over(yet_to_leave),
@@ -42,4 +63,4 @@ def trailing_range(rows: DataFrame, keys: Sequence[str], time: str, value: str,
         "low": F.least(*halves(F.min, "low")),
         "rows": newer + F.coalesce(older, F.lit(0)),
     }
-    return moments.withColumns(measures).where(~F.col("_leaves")).select(*keys, time, *measures)
+    return moments.withColumns(measures).where(~F.col("_leaves")).select(*rows.columns)
