@@ -1,5 +1,6 @@
 """Streams that stop, crash and resume, and get their rows late and twice."""
 
+import json
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -17,6 +18,7 @@ from tickstrata.streaming.candles import candle_prices, stream_candles
 from tickstrata.streaming.ingest import run_bronze
 from tickstrata.streaming.latest import stream_latest
 from tickstrata.streaming.layers import stream_gold, stream_silver
+from tickstrata.streaming.publisher import stream_messages
 from tickstrata.streaming.quality import stream_quality
 from tickstrata.streaming.ratios import stream_ratios
 from tickstrata.streaming.sessions import stream_sessions
@@ -61,6 +63,22 @@ def message(name, second, usd=100.0, age=0):
     return name, text.encode(), (MIDNIGHT + second) * 1000
 
 
+def test_a_publisher_that_crashed_sends_exact_copies_of_its_last_batch_only(spark, warehouse, topic, tmp_path):
+    def poll(number):
+        entry = {"aud": 3, "aud_24h_vol": 30, "usd": number, "usd_24h_vol": 20, "last_updated_at": MIDNIGHT + number}
+        return number, utc(2026, 4, 7), "prd", "bitcoin", "aud,usd", 200, json.dumps({"bitcoin": entry, "empty": {}})
+
+    polls = Inbox(spark, tmp_path / "polls", schemas.RESPONSES)
+    for number in (1, 2):
+        stream_messages(warehouse, polls(poll(number)), topic.source.path)
+    Path(warehouse.checkpoint("topic"), "commits", "1").unlink()
+    stream_messages(warehouse, polls(), topic.source.path)
+
+    first, second, copy = tuples(spark.read.parquet(topic.source.path))
+    assert first != second == copy
+    assert warehouse.table("audit", "rejected_responses").read().count() == 2
+
+
 def test_bronze_lands_each_delivery_once_across_reruns_and_a_crash(warehouse, topic):
     topic(message("1", 0), message("1", 0))
     first = records(run_bronze(warehouse, topic.source).read())

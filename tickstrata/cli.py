@@ -16,7 +16,7 @@ from tickstrata.monitoring.freshness import freshness_timeline
 from tickstrata.monitoring.payloads import newest_messages
 from tickstrata.monitoring.reconciliation import reconcile_layers
 from tickstrata.plans.archive import archive_bronze
-from tickstrata.plans.backfill import backfill_gold, read_response_archive
+from tickstrata.plans.backfill import backfill_gold, read_response_archive, response_archive_source
 from tickstrata.plans.build import run_all_layers, run_build, store_silver_failures
 from tickstrata.plans.catch_up import replay_nightly_runs
 from tickstrata.plans.dimension import describe_assets
@@ -37,6 +37,7 @@ from tickstrata.streaming.candles import stream_candles
 from tickstrata.streaming.ingest import run_bronze
 from tickstrata.streaming.latest import stream_latest
 from tickstrata.streaming.layers import stream_gold, stream_silver
+from tickstrata.streaming.publisher import stream_messages
 from tickstrata.streaming.quality import stream_quality
 from tickstrata.streaming.ratios import stream_ratios
 from tickstrata.streaming.sessions import stream_sessions
@@ -150,10 +151,15 @@ def _listed(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 
 def _publish(warehouse: Warehouse, args: Namespace) -> None:
-    """turn archived responses into messages in a topic folder"""
+    """turn all responses of an archive into new messages in a topic folder"""
     publish_messages(warehouse, read_response_archive(warehouse.spark, args.responses), args.topic_folder)
 
 
+def _stream_publish(warehouse: Warehouse, args: Namespace) -> None:
+    """publish the responses that were archived since the last run"""
+    stream_messages(warehouse, response_archive_source(args.responses).open(warehouse.spark), args.topic_folder)
+
+
 def _ingest(warehouse: Warehouse, args: Namespace) -> None:
     """drain the topic into bronze"""
     run_bronze(warehouse, _topic(args))
@@ -321,6 +327,7 @@ def _list(args: Namespace) -> None:
 
 JOBS = {
     "publish": (_publish, "--responses", "topic_folder"),
+    "stream-publish": (_stream_publish, "--responses", "topic_folder"),
     "ingest": (_ingest, *TOPIC),
     "silver": (_silver, "--full-refresh"),
     "gold": (_gold, "--full-refresh", "--look-back-days"),

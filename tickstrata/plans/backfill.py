@@ -11,6 +11,7 @@ from tickstrata.plans.gold import GOLD_KEY, stamped, summarise
 from tickstrata.plans.messages import by_currency
 from tickstrata.plans.responses import validate_entries
 from tickstrata.sources import schemas
+from tickstrata.sources.streams import StreamSource
 from tickstrata.sources.table import Table
 from tickstrata.sources.warehouse import Warehouse
 
@@ -27,6 +28,11 @@ def read_response_archive(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schemas.RESPONSES).option("mode", "FAILFAST").json(folder)
 
 
+def response_archive_source(folder: str) -> StreamSource:
+    """An archive as a stream of the responses that are added to it."""
+    return StreamSource(folder, schemas.RESPONSES, "json", {"mode": "FAILFAST"})
+
+
 def facts_from_responses(responses: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
     """Gold rows over the valid entries. These have no message id, so the poll breaks ties in time."""
     quotes = (

@@ -22,6 +22,7 @@ from tickstrata.plans.sandbox import balanced_sample
 from tickstrata.sources import datasets
 from tickstrata.sources.streams import StreamSource
 from tickstrata.sources.warehouse import ENVIRONMENTS, Warehouse
+from tickstrata.streaming.publisher import stream_messages
 
 FIRST_GOLD_RUN = datetime(2026, 2, 10, tzinfo=UTC)
 BUILD_TIME = datetime(2026, 4, 7, tzinfo=UTC)
@@ -139,7 +140,7 @@ def responses_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily facts after publishing the archived responses and carrying them through every layer."""
     warehouse = Warehouse.temporary(spark)
     topic = StreamSource(f"{warehouse.root}/topic")
-    responses.publish_messages(warehouse, datasets.responses(spark, data_dir), topic.path)
+    stream_messages(warehouse, datasets.responses_source(data_dir).open(spark), topic.path)
     run_all_layers(warehouse, topic)
     return warehouse.gold.read().select(*gold.FACT_COLUMNS)
 

@@ -6,8 +6,6 @@ service sometimes quotes its numbers, so a string holding a plain decimal number
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from tickstrata.functions.binding import pinned
 from tickstrata.functions.clock import iso_utc
 from tickstrata.functions.json_text import node_number, node_whole_number, read_members
 from tickstrata.operators.parallelism import spread
+from tickstrata.sources.manifest import Step
 from tickstrata.sources.scratch import materialize
 from tickstrata.sources.warehouse import Warehouse
 
@@ -40,7 +39,7 @@ def entry_values(fields: Column, feed: Feed) -> dict[str, Column]:
 def _entries(responses: DataFrame) -> DataFrame:
     """One row per poll and asset with the entry's ``fields``; one row without an asset if there is none."""
     entries = F.posexplode_outer(body_entries()).alias("entry_no", "asset", "fields")
-    return spread(responses).select("poll_id", "polled_at", "environment", "http_status", entries)
+    return spread(responses).select("*", entries).drop("body", "requested_assets", "requested_currencies")
 
 
 def validate_entries(responses: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
@@ -55,7 +54,7 @@ def validate_entries(responses: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFra
         reason = reason.when(F.isnull(name), f"no_{name}")
     numbers = pinned(F.struct(*[value.alias(name) for name, value in values.items()]))
     judged = _entries(responses).withColumn("numbers", numbers).select("*", "numbers.*").withColumn("reason", reason)
-    return judged.select("poll_id", "polled_at", "environment", "entry_no", "asset", *values, "reason")
+    return judged.drop("fields", "numbers")
 
 
 def quotes_in_any_currency(responses: DataFrame) -> DataFrame:
@@ -85,21 +84,35 @@ def message_payload(feed: Feed) -> Column:
     return F.to_json(F.struct(metadata.alias("metadata"), data.alias("data")), {"ignoreNullFields": "false"})
 
 
+def with_publish_time(responses: DataFrame) -> DataFrame:
+    """Add ``published_at``: the time of the run or, in a stream, of the batch."""
+    return responses.withColumn("published_at", F.current_timestamp())
+
+
 def publish_messages(warehouse: Warehouse, responses: DataFrame, topic_folder: str) -> DataFrame:
-    """Publish one message per valid entry to a folder that the ingest job can stream, and return them.
+    """Publish one new message per valid entry to a folder that the ingest job can stream, and return them.
+
+    Rejected responses and entries are appended to ``audit.rejected_responses`` with their reason.
+    """
+    return publish_stamped(warehouse, with_publish_time(responses), topic_folder)
+
+
+def publish_stamped(
+    warehouse: Warehouse, responses: DataFrame, topic_folder: str, step: Step | None = None
+) -> DataFrame:
+    """As :func:`publish_messages`, for responses that have their publish time.
 
-    Rejected responses and entries are appended to ``audit.rejected_responses`` with their reason. An id
-    is made of the run, the poll and the entry, so it is new, unique, and the same if a task is retried.
+    An id is made of that time, the poll and the entry, so it is new, unique, and the same on a retry.
     """
     feed = warehouse.feed
     valid = F.isnull("reason")
     payload = F.when(valid, message_payload(feed))
     entries = materialize(validate_entries(responses, feed).withColumn("payload", payload))
     rejected = entries.where(~valid).select("poll_id", "polled_at", "asset", "reason")
-    warehouse.table("audit", "rejected_responses").append(rejected)
+    warehouse.table("audit", "rejected_responses").append(rejected, step)
     entries.where(valid).select(
-        F.concat_ws("-", F.lit(uuid.uuid4().hex[:12]), "poll_id", "entry_no").alias("message_id"),
+        F.concat_ws("-", F.unix_micros("published_at"), "poll_id", "entry_no").alias("message_id"),
         F.col("payload").cast("binary"),
-        F.unix_millis(F.current_timestamp()).alias("publish_timestamp_in_millis"),
+        F.unix_millis("published_at").alias("publish_timestamp_in_millis"),
     ).write.mode("append").parquet(topic_folder)
     return entries.where(valid).select("poll_id", "asset", *feed.measure_fields, "source_timestamp", "payload")

@@ -38,6 +38,11 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/events.parquet")
 
 
+def responses_source(data_dir: str) -> StreamSource:
+    """The responses dataset as a stream."""
+    return StreamSource(_as_glob(data_dir, "api_responses"), schemas.RESPONSES)
+
+
 def topic_source(data_dir: str) -> StreamSource:
     """The topic dataset as a stream."""
     return StreamSource(_as_glob(data_dir, "topic_messages"), schemas.TOPIC)
