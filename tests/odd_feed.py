@@ -48,6 +48,7 @@ ODD_PAYLOADS = [
     payload(seconds=4102444801),
     payload(environment="PRD"),
     payload(environment=3),
+    payload(environment="test").replace("test", "t\\u0065st"),
     payload(price_eur=90, volume_eur=9.5),
     payload(price_eur="90"),
     payload().replace("asset", "Asset"),
@@ -167,6 +168,8 @@ def _responses(chance):
         entry(),
         entry(usd="12.50", last_updated_at="1759593599.9"),
         entry(usd="1e5"),
+        entry(usd=""),
+        entry(note={"usd": "ignored"}, other=[1]),
         entry(usd=" 1"),
         entry(usd="NaN"),
         entry(usd=True, USD=3, usdt=4, eur="-2", eur_24h_vol="n/a"),

@@ -13,7 +13,7 @@ from tests.support import assert_same, bronze_rows, records, run_sql, silver_row
 from tickstrata.plans import archive, backfill, export, responses, sandbox
 from tickstrata.plans.gold import STAMP
 from tickstrata.plans.sql import PRICE_MESSAGE_VALUES
-from tickstrata.sources import datasets
+from tickstrata.sources import datasets, schemas
 from tickstrata.sources.literal import literal_table
 from tickstrata.sources.streams import StreamSource
 from tickstrata.streaming.ingest import run_bronze
@@ -42,6 +42,18 @@ def test_published_messages_carry_their_entry_and_can_be_ingested(spark, warehou
     assert {"failed_poll", "unreadable_or_empty_body", "entry_not_an_object", "no_price_usd"} <= reasons
 
 
+@pytest.mark.parametrize("neighbour", ["{}", '{"usd": "n/a"}', "7"])
+def test_an_entry_is_read_alike_whatever_its_neighbour(spark, neighbour):
+    rest = '"aud": 3, "aud_24h_vol": 1e-9, "usd_24h_vol": 2, "last_updated_at": 9007199254740993'
+    body = f'{{"a": {{"usd": 1, {rest}, "usd": 5}}, "b": {{"usd": 1, {rest}, "usd": null}}, "c": {neighbour}}}'
+    polled = literal_table(spark, [(1, utc(2026, 1, 1), "prd", "a,b,c", "aud,usd", 200, body)], schemas.RESPONSES)
+    entries = responses.validate_entries(polled).where("asset < 'c'")
+    assert tuples(entries.select("asset", "price_usd", "volume_aud", "source_timestamp", "reason")) == [
+        ("a", 5, 1e-9, 9007199254740993, None),
+        ("b", None, 1e-9, 9007199254740993, "no_price_usd"),
+    ]
+
+
 def test_backfilling_the_same_archive_again_changes_nothing(spark, warehouse, sample_dir, tmp_path):
     folder, polled = str(tmp_path / "archive"), datasets.responses(spark, sample_dir)
     backfill.archive_responses(polled, folder)

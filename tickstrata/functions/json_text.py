@@ -40,6 +40,11 @@ def _flawless(text: Column, document_type: str) -> Column:
     return let(_attempt(text, document_type), lambda attempt: F.when(attempt["flaw"].isNull(), _sole_document(attempt)))
 
 
+def may_mention(text: Column, word: str) -> Column:
+    """A cheap filter ahead of parsing: whether JSON text spells out a plain word or could hide it in an escape."""
+    return text.contains(word) | text.contains("\\u")
+
+
 def is_json_object(text: Column) -> Column:
     """Whether the whole text is one valid JSON object; false for null."""
     return _flawless(text, "struct<>").isNotNull()
@@ -66,6 +71,14 @@ def string_at(text: Column, parsed: Column, *path: str) -> Column:
     return F.when(~value.rlike(_RENDERED_VALUE) | (F.schema_of_variant(typed) == "STRING"), value)
 
 
+def read_records(text: Column, fields: str) -> Column:
+    """A JSON object of objects as a map to structs of the declared ``fields``; null if anything is mistyped.
+
+    This is much cheaper than :func:`read_members`, which can take over where it gives up.
+    """
+    return let(_flawless(text, f"map<string, struct<{fields}>>"), _last_of_each_key)
+
+
 def read_members(text: Column) -> Column:
     """A JSON object with unknown keys, two levels deep; null for any other text. Of a repeated key the last counts.
 

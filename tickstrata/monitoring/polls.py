@@ -25,7 +25,7 @@ MAX_ATTEMPTS = 5
 def poll_outcomes(responses: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
     """Per UTC date and requested asset: polls that failed, lacked it, had a flawed entry, or a complete one."""
     entries, asset = F.col("entries"), F.col("asset")
-    has_all_values = reduce(and_, map(F.isnotnull, entry_values(F.col("fields"), feed).values()))
+    has_all_values = reduce(and_, map(F.isnotnull, entry_values(F.col("entry"), feed).values()))
     outcome = (
         F.when(entries.isNull(), "failed")
         .when(has_all_values, "complete")
@@ -35,9 +35,9 @@ def poll_outcomes(responses: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
     counts = [F.count_if(F.col("outcome") == name).alias(name) for name in POLL_OUTCOMES]
     return (
         spread(responses)
-        .withColumns({"poll_date": utc_date("polled_at"), "entries": body_entries()})
+        .withColumns({"poll_date": utc_date("polled_at"), "entries": body_entries(feed)})
         .withColumn("asset", F.explode(F.array_distinct(F.array_remove(F.split("requested_assets", ","), ""))))
-        .withColumn("fields", entries[asset])
+        .withColumn("entry", entries[asset])
         .withColumn("outcome", outcome)
         .groupBy("poll_date", "asset")
         .agg(F.count("*").alias("requests"), *counts)

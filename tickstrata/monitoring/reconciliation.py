@@ -90,7 +90,8 @@ def reconcile_layers(warehouse: Warehouse, topic: DataFrame, bronze: DataFrame,
 def lateness(silver: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
     """How many rows, and how many gold groups' last rows, land so many local days after their trade date.
 
-    ``covered_share`` is the share of rows that a look-back of that many days would catch.
+    ``covered_share`` is the share of rows that a look-back of that many days would catch. Its window is
+    over the result, which has one row per number of days.
     """
     days_late = F.datediff(local_date("_ingested_at_utc", feed.zone), "trade_date").alias("days_late")
     by_lateness = Window.orderBy("days_late")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickstrata.feed import MAX_EPOCH_SECONDS
 from tickstrata.functions.binding import pinned
 from tickstrata.functions.clock import seconds_between, utc_date
-from tickstrata.functions.json_text import parse_object, string_at
+from tickstrata.functions.json_text import may_mention, parse_object, string_at
 from tickstrata.operators.dedup import keep_earliest
 from tickstrata.plans.messages import parse_messages
 
@@ -21,13 +21,12 @@ _ZONED_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[-+]\d\d:\d\d)\z"
 def probe_trips(bronze: DataFrame) -> DataFrame:
     """Every test message that reached bronze, with the seconds from sending to publishing and to landing.
 
-    A probe is ``{"smoke_test": true, "id": <text>, "timestamp": <epoch seconds>}``. Only payloads that
-    spell out the flag, or could hide it in an escape, are parsed.
+    A probe is ``{"smoke_test": true, "id": <text>, "timestamp": <epoch seconds>}``.
     """
     text, probe = F.col("raw_payload"), F.col("probe")
     sent_at = F.when(probe["timestamp"].between(0, MAX_EPOCH_SECONDS), _instant(probe["timestamp"]))
     probes = (
-        bronze.where(text.contains(PROBE_FLAG) | text.contains("\\u"))
+        bronze.where(may_mention(text, PROBE_FLAG))
         .withColumn("probe", pinned(parse_object(text, f"{PROBE_FLAG}: boolean, id: string, timestamp: double")))
         .where(probe[PROBE_FLAG])
         .withColumns({"probe_id": string_at(text, probe, "id"), "sent_at": sent_at})

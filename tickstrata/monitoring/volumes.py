@@ -91,7 +91,7 @@ def update_daily_sketches(warehouse: Warehouse, bronze: DataFrame) -> Table:
 
 
 def distinct_message_estimates(sketches: DataFrame) -> DataFrame:
-    """Distinct messages per date, trailing week and to date, from the stored sketches alone."""
+    """Distinct messages per date, trailing week and to date, from the stored sketches alone: one row a day."""
     dates = Window.orderBy(F.unix_date("ingest_date"))
     reach = {"messages_day": 0, "messages_7d": 1 - WEEK, "messages_to_date": Window.unboundedPreceding}
     union = F.theta_union_agg("sketch", SKETCH_LOG_ENTRIES)

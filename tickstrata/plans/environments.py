@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickstrata.functions.json_text import may_mention
 from tickstrata.plans.gold import run_gold
 from tickstrata.plans.messages import parse_messages
 from tickstrata.plans.silver import run_silver
@@ -13,7 +14,9 @@ from tickstrata.sources.warehouse import DEFAULT_ENVIRONMENT, ENVIRONMENTS, Ware
 
 def deliveries_of(deliveries: DataFrame, environment: str) -> DataFrame:
     """The deliveries whose metadata names ``environment``. The default one also takes all that name none."""
-    named = F.col("environment")
+    text, named = F.col("raw_payload"), F.col("environment")
+    if environment != DEFAULT_ENVIRONMENT:
+        deliveries = deliveries.where(may_mention(text, environment))
     owner = F.when(named.isin(*ENVIRONMENTS), named).otherwise(DEFAULT_ENVIRONMENT)
     return parse_messages(deliveries, metadata=["environment"]).where(owner == environment).select(*deliveries.columns)
 

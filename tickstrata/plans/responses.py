@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickstrata.feed import DEFAULT_FEED, Feed
 from tickstrata.functions.binding import pinned
 from tickstrata.functions.clock import iso_utc
-from tickstrata.functions.json_text import node_number, node_whole_number, read_members
+from tickstrata.functions.json_text import node_number, node_whole_number, read_members, read_records
 from tickstrata.operators.parallelism import spread
 from tickstrata.sources.manifest import Step
 from tickstrata.sources.scratch import materialize
@@ -24,44 +24,59 @@ TIME_KEY = "last_updated_at"
 HTTP_OK = 200
 
 
-def body_entries() -> Column:
-    """A response's map from asset to its entry's fields; null if the poll failed or its body is no JSON object."""
-    return F.when(F.col("http_status") == HTTP_OK, read_members(F.col("body"))["objects"])
+def _service_keys(feed: Feed) -> dict[str, str]:
+    """The service's key for each value of a message."""
+    prices = {currency.price_field: currency.code.lower() for currency in feed.currencies}
+    volumes = {currency.volume_field: currency.code.lower() + VOLUME_SUFFIX for currency in feed.currencies}
+    return {**prices, **volumes, "source_timestamp": TIME_KEY}
 
 
-def entry_values(fields: Column, feed: Feed) -> dict[str, Column]:
-    """The values that a message needs from an entry's ``fields``, by their names in the message."""
-    prices = {each.price_field: node_number(fields[each.code.lower()]) for each in feed.currencies}
-    volumes = {each.volume_field: node_number(fields[each.code.lower() + VOLUME_SUFFIX]) for each in feed.currencies}
-    return {**prices, **volumes, "source_timestamp": node_whole_number(fields[TIME_KEY])}
+def body_entries(feed: Feed) -> Column:
+    """A response's map from asset to entry; null if the poll failed or its body is no JSON object.
 
+    An entry is for :func:`entry_values` to read, and null if it is no object.
+    """
+    measures = [key for key in _service_keys(feed).values() if key != TIME_KEY]
+
+    def coerced(_: Column, nodes: Column) -> Column:
+        numbers = [node_number(nodes[key]).alias(key) for key in measures]
+        return F.when(nodes.isNotNull(), F.struct(*numbers, node_whole_number(nodes[TIME_KEY]).alias(TIME_KEY)))
+
+    body = F.col("body")
+    well_typed = read_records(body, ", ".join([*[f"`{key}`: double" for key in measures], f"{TIME_KEY}: bigint"]))
+    entries = F.coalesce(well_typed, F.transform_values(read_members(body)["objects"], coerced))
+    return F.when(F.col("http_status") == HTTP_OK, entries)
 
-def _entries(responses: DataFrame) -> DataFrame:
-    """One row per poll and asset with the entry's ``fields``; one row without an asset if there is none."""
-    entries = F.posexplode_outer(body_entries()).alias("entry_no", "asset", "fields")
-    return spread(responses).select("*", entries).drop("body", "requested_assets", "requested_currencies")
+
+def entry_values(entry: Column, feed: Feed) -> dict[str, Column]:
+    """The values that a message needs from an entry, by their names in the message; null unless numeric."""
+    return {name: entry[key] for name, key in _service_keys(feed).items()}
 
 
 def validate_entries(responses: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
     """Every entry, and every response without one, with its values and a ``reason`` if it is rejected."""
-    values = entry_values(F.col("fields"), feed)
+    values = entry_values(F.col("entry"), feed)
     reason = (
         F.when(~F.col("http_status").eqNullSafe(HTTP_OK), "failed_poll")
         .when(F.isnull("asset"), "unreadable_or_empty_body")
-        .when(F.isnull("fields"), "entry_not_an_object")
+        .when(F.isnull("entry"), "entry_not_an_object")
+    )
+    for name, value in values.items():
+        reason = reason.when(value.isNull(), f"no_{name}")
+    return (
+        spread(responses.drop("requested_assets", "requested_currencies"))
+        .select("*", F.posexplode_outer(body_entries(feed)).alias("entry_no", "asset", "entry"))
+        .withColumns({**values, "reason": reason})
+        .drop("body", "entry")
     )
-    for name in values:
-        reason = reason.when(F.isnull(name), f"no_{name}")
-    numbers = pinned(F.struct(*[value.alias(name) for name, value in values.items()]))
-    judged = _entries(responses).withColumn("numbers", numbers).select("*", "numbers.*").withColumn("reason", reason)
-    return judged.drop("fields", "numbers")
 
 
 def quotes_in_any_currency(responses: DataFrame) -> DataFrame:
     """One row per poll, asset and three-letter currency that has a price, whether requested or not."""
     fields, code = F.col("fields"), F.col("code")
     return (
-        _entries(responses)
+        spread(responses.where(F.col("http_status") == HTTP_OK))
+        .select("poll_id", F.explode(read_members(F.col("body"))["objects"]).alias("asset", "fields"))
         .withColumn("source_timestamp", node_whole_number(fields[TIME_KEY]))
         .select("*", F.explode(fields).alias("code", "quoted"))
         .where(code.rlike(r"\A[a-z]{3}\z"))

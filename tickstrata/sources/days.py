@@ -25,7 +25,10 @@ def days_between(first: date, last: date) -> Days:
 
 
 def days_in(rows: DataFrame, date_of_row: Column) -> Days:
-    """Exactly the days that occur in ``rows``, null included, so that one stray date does not widen a range."""
+    """Exactly the days that occur in ``rows``, null included, so that one stray date does not widen a range.
+
+    The calendar bounds their number.
+    """
     found = {text for (text,) in rows.select(date_of_row.alias("day")).distinct().selectExpr("string(day)").collect()}
     dates = [F.expr(f"DATE '{text}'") for text in sorted(found - {None})]
     return lambda day: (day.isin(dates) | day.isNull()) if None in found else day.isin(dates)

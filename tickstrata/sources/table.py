@@ -213,6 +213,7 @@ def _cluster_by_day(rows: DataFrame) -> DataFrame:
 
 
 def _files(located: DataFrame) -> list[str]:
+    """Only file names leave the cluster, never keys or rows."""
     return [file for (file,) in located.select(_FILE).distinct().collect()]
 
 
