@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -96,7 +95,12 @@ def _clip_in_passes(packed: DataFrame, keys: Sequence[str], sigmas: float) -> It
 def _clip(groups: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
     carried = [*keys, "total"]
     schema = StructType([*groups.select(*carried).schema.toNullable(), *StructType.fromDDL(_OUTCOME)])
-    return groups.mapInArrow(partial(map, partial(_clip_batch, carried=carried, sigmas=sigmas)), schema)
+
+    def clip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([*batch.select(carried).columns, *_outcomes(batch, sigmas)], names=schema.names)
+
+    return groups.mapInArrow(clip_batches, schema)
 
 
 def _cells(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -109,14 +113,15 @@ def _cells(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return owner[in_order], cells[:, in_order]
 
 
-def _clip_batch(batch: pa.RecordBatch, carried: list[str], sigmas: float) -> pa.RecordBatch:
+def _outcomes(batch: pa.RecordBatch, sigmas: float) -> list[np.ndarray]:
     """Clip all groups of a batch at once; each drops out when it has settled or needs a closed block."""
     rounds, floor, ceiling = (np.array(batch[name]) for name in ("rounds", "floor", "ceiling"))
     kept, greatest, least, centre, allowed = np.zeros((5, len(batch)))
     owner, cells = _cells(batch)
     going = np.ones(len(batch), dtype=bool)
     while going.any():
-        remaining = going[owner] & (cells[-1] >= floor[owner]) & (cells[-2] <= ceiling[owner])
+        *_, low, high = cells
+        remaining = going[owner] & (high >= floor[owner]) & (low <= ceiling[owner])
         owner, cells = owner[remaining], cells[:, remaining]
         size, mean, variance, low, high = cells
         starts = np.flatnonzero(np.diff(owner, prepend=-1))
@@ -132,6 +137,4 @@ def _clip_batch(batch: pa.RecordBatch, carried: list[str], sigmas: float) -> pa.
         rounds += going
 
     settled = (least >= floor) & (greatest <= ceiling)
-    outcome = [rounds, floor, ceiling, settled, kept.astype(np.int64), greatest, least, centre]
-    names = [column.split()[0] for column in _OUTCOME.split(",")]
-    return pa.record_batch([*batch.select(carried).columns, *outcome], names=[*carried, *names])
+    return [rounds, floor, ceiling, settled, kept.astype(np.int64), greatest, least, centre]
