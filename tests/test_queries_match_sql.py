@@ -13,6 +13,7 @@ SPLIT_WHEN_HUGE = [
     "cross_rates",
     "currency_mismatches",
     "duplicate_deliveries",
+    "exponential_averages",
     "gold_change_feed",
     "ingest_latency",
     "latest_prices",
@@ -23,6 +24,7 @@ SPLIT_WHEN_HUGE = [
     "rolling_24h_range",
     "significant_moves",
     "stream_move_alerts",
+    "time_weighted_average",
     "unchanged_price_runs",
 ]
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickstrata.analytics.ticks import SERIES, SERIES_DAY, TIME, last_price_per_instant
+from tickstrata.analytics.ticks import ORDER, SERIES, SERIES_DAY, TIME
 from tickstrata.functions.clock import DAY, HOUR, SECOND, wall_micros
+from tickstrata.operators.blocks import with_neighbours
 from tickstrata.operators.clipping import sigma_clip
 from tickstrata.operators.smoothing import exponential_smoothing
 from tickstrata.plans.gold import GROUP, with_trade_date
@@ -17,11 +18,12 @@ BAND_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 def time_weighted(ticks: DataFrame) -> DataFrame:
     """The daily mean in which each price counts for as long as it held, the last one until midnight."""
     time_of_day = F.pmod(wall_micros(TIME), F.lit(DAY))
-    held = F.lead("at", default=DAY).over(Window.partitionBy(*SERIES_DAY).orderBy("at")) - F.col("at")
+
+    def holding_times(day: WindowSpec) -> dict[str, Column]:
+        return {"held": F.lead(time_of_day, default=DAY).over(day) - time_of_day}
+
     return (
-        with_trade_date(last_price_per_instant(ticks))
-        .withColumn("at", time_of_day)
-        .withColumn("held", held)
+        with_neighbours(with_trade_date(ticks), SERIES_DAY, ORDER, 1, holding_times)
         .groupBy(*SERIES_DAY)
         .agg(
             (F.sum(F.col("price") * F.col("held")) / F.sum("held")).alias("weighted_avg"),
@@ -32,8 +34,7 @@ def time_weighted(ticks: DataFrame) -> DataFrame:
 
 def fast_and_slow(ticks: DataFrame, fast: int = HOUR, slow: int = DAY) -> DataFrame:
     """Two exponential averages per series and instant, with the given half-lives in microseconds."""
-    half_lives = {"fast_avg": fast, "slow_avg": slow}
-    return exponential_smoothing(last_price_per_instant(ticks), SERIES, TIME, "price", half_lives)
+    return exponential_smoothing(ticks, SERIES, ORDER, "price", {"fast_avg": fast, "slow_avg": slow})
 
 
 def clipped_days(ticks: DataFrame, sigmas: float = 3.0) -> DataFrame:

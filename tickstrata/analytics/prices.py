@@ -55,8 +55,7 @@ def in_lead_asset(ticks: DataFrame, lead_asset: str = DEFAULT_FEED.lead_asset, t
     """Every other tick priced by the lead's most recent quote, if that is at most ``tolerance`` microseconds old."""
     is_lead = F.col("asset") == lead_asset
     lead = ticks.where(is_lead).select("currency", *ORDER, "price")
-    others = ticks.where(~is_lead)
-    return asof_join(others, lead, ["currency"], TIME, tolerance=tolerance, row_id="primary_key", into="lead").select(
+    return asof_join(ticks.where(~is_lead), lead, ["currency"], ORDER, tolerance=tolerance, into="lead").select(
         "primary_key",
         *SERIES,
         TIME,

@@ -4,8 +4,8 @@ A *tick* is a quote with an asset, a time and a positive price within the feed's
 asset in one currency, ordered by the quote's wall-clock time and then by message id.
 
 Any series may be hot, so no report orders a whole series' ticks in one task. Most first reduce them to
-one row per instant or bar, of which a day has a bounded number (quotes are timed in whole seconds). The
-others cut the series into blocks; see :mod:`tickstrata.operators.blocks`.
+one row per bar or landing batch, of which a day has a bounded number. The others cut the series into
+blocks; see :mod:`tickstrata.operators.blocks`.
 """
 
 from __future__ import annotations
@@ -53,11 +53,6 @@ def message_ticks(messages: DataFrame, feed: Feed, *further: str) -> DataFrame:
     return ticks.select("message_id", *SERIES, "quote_time", "price", "volume", *further)
 
 
-def last_price_per_instant(ticks: DataFrame) -> DataFrame:
-    """One row per series and distinct time, with the last price at that time."""
-    return ticks.groupBy(TIME, *SERIES).agg(F.max_by("price", "message_id").alias("price"))
-
-
 def daily_closes(ticks: DataFrame) -> DataFrame:
     """One row per series and trade date with ticks, and its ``daily_close``."""
     last = last_per_key(with_trade_date(ticks), SERIES_DAY, ORDER, ["price"])

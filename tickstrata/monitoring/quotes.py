@@ -84,11 +84,13 @@ def with_market_rate(rows: DataFrame, voters: Column, row_id: str) -> DataFrame:
 
 def rate_mismatches(ticks: DataFrame, feed: Feed = DEFAULT_FEED, tolerance: float = 0.01) -> DataFrame:
     """Messages whose two prices imply an exchange rate that is off the market's by more than ``tolerance`` of it."""
-    counter = ticks.where(F.col("currency") == feed.counter_currency)
+    base = F.max(F.when(F.col("currency") == feed.base_currency, F.struct("asset", TIME, "price")))
+    counter_price = F.max(F.when(F.col("currency") == feed.counter_currency, F.col("price")))
     pairs = (
-        ticks.where(F.col("currency") == feed.base_currency)
-        .join(counter.select("message_id", F.col("price").alias("counter_price")), "message_id")
-        .select("message_id", "asset", TIME, (F.col("counter_price") / F.col("price")).alias("implied_rate"))
+        ticks.groupBy("message_id")
+        .agg(base.alias("base"), (counter_price / base["price"]).alias("implied_rate"))
+        .where(F.isnotnull("implied_rate"))
+        .select("message_id", "base.asset", f"base.{TIME}", "implied_rate")
     )
     implied, market = F.col("implied_rate"), F.col("market_rate")
     return with_market_rate(pairs, F.lit(True), "message_id").where(F.abs(implied - market) > tolerance * market)

@@ -4,36 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstrata.functions.clock import floor_to, wall_micros
-from tickstrata.operators.skew import SALT, Groups
+from tickstrata.operators.blocks import cut_into_blocks
 
 
 def asof_join(
-    rows: DataFrame, quotes: DataFrame, keys: Sequence[str], time: str, *, tolerance: int, row_id: str, into: str
+    rows: DataFrame, quotes: DataFrame, keys: Sequence[str], order: Sequence[str], *, tolerance: int, into: str
 ) -> DataFrame:
-    """Add the struct ``into``: the last quote of the key at or before the row's wall-clock ``time``.
+    """Add the struct ``into``: the last quote of the key, by ``order``, at or before the row's time.
 
-    It is null if no quote is at most ``tolerance`` microseconds old. Among quotes with one time, the
-    greatest by their other columns is the last.
+    Both sides have the ``order`` columns, of which the first is a wall-clock time. The struct is null if
+    no quote is at most ``tolerance`` microseconds old.
 
     No pairs are formed. Rows and quotes are sorted into one timeline, in buckets as wide as the tolerance
-    that also get the quotes of the bucket before. Quotes are first reduced to one per time, and busy
-    buckets are salted.
+    that also get the quotes of the bucket before. Busy buckets are cut into blocks.
     """
-    quote = F.struct(time, *[name for name in quotes.columns if name not in (*keys, time)])
+    time = order[0]
+    quote = F.struct(*order, *[name for name in quotes.columns if name not in (*keys, *order)])
     bucket = floor_to(wall_micros(time), tolerance)
-    last_quotes = quotes.groupBy(time, *keys).agg(F.max(quote).alias(into))
-    in_reach = last_quotes.withColumn("_bucket", F.explode(F.array(bucket, bucket + tolerance)))
-    asking, offered = Groups(rows.withColumn("_bucket", bucket), ["_bucket", *keys]).salted(in_reach, row_id)
-    so_far = Window.partitionBy("_bucket", *keys, SALT).orderBy(time, "_asks").rowsBetween(Window.unboundedPreceding, 0)
+    in_reach = F.explode(F.array(bucket, bucket + tolerance))
+    offered = quotes.select(*keys, *order, quote.alias(into), in_reach.alias("_bucket"), F.lit(False).alias("_asks"))
+    asking = rows.withColumns({"_bucket": bucket, "_asks": F.lit(True)})
+    timeline = offered.unionByName(asking, allowMissingColumns=True)
     is_recent = wall_micros(time) - wall_micros(F.col(into)[time]) <= tolerance
     return (
-        offered.unionByName(asking, allowMissingColumns=True)
-        .withColumn("_asks", F.isnull(into))
-        .withColumn(into, F.last(into, ignorenulls=True).over(so_far))
+        cut_into_blocks(timeline, ["_bucket", *keys], [time, "_asks", *order[1:]])
+        .with_greatest_before(into, F.col(into))
         .where(F.col("_asks"))
         .select(*rows.columns, F.when(is_recent, F.col(into)).alias(into))
     )

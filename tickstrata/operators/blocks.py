@@ -13,7 +13,7 @@ so a task that is run again assigns the same blocks.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -28,6 +28,8 @@ IS_CUT = "_is_cut"
 SAMPLES_PER_BLOCK = 16
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
+WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -58,16 +60,28 @@ class Blocks:
         return Window.partitionBy(*self.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
 
     def with_least_before(self, name: str, value: Column) -> DataFrame:
-        """Add the least ``value`` over all earlier rows of the series; null on its first row."""
+        """Add the least ``value`` over all earlier rows of the series; null if there is none."""
+        return self._with_extreme_before(name, value, F.min, F.least)
+
+    def with_greatest_before(self, name: str, value: Column) -> DataFrame:
+        """Add the greatest ``value`` over all earlier rows of the series; null if there is none."""
+        return self._with_extreme_before(name, value, F.max, F.greatest)
+
+    def _with_extreme_before(self, name: str, value: Column, over_rows: Callable, of_two: Callable) -> DataFrame:
         carried = (
             self.rows.where(F.col(IS_CUT))
             .groupBy(*self.block_keys)
-            .agg(F.min(value).alias("_least"))
-            .select(*self.block_keys, F.min("_least").over(self.earlier_blocks).alias("_carried"))
+            .agg(over_rows(value).alias("_extreme"))
+            .select(*self.block_keys, over_rows("_extreme").over(self.earlier_blocks).alias("_carried"))
         )
-        local = F.min(value).over(self.within_block.rowsBetween(Window.unboundedPreceding, -1))
+        local = over_rows(value).over(self.within_block.rowsBetween(Window.unboundedPreceding, -1))
         joined = self.rows.withColumn(name, local).join(carried, self.block_keys, "left")
-        return joined.withColumn(name, F.least(name, "_carried")).drop("_carried")
+        return joined.withColumn(name, of_two(name, "_carried")).drop("_carried")
+
+
+def uncut(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> Blocks:
+    """Series that are known to have at most ``size`` rows, each as one block."""
+    return Blocks(rows.withColumns({IS_CUT: F.lit(False), BLOCK: F.lit(0)}), keys, order, size, any_cut=False)
 
 
 def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Blocks:
@@ -75,14 +89,10 @@ def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return _Seams(rows, keys, order, reach=1).blocks()
 
 
-def with_neighbours(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    reach: int,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
-) -> DataFrame:
-    """Add window ``columns`` that look at most ``reach`` rows back and ahead in the series.
+def blocks_with_neighbours(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int, columns: WindowColumns
+) -> Blocks:
+    """Cut the long series, and add window ``columns`` that look at most ``reach`` rows back and ahead.
 
     The rows around a seam are also sent to the block on its other side, where they only serve as neighbours.
     """
@@ -92,7 +102,14 @@ def with_neighbours(
     if blocks.any_cut:
         placed = placed.withColumn(BLOCK, F.explode(seams.blocks_in_reach(F.col("_home"))))
     computed = placed.withColumns(dict(columns(blocks.within_block)))
-    return computed.where(F.col(BLOCK) == F.col("_home")).drop(BLOCK, IS_CUT, "_home")
+    return replace(blocks, rows=computed.where(F.col(BLOCK) == F.col("_home")).drop("_home"))
+
+
+def with_neighbours(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int, columns: WindowColumns
+) -> DataFrame:
+    """The rows of :func:`blocks_with_neighbours`, for callers that have no further use for the blocks."""
+    return blocks_with_neighbours(rows, keys, order, reach, columns).rows.drop(BLOCK, IS_CUT)
 
 
 class _Seams:
@@ -134,13 +151,13 @@ class _Seams:
 
     def blocks(self) -> Blocks:
         """The rows with their blocks. A cut series' row is in the block numbered by the seams up to it."""
-        placed = self._rows.withColumns({IS_CUT: F.lit(False), BLOCK: F.lit(0)})
+        whole = uncut(self._rows, self._keys, self._order, self._size)
         if not self._seams:
-            return Blocks(placed, self._keys, self._order, self._size, any_cut=False)
+            return whole
 
         keys = ", ".join(f"`{name}`" for name in self._keys)
         cut_series = ", ".join(sorted({f"{seam.series}L" for seam in self._seams}))
-        placed = placed.withColumn(IS_CUT, F.expr(f"xxhash64({keys}) IN ({cut_series})"))
+        placed = whole.rows.withColumn(IS_CUT, F.expr(f"xxhash64({keys}) IN ({cut_series})"))
         # A binary search, one bit of the block number per step. It is pinned at both ends, so that Spark
         # neither runs it before the seams are folded to constants nor copies it into filters.
         placed = placed.withColumn("_position", pinned(self._position))
@@ -149,7 +166,7 @@ class _Seams:
             passed = F.when(F.col(IS_CUT) & (pivot <= F.col("_position")), 1).otherwise(0)
             placed = placed.withColumn(BLOCK, 2 * F.col(BLOCK) + passed)
         placed = placed.withColumn(BLOCK, pinned(F.col(BLOCK))).drop("_position")
-        return Blocks(placed, self._keys, self._order, self._size, any_cut=True)
+        return replace(whole, rows=placed, any_cut=True)
 
     def blocks_in_reach(self, home: Column) -> Column:
         """A row's ``home`` block, and the adjacent ones that may need it as a neighbour."""

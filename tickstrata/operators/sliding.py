@@ -7,14 +7,20 @@ next. Both are running aggregates, so the work is linear and buckets are indepen
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickstrata import tuning
 from tickstrata.functions.clock import floor_to, wall_micros
+from tickstrata.operators.blocks import BLOCK, IS_CUT, Blocks, cut_into_blocks, uncut
 from tickstrata.operators.skew import SALT, Groups
+from tickstrata.sources.scratch import materialize
+
+_AGGREGATES = {"high": F.max, "low": F.min, "rows": F.sum}
+# At one time, rows leave before others enter, as the stretch does not include its start.
+_ORDER = ["_at", "_enters"]
 
 
 def with_trailing_range(
@@ -25,42 +31,64 @@ def with_trailing_range(
     ``width`` is in microseconds. If any bucket is busy, rows are first reduced to one per distinct time,
     and fetch their result by a salted join.
     """
-    bucket = floor_to(wall_micros(time), width)
-    buckets = Groups(rows.withColumn("_bucket", bucket), [*keys, "_bucket"])
+    bucket_keys = [*keys, "_bucket"]
+    buckets = Groups(rows.withColumn("_bucket", floor_to(wall_micros(time), width)), bucket_keys)
     if buckets.largest <= tuning.block_rows(rows.sparkSession):
-        singles = {"high": F.col(value), "low": F.col(value), "rows": F.lit(1)}
-        return _slide(rows.withColumns(singles), keys, time, width)
+        singles = rows.withColumns({"high": F.col(value), "low": F.col(value), "rows": F.lit(1)})
+        whole = uncut(_moments(singles, time, width), bucket_keys, _ORDER, 2 * buckets.largest)
+        return _slide(whole).select(*singles.columns)
 
-    instants = rows.groupBy(*keys, time).agg(
-        F.max(value).alias("high"), F.min(value).alias("low"), F.count("*").alias("rows")
-    )
-    dealt, copied = buckets.salted(_slide(instants, keys, time, width).withColumn("_bucket", bucket), row_id)
-    return dealt.join(copied.drop("_bucket"), [time, *keys, SALT]).select(*rows.columns, "high", "low", "rows")
+    measures = [F.max(value).alias("high"), F.min(value).alias("low"), F.count("*").alias("rows")]
+    instants = materialize(rows.groupBy(*keys, time).agg(*measures))
+    ranges = _slide(cut_into_blocks(_moments(instants, time, width), bucket_keys, _ORDER))
+    dealt, copied = buckets.salted(ranges.select(*instants.columns, "_bucket"), row_id)
+    return dealt.join(copied.drop("_bucket"), [time, *keys, SALT]).select(*rows.columns, *_AGGREGATES)
 
 
-def _slide(rows: DataFrame, keys: Sequence[str], time: str, width: int) -> DataFrame:
-    """Replace each row's own ``high``, ``low`` and ``rows`` by those of the stretch that ends with it."""
-    # Every row appears twice: when it enters the stretch, and ``width`` later when it leaves.
-    moments = (
-        rows.withColumn("_leaves", F.explode(F.lit([False, True])))
-        .withColumn("_at", wall_micros(time) + F.col("_leaves").cast("long") * width)
+def _moments(rows: DataFrame, time: str, width: int) -> DataFrame:
+    """Every row twice: when it enters the stretch, and ``width`` later when it leaves."""
+    return (
+        rows.withColumn("_enters", F.explode(F.lit([True, False])))
+        .withColumn("_at", wall_micros(time) + F.when(F.col("_enters"), 0).otherwise(width))
         .withColumn("_bucket", floor_to(F.col("_at"), width))
-        .withColumn("_bucket_hash", F.xxhash64(*keys, "_bucket"))
     )
-    bucket = Window.partitionBy("_bucket_hash", *keys, "_bucket")
-    entered = bucket.orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    yet_to_leave = bucket.orderBy(F.desc("_at"), "_leaves").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def halves(aggregate: Callable[[Column], Column], name: str) -> list[Column]:
-        return [
-            aggregate(F.when(~F.col("_leaves"), F.col(name))).over(entered),
-            aggregate(F.when(F.col("_leaves"), F.col(name))).over(yet_to_leave),
-        ]
-
-    newer, older = halves(F.sum, "rows")
-    measures = {
-        "high": F.greatest(*halves(F.max, "high")),
-        "low": F.least(*halves(F.min, "low")),
-        "rows": newer + F.coalesce(older, F.lit(0)),
+
+
+def _slide(blocks: Blocks) -> DataFrame:
+    """The entering moments, with the measures of the stretch that ends with them in place of their own."""
+    bucket, block = Window.partitionBy(*blocks.keys), Window.partitionBy(*blocks.block_keys)
+    earlier = bucket.orderBy(BLOCK).rangeBetween(Window.unboundedPreceding, -1)
+    later = bucket.orderBy(F.desc(BLOCK)).rangeBetween(Window.unboundedPreceding, -1)
+    other_blocks = (
+        blocks.rows.where(F.col(IS_CUT))
+        .groupBy(*blocks.block_keys, "_enters")
+        .agg(*[aggregate(name).alias(name) for name, aggregate in _AGGREGATES.items()])
+        .withColumns(_stretch(earlier, later))
+        .select(*blocks.block_keys, F.struct(*_AGGREGATES).alias("_carried"))
+        .distinct()
+    )
+    from_here_on = block.orderBy(*map(F.desc, _ORDER)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        blocks.rows.withColumns(_stretch(blocks.within_block, from_here_on))
+        .where(F.col("_enters"))
+        .join(other_blocks, blocks.block_keys, "left")
+        .withColumns(_combined({name: (F.col(name), F.col("_carried")[name]) for name in _AGGREGATES}))
+    )
+
+
+def _stretch(entered: WindowSpec, yet_to_leave: WindowSpec) -> dict[str, Column]:
+    """The measures over the moments that enter in one frame and those that leave in the other."""
+    frames = [(F.col("_enters"), entered), (~F.col("_enters"), yet_to_leave)]
+    halves = {
+        name: [aggregate(F.when(counts, F.col(name))).over(frame) for counts, frame in frames]
+        for name, aggregate in _AGGREGATES.items()
+    }
+    return _combined(halves)
+
+
+def _combined(parts: Mapping[str, Sequence[Column]]) -> dict[str, Column]:
+    return {
+        "high": F.greatest(*parts["high"]),
+        "low": F.least(*parts["low"]),
+        "rows": sum(F.coalesce(part, F.lit(0)) for part in parts["rows"]),
     }
-    return moments.withColumns(measures).where(~F.col("_leaves")).select(*rows.columns)

@@ -11,81 +11,88 @@ from pyspark.sql import functions as F
 
 from tickstrata.functions.binding import let
 from tickstrata.functions.clock import DAY, floor_to, from_wall_micros, wall_micros
+from tickstrata.operators.blocks import BLOCK, blocks_with_neighbours
 
 # Weights inside a bucket reach 2 to this power, which keeps them far from overflow.
 MAX_HALF_LIVES_PER_BUCKET = 256
 
 
 def exponential_smoothing(
-    rows: DataFrame, keys: Sequence[str], time: str, value: str, half_lives: Mapping[str, int]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, half_lives: Mapping[str, int]
 ) -> DataFrame:
-    """Series with distinct wall-clock times, with one average per named half-life (microseconds).
+    """Per key and distinct time: the last ``value`` by ``order``, and one average per named half-life.
 
-    An average starts at the first value and then follows ``w * previous + (1 - w) * value`` with
-    ``w = 0.5 ** (elapsed / half-life)``. Unrolled, it is the value plus every earlier change of value,
-    undone and decayed. So inside a bucket of at most a day it is a running sum, and all that a bucket
-    needs of its past is one number, which is chained over one row per bucket.
+    ``order[0]`` is a wall-clock time, and half-lives are in microseconds. An average starts at the first
+    value and then follows ``w * previous + (1 - w) * value`` with ``w = 0.5 ** (elapsed / half-life)``.
+    Unrolled, it is the value plus every earlier change of value, undone and decayed. So inside a block of
+    at most a day it is a running sum, and all that a block needs of its past is one number, which is
+    chained over one row per block.
     """
-    width = min(DAY, MAX_HALF_LIVES_PER_BUCKET * min(half_lives.values()))
-    bucket_keys = [*keys, "_bucket"]
-    in_bucket = Window.partitionBy(*bucket_keys).orderBy("_at")
-    earlier = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    time, *tie_break = order
+    at = F.col("_at")
+    # With no filter left for the join to infer, both uses of ``local`` share one scan and one shuffle.
+    timed = (
+        rows.select(*keys, wall_micros(time).alias("_at"), *tie_break, value)
+        .withColumn("_bucket", floor_to(at, min(DAY, MAX_HALF_LIVES_PER_BUCKET * min(half_lives.values()))))
+        .where(reduce(and_, map(F.isnotnull, [*keys, "_bucket"])))
+    )
+    blocks = blocks_with_neighbours(
+        timed, [*keys, "_bucket"], ["_at", *tie_break], 1, lambda series: {"_next_at": F.lead(at).over(series)}
+    )
+    earlier = blocks.within_block.rowsBetween(Window.unboundedPreceding, -1)
 
-    def within_bucket(half_life: int) -> Column:
-        weight = F.pow(2.0, (F.col("_at") - F.col("_bucket")) / half_life)
+    def within_block(half_life: int) -> Column:
+        weight = F.pow(2.0, (at - F.col("_bucket")) / half_life)
         return F.col(value) + F.coalesce(F.sum(F.col("_drop") * weight).over(earlier), F.lit(0.0)) / weight
 
-    # Both uses of ``local`` read the same columns under the same filters, so they share their shuffles.
     local = (
-        rows.select(*keys, wall_micros(time).alias("_at"), value)
-        .withColumn("_bucket", floor_to(F.col("_at"), width))
-        .where(reduce(and_, map(F.isnotnull, bucket_keys)))
-        .withColumn("_drop", F.col(value) - F.lead(value).over(in_bucket))
-        .withColumns({name: within_bucket(half_life) for name, half_life in half_lives.items()})
+        blocks.rows.where(~at.eqNullSafe(F.col("_next_at")))
+        .withColumn("_drop", F.col(value) - F.lead(value).over(blocks.within_block))
+        .withColumns({name: within_block(half_life) for name, half_life in half_lives.items()})
     )
     averages = [
-        (F.col(name) + _remainder(F.col("_past"), name, half_life, F.col("_at"))).alias(name)
+        (F.col(name) + _remainder(F.col("_past"), name, half_life, at)).alias(name)
         for name, half_life in half_lives.items()
     ]
-    joined = local.join(_hand_overs(local, keys, value, half_lives), bucket_keys)
-    return joined.select(*keys, from_wall_micros(F.col("_at")).alias(time), value, *averages)
+    joined = local.join(_hand_overs(local, keys, value, half_lives), blocks.block_keys)
+    return joined.select(*keys, from_wall_micros(at).alias(time), value, *averages)
 
 
 def _remainder(past: Column, name: str, half_life: int, at: Column) -> Column:
-    """What is left at time ``at`` of the distance between the inherited average and the bucket's first value."""
+    """What is left at time ``at`` of the distance between the inherited average and the block's first value."""
     return past[name] * F.pow(0.5, (at - past["since"]) / half_life)
 
 
 def _hand_overs(local: DataFrame, keys: Sequence[str], value: str, half_lives: Mapping[str, int]) -> DataFrame:
-    """Per bucket ``_past``: the time of the row before it, and each average then minus the bucket's first value."""
-    ends = local.groupBy(*keys, "_bucket").agg(
+    """Per block ``_past``: the time of the row before it, and each average then minus the block's first value."""
+    ends = local.groupBy(*keys, "_bucket", BLOCK).agg(
         F.min_by(value, "_at").alias("_opening"),
         F.max("_at").alias("_end"),
         *[F.max_by(name, "_at").alias(name) for name in half_lives],
     )
-    summary = F.struct("_bucket", "_opening", "_end", *half_lives)
-    buckets = F.col("_buckets")
+    summary = F.struct("_bucket", BLOCK, "_opening", "_end", *half_lives)
+    chain = F.col("_chain")
 
     def past(since: Column, distances: Sequence[Column]) -> Column:
         named = [distance.alias(name) for name, distance in zip(half_lives, distances, strict=True)]
         return F.struct(since.alias("since"), *named)
 
-    def extend(pasts: Column, bucket: Column) -> Column:
+    def extend(known: Column, block: Column) -> Column:
         def after(before: Column) -> Column:
-            inherited = F.element_at(pasts, -1)
+            inherited = F.element_at(known, -1)
             distances = [
-                before[name] + _remainder(inherited, name, half_life, before["_end"]) - bucket["_opening"]
+                before[name] + _remainder(inherited, name, half_life, before["_end"]) - block["_opening"]
                 for name, half_life in half_lives.items()
             ]
             return past(before["_end"], distances)
 
-        return F.concat(pasts, F.array(let(F.element_at(buckets, F.size(pasts)), after)))
+        return F.concat(known, F.array(let(F.element_at(chain, F.size(known)), after)))
 
-    no_past = F.array(past(buckets[0]["_bucket"], [F.lit(0.0)] * len(half_lives)))
+    no_past = F.array(past(chain[0]["_bucket"], [F.lit(0.0)] * len(half_lives)))
     past_type = "array<struct<since: bigint, " + ", ".join(f"{name}: double" for name in half_lives) + ">>"
-    chained = F.aggregate(F.slice(buckets, 2, F.size(buckets)), no_past.cast(past_type), extend)
+    pasts = F.aggregate(F.slice(chain, 2, F.size(chain)), no_past.cast(past_type), extend)
     return (
         ends.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(summary)).alias("_buckets"))
-        .select(*keys, F.inline(F.arrays_zip(buckets["_bucket"], chained)).alias("_bucket", "_past"))
+        .agg(F.sort_array(F.collect_list(summary)).alias("_chain"))
+        .select(*keys, F.inline(F.arrays_zip(chain["_bucket"], chain[BLOCK], pasts)).alias("_bucket", BLOCK, "_past"))
     )
