@@ -54,7 +54,7 @@ def field_census(bronze: DataFrame) -> DataFrame:
     itself = F.struct(F.lit(None).cast("string").alias("key"), own_node.alias("value"))
     json_type = F.when(document.isNull(), "unreadable").otherwise(node_type(F.col("value")))
     return (
-        spread(bronze)
+        spread(bronze, splits_per_core=1)
         .select("source_published_at", pinned(read_members(F.col("raw_payload"))).alias("document"))
         .select("*", F.explode_outer(document["objects"]).alias("member", "fields"))
         .where(document.isNull() | F.isnotnull("member"))

@@ -34,7 +34,7 @@ def poll_outcomes(responses: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
     )
     counts = [F.count_if(F.col("outcome") == name).alias(name) for name in POLL_OUTCOMES]
     return (
-        spread(responses)
+        spread(responses, splits_per_core=1)
         .withColumns({"poll_date": utc_date("polled_at"), "entries": body_entries(feed)})
         .withColumn("asset", F.explode(F.array_distinct(F.array_remove(F.split("requested_assets", ","), ""))))
         .withColumn("entry", entries[asset])

@@ -13,13 +13,14 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def spread(scanned: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it would leave half of them idle, ahead of costly work on each row.
+def spread(scanned: DataFrame, splits_per_core: float = 0.5) -> DataFrame:
+    """Deal a scan out to all cores if it has at most ``splits_per_core``, ahead of costly work on each row.
 
-    Large inputs have splits enough and are not shuffled. A stream is left as it is.
+    The costlier the work, the sooner this shuffle pays. Large inputs have splits enough and are not
+    shuffled. A stream is left as it is.
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    if scanned.isStreaming or 2 * scanned.rdd.getNumPartitions() > cores:
+    if scanned.isStreaming or scanned.rdd.getNumPartitions() > splits_per_core * cores:
         return scanned
     return scanned.repartition(cores)
 

@@ -64,7 +64,7 @@ def validate_entries(responses: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFra
     for name, value in values.items():
         reason = reason.when(value.isNull(), f"no_{name}")
     return (
-        spread(responses.drop("requested_assets", "requested_currencies"))
+        spread(responses.drop("requested_assets", "requested_currencies"), splits_per_core=1)
         .select("*", F.posexplode_outer(body_entries(feed)).alias("entry_no", "asset", "entry"))
         .withColumns({**values, "reason": reason})
         .drop("body", "entry")
@@ -75,7 +75,7 @@ def quotes_in_any_currency(responses: DataFrame) -> DataFrame:
     """One row per poll, asset and three-letter currency that has a price, whether requested or not."""
     fields, code = F.col("fields"), F.col("code")
     return (
-        spread(responses.where(F.col("http_status") == HTTP_OK))
+        spread(responses.where(F.col("http_status") == HTTP_OK), splits_per_core=1)
         .select("poll_id", F.explode(read_members(F.col("body"))["objects"]).alias("asset", "fields"))
         .withColumn("source_timestamp", node_whole_number(fields[TIME_KEY]))
         .select("*", F.explode(fields).alias("code", "quoted"))
