@@ -2,6 +2,7 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of steps grows
 with the logarithm of a component's size, not with its diameter, and the number of edges never grows.
+The links of a hub that has too many for one task are salted.
 """
 
 from __future__ import annotations
@@ -9,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickstrata import tuning
+from tickstrata.operators.skew import salted_join
 from tickstrata.sources.scratch import materialize
 
 
@@ -17,30 +20,36 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     downward = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("lesser"))
     links = downward.where(F.col("node") != F.col("lesser"))
     while True:
-        links = materialize(_small_star(_large_star(links)))
-        if _only_stars(links):
+        links = materialize(links.distinct())
+        only_stars, has_hubs = _shape(links)
+        if only_stars:
             return links.withColumnRenamed("lesser", "component")
+        links = _small_star(_large_star(links, has_hubs), has_hubs)
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("lesser").alias("least"))
+def _with_least_neighbour(links: DataFrame, end: str, other_end: str, has_hubs: bool) -> DataFrame:
+    """Add ``least``, the least of the lesser neighbours of each link's ``end``; null if it has none."""
+    least = links.groupBy(F.col("node").alias("_end")).agg(F.min("lesser").alias("least"))
+    least = least.withColumnRenamed("_end", end)
+    return salted_join(links, least, [end], other_end, "left") if has_hubs else links.join(least, end, "left")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, has_hubs: bool) -> DataFrame:
     """Each node hands its greater neighbours on to its least neighbour."""
-    onward = _least_neighbours(links).withColumnRenamed("node", "lesser")
-    return links.join(onward, "lesser", "left").select("node", F.coalesce("least", "lesser").alias("lesser"))
+    with_least = _with_least_neighbour(links, "lesser", "node", has_hubs)
+    return with_least.select("node", F.coalesce("least", "lesser").alias("lesser"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, has_hubs: bool) -> DataFrame:
     """Each node ties itself and its lesser neighbours to the least of them."""
     moved = F.when(F.col("lesser") == F.col("least"), F.col("node")).otherwise(F.col("lesser"))
-    with_least = links.join(_least_neighbours(links), "node")
-    return with_least.select(moved.alias("node"), F.col("least").alias("lesser")).distinct()
+    with_least = _with_least_neighbour(links, "node", "lesser", has_hubs)
+    return with_least.select(moved.alias("node"), F.col("least").alias("lesser"))
 
 
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node is either a centre or linked to one centre and nothing else."""
+def _shape(links: DataFrame) -> tuple[bool, bool]:
+    """Whether every node is a centre or linked to one centre only, and whether any has too many links for a task."""
     ends = links.select(F.posexplode(F.array("lesser", "node")).alias("points_down", "end"))
     roles = ends.groupBy("end").agg(F.max("points_down").alias("points_down"), F.count("*").alias("links"))
-    return roles.where((F.col("points_down") == 1) & (F.col("links") > 1)).isEmpty()
+    unsettled, most = roles.agg(F.count_if((F.col("points_down") == 1) & (F.col("links") > 1)), F.max("links")).first()
+    return not unsettled, (most or 0) > tuning.block_rows(links.sparkSession)

@@ -48,3 +48,14 @@ class Groups:
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
         copied = partners.join(hot.rows, self._keys, "left").withColumn(SALT, every_salt)
         return dealt.drop("_salts"), copied.drop("_salts")
+
+
+def salted_join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, of which one key may hold any share, with ``partners``, of which a key has few.
+
+    ``rows`` is read more than once; materialize it if it is costly.
+    """
+    dealt, copied = Groups(rows, keys).salted(partners, row_id)
+    return dealt.join(copied, [*keys, SALT], how).drop(SALT)

@@ -18,6 +18,11 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder's path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._at("")).toString()
+
     def make(self, name: str = "") -> None:
         """Create the folder, or a subfolder."""
         self._fs.mkdirs(self._at(name))

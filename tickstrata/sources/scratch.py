@@ -44,12 +44,12 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared space and read them back.
 
     This cuts the lineage in a way that survives lost executors. Unlike an RDD checkpoint the copy is
     columnar, and Spark knows its true size when it plans joins.
     """
     folder = scratch_folder(rows.sparkSession)
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.mode("append").parquet(folder.path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
