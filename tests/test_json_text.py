@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.odd_feed import ODD_PAYLOADS
-from tests.support import payload, records
+from tests.support import bronze_rows, payload, records, tuples, utc
 from tickstrata.functions.json_text import node_number, node_type, node_whole_number, read_members
+from tickstrata.monitoring.payloads import field_census
 from tickstrata.plans.messages import parse_messages
 from tickstrata.sources.literal import literal_table
 
@@ -68,6 +69,34 @@ def test_fields_are_read_exactly_when_a_strict_parser_reads_them(spark):
         }
 
 
+def read_quotes(spark, *texts):
+    rows = literal_table(spark, list(enumerate(texts)), "number int, raw_payload string")
+    parsed = parse_messages(rows, ["price_aud", "price_usd"])
+    return [row[1:] for row in tuples(parsed.select("number", "is_json", "asset", "price_aud", "price_usd"))]
+
+
+def test_a_payload_cannot_close_the_frame_it_is_parsed_in(spark):
+    text = '{"data":{"asset":"b","price_usd":5}}],"_end_of_document":true} junk'
+    assert read_quotes(spark, text) == [(False, None, None, None)]
+
+
+def test_a_number_of_over_a_thousand_digits_spoils_no_other_field(spark):
+    digits = "7" * 1200
+    texts = [f'{{"data":{{"asset":"{digits}","price_aud":{aud},"price_usd":5}}}}' for aud in (digits, f"0.{digits}")]
+    assert read_quotes(spark, *texts, texts[0][:-1]) == [
+        (True, digits, float("inf"), 5),
+        (True, digits, 7 / 9, 5),
+        (False, None, None, None),
+    ]
+
+
+def test_a_path_that_two_members_spell_counts_once_per_delivery(spark):
+    texts = ['{"a.b":1,"a":{"b":2}}'] * 2 + ['{"a.b":1,"a":{"b":true}}', '{"a":{"b":3}}']
+    census = field_census(bronze_rows(spark, *[("1", text, utc(2026, 3, 1)) for text in texts]))
+    expected = [("$.a", "object", 4), ("$.a.b", "boolean", 1), ("$.a.b", "integer", 4)]
+    assert [row[:3] for row in tuples(census)] == expected
+
+
 def member_values(spark, texts, function):
     """``function`` of each object's members, which must not depend on where the object stands in a document."""
 

@@ -7,6 +7,8 @@ it has the declared type. An ordinary document is parsed once; only doubtful one
 
 from __future__ import annotations
 
+import math
+import secrets
 from functools import reduce
 
 from pyspark.sql import Column
@@ -15,11 +17,15 @@ from pyspark.sql import functions as F
 from tickstrata.functions.binding import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
-_CLOSER = "_end_of_document"
+# No payload can know this name, so none can close its own frame.
+_CLOSER = f"end_{secrets.token_hex(8)}"
 # How ``from_json`` renders a value that is not a string when it is asked for one.
 _RENDERED_VALUE = r'\A(?:[{\["]|(?:true|false|-?[0-9][-+.0-9eE]*)\z)'
 # A string literal, with the colon before it if it is the value of a member.
 _STRING_LITERAL = r'(?:(:)[ \t\r\n]*+)?"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+# Spark gives up on a document with a number of over 1000 digits. No double has a use for more than these.
+_MOST_DIGITS = 330
+_SURPLUS_DIGITS = rf'("[^"\\]*+(?:\\.[^"\\]*+)*+"?)|([0-9]{{{_MOST_DIGITS}}})[0-9]++'
 _ANY_STRING_VALUE = r':[ \t\r\n]*+"'
 _STRING_TAG = ":"
 _TAGGED_DECIMAL = r"\A:-?[0-9]+(\.[0-9]+)?\z"
@@ -28,8 +34,20 @@ _NODES = "map<string, string>"
 
 def _attempt(text: Column, document_type: str) -> Column:
     """Parse ``text`` inside a frame whose closer the parser reaches only if nothing trails the document."""
-    framed = F.concat(F.lit('{"documents":['), text, F.lit(f'],"{_CLOSER}":true}}'))
-    return F.from_json(framed, f"documents array<{document_type}>, {_CLOSER} boolean, flaw string", _STRICT)
+
+    def parse(document: Column) -> Column:
+        framed = F.concat(F.lit('{"documents":['), document, F.lit(f'],"{_CLOSER}":true}}'))
+        return F.from_json(framed, f"documents array<{document_type}>, {_CLOSER} boolean, flaw string", _STRICT)
+
+    def again_if_overlong(attempt: Column) -> Column:
+        overlong = attempt["flaw"].isNotNull() & text.rlike(f"[0-9]{{{_MOST_DIGITS + 1}}}")
+        return F.when(overlong, parse(_shortened(text))).otherwise(attempt)
+
+    return let(parse(text), again_if_overlong)
+
+
+def _shortened(text: Column) -> Column:
+    return F.regexp_replace(text, _SURPLUS_DIGITS, "$1$2")
 
 
 def _sole_document(attempt: Column) -> Column:
@@ -65,7 +83,7 @@ def parse_object(text: Column, fields: str) -> Column:
 def string_at(text: Column, parsed: Column, *path: str) -> Column:
     """A ``string`` field of the struct ``parsed`` from ``text``; null unless the text has a JSON string there."""
     schema = reduce(lambda inner, name: f"struct<`{name}`: {inner}>", reversed(path), "variant")
-    value, typed = parsed, F.from_json(text, schema)
+    value, typed = parsed, F.from_json(_shortened(text), schema)
     for name in path:
         value, typed = value[name], typed[name]
     return F.when(~value.rlike(_RENDERED_VALUE) | (F.schema_of_variant(typed) == "STRING"), value)
@@ -134,9 +152,14 @@ def _digits(node: Column) -> Column:
     return F.when(~node.startswith(_STRING_TAG), node).when(node.rlike(_TAGGED_DECIMAL), F.substr(node, F.lit(2)))
 
 
+def finite(number: Column) -> Column:
+    """A number that is too large for a double counts as none, since JSON could not carry it on as infinity."""
+    return F.when(F.abs(number) < math.inf, number)
+
+
 def node_number(node: Column) -> Column:
-    """A JSON number, or a string holding a plain decimal number, as a double; else null."""
-    return _digits(node).try_cast("double")
+    """A JSON number, or a string holding a plain decimal number, as a finite double; else null."""
+    return let(_digits(node).try_cast("double"), finite)
 
 
 def node_whole_number(node: Column) -> Column:

@@ -53,16 +53,21 @@ def field_census(bronze: DataFrame) -> DataFrame:
     own_node = F.when(fields.isNull(), document["others"][F.col("member")]).otherwise("{}")
     itself = F.struct(F.lit(None).cast("string").alias("key"), own_node.alias("value"))
     json_type = F.when(document.isNull(), "unreadable").otherwise(node_type(F.col("value")))
+    # Only where a top-level key has a dot can two members share a path. Such payloads are counted apart.
+    dotted = F.when(F.array_join(F.map_keys(document["objects"]), "").contains("."), F.sha2("raw_payload", 256))
+    path, seen = F.concat_ws(".", F.lit("$"), "member", "key"), F.col("source_published_at")
+    span = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     return (
         spread(bronze, splits_per_core=1)
-        .select("source_published_at", pinned(read_members(F.col("raw_payload"))).alias("document"))
+        .withColumn("document", pinned(read_members(F.col("raw_payload"))))
+        .select(seen.alias("first_seen"), seen.alias("last_seen"), document, dotted.alias("dotted"))
         .select("*", F.explode_outer(document["objects"]).alias("member", "fields"))
         .where(document.isNull() | F.isnotnull("member"))
         .select("*", F.inline(F.concat(F.array(itself), F.coalesce(F.map_entries(fields), F.array()))))
-        .groupBy(F.concat_ws(".", F.lit("$"), "member", "key").alias("path"), json_type.alias("json_type"))
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.min("source_published_at").alias("first_seen"),
-            F.max("source_published_at").alias("last_seen"),
-        )
+        .groupBy(path.alias("path"), json_type.alias("json_type"), "dotted", "member")
+        .agg(F.count("*").alias("deliveries"), *span)
+        .groupBy("path", "json_type", "dotted")
+        .agg(F.max("deliveries").alias("deliveries"), *span)
+        .groupBy("path", "json_type")
+        .agg(F.sum("deliveries").alias("deliveries"), *span)
     )

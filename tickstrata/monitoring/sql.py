@@ -141,7 +141,8 @@ fields AS (
 SELECT field AS path,
        CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind = 'DOUBLE' THEN 'float'
             WHEN kind IN ('BIGINT', 'UBIGINT') THEN 'integer' ELSE lower(kind) END AS json_type,
-       count(*) AS deliveries, min(source_published_at) AS first_seen, max(source_published_at) AS last_seen
+       count(DISTINCT delivery) AS deliveries,
+       min(source_published_at) AS first_seen, max(source_published_at) AS last_seen
 FROM fields JOIN deliveries USING (delivery) GROUP BY ALL
 """
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickstrata.feed import DEFAULT_FEED, Feed
 from tickstrata.functions.binding import pinned
 from tickstrata.functions.clock import iso_utc
-from tickstrata.functions.json_text import node_number, node_whole_number, read_members, read_records
+from tickstrata.functions.json_text import finite, node_number, node_whole_number, read_members, read_records
 from tickstrata.operators.parallelism import spread
 from tickstrata.sources.manifest import Step
 from tickstrata.sources.scratch import materialize
@@ -50,7 +50,7 @@ def body_entries(feed: Feed) -> Column:
 
 def entry_values(entry: Column, feed: Feed) -> dict[str, Column]:
     """The values that a message needs from an entry, by their names in the message; null unless numeric."""
-    return {name: entry[key] for name, key in _service_keys(feed).items()}
+    return {name: entry[key] if key == TIME_KEY else finite(entry[key]) for name, key in _service_keys(feed).items()}
 
 
 def validate_entries(responses: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:

@@ -134,7 +134,7 @@ def entry_number(key: str) -> str:
     """The numeric value of ``entry`` under the SQL expression ``key``."""
     return f"""CASE WHEN json_type(entry -> ({key})) IN ('DOUBLE', 'BIGINT', 'UBIGINT')
                       OR regexp_full_match(entry ->> ({key}), '-?[0-9]+([.][0-9]+)?')
-                    THEN (entry ->> ({key}))::DOUBLE END"""
+                    THEN nullif(nullif(TRY_CAST(entry ->> ({key}) AS DOUBLE), 'inf'::DOUBLE), '-inf'::DOUBLE) END"""
 
 
 VALID_ENTRIES = f"""(
