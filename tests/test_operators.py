@@ -3,13 +3,15 @@
 import itertools
 import random
 from collections import Counter
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import tuples
+from tests.support import silver_rows, tick, tuples, utc
 from tickstrata import tuning
+from tickstrata.analytics.history import close_revisions
 from tickstrata.operators import skew
 from tickstrata.operators.blocks import BLOCK, cut_into_blocks, with_neighbours
 from tickstrata.operators.clipping import sigma_clip
@@ -123,7 +125,20 @@ def test_clipping_goes_on_until_nothing_is_removed(spark, block_rows, max_pieces
     assert tuples(sigma_clip(as_rows(spark, series), ["name"], "value", "at", 3.0)) == expected
 
 
-def test_components_follow_long_chains_stars_and_cycles(spark):
+def test_close_revisions_of_a_day_in_which_every_tick_lands_alone(spark, block_rows):
+    chance, start = random.Random(3), datetime(2026, 1, 1)
+    quotes = [(start + timedelta(seconds=at + chance.randrange(30)), chance.choice([1.0, 2.0])) for at in range(600)]
+    landings = [utc(2026, 1, 2) + timedelta(seconds=at) for at in range(len(quotes))]
+    ticks = [tick(f"{at:03}", *quote, landed=landings[at]) for at, quote in enumerate(quotes)]
+    last_known = itertools.accumulate(((time, at, price) for at, (time, price) in enumerate(quotes)), max)
+    runs = itertools.groupby(zip(landings, last_known), key=lambda known: known[1][2])
+    closes, since = zip(*[(close, next(run)[0]) for close, run in runs])
+    found = close_revisions(silver_rows(spark, *ticks)).select("version", "daily_close", "known_from", "known_to")
+    assert sorted(tuples(found)) == list(zip(itertools.count(1), closes, since, [*since[1:], None]))
+
+
+@pytest.mark.parametrize("block_rows", [50, 10_000], indirect=True)
+def test_components_follow_long_chains_stars_and_cycles(spark, block_rows):
     nodes = random.Random(2).sample(range(1000), 300)
     chain, star, cycle = nodes[:200], nodes[200:290], nodes[290:]
     edges = [*itertools.pairwise(chain), *[(star[0], leaf) for leaf in star], *itertools.pairwise(cycle * 2)]

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstrata.analytics.ticks import ORDER, SERIES, SERIES_DAY, TIME
 from tickstrata.functions.clock import DAY, HOUR, ceil_to, from_wall_micros, wall_micros
 from tickstrata.operators.bars import last_per_key
+from tickstrata.operators.blocks import cut_into_blocks
 from tickstrata.operators.deadband import thin
-from tickstrata.operators.runs import equal_value_runs
+from tickstrata.operators.runs import equal_value_runs, runs_in_blocks
 from tickstrata.plans.gold import with_trade_date
+from tickstrata.sources.scratch import materialize
 
 
 def without_republished(silver: DataFrame) -> DataFrame:
@@ -39,22 +43,18 @@ def moves(ticks: DataFrame, band: tuple[float, float] = (0.99, 1.01)) -> DataFra
 def close_revisions(ticks: DataFrame) -> DataFrame:
     """Every value that a daily close has had, and from when to when it was the one known.
 
-    Ticks are first reduced to one per landing batch, so a day's window is as long as its batches are many.
+    Ticks are first reduced to one per landing time. A day that still has too many is cut into blocks.
     """
     landed = with_trade_date(ticks).withColumnRenamed("_ingested_at_utc", "known_from")
-    batches = last_per_key(landed, [*SERIES_DAY, "known_from"], ORDER, ["price"])
-    over_time = Window.partitionBy(*SERIES_DAY).orderBy("known_from")
-    return (
-        batches.withColumn("daily_close", F.max(F.struct(*ORDER, "price")).over(over_time)["price"])
-        .withColumn("revised", ~F.lag("daily_close").over(over_time).eqNullSafe(F.col("daily_close")))
-        .where(F.col("revised"))
-        .select(
-            *SERIES_DAY,
-            F.row_number().over(over_time).alias("version"),
-            "daily_close",
-            "known_from",
-            F.lead("known_from").over(over_time).alias("known_to"),
-        )
+    batches = materialize(last_per_key(landed, [*SERIES_DAY, "known_from"], ORDER, ["price"]))
+    blocks, tick = cut_into_blocks(batches, SERIES_DAY, ["known_from"]), F.struct(*ORDER, "price")
+    known = blocks.with_greatest_before("earlier", tick).withColumn("daily_close", F.greatest(tick, "earlier")["price"])
+    return runs_in_blocks(replace(blocks, rows=known), "daily_close").select(
+        *SERIES_DAY,
+        F.col("run_no").cast("int").alias("version"),
+        "daily_close",
+        F.col("valid_from").alias("known_from"),
+        F.col("valid_to").alias("known_to"),
     )
 
 

@@ -4,8 +4,8 @@ A *tick* is a quote with an asset, a time and a positive price within the feed's
 asset in one currency, ordered by the quote's wall-clock time and then by message id.
 
 Any series may be hot, so no report orders a whole series' ticks in one task. Most first reduce them to
-one row per bar or landing batch, of which a day has a bounded number. The others cut the series into
-blocks; see :mod:`tickstrata.operators.blocks`.
+one row per bar, of which a day has a bounded number. The others cut the series into blocks; see
+:mod:`tickstrata.operators.blocks`.
 """
 
 from __future__ import annotations

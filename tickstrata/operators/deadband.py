@@ -4,15 +4,15 @@ The rule is sequential, yet long series are thinned in parallel and exactly. Wha
 entered with, the first row it keeps is a new high or low of the block, one of a few *openings*. A first
 pass finds where each opening leads; a walk over these summaries gives every block its true entry value;
 a second pass thins the blocks independently. Series that were not cut need only the second pass.
+
+Neither pass steps from row to row. All rows of a batch search at once for the row that would be kept after
+them, and these pointers are then followed by doubling.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-from array import array
-from bisect import insort
-from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
@@ -82,63 +82,90 @@ def _groups(batches: Batches) -> Iterator[Batches]:
         yield (piece for _, piece in slices)
 
 
-def _thin_blocks(batches: Batches, columns: list[str], value: str, band: Band, number: str) -> Batches:
+def _first_outside(
+    values: np.ndarray, starts: np.ndarray, ends: np.ndarray | int, centres: np.ndarray, band: Band
+) -> np.ndarray:
+    """For each search, the first row from its start on that is outside the band around its centre; else its end.
+
+    Every row is outside the band around NaN. A search skips stretches of half, a quarter and so on of the
+    rows if their least and greatest value are both inside.
+    """
     low, high = band
-    for block in _groups(batches):
-        head = next(block)
-        last, count = head["_entry"][0].as_py(), head["_kept_before"][0].as_py() or 0
-        for piece in itertools.chain([head], block):
-            kept = []
-            for at, current in enumerate(piece[value].to_numpy().tolist()):
-                if last is None or not low <= current / last <= high:
-                    kept.append(at)
-                    last = current
-            if kept:
-                numbers = pa.array(np.arange(count + 1, count + len(kept) + 1))
-                yield piece.select(columns).take(kept).append_column(number, numbers)
-                count += len(kept)
+    extremes = [(1, values, values)]
+    while 2 * extremes[-1][0] <= np.max(ends - starts, initial=0):
+        width, least, greatest = extremes[-1]
+        wider = np.minimum(least[:-width], least[width:]), np.maximum(greatest[:-width], greatest[width:])
+        extremes.append((2 * width, *wider))
+    found = starts.copy()
+    for width, least, greatest in reversed(extremes):
+        lowest, highest = least.take(found, mode="clip") / centres, greatest.take(found, mode="clip") / centres
+        found += width * ((lowest >= low) & (highest <= high) & (found + width <= ends))
+    return found
+
+
+def _kept_next(values: np.ndarray, ends: np.ndarray | int, band: Band) -> np.ndarray:
+    """For each row, the one that is kept after it; itself if there is none before its end."""
+    rows = np.arange(len(values))
+    following = _first_outside(values, rows + 1, ends, values, band)
+    return np.where(following < ends, following, rows)
+
+
+def _thin_blocks(batches: Batches, columns: list[str], value: str, band: Band, number: str) -> Batches:
+    last, count = math.nan, 0
+    for batch in batches:
+        values, first = batch[value].to_numpy(), batch["_first"].to_numpy(zero_copy_only=False)
+        starts = np.union1d([0], np.flatnonzero(first))
+        ends = np.append(starts[1:], len(values))
+        entries = np.array(batch["_entry"].take(starts).fill_null(math.nan))
+        counts = np.array(batch["_kept_before"].take(starts).fill_null(0), np.int64)
+        if not first[0]:
+            entries[0], counts[0] = last, count
+        openings = _first_outside(values, starts, ends, entries, band)
+        is_kept = np.zeros(len(values), bool)
+        is_kept[openings[openings < ends]] = True
+        jumps = _kept_next(values, np.repeat(ends, ends - starts), band)
+        while not is_kept[jumps[is_kept]].all():
+            is_kept[jumps[is_kept]], jumps = True, jumps[jumps]
+        running = is_kept.cumsum()
+        numbers = running + np.repeat(counts - running[starts] + is_kept[starts], ends - starts)
+        kept = np.flatnonzero(is_kept)
+        last, count = values[kept[-1]] if numbers[-1] > counts[-1] else entries[-1], numbers[-1]
+        yield batch.select(columns).take(kept).append_column(number, pa.array(numbers[kept]))
 
 
 def _summarise_blocks(batches: Batches, identity: list[str], value: str, band: Band) -> Batches:
     for block in _groups(batches):
         head = next(block)
-        values = (each for piece in itertools.chain([head], block) for each in piece[value].to_numpy().tolist())
+        pieces = (piece[value].to_numpy() for piece in itertools.chain([head], block))
         summary = head.select(identity).slice(0, 1)
-        for name, column in zip(("openings", "exits", "kept"), _follow_openings(values, band), strict=True):
+        for name, column in zip(("openings", "exits", "kept"), _follow_openings(pieces, band), strict=True):
             summary = summary.append_column(name, pa.array([column]))
         yield summary
 
 
-def _follow_openings(values: Iterable[float], band: Band) -> tuple[list[float], list[float], list[int]]:
-    """Each opening's value, and the last value and number of rows kept if thinning starts there.
-
-    All openings are followed at once. Paths that keep the same row merge, so this takes one pass.
-    """
+def _follow_openings(pieces: Iterable[np.ndarray], band: Band) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each opening's value, and the last value and number of rows kept if thinning starts there."""
     low, high = band
-    stops, successor, openings = array("d"), array("q"), []
-    ends: deque[tuple[float, int]] = deque()
-    least, greatest, undecided = math.inf, 0.0, True
-    for current in values:
-        stop, reached = len(stops), False
-        while ends and current / ends[0][0] > high:
-            successor[ends.popleft()[1]], reached = stop, True
-        while ends and current / ends[-1][0] < low:
-            successor[ends.pop()[1]], reached = stop, True
-        if undecided and not least <= current <= greatest:
-            least, greatest, reached = min(least, current), max(greatest, current), True
-            openings.append(stop)
-            # Once the values span more than one band, every entry value has had its first row.
-            undecided = greatest / least * low <= high * (1 + 1e-9)
-        if reached:
-            stops.append(current)
-            successor.append(stop)
-            insort(ends, (current, stop))
-
-    exits, kept = array("d", stops), array("q", [1]) * len(stops)
-    for stop in reversed(range(len(stops))):
-        if successor[stop] != stop:
-            exits[stop], kept[stop] = exits[successor[stop]], kept[successor[stop]] + 1
-    return [stops[at] for at in openings], [exits[at] for at in openings], [kept[at] for at in openings]
+    openings, exits, kept = np.empty(0), np.empty(0), np.empty(0, np.int64)
+    least, greatest = np.array([math.inf]), np.array([0.0])
+    for values in pieces:
+        final = _kept_next(values, len(values), band)
+        steps = (final != np.arange(len(values))).astype(np.int64)
+        while not np.array_equal(final, final[final]):
+            steps, final = steps + steps[final], final[final]
+        resumed = _first_outside(values, np.zeros(len(exits), np.int64), len(values), exits, band)
+        goes_on = resumed < len(values)
+        exits[goes_on] = values[final[resumed[goes_on]]]
+        kept[goes_on] += steps[resumed[goes_on]] + 1
+
+        least = np.minimum.accumulate(np.append(least[-1], values))
+        greatest = np.maximum.accumulate(np.append(greatest[-1], values))
+        # Once the values span more than one band, every entry value has had its first row.
+        undecided = greatest[:-1] / least[:-1] * low <= high * (1 + 1e-9)
+        new = undecided & ((values < least[:-1]) | (values > greatest[:-1]))
+        openings, exits = np.append(openings, values[new]), np.append(exits, values[final[new]])
+        kept = np.append(kept, steps[new] + 1)
+    return openings, exits, kept
 
 
 def _walk_summaries(batches: Batches, identity: list[str], band: Band) -> Batches:

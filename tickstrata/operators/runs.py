@@ -18,7 +18,12 @@ def equal_value_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     Columns: the keys, ``run_no`` from 1, the value, ``valid_from`` and ``last_seen`` (times of the first
     and last row), ``valid_to`` (the next run's start) and ``length``.
     """
-    blocks = cut_into_blocks(rows.select(*keys, *order, value), keys, order)
+    return runs_in_blocks(cut_into_blocks(rows.select(*keys, *order, value), keys, order), value)
+
+
+def runs_in_blocks(blocks: Blocks, value: str) -> DataFrame:
+    """As :func:`equal_value_runs`, for series that have been cut already."""
+    keys, order = blocks.keys, blocks.order
     columns = [*keys, "run_no", value, "valid_from", "last_seen", "valid_to", "length"]
     local = _runs_within_blocks(blocks, order[0], value)
     if not blocks.any_cut:
