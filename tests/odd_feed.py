@@ -24,6 +24,10 @@ ODD_PAYLOADS = [
     '{"data": 5}',
     '{"data": {}}',
     '{"data": null, "a.b": {"": true}}',
+    '{"a.b": 1, "a": {"b": 2}}',
+    payload() + '],"_end_of_document":true} junk',
+    payload(" BitCoin ", aud="1.5e2", usd="0100", seconds=1772111752999),
+    payload(aud=" 150", seconds=-0.5),
     f"[{payload()}]",
     payload()[:-1],
     payload() + " trailing",
@@ -61,7 +65,7 @@ ODD_PAYLOADS = [
 
 
 def write_empty_feed(sample_dir, folder):
-    for name in DATASETS:
+    for name in (*DATASETS, "tick_history"):
         pq.write_table(pq.read_schema(f"{sample_dir}/{name}.parquet").empty_table(), folder / f"{name}.parquet")
     return str(folder)
 
@@ -169,6 +173,8 @@ def _responses(chance):
         entry(usd="12.50", last_updated_at="1759593599.9"),
         entry(usd="1e5"),
         entry(usd=""),
+        entry(usd="9" * 400),
+        entry().replace("1.5", "1e999"),
         entry(note={"usd": "ignored"}, other=[1]),
         entry(usd=" 1"),
         entry(usd="NaN"),

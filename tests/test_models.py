@@ -3,20 +3,22 @@
 import itertools
 import math
 from datetime import date, datetime, timedelta
+from pathlib import Path
 from zoneinfo import ZoneInfo
 
 import numpy as np
 import pytest
 
 from tests.support import assert_same, records, run_sql, silver_rows, tick, tuples, utc
-from tickstrata.analytics.ticks import base_ticks
+from tickstrata.analytics.ticks import SERIES, base_ticks, usable_ticks
 from tickstrata.models import linear, sql
 from tickstrata.models.factors import explain_by_factors
 from tickstrata.models.forecasts import classify_directions, forecast_ranges
 from tickstrata.models.kmeans import fit_centres
 from tickstrata.models.tick_scores import score_ticks
 from tickstrata.models.tiers import TRAITS, sort_into_tiers
-from tickstrata.models.volatility import forecast_risk
+from tickstrata.models.volatility import backtest, forecast_risk
+from tickstrata.monitoring.quotes import spikes
 from tickstrata.sources import datasets
 from tickstrata.sources.literal import literal_table
 from tickstrata.sources.sql import USD_RETURNS
@@ -197,11 +199,43 @@ def test_volatility_forecasts_track_the_truth_and_cover_held_out_closes(spark, w
         assert covered.mean() == pytest.approx(level / 100, abs=slack)
 
 
-def test_flat_short_and_broken_series_get_a_constant_volatility(spark, warehouse):
-    flat = [tick(f"f{day}", START + timedelta(days=day), 1.0, "flat") for day in range(30)]
-    short = [tick(f"s{day}", START + timedelta(days=day), math.exp(0.1 * day), "short") for day in (0, 1, 5, 6, 20)]
-    models = forecast_risk(warehouse, silver_rows(spark, *flat, *short, tick("once", START, 1.0)))
-    assert tuples(models.select("asset", "forecast_date", "alpha", "forecast_volatility")) == [
-        ("flat", date(2026, 1, 31), 0, 0),
-        ("short", date(2026, 1, 22), 0, pytest.approx(0.1)),
+def test_every_series_gets_a_model_that_leans_on_the_market_as_far_as_it_must(spark, warehouse):
+    flat = [tick(f"f{day}", START + timedelta(days=day), 1.0, "flat") for day in range(49)]
+    short = [tick(f"s{day}", START + timedelta(days=day), math.exp(0.1 * day), "short") for day in (0, 1, 5)]
+    market = daily_ticks(spark, np.tile([0.02, -0.02], (5, 30)))
+    ticks = market.unionByName(silver_rows(spark, *flat, *short, tick("once", START, 1.0, "once")))
+    models = forecast_risk(warehouse, ticks)
+    assert tuples(models.select(*SERIES)) == tuples(ticks.select(*SERIES).distinct())
+    assert tuples(models.where("asset > 'a'").select("asset", "returns", "forecast_date", "long_run_volatility")) == [
+        ("flat", 48, date(2026, 2, 19), pytest.approx(0.004)),
+        ("once", 0, date(2026, 1, 2), pytest.approx(0.02)),
+        ("short", 2, date(2026, 1, 7), pytest.approx(math.sqrt((0.1**2 + 0.2**2 + 2 * 0.02**2) / 4))),
     ]
+    assert all(None not in row.values() and row["low_99"] < row["last_close"] for row in records(models))
+
+
+def test_a_lone_close_gets_a_row_but_no_volatility(spark, warehouse):
+    models = forecast_risk(warehouse, silver_rows(spark, tick("once", START, 1.0)))
+    assert tuples(models.select("asset", "returns", "forecast_volatility", "low_95")) == [("bitcoin", 0, None, None)]
+
+
+def test_no_series_of_the_awkward_rows_is_left_out(spark, warehouse, odd_dir):
+    ticks = usable_ticks(datasets.silver(spark, odd_dir))
+    models = forecast_risk(warehouse, ticks).where("forecast_volatility > 0 AND NOT isnan(forecast_volatility)")
+    assert tuples(models.select(*SERIES)) == tuples(ticks.select(*SERIES).distinct())
+
+
+def test_intervals_hold_the_unseen_closes_of_the_long_history(spark, sample_dir):
+    ticks = usable_ticks(datasets.tick_history(spark, str(Path(sample_dir).with_name("sf0.01"))))
+    totals = backtest(ticks, origins=40).toPandas().sum(numeric_only=True)
+    assert totals.forecasts > 300
+    assert totals.within_95 / totals.forecasts == pytest.approx(0.95, abs=0.03)
+    assert totals.within_99 / totals.forecasts > 0.97 and totals.losses_beyond_risk / totals.forecasts < 0.03
+
+
+def test_nearly_all_spikes_are_flagged_and_few_other_ticks(spark, warehouse, sample_dir):
+    silver = datasets.silver(spark, str(Path(sample_dir).with_name("sf0.1")))
+    usable = score_ticks(warehouse, silver).where("reason <> 'unusable'").select("primary_key", "needs_review")
+    flagged = dict(zip(*usable.toArrow().to_pydict().values()))
+    assert np.mean([flagged[key] for (key,) in tuples(spikes(usable_ticks(silver)).select("primary_key"))]) >= 0.9
+    assert np.mean(list(flagged.values())) < 0.01

@@ -11,7 +11,7 @@ from tickstrata.models.factors import explain_by_factors
 from tickstrata.models.forecasts import classify_directions, forecast_ranges
 from tickstrata.models.tick_scores import score_ticks
 from tickstrata.models.tiers import sort_into_tiers
-from tickstrata.models.volatility import forecast_risk
+from tickstrata.models.volatility import backtest, forecast_risk
 from tickstrata.sources import datasets
 from tickstrata.sources.warehouse import Warehouse
 
@@ -46,3 +46,13 @@ def bad_tick_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def volatility_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A volatility model per series, with intervals for its next close."""
     return forecast_risk(Warehouse.temporary(spark), usable_ticks(datasets.silver(spark, data_dir)))
+
+
+def history_volatility_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same models for the series of the long tick history."""
+    return forecast_risk(Warehouse.temporary(spark), usable_ticks(datasets.tick_history(spark, data_dir)))
+
+
+def volatility_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the forecast intervals held the latest closes of each series of the long tick history."""
+    return backtest(usable_ticks(datasets.tick_history(spark, data_dir)))

@@ -1,8 +1,9 @@
 """Scores that put the most suspicious silver rows first for review.
 
-A tick is described by four *deviations*, each near 0 when all is well: the moves of its price and of its
-volume against its neighbours, its message's exchange rate against the market's, and its landing delay.
-A move is measured per square root of the minutes it took, as prices wander further in longer gaps.
+A tick is described by five *deviations*, each near 0 when all is well: the moves of its price and of its
+volume against its neighbours, its message's exchange rate against the market's, its landing delay, and its
+excursion. A move is measured per square root of the minutes it took, as prices wander further in longer
+gaps. An excursion is a jump that comes back, away from the prices on both sides, and no gap excuses it.
 
 The model is the usual size of each deviation in each series, so that a jump that is normal for a small
 token stands out for a pegged one. Sizes are quantiles, which the bad ticks themselves hardly move.
@@ -24,10 +25,11 @@ from tickstrata.sources.scratch import materialize
 from tickstrata.sources.warehouse import Warehouse
 
 # The deviations, each with the least size that counts as usual, so that a flat series is not oversensitive.
-LEAST_USUAL = {"price_move": 0.0002, "volume": 0.005, "exchange_rate": 0.0005, "delay": 0.1}
-# All assets share one exchange rate, so a stuck series must not learn that being off it is usual.
-MARKET_WIDE = ("exchange_rate",)
-NEIGHBOURS_EACH_SIDE = 4
+LEAST_USUAL = {"price_move": 0.0002, "volume": 0.005, "exchange_rate": 0.0005, "delay": 0.1, "excursion": 0.01}
+# All assets share one exchange rate, so a stuck series must not learn that being off it is usual. Nor must
+# a sparse one learn that of excursions, which distort its daily highs and lows as much as any other's.
+MARKET_WIDE = ("exchange_rate", "excursion")
+NEIGHBOURS_EACH_SIDE = 5
 USUAL_QUANTILE = 0.8
 # A series with this many ticks is judged half by its own sizes and half by the market's.
 PRIOR_TICKS = 20
@@ -38,7 +40,7 @@ _BINS_PER_DOUBLING = 8
 
 
 def deviations(ticks: DataFrame, feed: Feed) -> DataFrame:
-    """Every tick with its four deviations; one that cannot be measured is null."""
+    """Every tick with its five deviations; one that cannot be measured is null."""
 
     def move(column: str) -> Callable[[Column], Column]:
         def against(other: Column) -> Column:
@@ -55,6 +57,7 @@ def deviations(ticks: DataFrame, feed: Feed) -> DataFrame:
     delay = F.when(waited >= 0, F.log1p(waited / NORMAL_DELAY)).otherwise(waited / MINUTE * REVIEW_DISTANCE)
     levels = {"minute": wall_micros(TIME) / MINUTE, "log_price": F.log("price"), "log_volume": F.log(usable_volume())}
     moves = {"price_move": move("log_price"), "volume": move("log_volume")}
+    moves["excursion"] = lambda other: F.col("log_price") - other["log_price"]
     prepared = ticks.withColumns({**levels, "delay": delay})
     measured = with_neighbour_medians(prepared, NEIGHBOURS_EACH_SIDE, F.struct(*levels), moves).select(
         "primary_key",

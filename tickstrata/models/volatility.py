@@ -2,13 +2,18 @@
 
 Tomorrow's variance is ``long-run * (1 - alpha - beta) + alpha * today's return ** 2 + beta * today's``.
 Returns are Student-t with fitted tails, as some prices jump more often than a normal law allows.
-A series is one row of daily returns, bounded by the calendar, and a task fits many series at once.
+
+One estimator serves every length. A series is fitted as if it had some of the market's returns beside its
+own, so a long one speaks for itself, and one with a single close gets the market's model. A series is one
+row of daily returns, bounded by the calendar, and a task fits many series at once.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,44 +21,49 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstrata.analytics.ticks import SERIES, daily_returns
+from tickstrata.analytics.ticks import SERIES, calendar, daily_closes
 from tickstrata.sources.scratch import materialize
 from tickstrata.sources.warehouse import Warehouse
 
-MIN_RETURNS = 2
-# With fewer returns than this, volatility is taken to be constant and the tails to be the heaviest.
-MIN_RETURNS_FOR_GARCH = 20
-# The likelihood is maximised over these tails, reactions (alpha) and persistences (alpha + beta).
+# The candidates that are weighed: tails, and constant variance or a reaction (alpha) with a persistence (alpha + beta).
 DEGREES_OF_FREEDOM = (4, 8, 30)
 REACTIONS = (0.02, 0.04, 0.06, 0.09, 0.12, 0.16, 0.2, 0.25, 0.3, 0.4, 0.5)
 PERSISTENCES = (0.3, 0.5, 0.65, 0.75, 0.82, 0.88, 0.92, 0.95, 0.97, 0.99)
-# Akaike's price, in log likelihood, for the two parameters that a constant variance does without.
-_PARAMETER_COST = 2.0
-_SERIES_PER_PASS = 512
-_FITTED = ("alpha", "beta", "degrees_of_freedom", "long_run_volatility", "forecast_volatility", "preferred")
+DYNAMICS = [(0.0, 0.0), *((alpha, total) for alpha in REACTIONS for total in PERSISTENCES if alpha <= total)]
+# For how many returns the market counts in a series' choice among the candidates, and in its level of variance.
+MARKET_RETURNS_FOR_SHAPE = 200
+MARKET_RETURNS_FOR_LEVEL = 2
+INTERVALS = (95, 99)
+
+_SERIES_PER_PASS = 256
+_FITTED = ("alpha", "beta", "degrees_of_freedom", "variance_ratio")
 
 
-def fit_volatility(returns: DataFrame) -> DataFrame:
-    """One fitted model per series of daily closes and log returns, forecasting the day after its last close.
+def fit_volatility(closes: DataFrame) -> DataFrame:
+    """One model per series of ``closes``, forecasting the day after its last close.
 
-    A series may just not have had its jumps yet, so it never gets lighter tails than most series prefer.
+    A return over several days counts per square root of their number. Parameters and forecasts are means
+    over the candidates, each by its likelihood. Volatilities are null only if no series has two closes.
     """
-    point = F.when(F.isnotnull("log_return"), F.struct(F.unix_date("trade_date").alias("day"), "log_return"))
-    series = returns.groupBy(*SERIES).agg(
-        F.date_add(F.max("trade_date"), 1).alias("forecast_date"),
-        F.max_by("daily_close", "trade_date").alias("last_close"),
-        F.count("log_return").alias("returns"),
-        F.sort_array(F.collect_list(point)).alias("points"),
+    series = materialize(_series(closes)).repartition(*SERIES)
+    returns, own = F.col("returns"), F.col("returns") * F.coalesce("mean_square", F.lit(0.0))
+    usual = series.agg(F.percentile_approx(F.when(returns > 0, F.col("mean_square")), 0.5)).first()[0]
+
+    def volatility(squares: Column) -> Column:
+        from_market = MARKET_RETURNS_FOR_LEVEL * F.lit(usual).cast("double")
+        return F.sqrt((squares + from_market) / (returns + MARKET_RETURNS_FOR_LEVEL))
+
+    schema = ", ".join([series.drop("points").schema.toDDL(), *[f"{name} double" for name in _FITTED]])
+    return (
+        series.mapInArrow(partial(_fit_batches, prior=_market_prior(series)), schema)
+        .withColumn("long_run_volatility", volatility(own))
+        .withColumn("forecast_volatility", volatility(own * F.col("variance_ratio")))
+        .drop("mean_square", "variance_ratio")
     )
-    schema = ", ".join([series.drop("points").schema.toNullable().toDDL(), *[f"{name} double" for name in _FITTED]])
-    fits = materialize(series.where(F.col("returns") >= MIN_RETURNS).mapInArrow(_fit_batches, schema))
-    votes = fits.where((F.col("returns") >= MIN_RETURNS_FOR_GARCH) & (F.col("long_run_volatility") > 0))
-    usual = votes.agg(F.mode("preferred", deterministic=True)).scalar()
-    return fits.where(F.col("degrees_of_freedom") == F.least("preferred", usual)).drop("preferred")
 
 
-def forecast_risk(warehouse: Warehouse, ticks: DataFrame) -> DataFrame:
-    """Fit and store the models in ``models.volatility``, and forecast each series' next close.
+def with_intervals(models: DataFrame) -> DataFrame:
+    """Add the risk of each model's next close.
 
     ``low_<n>`` to ``high_<n>`` holds the close with n% probability; ``value_at_risk_99`` is the share of
     its value that a holding loses on all but one day in a hundred at most.
@@ -64,12 +74,71 @@ def forecast_risk(warehouse: Warehouse, ticks: DataFrame) -> DataFrame:
         quantiles = [F.when(tails == degrees, _unit_quantile(probability, degrees)) for degrees in DEGREES_OF_FREEDOM]
         return F.exp(F.coalesce(*quantiles) * F.col("forecast_volatility"))
 
-    models = warehouse.store("models", "volatility", fit_volatility(daily_returns(ticks)))
-    bounds = {"low_99": 0.005, "low_95": 0.025, "high_95": 0.975, "high_99": 0.995}
+    bounds = {f"low_{level}": 0.5 - level / 200 for level in reversed(INTERVALS)}
+    bounds |= {f"high_{level}": 0.5 + level / 200 for level in INTERVALS}
     intervals = {name: F.col("last_close") * growth(probability) for name, probability in bounds.items()}
     return models.withColumns({**intervals, "value_at_risk_99": 1 - growth(0.01)})
 
 
+def forecast_risk(warehouse: Warehouse, ticks: DataFrame) -> DataFrame:
+    """Fit and store the models in ``models.volatility``, and forecast each series' next close."""
+    return with_intervals(warehouse.store("models", "volatility", fit_volatility(daily_closes(ticks))))
+
+
+def backtest(ticks: DataFrame, origins: int = 20) -> DataFrame:
+    """Per series, how often the intervals held a close that the model had not seen.
+
+    Each of the last ``origins`` closes that follows a close of the day before is forecast from a copy of the
+    series that ends on that day. The market's model is fitted to all these copies together.
+    """
+    latest_first = F.row_number().over(calendar().orderBy(F.desc("trade_date")))
+    closes = materialize(daily_closes(ticks).withColumn("age", latest_first))
+    copy = F.struct("asset", F.col("origin").cast("int").alias("origin")).alias("asset")
+    histories = closes.withColumn("origin", F.explode(F.sequence(F.lit(1), F.lit(origins)))).where("age > origin")
+    forecasts = with_intervals(fit_volatility(histories.select(copy, "currency", "trade_date", "daily_close")))
+    actual = closes.where(F.col("age") <= origins).withColumnsRenamed({"age": "origin", "trade_date": "forecast_date"})
+    close = F.col("daily_close")
+    return (
+        forecasts.join(actual.select(copy, "currency", "forecast_date", close), [*SERIES, "forecast_date"])
+        .groupBy(F.col("asset.asset").alias("asset"), "currency")
+        .agg(
+            F.count("*").alias("forecasts"),
+            *[
+                F.count_if(close.between(F.col(f"low_{level}"), F.col(f"high_{level}"))).alias(f"within_{level}")
+                for level in INTERVALS
+            ],
+            F.count_if(1 - close / F.col("last_close") > F.col("value_at_risk_99")).alias("losses_beyond_risk"),
+        )
+    )
+
+
+def _series(closes: DataFrame) -> DataFrame:
+    day, level = F.unix_date("trade_date"), F.log("daily_close")
+    change = (level - F.lag(level).over(calendar())) / F.sqrt(day - F.lag(day).over(calendar()))
+    point = F.when(F.isnotnull("change"), F.struct(day.alias("day"), "change"))
+    return (
+        closes.withColumn("change", change)
+        .groupBy(*SERIES)
+        .agg(
+            F.date_add(F.max("trade_date"), 1).alias("forecast_date"),
+            F.max_by("daily_close", "trade_date").alias("last_close"),
+            F.count("change").alias("returns"),
+            F.avg(F.col("change") ** 2).alias("mean_square"),
+            F.sort_array(F.collect_list(point)).alias("points"),
+        )
+    )
+
+
+def _market_prior(series: DataFrame) -> np.ndarray:
+    """(tails, dynamics): the log likelihood that the market's returns add to every series' own."""
+    summed = series.mapInArrow(_pool_batches, "candidate long, likelihood double, returns long")
+    per_return = summed.groupBy("candidate").agg(F.try_divide(F.sum("likelihood"), F.sum("returns")))
+    prior = np.zeros((len(DEGREES_OF_FREEDOM), len(DYNAMICS)))
+    for candidate, likelihood in per_return.collect():
+        prior.flat[candidate] = MARKET_RETURNS_FOR_SHAPE * (likelihood or 0.0)
+    return prior
+
+
 def _log_density(square: np.ndarray, degrees: int) -> np.ndarray:
     """The log density of Student's t at variance 1, given the square of the value."""
     constant = math.lgamma((degrees + 1) / 2) - math.lgamma(degrees / 2) - math.log(math.pi * (degrees - 2)) / 2
@@ -83,45 +152,62 @@ def _unit_quantile(probability: float, degrees: int) -> float:
     return math.copysign(np.interp(abs(probability - 0.5), mass, edges[1:]), probability - 0.5)
 
 
-def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each series' best fit for every choice of tails, and the choice that is ``preferred`` among them."""
+class _Trial(NamedTuple):
+    """Every candidate tried on some ``series``, with variances in units of each series' mean square.
+
+    ``likelihood`` is by series, tails and dynamics, and ``next_variance`` by series and dynamics. A series
+    that never moves says nothing about either, so its returns are not among the ``telling_returns``.
+    """
+
+    series: pa.RecordBatch
+    likelihood: np.ndarray
+    next_variance: np.ndarray
+    telling_returns: int
+
+
+def _trials(batches: Iterator[pa.RecordBatch]) -> Iterator[_Trial]:
     for batch in batches:
-        for start in range(0, len(batch), _SERIES_PER_PASS):
-            series = batch.slice(start, _SERIES_PER_PASS)
-            lengths = pc.list_value_length(series["points"]).to_numpy()
-            present = np.arange(lengths.max() + 1) < lengths[:, None]
-            points = series["points"].flatten()
-            # Rows are padded with the forecast date, so the last step carries the variance up to it.
-            days = np.repeat(series["forecast_date"].cast(pa.int32()).to_numpy()[:, None], present.shape[1], axis=1)
-            returns = np.zeros(present.shape)
-            days[present], returns[present] = points.field("day").to_numpy(), points.field("log_return").to_numpy()
-            fitted = series.drop_columns("points").take(np.arange(len(series)).repeat(len(DEGREES_OF_FREEDOM)))
-            for name, values in zip(_FITTED, _fit(returns[:, :-1], np.diff(days), lengths), strict=True):
-                fitted = fitted.append_column(name, pa.array(values.ravel()))
-            yield fitted
-
-
-def _fit(returns: np.ndarray, days_to_next: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Try every candidate on every series, with variances in units of the series' long-run variance."""
-    candidates = [(0.0, 0.0)] + [(alpha, total) for alpha in REACTIONS for total in PERSISTENCES if alpha <= total]
-    alpha, persistence = np.array(candidates).T
-    long_run = (returns**2).sum(axis=1) / lengths
-    squares = returns**2 / np.where(long_run > 0, long_run, 1.0)[:, None]
-
-    variance = np.ones((len(returns), len(candidates)))
-    may_vary = (lengths >= MIN_RETURNS_FOR_GARCH) & (long_run > 0)
-    likelihood = np.zeros((len(returns), len(DEGREES_OF_FREEDOM), len(candidates))) - _PARAMETER_COST * (alpha > 0)
-    for at in range(returns.shape[1]):
-        live = at < lengths
-        square, today = squares[live, at, None], variance[live]
+        yield from (_try_candidates(batch.slice(at, _SERIES_PER_PASS)) for at in range(0, len(batch), _SERIES_PER_PASS))
+
+
+def _try_candidates(series: pa.RecordBatch) -> _Trial:
+    lengths, points = pc.list_value_length(series["points"]).to_numpy(), series["points"].flatten()
+    present = np.arange(lengths.max() + 1) < lengths[:, None]
+    # Rows are padded with the forecast date, so the last step carries the variance up to it.
+    days = np.repeat(series["forecast_date"].cast(pa.int32()).to_numpy()[:, None], present.shape[1], axis=1)
+    returns = np.zeros(present.shape)
+    days[present], returns[present] = points.field("day").to_numpy(), points.field("change").to_numpy()
+    mean_square, days_to_next = series["mean_square"].fill_null(0).to_numpy()[:, None], np.diff(days)
+    telling = present & (mean_square > 0)
+
+    alpha, persistence = np.array(DYNAMICS).T
+    variance = np.ones((len(series), len(DYNAMICS)))
+    likelihood = np.zeros((len(series), len(DEGREES_OF_FREEDOM), len(DYNAMICS)))
+    for at, live in enumerate(telling.T[:-1]):
+        square, today = returns[live, at, None] ** 2 / mean_square[live], variance[live]
         densities = np.stack([_log_density(square / today, degrees) for degrees in DEGREES_OF_FREEDOM], axis=1)
         likelihood[live] += densities - np.log(today)[:, None] / 2
         excess = alpha * (square - 1) + (persistence - alpha) * (today - 1)
         variance[live] = 1 + excess * persistence ** (days_to_next[live, at, None] - 1)
-
-    degrees = np.array(DEGREES_OF_FREEDOM, dtype=float)
-    best = np.where(may_vary[:, None], likelihood.argmax(axis=2), 0)
-    preferred = degrees[np.where(may_vary, likelihood.max(axis=2).argmax(axis=1), 0), None]
-    usual = np.sqrt(long_run)[:, None]
-    forecast = usual * np.sqrt(np.take_along_axis(variance, best, axis=1))
-    return np.broadcast_arrays(alpha[best], (persistence - alpha)[best], degrees, usual, forecast, preferred)
+    return _Trial(series, likelihood, variance, int(telling.sum()))
+
+
+def _pool_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for trial in _trials(batches):
+        summed = trial.likelihood.sum(axis=0).ravel()
+        returns = np.full(len(summed), trial.telling_returns)
+        yield pa.record_batch({"candidate": np.arange(len(summed)), "likelihood": summed, "returns": returns})
+
+
+def _fit_batches(batches: Iterator[pa.RecordBatch], prior: np.ndarray) -> Iterator[pa.RecordBatch]:
+    alpha, persistence = np.array(DYNAMICS).T
+    for trial in _trials(batches):
+        evidence = trial.likelihood + prior
+        belief = np.exp(evidence - evidence.max(axis=(1, 2), keepdims=True))
+        belief /= belief.sum(axis=(1, 2), keepdims=True)
+        dynamics, tails = belief.sum(axis=1), np.array(DEGREES_OF_FREEDOM, float)[belief.sum(axis=2).argmax(axis=1)]
+        estimates = dynamics @ alpha, dynamics @ (persistence - alpha), tails, (dynamics * trial.next_variance).sum(1)
+        fitted = trial.series.drop_columns("points")
+        for name, values in zip(_FITTED, estimates, strict=True):
+            fitted = fitted.append_column(name, pa.array(values))
+        yield fitted

@@ -28,6 +28,11 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.SILVER).parquet(f"{data_dir}/price_ticks.parquet")
 
 
+def tick_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A longer history of further assets, with a few quotes a day and neither volumes nor landing times."""
+    return spark.read.schema(schemas.TICK_HISTORY).parquet(f"{data_dir}/tick_history.parquet")
+
+
 def listed_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watch list of accepted assets."""
     return spark.read.schema(schemas.LISTED_ASSETS).parquet(f"{data_dir}/listed_assets.parquet")
