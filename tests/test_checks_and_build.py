@@ -1,13 +1,16 @@
 """Data tests, and the build that is gated by them."""
 
 import math
+from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from tests.support import bronze_rows, payload, tuples, utc
 from tickstrata.operators import checks
 from tickstrata.plans.build import run_build
+from tickstrata.plans.check_file import CheckFileError
 from tickstrata.sources.literal import literal_table
 
 NOW = utc(2026, 3, 1, 12)
@@ -73,3 +76,53 @@ def test_failing_rows_are_named_once_per_check(spark):
         ("a", 1.0, "unique"),
         (None, 2.0, "has id"),
     ]
+
+
+def test_freshness_warns_before_it_fails_and_fails_on_an_empty_table(spark):
+    check = checks.Freshness("fresh", "_ingested_at", timedelta(hours=12), timedelta(hours=24), NOW)
+    tables = [bronze_rows(spark, ("1", "", NOW - timedelta(hours=age))) for age in (12, 12.1, 24, 24.1)]
+    found = [checks.run_checks(rows, [check]).statuses["fresh"] for rows in (*tables, bronze_rows(spark))]
+    assert found == ["pass", "warn", "warn", "fail", "fail"]
+
+
+def test_values_can_be_checked_against_another_table(spark):
+    rows = literal_table(spark, [(1, "a"), (2, "x"), (3, "x"), (4, None)], "id int, asset string")
+    check = checks.ListedIn("listed", "asset", literal_table(spark, [("a",), ("a",), (None,)], "name string"))
+    assert checks.run_checks(rows, [check]).failures == {"listed": 2}
+    assert tuples(checks.passing_rows(rows, [check])) == [(1, "a"), (4, None)]
+    assert tuples(checks.failing_rows(rows, [check]).select("id")) == [(2,), (3,)]
+    warning = replace(check, severity="warn")
+    assert checks.run_checks(rows, [warning]).passed and checks.passing_rows(rows, [warning]).count() == 4
+
+
+def test_checks_and_severities_come_from_the_file_alone(spark, warehouse, tmp_path):
+    (tmp_path / "checks.toml").write_text(
+        """
+        silver.cheap = { kind = "between", column = "price", high = 120, severity = "warn" }
+        gold.busy = { kind = "expression", condition = "tick_count > 1" }
+        """
+    )
+    stale_alien = bronze_rows(spark, ("1", payload("dogecoin"), utc(2020, 1, 1)))
+    result = run_build(warehouse, NOW, stale_alien, check_file=str(tmp_path / "checks.toml"))
+    assert result.findings == {("silver", "cheap"): (1, "warn"), ("gold", "busy"): (2, "fail")}
+    assert result.failed and warehouse.table("audit", "check_results").read().count() == 2
+
+
+@pytest.mark.parametrize(
+    ("declaration", "complaint"),
+    [
+        ('gold.a = { kind = "uniq", column = "asset" }', "unknown kind"),
+        ('gold.a = { kind = "unique", column = "price" }', "price"),
+        ('gold.a = { kind = "expression", condition = "daily_hihg > 0" }', "daily_hihg"),
+        ('silver.a = { kind = "between", column = "price", max = 1 }', "max"),
+        ('silver.a = { kind = "not_null", column = "price", severity = "mild" }', "unknown severity"),
+        ('silver.a = { kind = "listed_in", column = "asset", table = "nowhere", field = "asset" }', "nowhere"),
+        ('silver.a = { column = "asset" }', "kind"),
+        ('platinum.a = { kind = "unique", column = "asset" }', "unknown layers"),
+    ],
+)
+def test_a_flawed_check_file_is_rejected_before_anything_is_written(spark, warehouse, tmp_path, declaration, complaint):
+    (tmp_path / "checks.toml").write_text(declaration)
+    with pytest.raises(CheckFileError, match=complaint):
+        run_build(warehouse, NOW, bronze_rows(spark, ("1", payload(), NOW)), check_file=str(tmp_path / "checks.toml"))
+    assert not Path(warehouse.root).exists()

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import bronze_rows, payload, tuples, utc
-from tickstrata import Warehouse, cli
+from tickstrata import Warehouse, cli, config
 from tickstrata.sources import schemas
 from tickstrata.sources.literal import literal_table
 
@@ -92,6 +92,32 @@ def test_folders_of_bronze_and_silver_rows_are_streamed(spark, run, tmp_path, ca
     assert tuples(warehouse.table("gold", "minute_ratios").read().select("asset", "ratio")) == [("ethereum", 0.25)]
 
 
+def test_live_tables_follow_silver_without_a_folder_of_ticks(spark, run, publish, tmp_path):
+    live = Warehouse(spark, str(tmp_path), "prd").table("gold", "live_prices")
+    for asset in ("bitcoin", "dogecoin"):
+        assert run("ingest", "--topic", publish(asset)) == run("silver") == run("live-ticks", "gold") == 0
+    assert run("live-ticks", "ratios") == run("live-ticks", "alerts") == 0
+    assert run("sql", "SELECT asset, ratio FROM gold_minute_ratios", "--output", tmp_path / "ratios") == 0
+    assert tuples(spark.read.parquet(str(tmp_path / "ratios"))) == [("dogecoin", 1)] and live.read().count() == 4
+    assert run("erase", "dogecoin") == run("live-ticks", "gold") == 0
+    assert tuples(live.read().select("asset", "daily_close")) == [("bitcoin", 2), ("bitcoin", 3)]
+
+
+def test_a_build_takes_its_checks_from_a_file_and_publishes_its_layers(spark, run, publish, tmp_path, capsys):
+    listed, strict = tmp_path / "listed", tmp_path / "strict.toml"
+    literal_table(spark, [("dogecoin", None)], schemas.LISTED_ASSETS).write.parquet(str(listed))
+    added = 'dear = { kind = "between", column = "daily_low", low = 3 }'
+    strict.write_text(Path(config.LENIENT_CHECKS).read_text() + added)
+    table = ("--table", f"listed_assets={listed}")
+    assert run("ingest", "--topic", publish("DOGECOIN")) == run("build", "--checks", config.LENIENT_CHECKS, *table) == 0
+    assert run("build", "--checks", strict, *table) == 1 and "fail: gold.dear (1)" in capsys.readouterr().out
+    assert run("freshness", "--checks", strict, *table) == run("failures", "--checks", strict, *table) == 0
+    assert run("freshness", "--checks", strict, *table, "--as-of", "2200-01-01") == 1
+    assert run("quarantine", "--listed", listed) == run("replay-quarantine", "--listed", listed) == 0
+    assert run("catalog", "--catalog-prefix", "second_") == 0
+    assert tuples(spark.table("second_prd_silver.prices").select("asset")) == [("dogecoin",)] * 2
+
+
 def test_named_queries_are_listed_and_run(spark, sample_dir, tmp_path, capsys):
     assert cli.main(["list"]) == 0 and "silver_checks" in capsys.readouterr().out
     assert cli.main(["query", "silver_checks", "--data", sample_dir, "--output", str(tmp_path / "result")]) == 0

@@ -54,6 +54,16 @@ def test_an_entry_is_read_alike_whatever_its_neighbour(spark, neighbour):
     ]
 
 
+@pytest.mark.parametrize("neighbour", ["{}", '{"usd": "n/a"}'])
+@pytest.mark.parametrize("price", ["1e999", "-" + "9" * 400, "9" * 1200], ids=["exponent", "long", "overlong"])
+def test_a_number_too_large_for_a_double_rejects_only_its_entry(spark, neighbour, price):
+    rest = '"usd": 1, "aud_24h_vol": 1, "usd_24h_vol": 2, "last_updated_at": 3'
+    body = f'{{"a": {{"aud": {price}, {rest}}}, "b": {{"aud": 1e308, {rest}}}, "c": {neighbour}}}'
+    polled = literal_table(spark, [(1, utc(2026, 1, 1), "prd", "a,b,c", "aud,usd", 200, body)], schemas.RESPONSES)
+    entries = responses.validate_entries(polled).where("asset < 'c'").select("asset", "price_aud", "reason")
+    assert tuples(entries) == [("a", None, "no_price_aud"), ("b", 1e308, None)]
+
+
 def test_backfilling_the_same_archive_again_changes_nothing(spark, warehouse, sample_dir, tmp_path):
     folder, polled = str(tmp_path / "archive"), datasets.responses(spark, sample_dir)
     backfill.archive_responses(polled, folder)
@@ -70,6 +80,7 @@ def test_archiving_a_date_again_replaces_only_that_date(spark, warehouse):
     archived = archive.read_archive(warehouse)
     assert_same(archived.drop("ingest_date"), bronze_rows(spark, first, second, second))
     assert {Path(file).parent.name for file in files & set(archived.inputFiles())} == {"ingest_date=2026-03-01"}
+    assert_same(spark.read.parquet(f"{warehouse.root}/dev/archive/bronze"), archived)
 
 
 def test_a_short_copy_fails_and_keeps_the_good_one(spark, warehouse):
@@ -78,17 +89,18 @@ def test_a_short_copy_fails_and_keeps_the_good_one(spark, warehouse):
     counts = [{date(2026, 3, 1): 1}, {date(2026, 3, 1): 2}]
     with mock.patch.object(archive, "_rows_per_date", side_effect=counts), pytest.raises(archive.ArchiveMismatchError):
         archive.archive_bronze(warehouse, bronze_rows(spark, delivery, delivery))
-    assert archive.read_archive(warehouse).count() == 1
+    assert spark.read.parquet(f"{warehouse.root}/dev/archive/bronze").count() == 1
 
 
 def test_an_export_loses_nothing_and_replaces_the_one_before(spark, warehouse):
     schema = "trade_date date, asset string, display_name string, close_usd double"
-    export.export_report(warehouse, literal_table(spark, [(date(2020, 1, 1), "old", None, 1.0)], schema))
+    first = export.export_report(warehouse, literal_table(spark, [(date(2020, 1, 1), "old", None, 1.0)], schema))
     names = [None, *ODD_NAMES, '"', '""', '",', "\n", "\r", "\t", "#", "﻿", "\x00", "x" * 70_000]
     tiny = 1.2345678901234567e-9
     rows = [(date(2026, 1 + at % 2, 28), name, name, tiny if at % 3 else None) for at, name in enumerate(names)]
     report = literal_table(spark, rows, schema)
     folder = Path(export.export_report(warehouse, report))
+    assert folder == Path(first) == Path(warehouse.root, "dev/exports/daily_prices")
     assert tuples(export.read_report(warehouse)) == tuples(report)
     assert sorted(each.name for each in folder.glob("month=*")) == ["month=2026-01", "month=2026-02"]
     found = []

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tests.support import assert_same, bronze_rows, crash_at_commit, payload, records, silver_rows, tick, tuples, utc
 from tickstrata import Currency, Feed
 from tickstrata.plans.catch_up import nightly_run_time, replay_nightly_runs
+from tickstrata.plans.erase import erase_asset
 from tickstrata.plans.gold import STAMP, restate_range, run_gold, summarise
+from tickstrata.plans.quarantine import replay_quarantine, run_silver_with_quarantine
 from tickstrata.plans.repair import merge_and_repair
-from tickstrata.plans.silver import add_currency, flatten, run_silver, run_silver_with_quarantine
+from tickstrata.plans.silver import add_currency, flatten, run_silver
 from tickstrata.sources import schemas
 from tickstrata.sources.literal import literal_table
 
@@ -138,6 +140,68 @@ def test_adding_a_currency_leaves_the_other_rows_files_alone(spark, warehouse):
     assert files < set(silver.inputFiles())
 
 
+def test_later_runs_keep_an_added_currency_current(spark, warehouse):
+    def euro_rows(**options):
+        silver = run_silver(warehouse, bronze, **options).read()
+        return tuples(silver.where("currency = 'EUR'").select("asset", "price"))
+
+    first = [(name, payload(price_eur=1), utc(2026, 3, 1)) for name in ("corrected", "withdrawn")]
+    later = {"corrected": payload("ethereum", price_eur=2), "withdrawn": payload(), "new": payload("x", price_eur=3)}
+    bronze = bronze_rows(spark, *first, *[(name, text, utc(2026, 3, 2)) for name, text in later.items()])
+    run_silver(warehouse, bronze_rows(spark, *first))
+    add_currency(warehouse, bronze_rows(spark, *first), Currency.named("EUR"))
+    assert euro_rows() == euro_rows(full_refresh=True) == [("ethereum", 2), ("x", 3)]
+
+
+def test_a_quarantine_replay_that_stopped_midway_loses_no_row(spark, warehouse, listed):
+    texts = {
+        "padded": payload(" Bitcoin "),
+        "quoted": payload(aud="1.5e2", usd="+100"),
+        "millis": payload(seconds=1772111752999),
+        "alien": payload("Dogecoin", seconds=1.5),
+    }
+    bronze = bronze_rows(spark, *[(name, text, utc(2026, 3, 1)) for name, text in texts.items()])
+    run_silver_with_quarantine(warehouse, bronze, listed)
+    run_silver(warehouse, bronze_rows(spark, ("padded", payload(aud=7, usd=7), utc(2026, 3, 2))))
+    with crash_at_commit("silver/quarantine"):
+        replay_quarantine(warehouse, listed)
+    assert replay_quarantine(warehouse, listed).count() == 8
+    tables = warehouse.silver, warehouse.table("silver", "quarantine")
+    versions = [table.manifest.current() for table in tables]
+    assert tuples(replay_quarantine(warehouse, listed).select("primary_key", "new_reason", "price")) == [
+        ("alienAUD", "bad_asset", None),
+        ("alienUSD", "bad_asset", None),
+        ("quotedUSD", "bad_price", None),
+    ]
+    assert [table.manifest.current() for table in tables] == versions
+    prices = {"millisAUD": 150, "millisUSD": 100, "paddedAUD": 7, "paddedUSD": 7, "quotedAUD": 150}
+    assert tuples(warehouse.silver.read().select("primary_key", "price", "event_time_aest")) == [
+        (key, price, datetime(2026, 2, 27, 0, 15, 52)) for key, price in prices.items()
+    ]
+
+
+def test_an_erasure_rewrites_only_the_files_with_the_asset_and_only_once(spark, warehouse):
+    def files():
+        return {file for table in (warehouse.silver, warehouse.gold) for file in table.read().inputFiles()}
+
+    time = datetime(2026, 1, 1)
+    others = [tick(at, time, 1.0, asset) for at, asset in enumerate(["Gone", "gone ", None, "stays"])]
+    warehouse.silver.append(silver_rows(spark, *others[:2]))
+    untouched = set(warehouse.silver.read().inputFiles())
+    delisted = tick("a", time, 2.0, "gone"), tick("b", None, None, "gone")
+    warehouse.silver.append(silver_rows(spark, *others[2:], *delisted))
+    run_gold(warehouse)
+    with crash_at_commit("gold/prices"):
+        erase_asset(warehouse, "gone")
+    assert warehouse.gold.read().count() == 6
+    erase_asset(warehouse, "gone")
+    assert_same(warehouse.silver.read(), silver_rows(spark, *others))
+    assert_same(warehouse.gold.read().drop(STAMP), summarise(warehouse.silver.read()))
+    erased = files()
+    erase_asset(warehouse, "gone")
+    assert untouched < erased == files()
+
+
 def test_nightly_runs_take_the_earlier_of_a_repeated_hour():
     starts = [nightly_run_time(date(2026, 4, day), "Australia/Melbourne") for day in (4, 5, 6)]
     assert starts == [utc(2026, 4, 3, 15), utc(2026, 4, 4, 15), utc(2026, 4, 5, 16)]

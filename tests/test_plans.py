@@ -2,25 +2,30 @@
 
 import re
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import run_sql, tuples
+from tests.support import bronze_rows, payload, run_sql, silver_rows, tick, tuples, utc
 from tests.test_queries_match_sql import QUERIES, STATEMENTS
 from tickstrata import tuning
-from tickstrata.operators.matching import Lookup
+from tickstrata.operators.matching import Batch, Lookup
 from tickstrata.operators.parallelism import spread
 from tickstrata.operators.skew import SALT, Groups
+from tickstrata.plans import expectations
+from tickstrata.plans.build import bronze_to_check
 from tickstrata.plans.environments import build_environment
-from tickstrata.plans.gold import summarise
+from tickstrata.plans.gold import run_gold, summarise
+from tickstrata.plans.repair import merge_and_repair
 from tickstrata.plans.silver import flatten, new_deliveries
 from tickstrata.reports import REPORTS
-from tickstrata.sources import datasets, scratch
+from tickstrata.sources import datasets, schemas, scratch, table
 from tickstrata.sources.days import days_since
+from tickstrata.sources.streams import StreamSource
 from tickstrata.sources.warehouse import Warehouse
+from tickstrata.streaming.layers import stream_gold
 
 
 @pytest.fixture
@@ -63,6 +68,50 @@ def test_incremental_reads_skip_older_days(built, plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(_day,2026-04-01\)", plan_of(recent))
 
 
+def test_the_age_of_bronze_is_read_from_one_day(built, plan_of):
+    newest = bronze_to_check(built, expectations.for_bronze(utc(2026, 5, 1)))
+    assert re.search(r"PartitionFilters: .*ingest_date#\d+ >= (2026-..-..)\), \(ingest_date#\d+ <= \1", plan_of(newest))
+    for until, rows in ((utc(2100, 1, 1), newest), (utc(2026, 3, 20), built.bronze.last_day(utc(2026, 3, 20)))):
+        everything = built.bronze.read().where(F.col("_ingested_at") <= until)
+        assert tuples(rows.agg(F.max("_ingested_at"))) == tuples(everything.agg(F.max("_ingested_at")))
+
+
+@pytest.mark.parametrize("bound", [0, 10**6])
+def test_a_merge_searches_the_stored_keys_once_and_filters_them_before_any_shuffle(spark, warehouse, as_if_huge, bound):
+    spark.conf.set(tuning.BROADCAST_BYTES, bound)
+    warehouse.silver.replace(silver_rows(spark, *[tick(number, datetime(2026, 1, 1), 1.0) for number in range(9)]))
+    run_gold(warehouse)
+    searches = []
+
+    def noting_the_plan(rows):
+        searches.append(rows._jdf.queryExecution().executedPlan().toString())
+        return scratch.materialize(rows)
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    with mock.patch.object(table, "materialize", noting_the_plan):
+        merge_and_repair(warehouse, bronze_rows(spark, *[(name, payload(), utc(2026, 4, 1)) for name in "35"]))
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    (search,) = [plan for plan in searches if "primary_key" in plan]
+    down_to_the_table = search[: search.index("\n", search.index("FileScan"))]
+    assert "GreaterThanOrEqual(primary_key,3AUD), LessThanOrEqual(primary_key,5USD)" in down_to_the_table
+    assert down_to_the_table.rfind("Exchange") < down_to_the_table.rindex("BroadcastHashJoin")
+
+
+def test_a_bloom_filter_lets_all_of_a_batch_through_and_little_else(spark, as_if_huge):
+    stored = spark.range(100_000)
+    batch = Batch(stored.where("id % 100 = 0"), ["id"])
+    assert batch.find_in(stored).count() == 1000 <= batch._through_bloom_filter(stored).count() < 1100
+
+
+def test_a_batch_of_ticks_looks_only_at_its_own_days_of_gold(spark, warehouse, tmp_path, plan_of):
+    source = StreamSource(str(tmp_path / "ticks"), schemas.SILVER)
+    with mock.patch.object(table, "_files", side_effect=table._files) as searched:
+        for day in (1, 9):
+            silver_rows(spark, tick(day, datetime(2026, 1, day), 1.0)).write.mode("append").parquet(source.path)
+            stream_gold(warehouse, source.open(spark))
+    assert re.search(r"PushedFilters: .*EqualTo\(_day,2026-01-09\)", plan_of(searched.call_args.args[0]))
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_pair_no_rows_blindly_and_call_no_python_per_row(built, empty_dir, plan_of, name):
     report = REPORTS[name](built)

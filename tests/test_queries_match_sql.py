@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, run_sql, tuples
 from tickstrata.catalogue import PACKAGES, named_queries, package_module
 
 RUN_TIME_COLUMNS = ("_transformed_at_utc", "_ingested_at")
@@ -12,6 +12,7 @@ SPLIT_WHEN_HUGE = [
     "correlated_asset_groups",
     "cross_rates",
     "currency_mismatches",
+    "daily_close_revisions",
     "duplicate_deliveries",
     "exponential_averages",
     "gold_change_feed",
@@ -20,10 +21,14 @@ SPLIT_WHEN_HUGE = [
     "max_drawdown",
     "poll_outages",
     "price_spikes",
+    "quarantine_replay",
     "return_correlations",
     "rolling_24h_range",
     "significant_moves",
+    "silver_change_log",
     "stream_move_alerts",
+    "stream_silver_merge",
+    "stream_unique_messages",
     "time_weighted_average",
     "unchanged_price_runs",
 ]
@@ -60,5 +65,7 @@ def test_with_every_group_split(spark, odd_dir, as_if_huge, name):
 def test_on_empty_datasets(spark, empty_dir, name):
     if name in STATEMENTS:
         check(spark, empty_dir, name)
+    elif name == "catalog_publish":
+        assert tuples(QUERIES[name](spark, empty_dir).select("row_count", "value_count")) == [(0, 0)] * 48
     else:
         assert QUERIES[name](spark, empty_dir).collect() == []

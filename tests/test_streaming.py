@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import assert_same, crash_at_commit, payload, records, silver_rows, tick, tuples, utc
+from tickstrata import Currency, Feed, tuning
 from tickstrata.plans.build import run_all_layers
 from tickstrata.plans.gold import FACT_COLUMNS, summarise
 from tickstrata.sources import schemas
@@ -99,6 +100,18 @@ def test_bronze_lands_each_delivery_once_across_reruns_and_a_crash(warehouse, to
     assert replace(warehouse, environment="prd").bronze.read().count() == 0
 
 
+def test_a_backlog_is_drained_in_bounded_batches(spark, warehouse, topic):
+    for number in range(3):
+        topic(message(str(number), number))
+    spark.conf.set(tuning.BATCH_BYTES, 1)
+    try:
+        table = run_bronze(warehouse, topic.source)
+    finally:
+        spark.conf.unset(tuning.BATCH_BYTES)
+    assert [row[0] for row in tuples(table.read())] == ["0", "1", "2"]
+    assert len(list(Path(table.checkpoint, "commits").glob("[0-9]"))) == 3
+
+
 def test_a_connector_with_its_own_schema_is_mapped_to_the_topic(warehouse):
     columns = {"message_id": "string(value)", "payload": "binary('{}')", "publish_timestamp_in_millis": "value"}
     source = StreamSource(schema=None, format="rate-micro-batch", options={"rowsPerBatch": "3"}, columns=columns)
@@ -125,6 +138,17 @@ def test_silver_keeps_the_latest_landing_whatever_the_order_of_batches(warehouse
     assert tuples(table.select("message_id", "price")) == [("1", 5), ("2", 6), ("3", 1)]
 
 
+def test_a_withdrawn_optional_price_stays_away_whatever_the_order_of_batches(warehouse, bronze):
+    def delivery(name, day, **euro):
+        return name, payload(**euro), utc(2026, 3, day), utc(2026, 3, day)
+
+    warehouse = replace(warehouse, feed=Feed(optional_currencies=(Currency.named("EUR"),)))
+    stream_silver(warehouse, bronze(delivery("1", 1, price_eur=1), delivery("2", 2), delivery("3", 1)))
+    later = delivery("1", 2), delivery("2", 1, price_eur=1), delivery("3", 2, price_eur=3)
+    table = stream_silver(warehouse, bronze(*later))
+    assert tuples(table.read().where("currency = 'EUR'").select("message_id", "price")) == [("3", 3)]
+
+
 def test_gold_counts_a_replayed_batch_once_and_takes_late_rows(spark, warehouse, silver):
     recent = [tick(1, datetime(2026, 1, 1, 12), 2.0), tick(2, datetime(2026, 3, 1), 9.0), tick(3, None, 1.0)]
     late = [tick(4, datetime(2026, 1, 1, 6), None), tick(5, None, 3.0)]

@@ -83,13 +83,13 @@ def test_replace_days_keeps_other_and_undated_rows(table, rows):
 
 
 def test_missing_and_empty_tables_have_no_greatest_value(table, rows):
-    assert table.greatest(F.col("day")) is None
+    assert table.greatest("day") is None
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(rows(("a", MONDAY, 1)))
-    assert table.greatest(F.col("day")) == MONDAY
+    assert table.greatest("day") == MONDAY
     table.clear()
-    assert table.greatest(F.col("day")) is None
+    assert table.greatest("day") is None
 
 
 def test_the_days_of_a_batch_are_read_without_those_between_them(table, rows):
@@ -121,3 +121,17 @@ def test_only_strictly_newer_rows_win_also_when_too_many_to_broadcast(table, row
     table.upsert_newer(rows(("a", TUESDAY, 1), ("b", TUESDAY, 1), ("c", TUESDAY, 1)), ["id"], "day")
     table.upsert_newer(rows(("a", MONDAY, 2), ("b", TUESDAY, 2), ("c", FRIDAY, 2), ("d", MONDAY, 2)), ["id"], "day")
     assert tuples(table.read()) == [("a", TUESDAY, 1), ("b", TUESDAY, 1), ("c", FRIDAY, 2), ("d", MONDAY, 2)]
+
+
+def test_the_greatest_value_is_found_in_older_files_too(table, rows):
+    for day, greatest in ((TUESDAY, TUESDAY), (MONDAY, TUESDAY), (None, TUESDAY), (FRIDAY, FRIDAY)):
+        table.append(rows(("a", day, 1)))
+        assert table.greatest("day") == greatest
+
+
+def test_repeated_and_null_keys_when_too_many_to_broadcast(table, rows, as_if_huge):
+    table.replace(rows(("a", MONDAY, 1), ("é", MONDAY, 1), (None, MONDAY, 1)))
+    table.upsert(rows((None, MONDAY, 2), ("é", MONDAY, 2)), ["id"])
+    assert tuples(table.read().drop("day")) == [("a", 1), ("é", 2), (None, 2)]
+    with pytest.raises(Exception, match="more than one incoming row"):
+        table.upsert(rows(("a", MONDAY, 2), ("a", MONDAY, 3)), ["id"])

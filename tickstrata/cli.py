@@ -7,36 +7,43 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tickstrata import config
 from tickstrata.analytics.ticks import base_ticks, usable_ticks
 from tickstrata.catalogue import named_queries
 from tickstrata.feed import DEFAULT_FEED, Currency, Feed
-from tickstrata.functions.clock import utc_date
 from tickstrata.monitoring.freshness import freshness_timeline
 from tickstrata.monitoring.payloads import newest_messages
 from tickstrata.monitoring.reconciliation import reconcile_layers
+from tickstrata.operators.checks import run_checks
 from tickstrata.plans.archive import archive_bronze
 from tickstrata.plans.backfill import backfill_gold, read_response_archive, response_archive_source
-from tickstrata.plans.build import run_all_layers, run_build, store_silver_failures
+from tickstrata.plans.build import bronze_to_check, checks_of, run_all_layers, run_build, store_silver_failures
 from tickstrata.plans.catch_up import replay_nightly_runs
 from tickstrata.plans.dimension import describe_assets
 from tickstrata.plans.environments import build_environment
+from tickstrata.plans.erase import erase_asset
 from tickstrata.plans.export import export_report, prices_side_by_side
 from tickstrata.plans.gold import DEFAULT_LOOK_BACK_DAYS, restate_range, run_gold
+from tickstrata.plans.quarantine import replay_quarantine, run_silver_with_quarantine
 from tickstrata.plans.repair import merge_and_repair
 from tickstrata.plans.responses import publish_messages
 from tickstrata.plans.sandbox import balanced_sample, verify_storage
-from tickstrata.plans.silver import add_currency, run_silver, run_silver_with_quarantine
+from tickstrata.plans.silver import add_currency, run_silver
 from tickstrata.reports import REPORTS, run_report
 from tickstrata.session import get_spark
 from tickstrata.sources import schemas
+from tickstrata.sources.change_log import NEW_ROWS
+from tickstrata.sources.days import days_between
 from tickstrata.sources.streams import StreamSource
+from tickstrata.sources.views import describe_by_name
 from tickstrata.sources.warehouse import DEFAULT_ENVIRONMENT, ENVIRONMENTS, Warehouse
 from tickstrata.streaming.alerts import stream_alerts
 from tickstrata.streaming.candles import stream_candles
 from tickstrata.streaming.ingest import run_bronze
 from tickstrata.streaming.latest import stream_latest
-from tickstrata.streaming.layers import stream_gold, stream_silver
+from tickstrata.streaming.layers import follow_silver, stream_gold, stream_silver
 from tickstrata.streaming.publisher import stream_messages
 from tickstrata.streaming.quality import stream_quality
 from tickstrata.streaming.ratios import stream_ratios
@@ -81,8 +88,11 @@ ARGUMENTS = {
     "--master": {"help": "Spark master, such as local[8]; leave out under spark-submit"},
     "--root": {"required": True, "help": "folder of the warehouse"},
     "--env": {"choices": ENVIRONMENTS, "default": DEFAULT_ENVIRONMENT},
+    "--catalog-prefix": {"default": "", "help": "put before the catalog names <env>_<layer>.prices"},
+    "--descriptions": {"default": config.DESCRIPTIONS, "help": "TOML file that describes the layers in the catalog"},
     "--zone": {"default": DEFAULT_FEED.zone, "help": "time zone of the trade dates"},
     "--currencies": {"nargs": "+", "default": DEFAULT_FEED.currency_codes},
+    "--optional-currencies": {"nargs": "+", "default": [], "help": "currencies that get a row only if quoted"},
     "--accepted-assets": {"nargs": "+", "default": DEFAULT_FEED.accepted_assets},
     "--max-price": {"type": float, "default": DEFAULT_FEED.max_price},
     "--lead-asset": {"default": DEFAULT_FEED.lead_asset},
@@ -93,6 +103,8 @@ ARGUMENTS = {
     "--column": {**_REPEATED_ASSIGNMENT, "help": "topic column as an SQL expression over a connector's columns"},
     "--responses": {"required": True, "help": "folder of archived responses, as JSON lines"},
     "--listed": {"required": True, "help": "Parquet table of listed assets"},
+    "--checks": {"help": "TOML file of data tests, to use in place of the feed's own"},
+    "--table": {**_REPEATED_ASSIGNMENT, "help": "name and Parquet path of a table that the check file refers to"},
     "--full-refresh": {"action": "store_true", "help": "rebuild instead of merging"},
     "--screened": {"action": "store_true", "help": "keep rows that fail a check out of silver"},
     "--look-back-days": {"type": int, "default": DEFAULT_LOOK_BACK_DAYS},
@@ -104,17 +116,20 @@ ARGUMENTS = {
     "--data": {"required": True, "help": "folder of the datasets"},
     "--output": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
     "topic_folder": {"help": "folder of the topic's messages, as Parquet"},
+    "asset": {"help": "the asset's name, compared exactly"},
     "code": {"help": "currency code"},
     "topic_table": {"choices": FROM_TOPIC},
     "tick_table": {"choices": FROM_TICKS},
-    "tick_folder": {"help": "folder in which new silver rows arrive, as Parquet"},
+    "tick_folder": {"nargs": "?", "help": "folder in which new silver rows arrive; default silver's change log"},
     "feed_folder": {"help": "folder in which the bronze rows of all environments arrive, as Parquet"},
     "report": {"choices": REPORTS},
     "statement": {"help": "SQL over the views <layer>_<name>, such as gold_prices"},
     "name": {"choices": named_queries(), "metavar": "name", "help": "see the list command"},
 }
-FEED = ("--zone", "--currencies", "--accepted-assets", "--max-price", "--lead-asset", "--base-currency")
-WAREHOUSE = ("--master", "--root", "--env", *FEED)
+CURRENCIES = ("--currencies", "--optional-currencies", "--base-currency")
+FEED = ("--zone", *CURRENCIES, "--accepted-assets", "--max-price", "--lead-asset")
+WAREHOUSE = ("--master", "--root", "--env", "--catalog-prefix", "--descriptions", *FEED)
+CHECKS = ("--checks", "--table")
 TOPIC = ("--topic", "--format", "--option", "--column")
 
 
@@ -126,8 +141,9 @@ def _warehouse(args: Namespace) -> Warehouse:
         lead_asset=args.lead_asset,
         base_currency=args.base_currency,
         max_price=args.max_price,
+        optional_currencies=tuple(map(Currency.named, args.optional_currencies)),
     )
-    return Warehouse(get_spark(args.master), args.root, args.env, feed)
+    return Warehouse(get_spark(args.master), args.root, args.env, feed, args.catalog_prefix, args.descriptions)
 
 
 def _topic(args: Namespace) -> StreamSource:
@@ -150,6 +166,10 @@ def _listed(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return warehouse.spark.read.schema(schemas.LISTED_ASSETS).parquet(args.listed)
 
 
+def _tables(warehouse: Warehouse, args: Namespace) -> dict[str, DataFrame]:
+    return {name: warehouse.spark.read.parquet(path) for name, path in args.table}
+
+
 def _publish(warehouse: Warehouse, args: Namespace) -> None:
     """turn all responses of an archive into new messages in a topic folder"""
     publish_messages(warehouse, read_response_archive(warehouse.spark, args.responses), args.topic_folder)
@@ -178,8 +198,12 @@ def _gold(warehouse: Warehouse, args: Namespace) -> None:
 def _build(warehouse: Warehouse, args: Namespace) -> bool:
     """source check, silver, its checks, gold, its checks; stops at a failed check"""
     as_of = args.as_of or datetime.now(UTC)
-    result = run_build(warehouse, as_of, full_refresh=args.full_refresh, screened=args.screened)
+    options = {"full_refresh": args.full_refresh, "screened": args.screened}
+    result = run_build(warehouse, as_of, check_file=args.checks, tables=_tables(warehouse, args), **options)
     result.to_frame(warehouse.spark).show()
+    for (layer, name), finding in result.findings.items():
+        if finding.failures:
+            print(f"{finding.status}: {layer}.{name} ({finding.failures})")
     return result.failed
 
 
@@ -189,16 +213,21 @@ def _run(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _freshness(warehouse: Warehouse, args: Namespace) -> bool:
-    """tell how old bronze's newest row is"""
+    """tell how old bronze's newest row is, or run a check file's tests of bronze alone"""
     as_of = args.as_of or datetime.now(UTC)
-    verdict = freshness_timeline(warehouse.bronze.read(), as_of, as_of).collect()[0]
+    if args.checks:
+        checks = checks_of(warehouse, as_of, args.checks, _tables(warehouse, args)).bronze
+        report = run_checks(bronze_to_check(warehouse, checks), checks)
+        report.to_frame(warehouse.spark).show(truncate=False)
+        return not report.passed
+    verdict = freshness_timeline(warehouse.bronze.last_day(as_of), as_of, as_of).collect()[0]
     print(f"freshness: {verdict.freshness}, recency: {verdict.recency}, age in seconds: {verdict.age_seconds}")
     return verdict.freshness == "error"
 
 
 def _catch_up(warehouse: Warehouse, args: Namespace) -> None:
     """replay missed nightly runs in order"""
-    replay_nightly_runs(warehouse, warehouse.bronze.read(), args.first, args.last)
+    replay_nightly_runs(warehouse, None, args.first, args.last)
 
 
 def _repair(warehouse: Warehouse, args: Namespace) -> None:
@@ -217,11 +246,23 @@ def _quarantine(warehouse: Warehouse, args: Namespace) -> None:
     held.groupBy("reason").count().show()
 
 
+def _replay_quarantine(warehouse: Warehouse, args: Namespace) -> None:
+    """move the quarantined rows that can be repaired into silver"""
+    replay_quarantine(warehouse, _listed(warehouse, args)).groupBy("old_reason", "new_reason").count().show()
+
+
+def _erase(warehouse: Warehouse, args: Namespace) -> None:
+    """remove an asset from silver and gold"""
+    erase_asset(warehouse, args.asset)
+
+
 def _add_currency(warehouse: Warehouse, args: Namespace) -> None:
-    """add a currency to silver from the raw history"""
+    """add a currency to silver from the raw history, and have later runs keep it current"""
     usual = Currency.named(args.code)
     currency = Currency(usual.code, args.price_field or usual.price_field, args.volume_field or usual.volume_field)
-    add_currency(warehouse, warehouse.bronze.read(), currency)
+    # Rows for later deliveries would move the mark past messages that have not been merged yet.
+    merged = F.col("_ingested_at") <= F.lit(warehouse.silver.greatest("_ingested_at_utc"))
+    add_currency(warehouse, warehouse.bronze.read().where(merged), currency)
 
 
 def _backfill(warehouse: Warehouse, args: Namespace) -> None:
@@ -231,7 +272,7 @@ def _backfill(warehouse: Warehouse, args: Namespace) -> None:
 
 def _archive(warehouse: Warehouse, args: Namespace) -> None:
     """copy a range of bronze's landing dates into the archive and verify them"""
-    archive_bronze(warehouse, warehouse.bronze.read().where(utc_date("_ingested_at").between(args.first, args.last)))
+    archive_bronze(warehouse, warehouse.bronze.read(days_between(args.first, args.last)))
 
 
 def _export(warehouse: Warehouse, args: Namespace) -> None:
@@ -256,8 +297,14 @@ def _live(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _live_ticks(warehouse: Warehouse, args: Namespace) -> None:
-    """update a table that is kept from a stream of new silver rows"""
-    FROM_TICKS[args.tick_table](warehouse, StreamSource(args.tick_folder, schemas.SILVER).open(warehouse.spark))
+    """update a table that is kept from silver's change log, or from a folder of new silver rows"""
+    if args.tick_folder:
+        FROM_TICKS[args.tick_table](warehouse, StreamSource(args.tick_folder, schemas.SILVER).open(warehouse.spark))
+    elif args.tick_table == "gold":
+        follow_silver(warehouse)
+    else:
+        new_rows = warehouse.silver_changes.stream().where(F.col("change_type").isin(*NEW_ROWS))
+        FROM_TICKS[args.tick_table](warehouse, new_rows.drop("version", "change_type"))
 
 
 def _route(warehouse: Warehouse, args: Namespace) -> None:
@@ -270,9 +317,17 @@ def _check_storage(warehouse: Warehouse, args: Namespace) -> None:
     verify_storage(warehouse.silver.read(), "storage_check", warehouse.location("catalog")).show(truncate=False)
 
 
+def _catalog(warehouse: Warehouse, args: Namespace) -> None:
+    """publish the layers in the catalog anew, and show what readers find there"""
+    warehouse.publish_layers()
+    for name in filter(warehouse.spark.catalog.tableExists, map(warehouse.catalog_name, ("bronze", "silver", "gold"))):
+        describe_by_name(warehouse.spark, name).drop("table_description").show(truncate=False)
+
+
 def _failures(warehouse: Warehouse, args: Namespace) -> None:
     """store which silver rows fail which check"""
-    store_silver_failures(warehouse).groupBy("check_name").count().show(truncate=False)
+    checks = checks_of(warehouse, datetime.now(UTC), args.checks, _tables(warehouse, args)).silver
+    store_silver_failures(warehouse, checks).groupBy("check_name").count().show(truncate=False)
 
 
 def _dimension(warehouse: Warehouse, args: Namespace) -> None:
@@ -331,13 +386,15 @@ JOBS = {
     "ingest": (_ingest, *TOPIC),
     "silver": (_silver, "--full-refresh"),
     "gold": (_gold, "--full-refresh", "--look-back-days"),
-    "build": (_build, "--as-of", "--full-refresh", "--screened"),
+    "build": (_build, "--as-of", "--full-refresh", "--screened", *CHECKS),
     "run": (_run, *TOPIC),
-    "freshness": (_freshness, "--as-of"),
+    "freshness": (_freshness, "--as-of", *CHECKS),
     "catch-up": (_catch_up, "--first", "--last"),
     "repair": (_repair,),
     "restate": (_restate, "--first", "--last", "--listed"),
     "quarantine": (_quarantine, "--listed"),
+    "replay-quarantine": (_replay_quarantine, "--listed"),
+    "erase": (_erase, "asset"),
     "add-currency": (_add_currency, "code", "--price-field", "--volume-field"),
     "backfill": (_backfill, "--responses"),
     "archive": (_archive, "--first", "--last"),
@@ -348,7 +405,8 @@ JOBS = {
     "live-ticks": (_live_ticks, "tick_table", "tick_folder"),
     "route": (_route, "feed_folder"),
     "check-storage": (_check_storage,),
-    "failures": (_failures,),
+    "catalog": (_catalog,),
+    "failures": (_failures, *CHECKS),
     "dimension": (_dimension, "--listed"),
     "sample": (_sample,),
     "preview": (_preview, "topic_folder"),

@@ -28,6 +28,8 @@ class Feed:
 
     ``zone`` decides the trade date of a quote. ``accepted_assets`` and ``max_price`` are what the data
     tests allow. Assets are priced against ``lead_asset`` and compared with each other in ``base_currency``.
+    Every message gets a silver row in each of the ``currencies``, and in those of the ``optional_currencies``
+    in which it has a price.
     """
 
     source: str = "quotefeed"
@@ -37,6 +39,7 @@ class Feed:
     lead_asset: str = "bitcoin"
     base_currency: str = "USD"
     max_price: float = 500_000.0
+    optional_currencies: tuple[Currency, ...] = ()
 
     @property
     def currency_codes(self) -> list[str]:

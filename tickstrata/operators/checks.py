@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -15,10 +15,21 @@ from tickstrata.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
-class RowCheck:
-    """Fails once for every row on which ``condition`` is false."""
+class Check:
+    """A named test. With ``severity`` warn its failures are reported but stop nothing."""
 
     name: str
+    severity: str = field(default="fail", kw_only=True)
+
+    def status(self, failures: int) -> str:
+        """pass, warn or fail."""
+        return self.severity if failures else "pass"
+
+
+@dataclass(frozen=True)
+class RowCheck(Check):
+    """Fails once for every row on which ``condition`` is false."""
+
     condition: Column
 
     @property
@@ -28,10 +39,9 @@ class RowCheck:
 
 
 @dataclass(frozen=True)
-class Recency:
+class Recency(Check):
     """Fails once if the newest ``column`` is more than ``max_age`` before ``as_of``. An empty table passes."""
 
-    name: str
     column: str
     max_age: timedelta
     as_of: datetime
@@ -43,14 +53,51 @@ class Recency:
 
 
 @dataclass(frozen=True)
-class Unique:
+class Freshness(Check):
+    """Warns, and then fails, as the newest ``column`` falls behind ``as_of``. An empty table fails."""
+
+    column: str
+    warn_after: timedelta
+    fail_after: timedelta
+    as_of: datetime
+
+    @property
+    def failures(self) -> Column:
+        """The aggregate that counts the limits exceeded."""
+        newest = F.max(self.column)
+        beyond_both = newest.isNull() | (newest < F.lit(self.as_of - self.fail_after))
+        return F.when(beyond_both, 2).when(newest < F.lit(self.as_of - self.warn_after), 1).otherwise(0).cast("bigint")
+
+    def status(self, failures: int) -> str:
+        return ("pass", "warn", self.severity)[failures]
+
+
+@dataclass(frozen=True)
+class Unique(Check):
     """Fails once for every non-null value of ``column`` that occurs more than once."""
 
-    name: str
     column: str
 
+    def offenders(self, rows: DataFrame) -> DataFrame:
+        """The values of ``column`` that fail, with their number of ``failures``."""
+        return _value_counts(rows, self.column).where(F.col("_rows") > 1).withColumn("failures", F.lit(1))
 
-Check = RowCheck | Recency | Unique
+
+@dataclass(frozen=True)
+class ListedIn(Check):
+    """Fails once for every row whose ``column`` is not among the ``values``, a table of one column."""
+
+    column: str
+    values: DataFrame
+
+    def offenders(self, rows: DataFrame) -> DataFrame:
+        """The values of ``column`` that fail, with their number of ``failures``."""
+        unlisted = _value_counts(rows, self.column).join(self.values.toDF(self.column), self.column, "left_anti")
+        return unlisted.withColumn("failures", F.col("_rows"))
+
+
+# Checks that look at a column's distinct values, rather than at one row or aggregate.
+ValueCheck = Unique | ListedIn
 
 
 def not_null(name: str, column: str) -> RowCheck:
@@ -60,7 +107,9 @@ def not_null(name: str, column: str) -> RowCheck:
 
 def accepted_values(name: str, column: str, values: Sequence[object]) -> RowCheck:
     """Every value is one of ``values``, compared exactly."""
-    return RowCheck(name, F.col(column).isin(*values))
+    if isinstance(values, str):
+        raise TypeError("values must be a list")
+    return RowCheck(name, F.isnull(column) | F.col(column).isin(*values))
 
 
 def between(name: str, column: str, low: float | None = None, high: float | None = None) -> RowCheck:
@@ -70,21 +119,22 @@ def between(name: str, column: str, low: float | None = None, high: float | None
     return RowCheck(name, above & below & ~F.isnan(column))
 
 
-def expression_is_true(name: str, expression: str) -> RowCheck:
+def expression_is_true(name: str, condition: str) -> RowCheck:
     """A SQL condition over any of the row's columns."""
-    return RowCheck(name, F.expr(expression))
+    return RowCheck(name, F.expr(condition))
 
 
 @dataclass(frozen=True)
 class CheckReport:
-    """The number of failures of each check."""
+    """The number of failures and the status of each check."""
 
     failures: dict[str, int]
+    statuses: dict[str, str]
 
     @property
     def failed(self) -> list[str]:
-        """The names of the checks with a failure."""
-        return [name for name, count in self.failures.items() if count]
+        """The names of the checks that failed. Warnings are not among them."""
+        return [name for name, status in self.statuses.items() if status == "fail"]
 
     @property
     def passed(self) -> bool:
@@ -93,43 +143,55 @@ class CheckReport:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per check, with its failures and its status."""
-        rows = [(name, count, "fail" if count else "pass") for name, count in self.failures.items()]
+        rows = [(name, count, self.statuses[name]) for name, count in self.failures.items()]
         return literal_table(spark, rows, "check_name string, failures bigint, status string")
 
 
-def run_checks(rows: DataFrame, checks: Sequence[Check]) -> CheckReport:
-    """Run all checks as one query: a single scan, plus a shuffle of one column for each :class:`Unique`."""
-    if len({check.name for check in checks}) != len(checks):
-        raise ValueError("checks need distinct names")
-    parts = [_count_repeated(rows, check) for check in checks if isinstance(check, Unique)]
-    counts = [check.failures.alias(check.name) for check in checks if not isinstance(check, Unique)]
-    if counts:
-        parts.append(rows.agg(*counts).unpivot([], None, "check_name", "failures"))
-    found = dict(reduce(DataFrame.union, parts).collect()) if parts else {}
-    return CheckReport({check.name: found[check.name] for check in checks})
+def count_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """One query for one or more checks: a single scan, plus a shuffle of one column for each check of values."""
 
+    def of_values(check: ValueCheck) -> DataFrame:
+        total = F.coalesce(F.sum("failures"), F.lit(0))
+        return check.offenders(rows).agg(F.lit(check.name).alias("check_name"), total.alias("failures"))
 
-def _repeated(rows: DataFrame, column: str) -> DataFrame:
-    counted = rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("_rows"))
-    return counted.where(F.col("_rows") > 1).select(column)
+    parts = [of_values(check) for check in checks if isinstance(check, ValueCheck)]
+    counts = [check.failures.alias(check.name) for check in checks if not isinstance(check, ValueCheck)]
+    if counts:
+        parts.append(rows.agg(*counts).unpivot([], None, "check_name", "failures"))
+    return reduce(DataFrame.union, parts)
 
 
-def _count_repeated(rows: DataFrame, check: Unique) -> DataFrame:
-    return _repeated(rows, check.column).agg(F.lit(check.name).alias("check_name"), F.count("*").alias("failures"))
+def run_checks(rows: DataFrame, checks: Sequence[Check]) -> CheckReport:
+    """Run every check, whether or not another fails."""
+    if len({check.name for check in checks}) != len(checks):
+        raise ValueError("checks need distinct names")
+    found = dict(count_failures(rows, checks).collect()) if checks else {}
+    failures = {check.name: found[check.name] for check in checks}
+    return CheckReport(failures, {check.name: check.status(found[check.name]) for check in checks})
 
 
 def passing_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """The rows that fail none of the row-level checks."""
-    verdicts = [F.coalesce(check.condition, F.lit(True)) for check in checks if isinstance(check, RowCheck)]
-    return reduce(DataFrame.where, verdicts, rows)
+    """The rows that fail none of the checks that can judge a row by itself. Warnings keep no row out."""
+    for check in checks:
+        if check.severity == "fail" and isinstance(check, RowCheck):
+            rows = rows.where(F.coalesce(check.condition, F.lit(True)))
+        elif check.severity == "fail" and isinstance(check, ListedIn):
+            flags = check.values.toDF(check.column).distinct().withColumn("_listed", F.lit(True))
+            flagged = rows.join(flags, check.column, "left")
+            rows = flagged.where(F.isnull(check.column) | F.col("_listed")).select(*rows.columns)
+    return rows
 
 
 def failing_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Each row once for every row-level or uniqueness check that it fails, named in ``check_name``."""
+    """Each row once for every check of rows or values that it fails, named in ``check_name``."""
     names = [F.when(~check.condition, check.name) for check in checks if isinstance(check, RowCheck)]
     found = rows.withColumn("check_name", F.explode(F.array(*names).cast("array<string>"))).dropna(subset="check_name")
     for check in checks:
-        if isinstance(check, Unique):
-            repeated = rows.join(materialize(_repeated(rows, check.column)), check.column, "left_semi")
-            found = found.unionByName(repeated.withColumn("check_name", F.lit(check.name)))
+        if isinstance(check, ValueCheck):
+            offending = rows.join(materialize(check.offenders(rows).select(check.column)), check.column, "left_semi")
+            found = found.unionByName(offending.withColumn("check_name", F.lit(check.name)))
     return found
+
+
+def _value_counts(rows: DataFrame, column: str) -> DataFrame:
+    return rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("_rows"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,9 @@ from tickstrata.sources.scratch import materialize
 SALTS = 64
 # What a row costs in a hash table beyond its values.
 _ROW_OVERHEAD_BYTES = 64
+# A Bloom filter is a table of 64-bit words. These are what one costs in a broadcast, and the bits a key sets in it.
+_FILTER_WORD_BYTES, _BITS_PER_KEY = 32, 3
+_MIN_FILTER_WORDS = 4096
 
 
 def row_bytes(columns: Sequence[str]) -> Column:
@@ -55,3 +60,50 @@ class Lookup:
         salted = large.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         return _join(salted, copies.hint("merge"), [*self.key, "_salt"], how).drop("_salt")
+
+
+class Batch:
+    """Rows whose keys are to be found in a much larger table, at a cost that follows the batch.
+
+    The range of a leading text key is pushed to the table's scan. The batch is then broadcast if its measured
+    size is within ``tuning.broadcast_bytes``. Beyond that a Bloom filter of no more than this size is, and
+    only the table's rows that pass it are shuffled. ``rows`` is read several times.
+    """
+
+    def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
+        self._rows, self._key = rows, list(key)
+        leading, self._in_range = F.col(key[0]), F.lit(True)
+        is_text = dict(rows.dtypes)[key[0]] == "string"
+        extremes = [extreme(leading).cast("binary") for extreme in (F.min, F.max) if is_text]
+        size, has_null, *bounds = rows.agg(F.sum(row_bytes(rows.columns)), F.some(leading.isNull()), *extremes).first()
+        self._is_small = (size or 0) <= tuning.broadcast_bytes(rows.sparkSession)
+        if is_text:
+            self._in_range = leading.between(*[F.lit(bound).cast("string") for bound in bounds])
+        if has_null:
+            self._in_range |= leading.isNull()
+
+    def unique(self) -> Batch:
+        """The batch's keys alone, which make a search fail if one of them is there twice."""
+        complaint = F.concat(F.lit("more than one incoming row for key "), F.to_json(F.struct(*self._key)))
+        counted, checked = self._rows.groupBy(*self._key).agg(F.count("*").alias("_rows")), copy.copy(self)
+        checked._rows = counted.where(F.assert_true(F.col("_rows") == 1, complaint).isNull()).drop("_rows")
+        return checked
+
+    def find_in(self, large: DataFrame, how: str = "left_semi") -> DataFrame:
+        """The rows of ``large`` with one of the keys; with ``how="inner"`` along with the batch's other columns."""
+        candidates = large.where(self._in_range)
+        if self._is_small:
+            return _join(candidates, F.broadcast(self._rows), self._key, how)
+        # An inner join, since Spark would move a semi-join ahead of the filter.
+        partners = self._rows.select(*self._key).distinct() if how == "left_semi" else self._rows
+        return _join(self._through_bloom_filter(candidates), partners, self._key, "inner")
+
+    def _through_bloom_filter(self, large: DataFrame) -> DataFrame:
+        words = max(tuning.broadcast_bytes(large.sparkSession) // _FILTER_WORD_BYTES, _MIN_FILTER_WORDS)
+        hashed = F.xxhash64(*self._key)
+        places = [F.shiftrightunsigned(hashed, 58 - 6 * at).bitwiseAND(63).cast("int") for at in range(_BITS_PER_KEY)]
+        bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+        marks = {"_word": F.pmod(hashed, F.lit(words)), "_bits": reduce(lambda one, other: one.bitwiseOR(other), bits)}
+        bloom = self._rows.withColumns(marks).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+        probed = large.withColumns(marks).join(F.broadcast(bloom), "_word")
+        return probed.where(F.col("_set").bitwiseAND(F.col("_bits")) == F.col("_bits")).drop(*marks, "_set")

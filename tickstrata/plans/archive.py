@@ -9,37 +9,36 @@ from pyspark.sql import functions as F
 
 from tickstrata.functions.clock import utc_date
 from tickstrata.sources import schemas
-from tickstrata.sources.manifest import Manifest
+from tickstrata.sources.files import staging_name
 from tickstrata.sources.warehouse import Warehouse
 
+ARCHIVE = "bronze"
+_SCHEMA = f"{schemas.BRONZE}, ingest_date date"
+
 
 class ArchiveMismatchError(RuntimeError):
     """A date's copy does not have as many rows as bronze."""
 
 
-def _manifest(warehouse: Warehouse) -> Manifest:
-    return Manifest(warehouse.spark, warehouse.location("archive", "bronze"))
-
-
 def archive_bronze(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Archive every UTC landing date that occurs in ``bronze``, which must hold these dates whole.
 
-    A date's new folder takes the place of its old one only after its rows were counted, so a failed
-    copy never costs a good one. Other dates are not touched.
+    The archive is one plain Parquet tree, ``archive/bronze/ingest_date=...``. A date's new folder takes the
+    place of its old one only after its rows were counted, so a failed copy never costs a good one. Other
+    dates are not touched.
     """
-    manifest = _manifest(warehouse)
-    base, run = manifest.current(), manifest.new_path()
+    archives, staged = warehouse.folder("archive"), staging_name()
     dated = bronze.withColumn("ingest_date", utc_date("_ingested_at"))
     # Bronze files follow landing order, so each holds few dates and no shuffle is needed.
-    dated.write.partitionBy("ingest_date").parquet(manifest.resolve(run))
+    dated.write.partitionBy("ingest_date").parquet(f"{archives.path}/{staged}")
 
-    copied = _rows_per_date(warehouse.spark.read.schema(dated.schema).parquet(manifest.resolve(run)))
+    copied = _rows_per_date(warehouse.spark.read.schema(_SCHEMA).parquet(f"{archives.path}/{staged}"))
     differing = sorted({day for day, _ in copied.items() ^ _rows_per_date(dated).items()})
     if differing:
         raise ArchiveMismatchError(f"row counts differ from bronze on {', '.join(map(str, differing))}")
-    folders = {path.split("/")[1]: path for path in base.paths}
-    folders.update({name: f"{run}/{name}" for name in manifest.data.names(run)})
-    manifest.publish(base, [folders[name] for name in sorted(folders)])
+    archives.make(ARCHIVE)
+    for name in archives.names(staged):
+        archives.swap_in(f"{staged}/{name}", f"{ARCHIVE}/{name}")
 
 
 def _rows_per_date(dated: DataFrame) -> dict[date, int]:
@@ -48,10 +47,7 @@ def _rows_per_date(dated: DataFrame) -> dict[date, int]:
 
 def read_archive(warehouse: Warehouse) -> DataFrame:
     """The archived rows, each with the ``ingest_date`` of the folder it lies in."""
-    manifest = _manifest(warehouse)
-    rows = warehouse.spark.read.schema(schemas.BRONZE).parquet(*map(manifest.resolve, manifest.current().paths))
-    folder_date = F.substring(F.substring_index("_metadata.file_path", "ingest_date=", -1), 1, 10)
-    return rows.withColumn("ingest_date", folder_date.cast("date"))
+    return warehouse.spark.read.schema(_SCHEMA).parquet(warehouse.location("archive", ARCHIVE))
 
 
 def archive_inventory(archived: DataFrame) -> DataFrame:

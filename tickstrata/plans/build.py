@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickstrata.operators.checks import Check, failing_rows, run_checks
-from tickstrata.plans import expectations
+from tickstrata.operators.checks import Check, Freshness, Recency, failing_rows, run_checks
+from tickstrata.plans.check_file import load_checks
+from tickstrata.plans.expectations import Expectations, for_feed
 from tickstrata.plans.gold import run_gold
-from tickstrata.plans.silver import SILVER_KEY, run_silver
+from tickstrata.plans.silver import in_all_currencies, run_silver
 from tickstrata.sources.literal import literal_table
 from tickstrata.sources.streams import StreamSource
 from tickstrata.sources.table import Table
-from tickstrata.sources.warehouse import Warehouse
+from tickstrata.sources.warehouse import SILVER_KEY, Warehouse
 from tickstrata.streaming.ingest import run_bronze
 
 
@@ -30,11 +29,19 @@ class Outcome(NamedTuple):
     failed_checks: int | None = None
 
 
+class Finding(NamedTuple):
+    """A check's failures and its status: pass, warn, fail or, with no count, skipped."""
+
+    failures: int | None = None
+    status: str = "skipped"
+
+
 @dataclass(frozen=True)
 class BuildResult:
-    """The outcome of each stage, in order."""
+    """The outcome of each stage, in order, and the finding of each check by its layer and name."""
 
     stages: dict[str, Outcome]
+    findings: dict[tuple[str, str], Finding]
 
     @property
     def failed(self) -> bool:
@@ -46,55 +53,88 @@ class BuildResult:
         rows = [(stage, *outcome) for stage, outcome in self.stages.items()]
         return literal_table(spark, rows, "stage string, status string, row_count bigint, failed_checks int")
 
+    def findings_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per check."""
+        rows = [(*check, *finding) for check, finding in self.findings.items()]
+        return literal_table(spark, rows, "layer string, check_name string, failures bigint, status string")
+
+
+def checks_of(
+    warehouse: Warehouse, as_of: datetime, check_file: str | None = None, tables: Mapping[str, DataFrame] | None = None
+) -> Expectations:
+    """The checks that ``check_file`` declares, which may refer to ``tables``, or else those of the feed."""
+    if check_file is None:
+        return for_feed(in_all_currencies(warehouse)[0], as_of)
+    return load_checks(warehouse.spark, check_file, as_of, tables)
+
 
 def run_build(
     warehouse: Warehouse,
     as_of: datetime,
     bronze: DataFrame | None = None,
     *,
+    check_file: str | None = None,
+    tables: Mapping[str, DataFrame] | None = None,
     full_refresh: bool = False,
     screened: bool = False,
     stop_on_failure: bool = True,
 ) -> BuildResult:
     """Run the stages in order. A failed check skips all that follows, but what was written stays.
 
-    ``screened`` keeps rows that would fail a check out of silver. Every check's result is appended to
-    ``audit.check_results``.
+    A flawed ``check_file`` is rejected before anything is written. ``screened`` keeps rows that would fail a
+    check out of silver. The result of every check that ran is appended to ``audit.check_results``.
     """
-    source = warehouse.bronze.read() if bronze is None else bronze
-    silver_checks, gold_checks = expectations.for_silver(warehouse.feed), expectations.for_gold(warehouse.feed)
-    screen = silver_checks if screened else ()
-    findings: list[DataFrame] = []
-
-    def check(layer: str, rows: DataFrame, checks: Sequence[Check]) -> Outcome:
-        report = run_checks(rows, checks)
-        context = {"table_name": F.lit(warehouse.table_name(layer)), "as_of": F.lit(as_of)}
-        findings.append(report.to_frame(warehouse.spark).withColumns(context))
+    declared = checks_of(warehouse, as_of, check_file, tables)._asdict()
+    screen = declared["silver"] if screened else ()
+    result = BuildResult({}, {(layer, each.name): Finding() for layer, checks in declared.items() for each in checks})
+
+    def check(layer: str, rows: DataFrame) -> Outcome:
+        report = run_checks(rows, declared[layer])
+        for name, failures in report.failures.items():
+            result.findings[layer, name] = Finding(failures, report.statuses[name])
         return Outcome("pass" if report.passed else "fail", failed_checks=len(report.failed))
 
     def wrote(table: Table) -> Outcome:
         return Outcome("pass", row_count=table.last_written().count())
 
+    source = bronze_to_check(warehouse, declared["bronze"]) if bronze is None else bronze
     stages: dict[str, Callable[[], Outcome]] = {
-        "source_check": lambda: check("bronze", source, expectations.for_bronze(as_of)),
+        "source_check": lambda: check("bronze", source),
         "silver": lambda: wrote(run_silver(warehouse, bronze, full_refresh=full_refresh, screen=screen)),
-        "silver_checks": lambda: check("silver", warehouse.silver.read(), silver_checks),
+        "silver_checks": lambda: check("silver", warehouse.silver.read()),
         "gold": lambda: wrote(run_gold(warehouse, full_refresh=full_refresh)),
-        "gold_checks": lambda: check("gold", warehouse.gold.read(), gold_checks),
+        "gold_checks": lambda: check("gold", warehouse.gold.read()),
     }
-    result = BuildResult({})
     try:
         for stage, run in stages.items():
             result.stages[stage] = Outcome("skipped") if stop_on_failure and result.failed else run()
     finally:
-        if findings:
-            warehouse.table("audit", "check_results").append(reduce(DataFrame.union, findings))
+        _record(warehouse, result, as_of)
     return result
 
 
-def store_silver_failures(warehouse: Warehouse) -> DataFrame:
+def bronze_to_check(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
+    """As much of bronze as ``checks`` need: only the newest day, if all they ask for is the newest landing time."""
+    bronze = warehouse.bronze
+    ages_only = all(isinstance(each, Recency | Freshness) and each.column == bronze.time for each in checks)
+    return bronze.last_day() if ages_only else bronze.read()
+
+
+def _record(warehouse: Warehouse, result: BuildResult, as_of: datetime) -> None:
+    rows = [
+        (name, *finding, warehouse.table_name(layer), as_of)
+        for (layer, name), finding in result.findings.items()
+        if finding.status != "skipped"
+    ]
+    if rows:
+        schema = "check_name string, failures bigint, status string, table_name string, as_of timestamp"
+        warehouse.table("audit", "check_results").append(literal_table(warehouse.spark, rows, schema))
+
+
+def store_silver_failures(warehouse: Warehouse, checks: Sequence[Check] | None = None) -> DataFrame:
     """List in ``audit.silver_failures`` which row fails which of silver's checks, to look into a failed build."""
-    failures = failing_rows(warehouse.silver.read(), expectations.for_silver(warehouse.feed))
+    checks = checks_of(warehouse, datetime.now(UTC)).silver if checks is None else checks
+    failures = failing_rows(warehouse.silver.read(), checks)
     return warehouse.store("audit", "silver_failures", failures.select("check_name", *SILVER_KEY))
 
 

@@ -6,7 +6,6 @@ from datetime import UTC, date, datetime, time
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickstrata.plans.gold import run_gold
 from tickstrata.plans.silver import run_silver
@@ -22,17 +21,18 @@ def nightly_run_time(day: date, zone: str) -> datetime:
     return datetime.combine(day, NIGHTLY_AT, ZoneInfo(zone)).astimezone(UTC)
 
 
-def replay_nightly_runs(warehouse: Warehouse, bronze: DataFrame, first: date, last: date) -> Table:
+def replay_nightly_runs(warehouse: Warehouse, bronze: DataFrame | None, first: date, last: date) -> Table:
     """Run silver and gold once per night, each seeing only what had landed by its time.
 
-    Gold rows are stamped with their run's scheduled time. A run counts as done in the same commit that
-    changes gold, so calling this again goes on with the first unfinished night.
+    Without ``bronze``, each run opens only its own days of the warehouse's. Gold rows are stamped with their
+    run's scheduled time. A run counts as done in the same commit that changes gold, so calling this again
+    goes on with the first unfinished night.
     """
     gold = warehouse.gold
     for ordinal in range(first.toordinal(), last.toordinal() + 1):
         night = Step("nightly", ordinal)
         if not gold.has_applied(night):
             at = nightly_run_time(date.fromordinal(ordinal), warehouse.feed.zone)
-            run_silver(warehouse, bronze.where(F.col("_ingested_at") < at))
+            run_silver(warehouse, bronze, before=at)
             run_gold(warehouse, at=at, step=night)
     return gold

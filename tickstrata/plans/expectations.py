@@ -1,8 +1,10 @@
-"""The data tests that each layer declares."""
+"""The data tests of each layer, for builds that are given no check file."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from tickstrata.feed import DEFAULT_FEED, Feed
 from tickstrata.operators.checks import Check, Recency, Unique, accepted_values, between, expression_is_true, not_null
@@ -13,6 +15,19 @@ WARN_AFTER = timedelta(hours=12)
 ERROR_AFTER = timedelta(hours=24)
 
 
+class Expectations(NamedTuple):
+    """The checks of a build, by layer."""
+
+    bronze: Sequence[Check]
+    silver: Sequence[Check]
+    gold: Sequence[Check]
+
+
+def for_feed(feed: Feed, as_of: datetime) -> Expectations:
+    """The checks of all layers."""
+    return Expectations(for_bronze(as_of), for_silver(feed), for_gold(feed))
+
+
 def for_bronze(as_of: datetime) -> list[Check]:
     """Ingestion has not fallen behind."""
     return [Recency("ingested_recently", "_ingested_at", RECENCY_LIMIT, as_of)]

@@ -10,9 +10,11 @@ from pyspark.sql.types import StructType
 
 from tickstrata.feed import DEFAULT_FEED, Feed
 from tickstrata.plans.gold import summarise
-from tickstrata.sources.manifest import Manifest
+from tickstrata.sources.files import staging_name
 from tickstrata.sources.warehouse import Warehouse
 
+EXPORT = "daily_prices"
+_SCHEMA_FILE = "_schema.sql"
 # RFC 4180 quoting. Null is an empty field and empty text is "".
 _CSV = {
     "header": "true",
@@ -40,25 +42,20 @@ def prices_side_by_side(ticks: DataFrame, listed_assets: DataFrame, feed: Feed =
     )
 
 
-def _manifest(warehouse: Warehouse) -> Manifest:
-    return Manifest(warehouse.spark, warehouse.location("exports", "daily_prices"))
-
-
 def export_report(warehouse: Warehouse, report: DataFrame) -> str:
-    """Write a new export, make it the current one in place of the old, and return its folder."""
-    manifest = _manifest(warehouse)
-    base, path = manifest.current(), manifest.new_path()
+    """Write a new export, put it in the place of the old one once it is complete, and return that fixed folder."""
+    exports, staged = warehouse.folder("exports"), staging_name()
     monthly = report.withColumn("month", F.substring(F.col("trade_date").cast("string"), 1, 7))
-    monthly.hint("rebalance", "month").write.partitionBy("month").options(**_CSV).csv(manifest.resolve(path))
-    manifest.publish(base, [path], report.schema.jsonValue())
-    return manifest.resolve(path)
+    monthly.hint("rebalance", "month").write.partitionBy("month").options(**_CSV).csv(f"{exports.path}/{staged}")
+    exports.create_text(f"{staged}/{_SCHEMA_FILE}", report.schema.toDDL())
+    exports.swap_in(staged, EXPORT)
+    return f"{exports.path}/{EXPORT}"
 
 
 def read_report(warehouse: Warehouse) -> DataFrame:
     """The current export, read with the schema it was written with."""
-    manifest = _manifest(warehouse)
-    version = manifest.current()
-    schema = StructType.fromJson(version.schema)
+    exports = warehouse.folder("exports")
+    schema = StructType.fromDDL(exports.read_text(f"{EXPORT}/{_SCHEMA_FILE}"))
     # Spark reads any text equal to ``nullValue`` as null, quoted or not, so it must match no real text.
     reader = warehouse.spark.read.schema(schema).options(**_CSV, multiLine="true", nullValue=uuid.uuid4().hex)
-    return reader.csv(manifest.resolve(version.paths[0])).select(*schema.names)
+    return reader.csv(f"{exports.path}/{EXPORT}").select(*schema.names)

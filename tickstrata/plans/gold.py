@@ -72,7 +72,7 @@ def run_gold(
     and the streaming refresh have no such limit.
     """
     gold = warehouse.gold
-    newest = None if full_refresh else gold.greatest(F.col("trade_date"))
+    newest = None if full_refresh else gold.greatest("trade_date")
     days = None if newest is None else days_since(newest - timedelta(days=look_back_days))
     facts = stamped(summarise(_silver_of(warehouse, silver, days)), at)
     if full_refresh:

@@ -2,30 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstrata import config
 from tickstrata.analytics.ticks import usable_ticks
-from tickstrata.feed import Currency
+from tickstrata.feed import Currency, Feed
 from tickstrata.functions.clock import local_date
 from tickstrata.operators.checks import run_checks
 from tickstrata.operators.parallelism import side_by_side
-from tickstrata.plans import archive, backfill, environments, expectations, export, gold, responses, silver
+from tickstrata.plans import archive, backfill, environments, expectations, export, gold, quarantine, responses, silver
 from tickstrata.plans.build import run_all_layers, run_build, store_silver_failures
 from tickstrata.plans.catch_up import replay_nightly_runs
 from tickstrata.plans.dimension import describe_assets
+from tickstrata.plans.erase import erase_asset
 from tickstrata.plans.repair import merge_and_repair
 from tickstrata.plans.sandbox import balanced_sample
 from tickstrata.sources import datasets
-from tickstrata.sources.streams import StreamSource
+from tickstrata.sources.replay import replay
+from tickstrata.sources.streams import StreamSource, drain
+from tickstrata.sources.views import describe_by_name
 from tickstrata.sources.warehouse import ENVIRONMENTS, Warehouse
 from tickstrata.streaming.publisher import stream_messages
 
 FIRST_GOLD_RUN = datetime(2026, 2, 10, tzinfo=UTC)
 BUILD_TIME = datetime(2026, 4, 7, tzinfo=UTC)
+LATE_BUILD_TIME = datetime(2026, 4, 7, 14, tzinfo=UTC)
+EARLIER_SILVER_RUNS = (datetime(2026, 3, 25, tzinfo=UTC), datetime(2026, 4, 5, tzinfo=UTC))
 
 
 def build_price_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +67,44 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows kept out of silver, each with its reason and raw payload."""
     bronze, listed = datasets.bronze(spark, data_dir), datasets.listed_assets(spark, data_dir)
-    return silver.run_silver_with_quarantine(Warehouse.temporary(spark), bronze, listed)
+    held = quarantine.run_silver_with_quarantine(Warehouse.temporary(spark), bronze, listed)
+    return held.select(*quarantine.HELD_COLUMNS)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each quarantined row when its payload was read again with repairs."""
+    warehouse, listed = Warehouse.temporary(spark), datasets.listed_assets(spark, data_dir)
+    quarantine.run_silver_with_quarantine(warehouse, datasets.bronze(spark, data_dir), listed)
+    return quarantine.replay_quarantine(warehouse, listed)
+
+
+def silver_change_log(
+    spark: SparkSession, data_dir: str, earlier_runs: Sequence[datetime] = EARLIER_SILVER_RUNS, optional: str = "EUR"
+) -> DataFrame:
+    """The rows that a series of silver runs inserted, replaced and removed, as a stream of the log receives them."""
+    feed, bronze = Feed(optional_currencies=(Currency.named(optional),)), datasets.bronze(spark, data_dir)
+    warehouse = replace(_warehouse_with_silver(spark, data_dir), feed=feed, logs_changes=True)
+    run_no = (F.col("version") - warehouse.silver.manifest.current().number).cast("int").alias("run_no")
+    for landed in (*(bronze.where(F.col("_ingested_at") < at) for at in earlier_runs), bronze):
+        silver.run_silver(warehouse, landed)
+    received = warehouse.table("audit", "received_changes")
+    drain(warehouse.silver_changes.stream(), warehouse.checkpoint("audit", "received_changes"), received.append)
+    return received.read().select(run_no, "*").drop("version")
+
+
+def silver_erase_asset(spark: SparkSession, data_dir: str, asset: str = "brulumrild-token") -> DataFrame:
+    """The rows that silver and gold have left after an asset was erased from both."""
+    warehouse = _warehouse_with_silver(spark, data_dir)
+    gold.run_gold(warehouse)
+    erase_asset(warehouse, asset)
+
+    def remaining(layer: str, rows: DataFrame, key: str, price: str, *further: str) -> DataFrame:
+        named = [F.lit(layer).alias("layer"), F.col(key).alias("row_key")]
+        return rows.select(*named, "asset", "currency", "trade_date", F.col(price).alias("price"), *further)
+
+    ticks = remaining("silver", gold.with_trade_date(warehouse.silver.read()), "primary_key", "price")
+    facts = remaining("gold", warehouse.gold.read(), "daily_summary_pk", "daily_close", "tick_count")
+    return ticks.unionByName(facts, allowMissingColumns=True)
 
 
 def silver_add_currency(spark: SparkSession, data_dir: str, code: str = "EUR") -> DataFrame:
@@ -120,15 +165,44 @@ def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_build(spark: SparkSession, data_dir: str, as_of: datetime = BUILD_TIME) -> DataFrame:
     """The stages of two builds: one that keeps all rows and one that screens them."""
-    root, bronze = Warehouse.temporary(spark).root, datasets.bronze(spark, data_dir)
+    bronze = datasets.bronze(spark, data_dir)
 
     def stages(build: str) -> DataFrame:
-        result = run_build(Warehouse(spark, f"{root}/{build}"), as_of, bronze, screened=build == "screened")
+        result = run_build(Warehouse.temporary(spark), as_of, bronze, screened=build == "screened")
         return result.to_frame(spark).select(F.lit(build).alias("build"), "*")
 
     return reduce(DataFrame.union, side_by_side(spark, stages, ["raw", "screened"]))
 
 
+def check_file_build(spark: SparkSession, data_dir: str, as_of: datetime = LATE_BUILD_TIME) -> DataFrame:
+    """The finding of every check in two builds that differ only in their check file."""
+    bronze, tables = datasets.bronze(spark, data_dir), {"listed_assets": datasets.listed_assets(spark, data_dir)}
+    files = {"standard": config.STANDARD_CHECKS, "edited": config.LENIENT_CHECKS}
+
+    def findings(name: str) -> DataFrame:
+        result = run_build(Warehouse.temporary(spark), as_of, bronze, check_file=files[name], tables=tables)
+        return result.findings_frame(spark).select(F.lit(name).alias("check_file"), "*")
+
+    found = reduce(DataFrame.union, side_by_side(spark, findings, list(files)))
+    return found.withColumn("failures", F.when(F.col("layer") != "bronze", F.col("failures")))
+
+
+def catalog_publish(spark: SparkSession, data_dir: str, first_run: datetime = EARLIER_SILVER_RUNS[-1]) -> DataFrame:
+    """What another session finds under the layers' catalog names after each of two runs."""
+    warehouse, reader = replace(Warehouse.temporary(spark), catalog_prefix="scratch_"), spark.newSession()
+    report, arrival = warehouse.table("audit", "published"), (F.col("_ingested_at") >= first_run).cast("int")
+    for run_no, stream in enumerate(replay(datasets.bronze(spark, data_dir), arrival, even_if_empty=(0, 1)), start=1):
+        warehouse.bronze.land(stream)
+        silver.run_silver(warehouse)
+        gold.run_gold(warehouse)
+        described = [
+            describe_by_name(reader, warehouse.catalog_name(layer)).select(F.lit(layer).alias("layer"), "*")
+            for layer in ("bronze", "silver", "gold")
+        ]
+        report.append(reduce(DataFrame.union, described).select(F.lit(run_no).alias("run_no"), "*"))
+    return report.read()
+
+
 def topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after carrying the topic through bronze and silver in one run."""
     warehouse = Warehouse.temporary(spark)
@@ -156,10 +230,10 @@ def nightly_schedule_replay(
 
 def environment_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every layer after building dev, test and prd from one feed."""
-    root = Warehouse.temporary(spark).root
+    shared = Warehouse.temporary(spark)
 
     def build(environment: str) -> DataFrame:
-        warehouse = Warehouse(spark, root, environment)
+        warehouse = replace(shared, environment=environment)
         environments.build_environment(warehouse, datasets.bronze_source(data_dir).open(spark))
         return environments.layer_sizes(warehouse)
 

@@ -6,25 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstrata.functions.keys import surrogate_key
-from tickstrata.operators.matching import Lookup, with_keys
+from tickstrata.operators.matching import Lookup
 from tickstrata.plans.gold import FACT_COLUMNS, GOLD_KEY, GROUP, MEASURES, stamped, summarise, with_trade_date
-from tickstrata.plans.silver import SILVER_KEY, flatten, new_deliveries
+from tickstrata.plans.silver import run_silver
 from tickstrata.sources.days import days_in
-from tickstrata.sources.scratch import materialize
+from tickstrata.sources.manifest import Version
+from tickstrata.sources.table import Change, Observer, Table
 from tickstrata.sources.warehouse import Warehouse
 
 
+class _TouchedGroups(Observer):
+    """Notes the gold groups of the rows that are about to enter or leave silver."""
+
+    def __init__(self, pending: Table) -> None:
+        self._pending = pending
+
+    def before_commit(self, base: Version, change: Change) -> None:
+        rows = change.added if change.removed is None else change.added.unionByName(change.removed)
+        self._pending.append(with_trade_date(rows).select(*GROUP).distinct())
+
+
 def merge_and_repair(warehouse: Warehouse, bronze: DataFrame | None = None) -> DataFrame:
     """Merge new deliveries into an existing silver table, repair gold, and return the changes to gold.
 
     A group is touched if a merged row belongs to it or a replaced row did. Touched groups are noted
     before silver changes and forgotten only after gold has, so a run may stop at any point.
     """
-    silver, pending = warehouse.silver, warehouse.table("audit", "groups_to_repair")
-    incoming = materialize(flatten(new_deliveries(warehouse, bronze), warehouse.feed))
-    replaced = with_keys(silver.read(), incoming, SILVER_KEY)
-    pending.append(with_trade_date(incoming.unionByName(replaced)).select(*GROUP).distinct())
-    silver.upsert(incoming, SILVER_KEY)
+    pending = warehouse.table("audit", "groups_to_repair")
+    run_silver(warehouse, bronze, observers=[_TouchedGroups(pending)])
     changes = repair_gold(warehouse, pending.read())
     pending.clear()
     return changes

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import astuple, replace
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +13,11 @@ from tickstrata.feed import DEFAULT_FEED, Currency, Feed
 from tickstrata.functions.clock import utc_date, wall_clock
 from tickstrata.operators.checks import Check, passing_rows
 from tickstrata.operators.dedup import keep_latest
-from tickstrata.plans.messages import by_currency, mark_listed, parse_messages
-from tickstrata.sources.days import days_since
-from tickstrata.sources.scratch import materialize
-from tickstrata.sources.table import Table
-from tickstrata.sources.warehouse import Warehouse
-
-SILVER_KEY = ["primary_key"]
+from tickstrata.plans.messages import by_currency, parse_messages
+from tickstrata.sources.literal import literal_table
+from tickstrata.sources.scratch import materialize, scratch_scope
+from tickstrata.sources.table import Observer, Table
+from tickstrata.sources.warehouse import SILVER_KEY, Warehouse
 
 
 def flatten(bronze: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
@@ -26,10 +25,11 @@ def flatten(bronze: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
 
     Payloads are parsed before the shuffle by id, which therefore moves a few numbers instead of raw text.
     """
-    return _silver_rows(parse_messages(bronze, feed.measure_fields), feed)
+    return silver_rows(parse_messages(bronze, feed.measure_fields), feed)
 
 
-def _silver_rows(messages: DataFrame, feed: Feed, *further: str) -> DataFrame:
+def silver_rows(messages: DataFrame, feed: Feed, *further: str) -> DataFrame:
+    """Silver's columns and ``further`` ones for the latest of each id among parsed deliveries."""
     return by_currency(keep_latest(messages, ["message_id"], ["_ingested_at"]), feed).select(
         F.concat("message_id", "currency").alias("primary_key"),
         "message_id",
@@ -43,66 +43,82 @@ def _silver_rows(messages: DataFrame, feed: Feed, *further: str) -> DataFrame:
     )
 
 
-def new_deliveries(warehouse: Warehouse, bronze: DataFrame | None = None) -> DataFrame:
-    """The deliveries that landed after silver's high-water mark; all of them if silver is missing or empty.
+def new_deliveries(warehouse: Warehouse, bronze: DataFrame | None = None, before: datetime | None = None) -> DataFrame:
+    """The deliveries that landed after silver's high-water mark; all of them if silver is missing or empty."""
+    return _landed_between(warehouse, bronze, warehouse.silver.greatest("_ingested_at_utc"), before)
+
+
+def _landed_between(
+    warehouse: Warehouse, bronze: DataFrame | None, after: datetime | None, before: datetime | None
+) -> DataFrame:
+    """Rows of ``bronze``, or else of the warehouse's own, of which only the days in question are opened."""
+    start, end, time = F.lit(after).cast("timestamp"), F.lit(before).cast("timestamp"), F.col("_ingested_at")
+
+    def days(day: Column) -> Column:
+        return (start.isNull() | (day >= utc_date(start))) & (end.isNull() | (day <= utc_date(end)))
 
-    ``bronze`` defaults to the warehouse's own, of which only the days from the mark on are opened.
+    landed = warehouse.bronze.read(days) if bronze is None else bronze
+    return landed.where((start.isNull() | (time > start)) & (end.isNull() | (time < end)))
+
+
+def in_all_currencies(warehouse: Warehouse) -> tuple[Feed, Column | None]:
+    """The feed with its optional and added currencies among the ordinary ones, and which rows are then ``unquoted``.
+
+    An unquoted row is not stored, and removes the row that it would replace. There is no such condition
+    while no currency is optional.
     """
-    newest = warehouse.silver.greatest(F.unix_micros("_ingested_at_utc"))
-    if newest is None:
-        return warehouse.bronze.read() if bronze is None else bronze
-    mark = F.timestamp_micros(F.lit(newest))
-    landed = warehouse.bronze.read(days_since(utc_date(mark))) if bronze is None else bronze
-    return landed.where(F.col("_ingested_at") > mark)
+    feed, added = warehouse.feed, _added_currencies(warehouse)
+    stored = [Currency(*row) for row in added.read().orderBy("code").collect()] if added.exists() else []
+    optional = {it.code: it for it in (*stored, *feed.optional_currencies) if it.code not in feed.currency_codes}
+    unquoted = F.col("currency").isin(*optional) & F.isnull("price") if optional else None
+    return replace(feed, currencies=(*feed.currencies, *optional.values())), unquoted
 
 
 def run_silver(
-    warehouse: Warehouse, bronze: DataFrame | None = None, *, full_refresh: bool = False, screen: Sequence[Check] = ()
+    warehouse: Warehouse,
+    bronze: DataFrame | None = None,
+    *,
+    before: datetime | None = None,
+    full_refresh: bool = False,
+    screen: Sequence[Check] = (),
+    observers: Sequence[Observer] = (),
 ) -> Table:
     """Merge new deliveries into silver, or rebuild it from all of them.
 
-    ``bronze`` defaults to the warehouse's own. Rows that fail a check in ``screen`` are left out.
+    ``bronze`` defaults to the warehouse's own, and only what landed ``before`` a given time is seen. Rows that
+    fail a check in ``screen`` are left out. ``observers`` are told of the change beside the warehouse's own.
     """
     silver = warehouse.silver
+    silver.observers += observers
     if full_refresh:
-        deliveries = warehouse.bronze.read() if bronze is None else bronze
-        silver.replace(passing_rows(flatten(deliveries, warehouse.feed), screen))
+        deliveries = _landed_between(warehouse, bronze, None, before)
+    else:
+        deliveries = new_deliveries(warehouse, bronze, before)
+    feed, unquoted = in_all_currencies(warehouse)
+    rows = flatten(deliveries, feed)
+    if full_refresh or not silver.exists():
+        silver.replace(passing_rows(rows if unquoted is None else rows.where(~unquoted), screen))
+    elif unquoted is None:
+        silver.upsert(passing_rows(rows, screen), SILVER_KEY)
     else:
-        silver.upsert(passing_rows(flatten(new_deliveries(warehouse, bronze), warehouse.feed), screen), SILVER_KEY)
+        with scratch_scope():
+            rows = materialize(rows)
+            silver.upsert(passing_rows(rows.where(~unquoted), screen), SILVER_KEY, deletes=rows.where(unquoted))
     return silver
 
 
 def add_currency(warehouse: Warehouse, bronze: DataFrame, currency: Currency) -> Table:
-    """Give silver a row in ``currency`` for every message, however old, whose latest delivery has that price."""
+    """Give silver a row in ``currency`` for every message, however old, whose latest delivery has that price.
+
+    The currency is noted as an optional one first, so that all later runs keep its rows current.
+    """
+    noted = literal_table(warehouse.spark, [astuple(currency)], "code string, price_field string, volume_field string")
+    _added_currencies(warehouse).upsert(noted, ["code"])
     rows = flatten(bronze, replace(warehouse.feed, currencies=(currency,))).where(F.isnotnull("price"))
     silver = warehouse.silver
     silver.upsert(rows, SILVER_KEY)
     return silver
 
 
-def judge_rows(bronze: DataFrame, listed_assets: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
-    """Silver rows with the first ``reason`` to quarantine them, if any, and flawed messages' ``raw_payload``."""
-
-    def bad_price(price: Column) -> Column:
-        return price.isNull() | ~price.between(0, feed.max_price)
-
-    message_reason = (
-        F.when(~F.col("is_json"), "bad_json")
-        .when(~F.col("has_data"), "no_data")
-        .when(~F.col("listed"), "bad_asset")
-        .when(F.isnull("source_timestamp"), "bad_time")
-    )
-    flawed = message_reason.isNotNull() | F.exists(F.array(*feed.price_fields), bad_price)
-    messages = mark_listed(parse_messages(bronze, feed.measure_fields), listed_assets).withColumns(
-        {"reason": message_reason, "raw_payload": F.when(flawed, F.col("raw_payload"))}
-    )
-    rows = _silver_rows(messages, feed, "reason", "raw_payload")
-    return rows.withColumn("reason", F.coalesce("reason", F.when(bad_price(F.col("price")), "bad_price")))
-
-
-def run_silver_with_quarantine(warehouse: Warehouse, bronze: DataFrame, listed_assets: DataFrame) -> DataFrame:
-    """Rebuild silver from the clean rows and ``silver.quarantine`` from the others; return the quarantine."""
-    judged = materialize(judge_rows(bronze, listed_assets, warehouse.feed))
-    warehouse.silver.replace(judged.where(F.isnull("reason")).drop("reason", "raw_payload"))
-    held = judged.where(F.isnotnull("reason")).select("primary_key", "message_id", "currency", "reason", "raw_payload")
-    return warehouse.store("silver", "quarantine", held)
+def _added_currencies(warehouse: Warehouse) -> Table:
+    return warehouse.table("silver", "added_currencies")

@@ -8,6 +8,8 @@ from tickstrata.sources.sql import (
     VALID_ENTRIES,
     entry_number,
     flattened,
+    json_number,
+    json_string,
     latest_deliveries,
     parsed,
     quotes,
@@ -36,18 +38,77 @@ SILVER_INCREMENTAL_MERGE = f"""
 WITH incoming AS {flattened(_PAST_MARK)} SELECT * FROM {upserted("price_ticks", "incoming", "primary_key")}
 """
 
-SILVER_QUARANTINE = f"""
-SELECT message_id || currency AS primary_key, message_id, currency,
-       CASE WHEN doc IS NULL THEN 'bad_json'
+_REASON = """CASE WHEN doc IS NULL THEN 'bad_json'
             WHEN json_type(doc, '$.data') IS DISTINCT FROM 'OBJECT' THEN 'no_data'
             WHEN asset IS NULL OR asset NOT IN (SELECT asset FROM listed_assets) THEN 'bad_asset'
             WHEN quote_time IS NULL THEN 'bad_time'
-            WHEN price IS NULL OR price NOT BETWEEN 0 AND 500000 THEN 'bad_price' END AS reason,
-       raw_payload
+            WHEN price IS NULL OR price NOT BETWEEN 0 AND 500000 THEN 'bad_price' END"""
+
+SILVER_QUARANTINE = f"""
+SELECT message_id || currency AS primary_key, message_id, currency, {_REASON} AS reason, raw_payload
 FROM {quotes(latest_deliveries("bronze_messages"))}
 WHERE reason IS NOT NULL
 """
 
+QUARANTINE_REPLAY = f"""
+WITH held AS (
+    SELECT *, {_REASON} AS old_reason, {json_number("data.source_timestamp")} AS given,
+           trunc(CASE WHEN given > 4102444800 THEN given / 1000 ELSE given END) AS whole_seconds,
+           CASE currency WHEN 'AUD' THEN {json_string("data.price_aud")}
+                ELSE {json_string("data.price_usd")} END AS text
+    FROM {quotes(latest_deliveries("bronze_messages"))} WHERE old_reason IS NOT NULL),
+repaired AS (
+    SELECT * REPLACE (
+        lower(trim(asset, ' ')) AS asset,
+        CASE WHEN whole_seconds BETWEEN 0 AND 4102444800 THEN to_timestamp(whole_seconds) END AS quote_time,
+        CASE WHEN regexp_full_match(text, '-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][-+]?[0-9]+)?') THEN text::DOUBLE
+             ELSE price END AS price)
+    FROM held),
+judged AS (SELECT message_id || currency AS primary_key, {_REASON} AS new_reason, * FROM repaired)
+SELECT primary_key, old_reason, new_reason, moved.* EXCLUDE (primary_key)
+FROM judged LEFT JOIN (
+    SELECT primary_key, _ingested_at AS _ingested_at_utc, asset,
+           quote_time AT TIME ZONE 'Australia/Melbourne' AS event_time_aest, currency, price, volume
+    FROM judged WHERE new_reason IS NULL) moved USING (primary_key)
+"""
+
+
+def _logged_run(number: int, before: str) -> str:
+    old, new = f"silver_{number - 1}", f"silver_{number}"
+    seen = f"""(
+        SELECT * FROM bronze_messages WHERE _ingested_at < TIMESTAMPTZ '{before}'
+        AND coalesce(_ingested_at > (SELECT max(_ingested_at_utc) FROM {old}), true))"""
+
+    def entries(rows: str, others: str, matched: str, unmatched: str) -> str:
+        return f"""
+        SELECT {number} AS run_no, CASE WHEN primary_key IN (SELECT primary_key FROM {others}) THEN '{matched}'
+                                        ELSE '{unmatched}' END AS change_type, *
+        FROM (FROM {rows} EXCEPT FROM {others})"""
+
+    return f"""
+    incoming_{number} AS MATERIALIZED {flattened(seen, ("AUD", "USD", "EUR"))},
+    {new} AS MATERIALIZED (
+        FROM incoming_{number} WHERE currency <> 'EUR' OR price IS NOT NULL
+        UNION ALL FROM {old} ANTI JOIN incoming_{number} USING (primary_key)),
+    log_{number} AS ({entries(new, old, "update_after", "insert")}
+                     UNION ALL {entries(old, new, "update_before", "delete")})"""
+
+
+SILVER_CHANGE_LOG = f"""
+WITH silver_0 AS (FROM price_ticks),
+{_logged_run(1, "2026-03-25 00:00:00+00")}, {_logged_run(2, "2026-04-05 00:00:00+00")}, {_logged_run(3, "infinity")}
+FROM log_1 UNION ALL FROM log_2 UNION ALL FROM log_3
+"""
+
+SILVER_ERASE_ASSET = f"""
+WITH remaining AS (FROM price_ticks WHERE asset IS DISTINCT FROM 'brulumrild-token')
+SELECT 'silver' AS layer, primary_key AS row_key, asset, currency, event_time_aest::DATE AS trade_date, price,
+       NULL::BIGINT AS tick_count
+FROM remaining
+UNION ALL
+SELECT 'gold', daily_summary_pk, asset, currency, trade_date, daily_close, tick_count FROM {summarised("remaining")}
+"""
+
 SILVER_ADD_CURRENCY = f"""
 SELECT * FROM {flattened("bronze_messages", ("AUD", "USD", "EUR"))} WHERE currency <> 'EUR' OR price IS NOT NULL
 """
@@ -166,6 +227,34 @@ SELECT * FROM {_build_stages("raw", "false")}
 UNION ALL SELECT * FROM {_build_stages("screened", " OR ".join(_SILVER_FAILURES.values()))}
 """
 
+_LISTED = {"asset_accepted": "asset IS NOT NULL AND asset NOT IN (SELECT asset FROM listed_assets)"}
+
+
+def _findings(check_file: str, hours: tuple[int, int, int], severity: str, changed: dict, added: dict) -> str:
+    recency, warn, fail = (f"max(_ingested_at) < TIMESTAMPTZ '2026-04-07 14:00:00+00' - to_hours({n})" for n in hours)
+    silver_checks = _checked("silver", "primary_key_unique", "primary_key", _SILVER_FAILURES | changed)
+    gold_checks = _checked("gold", "key_unique", "daily_summary_pk", _GOLD_FAILURES | changed | added)
+    status = f"CASE WHEN failures = 0 OR list_contains({list(added)}, check_name) THEN status ELSE '{severity}' END"
+    return f"""(
+    WITH silver AS {flattened("bronze_messages")}, gold AS {summarised("silver")},
+    findings (place, layer, check_name, failures, status) AS (
+        SELECT 1, 'bronze', 'recency', NULL, CASE WHEN {recency} THEN 'fail' ELSE 'pass' END FROM bronze_messages
+        UNION ALL SELECT 1, 'bronze', 'freshness', NULL,
+            CASE WHEN count(*) = 0 OR {fail} THEN 'fail' WHEN {warn} THEN 'warn' ELSE 'pass' END FROM bronze_messages
+        UNION ALL SELECT 2, 'silver', check_name, failures, {status} FROM {silver_checks}
+        UNION ALL SELECT 3, 'gold', check_name, failures, {status} FROM {gold_checks})
+    SELECT '{check_file}' AS check_file, layer, check_name, CASE WHEN NOT skipped THEN failures END AS failures,
+           CASE WHEN skipped THEN 'skipped' ELSE status END AS status
+    FROM (SELECT *, place > ANY (SELECT place FROM findings WHERE status = 'fail') AS skipped FROM findings))"""
+
+
+CHECK_FILE_BUILD = " UNION ALL ".join(
+    [
+        _findings("standard", (1, 12, 24), "fail", {}, {}),
+        _findings("edited", (16, 18, 36), "warn", _LISTED, {"range_plausible": "daily_high > 2 * daily_low"}),
+    ]
+)
+
 TOPIC_TO_GOLD = f"SELECT * FROM {summarised(flattened(f'(SELECT *, now() AS _ingested_at FROM {DECODED_TOPIC})'))}"
 
 # 02:00 in Melbourne on five nights across the end of daylight saving.

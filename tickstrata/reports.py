@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 
 from tickstrata.analytics import averages, candles, comovement, history, prices, returns
 from tickstrata.analytics.ticks import base_ticks, usable_ticks
-from tickstrata.functions.clock import local_date
 from tickstrata.models.factors import explain_by_factors
 from tickstrata.models.forecasts import classify_directions, forecast_ranges
 from tickstrata.models.tick_scores import score_ticks
 from tickstrata.models.tiers import sort_into_tiers
-from tickstrata.models.volatility import forecast_risk
+from tickstrata.models.volatility import backtest, forecast_risk
 from tickstrata.monitoring import freshness, payloads, quotes, reconciliation, transit, volumes
 from tickstrata.sources.warehouse import Warehouse
 
@@ -31,7 +31,8 @@ def _base_ticks(house: Warehouse) -> DataFrame:
 
 
 def _cut_off(house: Warehouse) -> date:
-    return (house.silver.greatest(local_date("_ingested_at_utc", house.feed.zone)) or date.today()) - HELD_OUT
+    newest = house.silver.greatest("_ingested_at_utc") or datetime.now(UTC)
+    return newest.astimezone(ZoneInfo(house.feed.zone)).date() - HELD_OUT
 
 
 REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
@@ -75,6 +76,7 @@ REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "market_factors": lambda house: explain_by_factors(house, _base_ticks(house)),
     "bad_tick_scores": lambda house: score_ticks(house, house.silver.read()),
     "volatility_models": lambda house: forecast_risk(house, _ticks(house)),
+    "volatility_backtest": lambda house: backtest(_ticks(house)),
 }
 
 

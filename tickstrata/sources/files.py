@@ -6,6 +6,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Where new output waits until it is complete, and old output until the retention policy expires it.
+STAGED, REPLACED = "staged", "replaced"
+
+
+def staging_name() -> str:
+    """A name under ``STAGED`` that no write has used."""
+    return f"{STAGED}/{uuid.uuid4().hex}"
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
@@ -50,6 +58,15 @@ class Folder:
         if not self._fs.rename(self._at(name), self._at(new_name)):
             raise OSError(f"cannot move {name} to {new_name} in {self.path}")
 
+    def swap_in(self, staged: str, name: str) -> None:
+        """Put the entry ``staged`` in the place of ``name``. What was there is kept under ``REPLACED``."""
+        if self.exists(name):
+            retired = f"{REPLACED}/{uuid.uuid4().hex}/{name}"
+            self.make(retired.rpartition("/")[0])
+            self.move(name, retired)
+        self.make(name.rpartition("/")[0])
+        self.move(staged, name)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._at(name))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +15,12 @@ DEFAULT_ARRIVALS = 3
 _ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 
-def replay(rows: DataFrame, arrival: Column) -> Iterator[DataFrame]:
+def replay(rows: DataFrame, arrival: Column, even_if_empty: Sequence[int] = ()) -> Iterator[DataFrame]:
     """Deliver all of ``rows`` to a stream in instalments, by ascending integer ``arrival``.
 
-    Yields the stream after each instalment, at least once. The caller drains it each time, so the job
-    stops and resumes from its checkpoint between instalments, as it would on a schedule.
+    Yields the stream after each instalment that has rows or is among ``even_if_empty``, and at least once.
+    The caller drains it each time, so the job stops and resumes from its checkpoint between instalments,
+    as it would on a schedule.
     """
     folder = scratch_folder(rows.sparkSession)
     writer = spread(rows).withColumn("arrival", arrival).write.option("parquet.block.size", _ROW_GROUP_BYTES)
@@ -27,11 +28,10 @@ def replay(rows: DataFrame, arrival: Column) -> Iterator[DataFrame]:
     folder.make("inbox")
     reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
     stream = reader.parquet(f"{folder.path}/inbox")
-    numbers = sorted(int(name.removeprefix("arrival=")) for name in folder.names("waiting"))
-    if not numbers:
-        yield stream
-    for number in numbers:
-        folder.move(f"waiting/arrival={number}", f"inbox/{number}")
+    filled = {int(name.removeprefix("arrival=")) for name in folder.names("waiting")}
+    for number in sorted(filled.union(even_if_empty)) or [0]:
+        if number in filled:
+            folder.move(f"waiting/arrival={number}", f"inbox/{number}")
         yield stream
 
 

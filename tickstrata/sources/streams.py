@@ -5,17 +5,22 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from datetime import UTC, date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from tickstrata import tuning
+from tickstrata.functions.clock import utc_date
 from tickstrata.sources import schemas
-from tickstrata.sources.days import Days
+from tickstrata.sources.days import Days, days_between
 from tickstrata.sources.files import Folder
 from tickstrata.sources.literal import literal_table
 from tickstrata.sources.manifest import Step
 from tickstrata.sources.scratch import scratch_scope
+from tickstrata.sources.views import CatalogView
 
 _PARTITION = "ingest_date"
 
@@ -35,8 +40,10 @@ class StreamSource:
     columns: Mapping[str, str] = field(default_factory=dict)
 
     def open(self, spark: SparkSession) -> DataFrame:
-        """The source as a streaming DataFrame."""
+        """The source as a streaming DataFrame. Files come in bounded batches, unless the options set a bound."""
         reader = spark.readStream.format(self.format).options(**self.options)
+        if self.path and not any(name.lower().endswith("pertrigger") for name in self.options):
+            reader = reader.option("maxBytesPerTrigger", tuning.batch_bytes(spark))
         stream = (reader.schema(self.schema) if self.schema else reader).load(self.path)
         return stream.selectExpr(*[f"{value} AS {name}" for name, value in self.columns.items()] or "*")
 
@@ -69,14 +76,15 @@ def drain(
 class LandingTable:
     """An append-only table behind Spark's file sink, whose log makes each batch appear whole and once.
 
-    It has one folder per ``day``, so that a read of the latest days opens no older file.
+    It has one folder per UTC date of the column ``time``, so that a read of the latest days opens no older file.
     """
 
     spark: SparkSession
     location: str
     checkpoint: str
     schema: str
-    day: Column
+    time: str
+    view: CatalogView | None = None
 
     def exists(self) -> bool:
         """Whether a stream has been started on the table."""
@@ -84,8 +92,15 @@ class LandingTable:
 
     def land(self, stream: DataFrame) -> None:
         """Append all that the stream has to offer since the checkpoint, then stop."""
-        writer = stream.withColumn(_PARTITION, self.day).writeStream.partitionBy(_PARTITION)
+        writer = stream.withColumn(_PARTITION, utc_date(self.time)).writeStream.partitionBy(_PARTITION)
         _run_until_drained(writer.format("parquet").outputMode("append").option("path", self.location), self.checkpoint)
+        self.publish()
+
+    def publish(self) -> None:
+        """Create or renew the table's view, if it is to have one. Readers of the view follow the sink's log too."""
+        if self.view is not None:
+            locations = [] if self.read().isEmpty() else [Folder(self.spark, self.location).uri]
+            self.view.publish(locations, StructType.fromDDL(self.schema))
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows of all finished batches, or those of some days; none before the first batch."""
@@ -94,6 +109,17 @@ class LandingTable:
         rows = self.spark.read.schema(f"{self.schema}, {_PARTITION} date").parquet(self.location)
         return (rows if days is None else rows.where(days(F.col(_PARTITION)))).drop(_PARTITION)
 
+    def last_day(self, until: datetime | None = None) -> DataFrame:
+        """The rows of the newest day that has any, or any by the time ``until``."""
+        for name in reversed(Folder(self.spark, self.location).names()):
+            day = date.fromisoformat(name.removeprefix(f"{_PARTITION}="))
+            if until is None or day <= until.astimezone(UTC).date():
+                rows = self.read(days_between(day, day))
+                rows = rows if until is None else rows.where(F.col(self.time) <= until)
+                if not rows.isEmpty():
+                    return rows
+        return literal_table(self.spark, [], self.schema)
+
     def stream(self) -> DataFrame:
         """The table as a stream for the next layer."""
         return StreamSource(self.location, f"{self.schema}, {_PARTITION} date").open(self.spark).drop(_PARTITION)

@@ -1,12 +1,14 @@
 """Parquet tables that can be upserted, which plain Spark cannot do with ``MERGE INTO``.
 
 A change is an ordinary Spark job: a semi-join finds the files that hold an affected row, only these
-are rewritten, and the manifest switches to the result. What is written follows the change, not the table.
+are rewritten, and the manifest switches to the result. What is shuffled and written follows the change,
+not the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickstrata import tuning
-from tickstrata.operators.matching import row_bytes, with_keys, without_keys
-from tickstrata.sources.days import Days
+from tickstrata.operators.matching import Batch, row_bytes, with_keys, without_keys
+from tickstrata.sources.days import Days, days_in
 from tickstrata.sources.manifest import Manifest, Step, Version
 from tickstrata.sources.scratch import materialize, scratch_scope
 
@@ -23,6 +25,24 @@ _DAY = "_day"
 _FILE = "_file"
 
 
+class Change(NamedTuple):
+    """A table's next ``paths``, and the rows that leave and enter it with them. ``None`` stands for no rows."""
+
+    paths: Sequence[str]
+    removed: DataFrame | None = None
+    added: DataFrame | None = None
+
+
+class Observer:
+    """Something that is kept in step with a table."""
+
+    def before_commit(self, base: Version, change: Change) -> None:
+        """The files of a change to ``base`` are written. The commit may still fail."""
+
+    def after_commit(self, table: Table) -> None:
+        """The table has a new version."""
+
+
 class Table:
     """A stored table. Every change is atomic, and one that names a ``step`` is applied at most once.
 
@@ -30,10 +50,13 @@ class Table:
     it is stored with the rows, so that a read of some ``days`` skips other row groups by their statistics.
     """
 
-    def __init__(self, spark: SparkSession, location: str, day: Column | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, day: Column | None = None, observers: Sequence[Observer] = ()
+    ) -> None:
         self.spark = spark
         self.location = location
         self.day = day
+        self.observers = list(observers)
         self.manifest = Manifest(spark, location)
 
     def exists(self) -> bool:
@@ -56,35 +79,56 @@ class Table:
         version = self.manifest.current()
         return self._scan(version, version.paths[-1:])
 
-    def greatest(self, value: Column) -> object | None:
-        """The greatest value over the stored rows; ``None`` if the table is missing or has none."""
-        return self.read().agg(F.max(value)).collect()[0][0] if self.exists() else None
+    def greatest(self, column: str) -> object | None:
+        """The greatest stored value; ``None`` if the table is missing or has none.
+
+        It is sought among the rows written last. Statistics then skip all older row groups without a greater one.
+        """
+
+        def greatest_of(rows: DataFrame) -> object | None:
+            return rows.agg(F.max(column)).toArrow()[0][0].as_py()
+
+        version = self.manifest.current()
+        recent = greatest_of(self._scan(version, version.paths[-1:])) if version.paths else None
+        if len(version.paths) < 2:
+            return recent
+        older = self._scan(version, version.paths[:-1])
+        greater = greatest_of(older if recent is None else older.where(F.col(column) > recent))
+        return recent if greater is None else greater
 
     def adopt(self, stored: DataFrame) -> None:
-        """Make the table a copy of ``stored``, a plain read of Parquet files, without moving any data.
+        """Start the table as a copy of ``stored``, a plain read of Parquet files, without moving any data.
 
         The files are only ever read: a change writes new files of the table's own in their place.
         """
-        files = sorted(map(unquote, stored.inputFiles()))
-        self.manifest.publish(self.manifest.current(), files, stored.schema.jsonValue())
+        self._commit(self.manifest.current(), Change(sorted(map(unquote, stored.inputFiles()))), stored.schema)
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> None:
         """Create the table, or replace all it held."""
         base = self.manifest.current()
-        if not base.includes(step):
-            self.manifest.publish(base, [self._write(rows)], rows.schema.jsonValue(), step)
+        if base.includes(step):
+            self._notify()
+        else:
+            path, added = self._write(rows)
+            removed = self._scan(base, base.paths) if base.paths and self.observers else None
+            self._commit(base, Change([path], removed, added), rows.schema, step)
 
     def compact(self) -> None:
         """Rewrite the table into well-sized files of its own, after many small changes or an adoption."""
-        self.replace(self.read())
+        self._commit(self.manifest.current(), Change([self._write(self.read()).path]))
 
     def clear(self) -> None:
         """Empty the table and keep its schema."""
-        self.manifest.publish(self.manifest.current(), [])
+        self.replace(self.read().limit(0))
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Add rows. Like all changes below, this creates the table if need be."""
-        self._change(rows, step, lambda base: [*base.paths, self._write(rows)])
+        """Add rows. Like all changes below that bring rows, this creates the table if need be."""
+
+        def change(base: Version) -> Change:
+            path, added = self._write(rows)
+            return Change([*base.paths, path], added=added)
+
+        self._change(rows, step, change)
 
     def upsert(
         self,
@@ -97,30 +141,36 @@ class Table:
     ) -> None:
         """Replace stored rows that match on ``key``, insert the others and remove the keys in ``deletes``.
 
-        Two incoming rows for one stored key are an error. Pass ``days`` when no match can lie outside them.
+        Two incoming rows for one key are an error. Pass ``days`` when no match can lie outside them.
         """
 
-        def change(base: Version) -> list[str]:
-            added = self._write(rows)
-            keys = _unique_keys(self._scan(base, [added]), key)
-            if deletes is not None:
-                keys = keys.unionByName(deletes.select(*key))
-            matches = materialize(with_keys(self._located(base, base.paths, days), keys, key).select(*key, _FILE))
-            return [*self._remove(base, matches, key), added]
+        def change(base: Version) -> Change:
+            path, added = self._write(rows)
+            keys = added.select(*key) if deletes is None else added.select(*key).union(deletes.select(*key))
+            matches = Batch(keys, key).unique().find_in(self._located(base, base.paths, days).select(*key, _FILE))
+            paths, removed = self._remove(base, materialize(matches), key)
+            return Change([*paths, path], removed, added)
 
         self._change(rows, step, change)
 
-    def upsert_newer(self, rows: DataFrame, key: Sequence[str], time: str) -> None:
-        """Upsert the rows that are new or whose ``time`` is later than the stored one; order does not matter."""
+    def upsert_newer(self, rows: DataFrame, key: Sequence[str], time: str, gone: Column | None = None) -> None:
+        """Upsert the rows that are new or whose ``time`` is later than the stored one; order does not matter.
+
+        A row for which ``gone`` holds removes an earlier one and is not stored itself.
+        """
+
+        def storable(offered: DataFrame) -> DataFrame:
+            return offered if gone is None else offered.where(~gone)
 
-        def change(base: Version) -> list[str]:
+        def change(base: Version) -> Change:
             staged, is_newer = materialize(rows), F.col("_offered") > F.col(time)
-            offered = staged.select(*key, F.col(time).alias("_offered"))
-            matches = materialize(self._located(base, base.paths).select(*key, time, _FILE).join(offered, list(key)))
-            added = self._write(without_keys(staged, matches.where(~is_newer), key))
-            return [*self._remove(base, matches.where(is_newer), key), added]
+            offered = Batch(staged.select(*key, F.col(time).alias("_offered")), key)
+            matches = materialize(offered.find_in(self._located(base, base.paths).select(*key, time, _FILE), "inner"))
+            path, added = self._write(storable(without_keys(staged, matches.where(~is_newer), key)))
+            paths, removed = self._remove(base, matches.where(is_newer), key)
+            return Change([*paths, path], removed, added)
 
-        self._change(rows, None, change)
+        self._change(storable(rows), None, change)
 
     def fold(
         self,
@@ -131,15 +181,18 @@ class Table:
         days: Days | None = None,
         step: Step | None = None,
     ) -> None:
-        """Merge partial results into the stored ones that match on ``key``.
+        """Merge partial results into the stored ones that match on ``key`` within ``days``, by default their own.
 
         ``combine`` reduces the union of stored and new rows, and leaves rows without a match as they are.
         """
 
-        def change(base: Version) -> list[str]:
+        def change(base: Version) -> Change:
             staged = materialize(rows)
-            kept, affected = self._split(base, _files(with_keys(self._located(base, base.paths, days), staged, key)))
-            return [*kept, self._write(combine(self._scan(base, affected).unionByName(staged)))]
+            reach = days_in(staged, self.day) if days is None and self.day is not None else days
+            kept, affected = self._split(base, _files(with_keys(self._located(base, base.paths, reach), staged, key)))
+            removed = self._scan(base, affected)
+            path, added = self._write(combine(removed.unionByName(staged)))
+            return Change([*kept, path], removed, added)
 
         self._change(rows, step, change)
 
@@ -147,37 +200,59 @@ class Table:
         """Replace all stored rows of ``days`` by those that ``rows`` has for them."""
         chosen = days(self.day)
 
-        def change(base: Version) -> list[str]:
-            kept, affected = self._split(base, _files(self._located(base, base.paths, days)))
-            if affected:
-                kept.append(self._write(self._scan(base, affected).where(~chosen.eqNullSafe(True)), clustered=True))
-            return [*kept, self._write(rows.where(chosen))]
+        def change(base: Version) -> Change:
+            paths, removed = self._remove_where(base, chosen, days)
+            path, added = self._write(rows.where(chosen))
+            return Change([*paths, path], removed, added)
 
         self._change(rows.where(chosen), None, change)
 
-    def _change(self, rows: DataFrame, step: Step | None, new_paths: Callable[[Version], list[str]]) -> None:
+    def delete_where(self, condition: Column) -> None:
+        """Remove the rows for which ``condition`` is true. If there are none, nothing is written."""
+        base = self.manifest.current()
+        paths, removed = self._remove_where(base, condition) if base.paths else ([], None)
+        if removed is None:
+            self._notify()
+        else:
+            self._commit(base, Change(paths, removed))
+
+    def _change(self, rows: DataFrame, step: Step | None, prepare: Callable[[Version], Change]) -> None:
         base = self.manifest.current()
         if not base.number:
             self.replace(rows, step)
-        elif not base.includes(step):
+        elif base.includes(step):
+            self._notify()
+        else:
             stored = StructType.fromJson(base.schema)
             if _column_types(stored) != _column_types(rows.schema):
                 raise ValueError(f"{self.location} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
             with scratch_scope():
-                self.manifest.publish(base, new_paths(base), step=step)
+                self._commit(base, prepare(base), step=step)
+
+    def _commit(
+        self, base: Version, change: Change, schema: StructType | None = None, step: Step | None = None
+    ) -> None:
+        for observer in self.observers:
+            observer.before_commit(base, change)
+        self.manifest.publish(base, change.paths, schema and schema.jsonValue(), step)
+        self._notify()
+
+    def _notify(self) -> None:
+        """Also due when a change is found to be done already: its run may have stopped right after the commit."""
+        for observer in self.observers:
+            observer.after_commit(self)
 
-    def _write(self, rows: DataFrame, clustered: bool = False) -> str:
+    def _write(self, rows: DataFrame, clustered: bool = False) -> _Written:
         """Write a new folder. Rows that still lie as they did in the table's files need no shuffle."""
-        if self.day is not None:
-            rows = rows.withColumn(_DAY, self.day)
+        dated = rows if self.day is None else rows.withColumn(_DAY, self.day)
         if not clustered:
-            rows = rows.hint("rebalance") if self.day is None else _cluster_by_day(rows)
+            dated = dated.hint("rebalance") if self.day is None else _cluster_by_day(dated)
         path = self.manifest.new_path()
-        rows.write.parquet(self.manifest.resolve(path))
-        return path
+        dated.write.parquet(self.manifest.resolve(path))
+        return _Written(path, self.spark.read.schema(rows.schema).parquet(self.manifest.resolve(path)))
 
     def _scan(self, version: Version, paths: Sequence[str]) -> DataFrame:
-        return self._located(version, paths).drop(_FILE)
+        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*map(self.manifest.resolve, paths))
 
     def _located(self, version: Version, paths: Sequence[str], days: Days | None = None) -> DataFrame:
         """The rows under ``paths``, each with the folder and name of its file."""
@@ -197,15 +272,31 @@ class Table:
         affected = {path for path in paths if "/".join(path.split("/")[-2:]) in wanted}
         return [path for path in paths if path not in affected], sorted(affected)
 
-    def _remove(self, base: Version, matches: DataFrame, key: Sequence[str]) -> list[str]:
-        """The paths of ``base`` after rewriting the files of ``matches`` without these rows."""
+    def _remove(self, base: Version, matches: DataFrame, key: Sequence[str]) -> tuple[list[str], DataFrame | None]:
+        """The paths of ``base`` after rewriting the files of ``matches`` without these rows, and the rows."""
         key_bytes = dict(matches.groupBy(_FILE).agg(F.sum(row_bytes(key))).collect())
         kept, affected = self._split(base, key_bytes)
         if not affected:
-            return kept
+            return kept, None
         small = sum(key_bytes.values()) <= tuning.broadcast_bytes(self.spark)
-        survivors = without_keys(self._scan(base, affected), F.broadcast(matches) if small else matches, key)
-        return [*kept, self._write(survivors, clustered=small)]
+        stored, keys = self._scan(base, affected), F.broadcast(matches) if small else matches
+        return [*kept, self._write(without_keys(stored, keys, key), clustered=small).path], with_keys(stored, keys, key)
+
+    def _remove_where(
+        self, base: Version, condition: Column, days: Days | None = None
+    ) -> tuple[list[str], DataFrame | None]:
+        """As :meth:`_remove`, for the rows that meet a condition."""
+        kept, affected = self._split(base, _files(self._located(base, base.paths, days).where(condition)))
+        if not affected:
+            return kept, None
+        stored = self._scan(base, affected)
+        survivors = self._write(stored.where(~condition.eqNullSafe(True)), clustered=True)
+        return [*kept, survivors.path], stored.where(condition)
+
+
+class _Written(NamedTuple):
+    path: str
+    rows: DataFrame
 
 
 def _cluster_by_day(rows: DataFrame) -> DataFrame:
@@ -219,9 +310,3 @@ def _files(located: DataFrame) -> list[str]:
 
 def _column_types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}
-
-
-def _unique_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    complaint = F.concat(F.lit("more than one incoming row for key "), F.to_json(F.struct(*key)))
-    counted = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
-    return counted.where(F.assert_true(F.col("_rows") == 1, complaint).isNull()).select(*key)

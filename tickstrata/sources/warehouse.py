@@ -7,19 +7,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstrata import config
 from tickstrata.feed import DEFAULT_FEED, Feed
-from tickstrata.functions.clock import utc_date
 from tickstrata.sources import schemas
+from tickstrata.sources.change_log import ChangeLog
 from tickstrata.sources.files import Folder
 from tickstrata.sources.scratch import scratch_folder
 from tickstrata.sources.streams import LandingTable
 from tickstrata.sources.table import Table
+from tickstrata.sources.views import CatalogView
 
 ENVIRONMENTS = ("dev", "test", "prd")
 DEFAULT_ENVIRONMENT = "dev"
 DEFAULT_SCHEMA = "default"
 LAYERS = ("bronze", "silver", "gold", "audit", "reports", "models", "sandbox")
 PRICES = "prices"
+SILVER_KEY = ["primary_key"]
 
 
 def schema_name(layer: str | None) -> str:
@@ -29,12 +32,20 @@ def schema_name(layer: str | None) -> str:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """One environment's tables, at ``<root>/<environment>/<layer>/<name>``."""
+    """One environment's tables, at ``<root>/<environment>/<layer>/<name>``.
+
+    Every change to bronze, silver or gold renews that layer's view in Spark's catalog, with the texts of the
+    file ``descriptions``. ``catalog_prefix`` keeps warehouses apart that share a catalog, and ``None``
+    publishes nothing. If it ``logs_changes``, every change to silver is logged.
+    """
 
     spark: SparkSession
     root: str
     environment: str = DEFAULT_ENVIRONMENT
     feed: Feed = DEFAULT_FEED
+    catalog_prefix: str | None = ""
+    descriptions: str = config.DESCRIPTIONS
+    logs_changes: bool = True
 
     def __post_init__(self) -> None:
         if self.environment not in ENVIRONMENTS:
@@ -42,17 +53,25 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the shared scratch space, for a one-off run."""
-        return cls(spark, scratch_folder(spark).path)
+        """An empty warehouse in the shared scratch space, for a one-off run that no tool or stream follows."""
+        return cls(spark, scratch_folder(spark).path, catalog_prefix=None, logs_changes=False)
 
     def table_name(self, layer: str | None, name: str = PRICES) -> str:
         """A table's logical name."""
         return f"{self.environment}.{schema_name(layer)}.{name}"
 
+    def catalog_name(self, layer: str) -> str:
+        """The name of a layer's view. Spark's own catalog has one level of schemas, so they carry the environment."""
+        return f"{self.catalog_prefix or ''}{self.environment}_{schema_name(layer)}.{PRICES}"
+
     def location(self, layer: str | None, name: str = PRICES) -> str:
         """A table's folder."""
         return f"{self.root}/{self.environment}/{schema_name(layer)}/{name}"
 
+    def folder(self, layer: str) -> Folder:
+        """The folder that holds a layer's tables."""
+        return Folder(self.spark, self.location(layer, ""))
+
     def checkpoint(self, layer: str | None, name: str = PRICES) -> str:
         """Saved progress of the stream that writes a table."""
         return f"{self.root}/{self.environment}/checkpoints/{schema_name(layer)}/{name}"
@@ -70,18 +89,38 @@ class Warehouse:
     @property
     def bronze(self) -> LandingTable:
         """Raw deliveries, append-only, in one folder per UTC date of landing."""
-        landed_on = utc_date("_ingested_at")
-        return LandingTable(self.spark, self.location("bronze"), self.checkpoint("bronze"), schemas.BRONZE, landed_on)
+        places = self.location("bronze"), self.checkpoint("bronze")
+        return LandingTable(self.spark, *places, schemas.BRONZE, "_ingested_at", *self._views("bronze"))
 
     @property
     def silver(self) -> Table:
         """One row per message and currency, clustered by the quote's local date."""
-        return self.table("silver", day=F.col("event_time_aest").cast("date"))
+        logs = [self.silver_changes] if self.logs_changes else []
+        day = F.col("event_time_aest").cast("date")
+        return Table(self.spark, self.location("silver"), day, [*logs, *self._views("silver")])
+
+    @property
+    def silver_changes(self) -> ChangeLog:
+        """The rows that each change inserted into silver, replaced there and removed from it."""
+        return ChangeLog(self.spark, self.location("changes", "silver"), schemas.SILVER, SILVER_KEY)
 
     @property
     def gold(self) -> Table:
         """One row per trade date, asset and currency."""
-        return self.table("gold", day=F.col("trade_date"))
+        return Table(self.spark, self.location("gold"), F.col("trade_date"), self._views("gold"))
+
+    def _views(self, layer: str) -> list[CatalogView]:
+        if self.catalog_prefix is None:
+            return []
+        name, schema_location = self.catalog_name(layer), self.location("views", layer)
+        return [CatalogView(self.spark, name, schema_location, self.descriptions, layer)]
+
+    def publish_layers(self) -> None:
+        """Renew the views of the layers that exist, for a new catalog or after the descriptions were edited."""
+        self.bronze.publish()
+        for layer, table in (("silver", self.silver), ("gold", self.gold)):
+            for view in self._views(layer):
+                view.after_commit(table)
 
     def register_views(self) -> list[str]:
         """Make the present state of every table a view ``<layer>_<name>`` for SQL, and return these names."""

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickstrata.functions.keys import surrogate_key
 from tickstrata.operators.bars import combine_bars
-from tickstrata.plans.gold import FACT_COLUMNS, GOLD_KEY, GROUP, daily_bars, to_facts
-from tickstrata.plans.silver import SILVER_KEY, flatten
+from tickstrata.operators.matching import Batch, Lookup
+from tickstrata.plans.gold import FACT_COLUMNS, GOLD_KEY, GROUP, daily_bars, to_facts, with_trade_date
+from tickstrata.plans.silver import flatten, in_all_currencies
+from tickstrata.sources.days import days_in
 from tickstrata.sources.manifest import Step
+from tickstrata.sources.scratch import materialize
 from tickstrata.sources.streams import drain
 from tickstrata.sources.table import Table
-from tickstrata.sources.warehouse import Warehouse
+from tickstrata.sources.warehouse import SILVER_KEY, Warehouse
 
 
 def stream_silver(warehouse: Warehouse, bronze: DataFrame) -> Table:
@@ -19,15 +23,29 @@ def stream_silver(warehouse: Warehouse, bronze: DataFrame) -> Table:
 
     A row only gives way to one that landed later, so neither the order of batches nor a replay matters.
     """
-    silver = warehouse.silver
+    silver, (feed, unquoted) = warehouse.silver, in_all_currencies(warehouse)
 
     def apply(batch: DataFrame, _: Step) -> None:
-        silver.upsert_newer(flatten(batch, warehouse.feed), SILVER_KEY, "_ingested_at_utc")
+        if unquoted is not None and silver.exists():
+            batch = _not_superseded(batch, silver.read())
+        silver.upsert_newer(flatten(batch, feed), SILVER_KEY, "_ingested_at_utc", gone=unquoted)
 
     drain(bronze, warehouse.checkpoint("silver"), apply)
     return silver
 
 
+def _not_superseded(deliveries: DataFrame, silver: DataFrame) -> DataFrame:
+    """A removed row leaves no time to compare with, so its message's other rows decide what comes too late."""
+    stored = Batch(deliveries.select("message_id"), ["message_id"]).find_in(silver)
+    newest = stored.groupBy("message_id").agg(F.max("_ingested_at_utc").alias("_stored"))
+    superseded = F.col("_stored") > F.col("_ingested_at")
+    return deliveries.join(newest, "message_id", "left").where(~superseded.eqNullSafe(True)).drop("_stored")
+
+
+def _live_gold(warehouse: Warehouse) -> Table:
+    return warehouse.table("gold", "live_prices", F.col("trade_date"))
+
+
 def _facts_with_state(bars: DataFrame) -> DataFrame:
     return to_facts(bars, *[name for name in bars.columns if name not in FACT_COLUMNS])
 
@@ -35,9 +53,10 @@ def _facts_with_state(bars: DataFrame) -> DataFrame:
 def stream_gold(warehouse: Warehouse, silver: DataFrame) -> Table:
     """Fold a stream of new silver rows into ``gold.live_prices``, however late they come.
 
-    Each row keeps its bar next to the gold columns, so a batch never rereads the ticks before it.
+    Each row keeps its bar next to the gold columns, so a batch never rereads the ticks before it, and it
+    looks only at its own trade dates in gold.
     """
-    gold = warehouse.table("gold", "live_prices", F.col("trade_date"))
+    gold = _live_gold(warehouse)
 
     def apply(batch: DataFrame, step: Step) -> None:
         changes = _facts_with_state(daily_bars(batch))
@@ -46,3 +65,23 @@ def stream_gold(warehouse: Warehouse, silver: DataFrame) -> Table:
     # Columns cannot be pruned from inside a batch, so the unused ones are dropped from the stream.
     drain(silver.drop("primary_key", "_ingested_at_utc"), warehouse.checkpoint("gold", "live_prices"), apply)
     return gold
+
+
+def follow_silver(warehouse: Warehouse) -> Table:
+    """Keep ``gold.live_prices`` current from silver's change log, corrections and removals included.
+
+    A bar cannot give a row back, so the groups that a batch touches are summarised anew from silver.
+    """
+    gold = _live_gold(warehouse)
+
+    def apply(changes: DataFrame, step: Step) -> None:
+        touched = Lookup(changes.distinct(), GROUP)
+        days = days_in(touched.rows, gold.day)
+        ticks = touched.join_to(with_trade_date(warehouse.silver.read(days)), "message_id", "left_semi")
+        facts = materialize(_facts_with_state(daily_bars(ticks)))
+        emptied = touched.rows.select(surrogate_key(*GROUP).alias(*GOLD_KEY)).join(facts, GOLD_KEY, "left_anti")
+        gold.upsert(facts, GOLD_KEY, deletes=emptied, days=days, step=step)
+
+    groups = with_trade_date(warehouse.silver_changes.stream()).select(*GROUP)
+    drain(groups, warehouse.checkpoint("gold", "live_prices_from_log"), apply)
+    return gold

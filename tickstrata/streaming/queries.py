@@ -25,7 +25,7 @@ from tickstrata.streaming.layers import stream_gold, stream_silver
 from tickstrata.streaming.quality import stream_quality
 from tickstrata.streaming.ratios import stream_ratios
 from tickstrata.streaming.sessions import stream_sessions
-from tickstrata.streaming.unique import stream_unique
+from tickstrata.streaming.unique import prepare_ids, stream_unique
 
 
 def _topic_arrivals(spark: SparkSession, data_dir: str) -> Iterable[DataFrame]:
@@ -68,7 +68,7 @@ def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_unique_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message of the topic that bronze does not have yet, once."""
-    landed = datasets.bronze(spark, data_dir)
+    landed = prepare_ids(datasets.bronze(spark, data_dir))
     return _run_on_each(_topic_arrivals(spark, data_dir), stream_unique, Warehouse.temporary(spark), landed)
 
 

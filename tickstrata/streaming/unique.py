@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from tickstrata.functions.clock import utc_date
+from tickstrata.operators.matching import Batch
 from tickstrata.plans.messages import decode_deliveries, parse_messages
 from tickstrata.sources.days import days_in
 from tickstrata.sources.manifest import Step
@@ -16,17 +18,22 @@ from tickstrata.sources.table import Table
 from tickstrata.sources.warehouse import Warehouse
 
 
-def _known_in(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """The batch's ids that ``history`` has. Asked this way round, a small batch needs no shuffle of the history."""
-    asked = batch.select("message_id").distinct()
-    return history.select("message_id").distinct().join(asked, "message_id", "left_semi")
+def prepare_ids(landed: DataFrame) -> DataFrame:
+    """The distinct ids of a fixed table, stored in order, so that a batch reads only its own range of them."""
+    return materialize(landed.select("message_id").distinct().orderBy("message_id"))
 
 
-def _without_seen(messages: DataFrame, batch: DataFrame, seen: Table) -> DataFrame:
-    """A redelivery keeps its publish time, so only the batch's publish dates are looked up in ``seen``."""
-    if not seen.exists():
+def _unknown(messages: DataFrame, batch: DataFrame, seen: Table, *further: DataFrame) -> DataFrame:
+    """The ``messages`` of a batch whose id is neither in ``seen`` nor in a ``further`` history.
+
+    A redelivery keeps its publish time, so only the batch's publish dates are looked up in ``seen``.
+    """
+    histories = [*further, seen.read(days_in(batch, seen.day))] if seen.exists() else further
+    if not histories:
         return messages
-    return messages.join(_known_in(seen.read(days_in(batch, seen.day)), batch), "message_id", "left_anti")
+    history = reduce(DataFrame.union, [each.select("message_id") for each in histories])
+    known = Batch(batch.select("message_id"), ["message_id"]).find_in(history).distinct()
+    return messages.join(known, "message_id", "left_anti")
 
 
 def stream_unique(warehouse: Warehouse, topic: DataFrame, landed: DataFrame) -> Table:
@@ -34,8 +41,7 @@ def stream_unique(warehouse: Warehouse, topic: DataFrame, landed: DataFrame) ->
     output = warehouse.table("bronze", "unique_messages", utc_date("source_published_at"))
 
     def apply(batch: DataFrame, step: Step) -> None:
-        messages = batch.dropDuplicates(["message_id"]).join(_known_in(landed, batch), "message_id", "left_anti")
-        output.append(_without_seen(messages, batch, output), step)
+        output.append(_unknown(batch.dropDuplicates(["message_id"]), batch, output, landed), step)
 
     drain(decode_deliveries(topic), warehouse.checkpoint("bronze", "unique_messages"), apply)
     return output
@@ -58,7 +64,7 @@ def drain_each_message_once(
     def apply_to_new(batch: DataFrame, step: Step) -> None:
         if not seen.has_applied(step):
             messages = parse_messages(batch, numbers).drop("raw_payload").dropDuplicates(["message_id"])
-            new = materialize(_without_seen(messages, batch, seen))
+            new = materialize(_unknown(messages, batch, seen))
             apply(new, step)
             seen.append(new.select("message_id", "source_published_at"), step)
 

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+BATCH_BYTES = "spark.tickstrata.batchBytes"
 BLOCK_ROWS = "spark.tickstrata.blockRows"
 BROADCAST_BYTES = "spark.tickstrata.broadcastBytes"
 TILE_SERIES = "spark.tickstrata.tileSeries"
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """A stream takes about this much of a backlog of files at a time, so that a failure repeats no more."""
+    return int(spark.conf.get(BATCH_BYTES, str(64 * 1024**3)))
+
+
 def block_rows(spark: SparkSession) -> int:
     """A group with more rows than this is spread over several tasks."""
     return int(spark.conf.get(BLOCK_ROWS, "50000"))
