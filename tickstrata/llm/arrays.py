@@ -67,7 +67,10 @@ class WordMemo:
     def look_up(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """A table of values, and the position of each word's value in it."""
         encoded = words.cast(pa.string()).dictionary_encode()
-        positions = np.array(pc.index_in(encoded.dictionary, self._words).fill_null(-1))
+        # Asked this way round, the hash table is built of the fewer words.
+        asked_at = pc.index_in(self._words, encoded.dictionary).fill_null(-1).to_numpy()
+        positions = np.full(len(encoded.dictionary), -1, np.int32)
+        positions[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
         is_new = positions < 0
         new_words = encoded.dictionary.filter(is_new)
         positions[is_new] = len(self._words) + np.arange(len(new_words))

@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tickstrata.llm.arrays import WordMemo, binary_array, byte_spans, flat_bytes, offsets_of
@@ -19,7 +20,7 @@ from tickstrata.llm.arrays import WordMemo, binary_array, byte_spans, flat_bytes
 # Columns called ``ids`` hold token ids in this layout.
 ID_TYPE = np.dtype("<u4")
 
-_CALL_BYTES = 8 << 10
+_CALL_BYTES = 4 << 10
 _EVERY_KIND_OF_CUT = "One, two.\nIt's  a.b,c 3.5 é (x) \n\n\ty.\r\n z... end "
 
 
@@ -53,12 +54,15 @@ class Encoder:
     """One task's use of an :class:`Encoding`. Special tokens are not added, and their names are ordinary text."""
 
     def __init__(self, encoding: Encoding) -> None:
+        # A task has one core, so the library is not to start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._end_id = encoding.end_id
         self._tokenizer = Tokenizer.from_str(encoding.definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = _cuts_between_words(self._tokenizer)
+        self._starts_word, self._ends_word = _word_marks(self._tokenizer)
         self._memo = WordMemo(self._encode_chunks)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -72,13 +76,26 @@ class Encoder:
         return ids, bounds + np.arange(len(bounds))
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.LargeListArray:
-        ids, sizes = [np.empty(0, ID_TYPE)], np.zeros(len(chunks), np.int64)
-        for span in byte_spans(chunks, _CALL_BYTES):
-            some = chunks[span].to_pylist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, ID_TYPE))
-            sizes[span] = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some))
-        return pa.LargeListArray.from_arrays(offsets_of(sizes), np.concatenate(ids))
+        is_word = pc.match_substring_regex(chunks, r"^ \pL+$").to_numpy(zero_copy_only=False) & self._may_cut
+        words, others = chunks.filter(is_word), chunks.filter(~is_word)
+        parts = [pa.array([], pa.large_list(pa.uint32()))]
+        parts += [self._encode_apart(others[span].to_pylist()) for span in byte_spans(others, _CALL_BYTES)]
+        parts += [self._encode_together(words[span].to_pylist()) for span in byte_spans(words, _CALL_BYTES)]
+        return pa.concat_arrays(parts).take(np.where(is_word, len(others) + is_word.cumsum(), (~is_word).cumsum()) - 1)
+
+    def _encode_apart(self, chunks: list[str]) -> pa.LargeListArray:
+        encoded = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(chunks))
+        return pa.LargeListArray.from_arrays(offsets_of(sizes), np.array(encoded.ids, ID_TYPE))
+
+    def _encode_together(self, words: list[str]) -> pa.LargeListArray:
+        """Words after a space cost half as much as one text, if their tokens show where each starts or ends."""
+        (encoded,) = self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
+        ids = np.array(encoded.ids, ID_TYPE)
+        bounds = np.flatnonzero(self._ends_word[ids[:-1]] | self._starts_word[ids[1:]]) + 1
+        if len(bounds) != len(words) - 1:
+            return self._encode_apart(words)
+        return pa.LargeListArray.from_arrays(np.concatenate([[0], bounds, [len(ids)]]), ids)
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -95,16 +112,30 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-def _cuts_between_words(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer splits a text at each kind of cut by itself. Others are given whole texts."""
-    added = tokenizer.get_added_tokens_decoder().values()
-    if tokenizer.pre_tokenizer is None or not all(token.special for token in added):
-        return False
+def _pre_tokens(tokenizer: Tokenizer, text: str) -> list[str]:
+    """What the tokenizer's model is given for a text, piece by piece."""
+    if tokenizer.normalizer is not None:
+        text = tokenizer.normalizer.normalize_str(text)
+    if tokenizer.pre_tokenizer is None:
+        return [text]
+    return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
-    def words(text: str) -> list[str]:
-        normalised = text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
-        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
 
+def _cuts_between_words(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer splits a text at each kind of cut by itself. Others are given whole texts."""
     data, offsets = flat_bytes(pa.array([_EVERY_KIND_OF_CUT]))
     chunks = binary_array(data, _word_cuts(data, offsets)).to_pylist()
-    return words(_EVERY_KIND_OF_CUT) == [word for chunk in chunks for word in words(chunk.decode())]
+    in_chunks = [piece for chunk in chunks for piece in _pre_tokens(tokenizer, chunk.decode())]
+    matches_added_tokens = not all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+    return in_chunks == _pre_tokens(tokenizer, _EVERY_KIND_OF_CUT) and not matches_added_tokens
+
+
+def _word_marks(tokenizer: Tokenizer) -> np.ndarray:
+    """By id: whether a token starts with the tokenizer's sign for a space, and whether it has its word ending."""
+    space = "".join(_pre_tokens(tokenizer, " a")).removesuffix("a")
+    ending = getattr(tokenizer.model, "end_of_word_suffix", None)
+    vocabulary = tokenizer.get_vocab()
+    marks = np.zeros((2, max(vocabulary.values()) + 1), bool)
+    marks[0, [number for token, number in vocabulary.items() if space and token.startswith(space)]] = True
+    marks[1, [number for token, number in vocabulary.items() if ending and token.endswith(ending)]] = True
+    return marks
