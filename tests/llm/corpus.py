@@ -11,8 +11,9 @@ from tickstrata.sources.literal import literal_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 # Names that the operators use for their own working and result columns.
-CLASHING_NAMES = """KEY _key times number judged size row node ids start offset length fingerprint component component_id
-    measured failures kept verdict score payload file position draw origin rank vector folder own _salt _piece""".split()
+CLASHING_NAMES = """KEY _key times number judged size row node ids start offset length fingerprint component
+    component_id measured failures kept verdict score payload file position draw origin rank vector folder own
+    digest _salt _piece""".split()
 
 ODD_TEXTS = [
     None,
@@ -46,7 +47,8 @@ def words_of(text):
 def awkward_rows():
     """(doc_id, text) with odd and very long texts, null and repeated ids, and a repeated row."""
     rows = list(enumerate([*ODD_TEXTS, prose(0, 60_000), *(prose(seed, 30 + 40 * seed) for seed in range(1, 12))]))
-    return [*rows, rows[-1], (rows[-2][0], prose(50, 90)), (None, prose(51, 70)), (None, None), (-(2**63), prose(52, 25))]
+    odd_ids = [(rows[-2][0], prose(50, 90)), (None, prose(51, 70)), (None, None), (-(2**63), prose(52, 25))]
+    return [*rows, rows[-1], *odd_ids]
 
 
 def documents(spark, rows, schema="doc_id long, text string"):

@@ -51,7 +51,8 @@ def test_nothing_to_keep(spark, rows):
 
 
 def test_awkward_rows_reach_the_end(spark):
-    found = results(spark, [(*row, ["xx", None][at % 2], ["a", None][at % 3 > 0]) for at, row in enumerate(awkward_rows())])
+    rows = [(*row, ["xx", None][at % 2], ["a", None][at % 3 > 0]) for at, row in enumerate(awkward_rows())]
+    found = results(spark, rows)
     distinct = [(row["doc_id"], row["text"]) for row in found["simhash_near_dedup"]]
     assert Counter(distinct) == Counter({row for row in awkward_rows() if len(words_of(row[1])) >= 20})
     assert {row["doc_id"] for row in found["packing"]} == {row["doc_id"] for row in found["source_mixing"]}

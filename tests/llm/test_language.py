@@ -63,7 +63,8 @@ def test_expected_counts_weigh_each_segmentation_by_its_share():
         chances = np.array([probabilities[cut].prod() for cut in cuts])
         for cut, share in zip(cuts, chances / chances.sum()):
             np.add.at(expected, cut, times * share)
-    assert Lattice(small, pa.array(WORDS)).expected_counts(np.log(probabilities), occurrences) == pytest.approx(expected)
+    found = Lattice(small, pa.array(WORDS)).expected_counts(np.log(probabilities), occurrences)
+    assert found == pytest.approx(expected)
 
 
 def test_every_byte_of_a_very_long_word_counts():
@@ -116,7 +117,7 @@ def test_with_nothing_to_learn_from_nothing_is_identified(spark, vocabulary, row
     assert keep_identified(unlabelled, empty).count() == len(rows) // 2
 
 
-def test_held_out_documents_are_identified_and_their_labels_are_never_read(spark, sample_dir, sample_documents, tmp_path):
+def test_held_out_documents_are_identified_without_their_labels(spark, sample_dir, sample_documents, tmp_path):
     predicted = queries.language_predictions(spark, sample_dir).toArrow()
     found = records(predicted)
     held_out = {doc_id for doc_id in sample_documents if zlib.crc32(str(doc_id).encode()) % 4 == 2}

@@ -65,7 +65,8 @@ def test_each_kind_of_junk_sets_its_own_bit_and_clean_text_none(ledger):
 
 def test_ablations_equal_applying_each_changed_policy(ledger):
     entries, found = records(ledger), records(quality.ablations(ledger))
-    masks, flags = {each.version: each.mask for each in (BASE, STANDARD, STRICT)}, {each.name: each.bit for each in RULES}
+    masks = {policy.version: policy.mask for policy in (BASE, STANDARD, STRICT)}
+    flags = {rule.name: rule.bit for rule in RULES}
     assert len(found) == len(masks) * len(flags)
     for row in found:
         mask, flag = masks[row["policy_version"]], 1 << flags[row["rule"]]

@@ -53,7 +53,7 @@ def test_members_are_found_by_the_central_directory(zip64):
         "folder/stored é": (b"PK\x05\x06" + random.Random(1).randbytes(5000), zipfile.ZIP_STORED),
         "deflated": (b"again and again " * 300_000, zipfile.ZIP_DEFLATED),
     }
-    with mock.patch.multiple(zipfile, **({"ZIP64_LIMIT": 10, "ZIP_FILECOUNT_LIMIT": 1} if zip64 else {"crc32": zipfile.crc32})):
+    with mock.patch.object(zipfile, "ZIP64_LIMIT", 10 if zip64 else zipfile.ZIP64_LIMIT):
         content = zipped(members, comment=b"PK\x05\x06 looks like an end record but is a comment")
     assert (b"PK\x06\x06" in content) == zip64
     archive = pa.BufferReader(content)
@@ -101,7 +101,8 @@ def test_pages_come_back_whole_and_copies_revisit_the_largest_id(spark, pages, t
     found = resolve_revisits(read_archives(spark, str(tmp_path)))
     columns = ["page_id", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to", "http_status"]
     assert Counter(tuples(found.select(*columns))) == expected
-    assert {("about:blank",), ("http://example.org/a%20b%0D%0AWARC-Type:%20revisit",)} < set(tuples(found.select("url")))
+    urls = {url for (url,) in tuples(found.select("url"))}
+    assert {"about:blank", "http://example.org/a%20b%0D%0AWARC-Type:%20revisit"} < urls
 
 
 def test_packages_are_ordinary_zip_files_and_the_same_on_a_rerun(spark, pages, tmp_path):
@@ -125,14 +126,16 @@ def foreign_package(folder, warc_method=zipfile.ZIP_STORED, indexed=True):
     http = {"Content-Type": "application/http", "X-Folded": "one\r\n  two"}
     plain = [format_record({"WARC-Type": "warcinfo"}, b"about"), format_record(http, b"HTTP/1.0 404 No\n\nmissing")]
     packed = [gzip.compress(format_record({"WARC-Type": "resource"}, body)) for body in (b"one", b"two")]
-    places = [("a.warc", len(plain[0]), plain[1]), ("b.warc.gz", 0, packed[0]), ("b.warc.gz", len(packed[0]), packed[1])]
+    places = [("a.warc", len(plain[0]), plain[1])]
+    places += [("b.warc.gz", 0, packed[0]), ("b.warc.gz", len(packed[0]), packed[1])]
     lines = ['!meta 0 {"format": "cdxj-gzip-1.0"}'] + [
         f"key 2026 {json.dumps(dict(url=f'u{at}', filename=name, offset=str(offset), length=str(len(record))))}"
         for at, (name, offset, record) in enumerate(places)
     ]
     members = {"archive/a.warc": (b"".join(plain), warc_method), "archive/b.warc.gz": (b"".join(packed), warc_method)}
     if indexed:
-        members["indexes/all.cdx.gz"] = b"".join(gzip.compress(f"{line}\n".encode()) for line in lines), zipfile.ZIP_STORED
+        line_by_line = b"".join(gzip.compress(f"{line}\n".encode()) for line in lines)
+        members["indexes/all.cdx.gz"] = line_by_line, zipfile.ZIP_STORED
         members["indexes/again.cdxj"] = lines[-1].encode(), zipfile.ZIP_DEFLATED
     (folder / "foreign.wacz").write_bytes(zipped(members))
     return str(folder)
@@ -159,8 +162,9 @@ def test_no_rows_give_no_packages(spark, tmp_path):
 
 
 def test_the_sample_pages(spark, sample_dir):
-    found, expected = queries.web_archive_round_trip(spark, sample_dir), run_corpus_sql(sql.RESPONSES_AND_REVISITS, sample_dir)
+    found = queries.web_archive_round_trip(spark, sample_dir)
+    expected = run_corpus_sql(sql.RESPONSES_AND_REVISITS, sample_dir)
     assert_same(found.select(*expected.column_names), expected)
-    assert dict(tuples(found.select("page_id", "payload_digest"))) == {
-        row["page_id"]: sha1((row["html"] or "").encode()) for row in records(queries.read_table(spark, sample_dir, "pages"))
-    }
+    bodies = tuples(queries.read_table(spark, sample_dir, "pages").select("page_id", "html"))
+    digests = [(page_id, sha1((html or "").encode())) for page_id, html in bodies]
+    assert tuples(found.select("page_id", "payload_digest")) == digests

@@ -34,7 +34,7 @@ def list_members(spark: SparkSession, path: str, pattern: str = "*.wacz") -> Dat
 
 
 def locate_records(members: DataFrame) -> DataFrame:
-    """Per indexed record: ``url``, ``mime``, its ``file`` and ``member``, and its ``position`` and ``length`` in the file.
+    """Per indexed record: ``url``, ``mime``, ``file``, ``member``, and its ``position`` and ``length`` in the file.
 
     A record that several indexes list is there once. These are errors, since records would be lost: a
     package with WARC members but no index, and an entry that does not lie within a stored WARC member.

@@ -15,19 +15,21 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstrata.llm.arrays import WordMemo, byte_spans
 from tickstrata.llm.lattice import Lattice, Vocabulary
-from tickstrata.llm.rows import document_id, document_text, keep_where
+from tickstrata.llm.rows import document_id, document_text, keep_where, uniform_draw
 from tickstrata.operators.parallelism import spread
+from tickstrata.sources.literal import literal_table
 from tickstrata.sources.scratch import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 TEXTS_PER_LANGUAGE = 2000
 ITERATIONS = 4
+MIN_SCORE = 0.5
 
 # Shares of a language's probability that go by all languages' use of the pieces, and evenly to all pieces.
 _POOLED, _EVEN = 0.01, 0.001
@@ -44,6 +46,18 @@ class LanguageModel:
     log_priors: np.ndarray
     log_probabilities: np.ndarray
 
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per language, to store."""
+        rows = list(zip(self.languages, self.log_priors, self.log_probabilities.T))
+        return literal_table(spark, rows, "lang string, log_prior double, log_probabilities array<float>")
+
+    @classmethod
+    def from_frame(cls, stored: DataFrame, vocabulary: Vocabulary) -> LanguageModel:
+        """The model of :meth:`to_frame`, with the vocabulary that it was learned over."""
+        rows = stored.orderBy("lang").toArrow()
+        by_language = pc.list_flatten(rows["log_probabilities"]).to_numpy().reshape(len(rows), vocabulary.size)
+        return cls(vocabulary, rows["lang"].to_pylist(), rows["log_prior"].to_numpy(), by_language.T.copy())
+
 
 def fit_languages(
     labelled: DataFrame,
@@ -83,7 +97,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Collection[str] | None = None
+    documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, languages: Collection[str] | None = None
 ) -> DataFrame:
     """The rows, with all their columns, that are in one of ``languages`` (by default any) with ``min_score`` or more.
 
@@ -103,8 +117,7 @@ def _word_counts(examples: DataFrame, texts: dict[str, int], texts_per_language:
     """``language`` (by position), ``word`` and ``occurrences`` in the sample."""
     language = (F.array_position(F.lit(list(texts)), F.col("lang")) - 1).cast("int")
     share = F.get(F.lit([texts_per_language / total for total in texts.values()]), F.col("language"))
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
-    sample = examples.select(language.alias("language"), "text").where(draw < share).distinct()
+    sample = examples.select(language.alias("language"), "text").where(uniform_draw("text") < share).distinct()
     counted = sample.mapInArrow(_count_words, "language int, word string, occurrences long")
     return materialize(counted.groupBy("language", "word").agg(F.sum("occurrences").alias("occurrences")))
 

@@ -98,6 +98,7 @@ _JUNK_RULES = (
 BASE = Policy.enforcing(1, _BASE_RULES)
 STANDARD = Policy.enforcing(2, [*_BASE_RULES, *_JUNK_RULES])
 STRICT = Policy.enforcing(3, [*_BASE_RULES, *_JUNK_RULES, "short", "unfinished_lines"])
+POLICIES = {policy.version: policy for policy in (BASE, STANDARD, STRICT)}
 
 
 def build_ledger(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -124,7 +125,7 @@ def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 
 def ablations(
-    ledger: DataFrame, policies: Sequence[Policy] = (BASE, STANDARD, STRICT), rules: Sequence[Rule] = RULES
+    ledger: DataFrame, policies: Sequence[Policy] = tuple(POLICIES.values()), rules: Sequence[Rule] = RULES
 ) -> DataFrame:
     """Per policy and rule: how many documents fail it, and what is kept with it, without it and as things stand.
 

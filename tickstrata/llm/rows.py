@@ -25,6 +25,11 @@ def document_text() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
+def uniform_draw(column: str) -> Column:
+    """A number from 0 up to 1 that looks random and follows from the column's value alone."""
+    return F.shiftrightunsigned(F.xxhash64(column), 11) / 2.0**53
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}
