@@ -38,6 +38,7 @@ TILE_SIDE = 512
 
 _SHINGLES_AT_ONCE = 1 << 15
 _COMPARISONS_AT_ONCE = 1 << 19
+_LARGE_TILE = 1 << 12
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -166,15 +167,22 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Compare the two sides of each tile, many small tiles at a time."""
     for batch in batches:
-        heights, widths = (side.value_lengths().to_numpy().astype(np.int64) for side in batch.columns)
-        (nodes, starts), (others, other_starts) = (
-            (side.values.to_numpy(), side.offsets.to_numpy()) for side in batch.columns
-        )
-        for tiles in spans(heights * widths, _COMPARISONS_AT_ONCE):
-            tile, cell = expand(heights[tiles] * widths[tiles])
-            row, column = np.divmod(cell, widths[tiles][tile])
-            one, other = nodes[starts[tiles][tile] + row], others[other_starts[tiles][tile] + column]
-            close = np.bitwise_count((one ^ other).view(np.uint64)) <= max_distance
-            yield pa.record_batch(list(spanning_stars(one[close], other[close])), names=["node", "centre"])
+        for ones, others in _comparisons(batch):
+            close = np.bitwise_count((ones ^ others).view(np.uint64)) <= max_distance
+            links = (side[close] for side in np.broadcast_arrays(ones, others))
+            yield pa.record_batch(list(spanning_stars(*links)), names=["node", "centre"])
+
+
+def _comparisons(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The fingerprints to compare: a column against a row for a large tile, and many small tiles pair by pair."""
+    heights, widths = (side.value_lengths().to_numpy().astype(np.int64) for side in tiles.columns)
+    (nodes, starts), (others, other_starts) = ((it.values.to_numpy(), it.offsets.to_numpy()) for it in tiles.columns)
+    is_large = heights * widths >= _LARGE_TILE
+    for at in np.flatnonzero(is_large):
+        yield nodes[starts[at] : starts[at + 1], None], others[other_starts[at] : other_starts[at + 1]]
+    cells = np.where(is_large, 0, heights * widths)
+    for some in spans(cells, _COMPARISONS_AT_ONCE):
+        tile, cell = expand(cells[some])
+        row, column = np.divmod(cell, widths[some][tile])
+        yield nodes[starts[some][tile] + row], others[other_starts[some][tile] + column]
