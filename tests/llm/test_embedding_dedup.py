@@ -64,6 +64,21 @@ def test_no_pair_is_counted_twice_when_a_group_straddles_lists(spark):
     assert components == smallest_reachable(range(len(vectors)), linked)
 
 
+@pytest.mark.parametrize("noise", [0.012, 0.041], ids=["all linked", "about half linked"])
+def test_near_copies_that_are_a_third_of_all_rows_keep_their_links(spark, noise):
+    chance = np.random.default_rng(5)
+    vectors = unit(chance.normal(size=(4500, 64)))
+    vectors[:1500] = vectors[0] + chance.normal(size=(1500, 64)) * noise
+    links, components, linked = search(spark, vectors)
+    assert (links <= linked.sum(axis=1)).all() and links.sum() >= 0.99 * linked.sum() > 500_000
+    assert components == smallest_reachable(range(len(vectors)), linked)
+
+
+def test_a_recall_of_one_finds_every_pair(spark):
+    links, _, linked = search(spark, np.random.default_rng(6).normal(size=(3000, 9)), recall=1.0)
+    assert links.tolist() == linked.sum(axis=1).tolist() and links.sum() > 1000
+
+
 def test_awkward_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [0.0, -0.0], [1.0, None], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [(20, [1.0, 0.0]), (21, [1e300, 1e299]), (22, [1e-320, 0.0]), (None, [1.0, -0.0]), (23, [-1.0, 0.0])]
@@ -83,13 +98,13 @@ def test_no_rows_give_no_rows(spark):
 def test_table_lookups_are_within_the_coding_error_and_rule_out_most_pairs():
     vectors = unit(np.random.default_rng(4).normal(size=(4000, 62))).astype(np.float32)
     quantiser = Quantiser.fit(vectors[:3000], lists=60, threshold=0.9, recall=0.99)
-    lists, codes, errors = quantiser.encode(vectors)
-    own, seekers = lists[:, 0] == 7, vectors[3000:]
+    homes, codes, errors = quantiser.encode(vectors)
+    own, seekers = homes == 7, vectors[3000:]
     estimated = quantiser.distances(7, codes[own], seekers)
     true = np.linalg.norm(vectors[own][:, None] - seekers, axis=2)
     assert (np.abs(estimated - true) <= errors[own][:, None] + 1e-3).all()
     assert (estimated - errors[own][:, None] < math.sqrt(0.2)).mean() < 0.01
-    assert 1 < quantiser.probes < 20 and codes.shape == (4000, 16)
+    assert 1 < quantiser.probes(vectors, homes)[0].mean() < 20 and codes.shape == (4000, 16)
 
 
 def test_the_sample_vectors(spark, sample_dir):

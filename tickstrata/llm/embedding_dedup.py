@@ -3,52 +3,51 @@
 1. Equal vectors are reduced to one, which carries their number.
 2. A quantiser is fitted to a bounded sample. Every vector is then filed, with its codes, in its nearest
    list, and probes as many lists as the wanted recall needs.
-3. A list and the vectors that probe it are cut into bounded tiles. In a tile, table lookups rule pairs
-   out, with a margin of the member's own coding error, so that they lose no link. The pairs that are left
-   are decided by their exact cosine.
-4. A tile returns counts and spanning stars, not pairs, and connected components join these up.
+3. A list and the vectors that probe it are cut into bounded tiles, to which only codes travel. There, table
+   lookups rule pairs out, with an allowance for the coding errors, so that they lose no link.
+4. The vectors of the pairs that are left are fetched, and their exact cosine decides. A tile returns counts
+   and spanning stars, not pairs, and connected components join these up.
+
+The vectors within half the threshold's angle of their centroid are a list's *core*. They all link with each
+other, so they are counted instead of compared, and a huge group of near copies costs no more than its size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstrata.llm.arrays import binary_array, flat_bytes
-from tickstrata.llm.clusters import spanning_stars, with_component_id
-from tickstrata.llm.quantiser import CODEWORDS, SAMPLES_PER_CENTROID, Quantiser
+from tickstrata.llm import vector_tiles
+from tickstrata.llm.clusters import with_component_id
+from tickstrata.llm.quantiser import CODEWORDS, SAMPLES_PER_CENTROID, Quantiser, unit
+from tickstrata.llm.rows import uniform_draw
+from tickstrata.llm.vector_tiles import Quantisers
 from tickstrata.operators.matching import Lookup
 from tickstrata.operators.skew import salted_join
 from tickstrata.sources.scratch import materialize
 
-_QUERIES_AT_ONCE = 512
-# Covers what single precision loses in a table-lookup distance.
-_ROUNDING = 5e-3
-_TILE = ["dimensions", "list", "member_block", "query_block"]
-
-Quantisers = dict[int, Quantiser]
+# A list has two grids of tiles: its core probes the members outside it, and all other vectors probe all members.
+_GRID = ["dimensions", "list", "for_core"]
+_TILE = [*_GRID, "member_block", "query_block"]
 
 
 @dataclass(frozen=True)
 class IndexSettings:
     """How the index is built.
 
-    ``recall`` is aimed at for pairs right at the threshold; closer pairs are found more surely. The
-    quantiser is fitted to at most ``sample_values`` numbers, that is 250,000 vectors of 64. A tile has
-    about ``tile_members`` members and ``tile_queries`` probing vectors at most.
+    ``recall`` is aimed at for pairs right at the threshold; closer pairs are found more surely, and 1 finds
+    every pair. The quantiser is fitted to about ``sample_values`` numbers at most, that is 250,000 vectors
+    of 64. A tile has about ``tile_members`` members and ``tile_queries`` probing vectors at most.
     """
 
     recall: float = 0.995
     sample_values: int = 16_000_000
-    tile_members: int = 2048
+    tile_members: int = 4096
     tile_queries: int = 8192
 
 
@@ -72,17 +71,18 @@ def near_duplicate_vectors(
         rows.where(F.isnotnull("vector"))
         .groupBy("vector")
         .agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumns({"node": F.monotonically_increasing_id(), "digest": _digest()})
     )
-    found = materialize(_search(distinct, threshold, settings))
+    found = materialize(_search(distinct.select("node", "copies", "vector"), threshold, settings))
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     verdicts = (
         with_component_id(distinct, found)
         .join(partners, "node", "left")
-        .select("vector", (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"), "component_id")
+        .select("digest", (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"), "component_id")
     )
+    digests = materialize(rows.select("vec_id", _digest().alias("digest")))
     component_id = F.coalesce("component_id", "vec_id")
-    return salted_join(rows, verdicts, ["vector"], "vec_id", "left").select(
+    return salted_join(digests, verdicts, ["digest"], "vec_id", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
@@ -96,135 +96,80 @@ def _usable(vector: Column) -> Column:
     return F.when(finite & F.exists(vector, lambda value: value != 0), vector)
 
 
-def _search(distinct: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
-    """For each tile and linked ``node``: the rows it gained as ``partners`` there, and its star's ``centre``."""
-    quantisers = _fit(distinct, threshold, settings)
-    vectors = distinct.select("node", "copies", "vector")
-    coded = f"{vectors.schema.toDDL()}, lists array<int>, codes binary, error float"
-    index = materialize(vectors.mapInArrow(partial(_encode, quantisers=quantisers), coded))
+def _digest() -> Column:
+    """128 bits that stand for ``vector`` in joins."""
+    halves = [F.xxhash64(F.lit(seed), "vector").alias(f"half_{seed}") for seed in (1, 2)]
+    return F.when(F.isnotnull("vector"), F.struct(*halves))
+
+
+def _search(vectors: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
+    """For each ``node`` and each tile or core it has links in: the rows it gains as ``partners``, and a ``centre``."""
+    quantisers = _fit(vectors, threshold, settings)
+    encode = partial(vector_tiles.index_vectors, quantisers=quantisers, threshold=threshold)
+    index = materialize(vectors.mapInArrow(encode, vector_tiles.INDEX_SCHEMA))
+    tiles = _tiles(index, settings)
+    shortlisted = tiles.drop("codes", "error").schema
     return (
-        _tiles(index.withColumn("dimensions", F.size("vector")), settings)
+        tiles.groupBy(*_TILE)
+        .applyInArrow(lambda tile: vector_tiles.shortlist(tile, quantisers, threshold), shortlisted)
+        .join(vectors, "node")
         .groupBy(*_TILE)
-        .applyInArrow(lambda tile: _compare(tile, quantisers, threshold), "node long, partners long, centre long")
+        .applyInArrow(lambda tile: vector_tiles.rerank(tile, threshold), "node long, partners long, centre long")
+        .unionByName(_core_links(index))
     )
 
 
-def _fit(distinct: DataFrame, threshold: float, settings: IndexSettings) -> Quantisers:
+def _fit(vectors: DataFrame, threshold: float, settings: IndexSettings) -> Quantisers:
     """A quantiser for each vector length in the sample, which is the vectors with the least hashes."""
-    total, values = distinct.agg(F.count("*"), F.sum(F.size("vector"))).first()
+    total, values = vectors.agg(F.count("*"), F.sum(F.size("vector"))).first()
     if not total:
         return {}
-    lists = 2 * math.isqrt(total)
+    lists, draw = 2 * math.isqrt(total), uniform_draw("vector")
     size = max(1, min(SAMPLES_PER_CENTROID * max(lists, CODEWORDS), settings.sample_values * total // values))
-    draw = F.shiftrightunsigned(F.xxhash64("vector"), 11) / 2.0**53
-    drawn = distinct.where(draw < 2 * size / total).orderBy(draw).limit(size).select("vector")
+    drawn = vectors.where(draw < 2 * size / total).orderBy(draw).limit(size).select("vector").toArrow()
+    samples = {length: unit(vector_tiles.as_matrix(rows)) for length, rows in vector_tiles.by_length(drawn)}
     return {
-        dimensions: Quantiser.fit(_directions(same["vector"]), lists, threshold, settings.recall)
-        for dimensions, same in _by_length(drawn.toArrow())
+        length: Quantiser.fit(sample.astype(np.float32), lists, threshold, settings.recall)
+        for length, sample in samples.items()
     }
 
 
 def _tiles(index: DataFrame, settings: IndexSettings) -> DataFrame:
     """Each vector as a member in one row of its own list's tiles, and as a query in one column per probed list."""
-    visits = index.select("*", F.posexplode("lists").alias("probe", "list"))
-    grids = visits.groupBy("dimensions", "list").agg(
-        F.ceil(F.count_if(F.col("probe") == 0) / settings.tile_members).alias("member_blocks"),
-        F.ceil(F.count("*") / settings.tile_queries).alias("query_blocks"),
+    in_core, is_member = F.col("in_core"), F.col("is_member")
+    members = index.withColumns({"is_member": F.lit(True), "list": F.col("home")}).withColumn(
+        "for_core", F.explode(F.when(in_core, F.lit([False])).otherwise(F.lit([False, True])))
+    )
+    queries = index.withColumn("list", F.explode("lists")).withColumns(
+        {
+            "is_member": F.lit(False),
+            "for_core": in_core & (F.col("list") == F.col("home")),
+            "lists": F.lit(None),
+            "codes": F.col("sketch"),
+            "error": F.col("sketch_error"),
+        }
+    )
+    entries = members.unionByName(queries)
+    grids = entries.groupBy(*_GRID).agg(
+        F.ceil(F.count_if(is_member) / settings.tile_members).alias("member_blocks"),
+        F.ceil(F.count_if(~is_member) / settings.tile_queries).alias("query_blocks"),
     )
-    placed = Lookup(grids.where(F.col("member_blocks") > 0), ["dimensions", "list"]).join_to(visits, "node")
-
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        in_one = rows.withColumn(own, F.pmod(F.xxhash64("node"), F.col(f"{own}s")))
-        return in_one.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-
-    shared = [*_TILE, "node", "copies", "vector"]
-    members = dealt(placed.where(F.col("probe") == 0), "member_block", "query_block")
-    queries = dealt(placed, "query_block", "member_block").select(*shared, F.col("lists")[0].alias("home"))
-    return members.select(*shared, "lists", "codes", "error").unionByName(queries, allowMissingColumns=True)
-
-
-def _by_length(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
-    lengths = pc.list_value_length(rows["vector"])
-    for dimensions in lengths.unique().to_pylist():
-        yield dimensions, rows.filter(pc.equal(lengths, dimensions))
-
-
-def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
-
-
-def _scaled(vectors: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors and their lengths. Scaling by a power of two keeps squares in range and changes no cosine."""
-    values = _matrix(vectors).astype(np.float64)
-    values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
-    return values, np.linalg.norm(values, axis=1)
-
-
-def _directions(vectors: pa.ChunkedArray) -> np.ndarray:
-    values, lengths = _scaled(vectors)
-    return (values / lengths[:, None]).astype(np.float32)
-
-
-def _cosines(ones: pa.ChunkedArray, others: pa.ChunkedArray) -> np.ndarray:
-    (values, lengths), (other_values, other_lengths) = _scaled(ones), _scaled(others)
-    return values @ other_values.T / np.outer(lengths, other_lengths)
-
-
-def _quantiser(quantisers: Quantisers, dimensions: int) -> Quantiser:
-    return quantisers.get(dimensions) or Quantiser.untrained(dimensions)
-
 
-def _encode(batches: Iterator[pa.RecordBatch], quantisers: Quantisers) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for dimensions, rows in _by_length(pa.table(batch)):
-            lists, codes, errors = _quantiser(quantisers, dimensions).encode(_directions(rows["vector"]))
-            steps = np.arange(len(rows) + 1, dtype=np.int32)
-            yield from (
-                rows.append_column("lists", pa.ListArray.from_arrays(steps * lists.shape[1], lists.ravel()))
-                .append_column("codes", binary_array(codes.ravel(), steps * codes.shape[1]))
-                .append_column("error", pa.array(errors, pa.float32()))
-                .to_batches()
-            )
+    def block(in_one: Column, blocks: Column) -> Column:
+        own, every = F.array(F.pmod(F.xxhash64("node"), blocks)), F.sequence(F.lit(0), blocks - 1)
+        return F.explode(F.when(in_one, own).otherwise(every))
 
+    return (
+        Lookup(grids.where(F.least("member_blocks", "query_blocks") > 0), _GRID)
+        .join_to(entries, "node")
+        .withColumn("member_block", block(is_member, F.col("member_blocks")))
+        .withColumn("query_block", block(~is_member, F.col("query_blocks")))
+        .select(*_TILE, "is_member", "node", "home", "lists", "codes", "error")
+    )
 
-def _links(
-    members: pa.Table, queries: pa.Table, quantiser: Quantiser, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions of the members and queries that link, a bounded number at a time.
 
-    A pair that also meets the other way round, in the query's own list, is left to one of the two tiles.
-    """
-    codes = flat_bytes(members["codes"].combine_chunks())[0].reshape(len(members), -1)
-    reach = math.sqrt(2 - 2 * threshold) + _ROUNDING + members["error"].to_numpy()[:, None]
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        some = queries.slice(start, _QUERIES_AT_ONCE)
-        near = quantiser.distances(members["list"][0].as_py(), codes, _directions(some["vector"])) <= reach
-        rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-        if not rows.size:
-            continue
-        ones, others = members.take(rows), some.take(columns)
-        met_twice = np.zeros((len(rows), len(columns)), bool)
-        for probed in _matrix(ones["lists"]).T:
-            met_twice |= probed[:, None] == others["home"].to_numpy()
-        ours = ~met_twice | (ones["node"].to_numpy()[:, None] < others["node"].to_numpy())
-        linked = near[np.ix_(rows, columns)] & ours & (_cosines(ones["vector"], others["vector"]) >= threshold)
-        row, column = np.nonzero(linked)
-        yield rows[row], start + columns[column]
-
-
-def _compare(tile: pa.Table, quantisers: Quantisers, threshold: float) -> pa.Table:
-    """One tile's links, reduced to a count of partners and a star centre for each linked vector."""
-    is_member = tile["codes"].is_valid().to_numpy()
-    nodes, place = np.unique(tile["node"].to_numpy(), return_inverse=True)
-    copies, partners, centres = np.zeros_like(nodes), np.zeros_like(nodes), nodes.copy()
-    copies[place] = tile["copies"].to_numpy()
-    leaves = hubs = np.empty(0, np.int64)
-    if is_member.any():
-        quantiser = _quantiser(quantisers, tile["dimensions"][0].as_py())
-        for member, query in _links(tile.filter(is_member), tile.filter(~is_member), quantiser, threshold):
-            one, other = place[is_member][member], place[~is_member][query]
-            np.add.at(partners, one, copies[other])
-            np.add.at(partners, other, copies[one])
-            leaves, hubs = spanning_stars(np.append(leaves, one), np.append(hubs, other))
-    centres[leaves] = nodes[hubs]
-    return pa.table({"node": nodes, "partners": partners, "centre": centres}).filter(partners > 0)
+def _core_links(index: DataFrame) -> DataFrame:
+    in_cores, same_list = index.where("in_core"), ["dimensions", "home"]
+    cores = in_cores.groupBy(*same_list).agg(F.sum("copies").alias("rows"), F.min("node").alias("centre"))
+    joined = Lookup(cores, same_list).join_to(in_cores, "node")
+    return joined.select("node", (F.col("rows") - F.col("copies")).alias("partners"), "centre")

@@ -1,10 +1,15 @@
 """A product quantiser for unit vectors: coarse lists, and one byte per subspace for the residual.
 
-See Jégou, Douze and Schmid, "Product Quantization for Nearest Neighbor Search" (2011).
+See Jégou, Douze and Schmid, "Product Quantization for Nearest Neighbor Search" (2011). A vector probes no
+fixed number of lists, but all whose border with its own lies within a *margin*. Of two linked vectors one
+is always within half their distance of the border between their lists, so that margin loses nothing, and
+in many dimensions a far smaller one loses next to nothing.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,45 +17,67 @@ import numpy as np
 SUBSPACE_WIDTH = 4
 CODEWORDS = 256
 SAMPLES_PER_CENTROID = 32
+# Covers what single precision loses in a distance.
+ROUNDING = 5e-3
 
-_ITERATIONS = 8
+_ITERATIONS = 6
 _SCORES_AT_ONCE = 1 << 21
-_CALIBRATION_PAIRS = 2048
+_CALIBRATION_VECTORS = 2048
+
+
+def link_distance(threshold: float) -> float:
+    """How far apart two unit vectors with this cosine are."""
+    return math.sqrt(2 - 2 * threshold)
+
+
+def half_angle_cosine(threshold: float) -> float:
+    """Any two vectors with at least this cosine to a third have at least ``threshold`` to each other."""
+    return math.sqrt((1 + threshold) / 2)
 
 
 @dataclass(frozen=True)
 class Quantiser:
-    """``centroids`` (list, dimension), ``codebooks`` (subspace, codeword, width), and the lists to probe."""
+    """``centroids`` (list, dimension), ``codebooks`` (subspace, codeword, width), and the ``margin`` of probing."""
 
     centroids: np.ndarray
     codebooks: np.ndarray
-    probes: int
+    margin: float
 
     @classmethod
     def untrained(cls, dimensions: int) -> Quantiser:
         """One list and one codeword, which rule nothing out."""
         origin = np.zeros((1, dimensions), np.float32)
-        return cls(origin, _subspaces(origin), 1)
+        return cls(origin, _subspaces(origin), 0.0)
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, threshold: float, recall: float) -> Quantiser:
-        """Fit to a shuffled ``sample``, with enough probes to find ``recall`` of the pairs at ``threshold``."""
-        held_out, training = np.split(sample, [min(len(sample) // 4, _CALIBRATION_PAIRS)])
-        centroids = _k_means(training, max(1, min(lists, len(sample) // SAMPLES_PER_CENTROID)))
+        """Fit to a shuffled ``sample``, with a margin that finds ``recall`` of the pairs at ``threshold``."""
+        training = sample[_held_out(sample) :]
+        centroids = _k_means(training, training[: max(1, min(lists, len(sample) // SAMPLES_PER_CENTROID))])
+        centroids = _k_means(training, _one_per_direction(centroids, half_angle_cosine(threshold)), iterations=2)
         some = training[: CODEWORDS * SAMPLES_PER_CENTROID]
-        residuals = _subspaces(some - centroids[_nearest(some, centroids)[:, 0]])
-        codebooks = np.stack([_k_means(part, min(CODEWORDS, len(some))) for part in residuals])
-        return cls(centroids, codebooks, _sufficient_probes(held_out, centroids, threshold, recall))
+        residuals = _subspaces(some - centroids[_nearest(some, centroids)])
+        codebooks = np.stack([_k_means(part, part[:CODEWORDS]) for part in residuals])
+        return cls(centroids, codebooks, _sufficient_margin(sample, centroids, threshold, recall))
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per vector: the lists it probes, its own first; its codes; and its distance from what they decode to."""
-        lists = _nearest(vectors, self.centroids, self.probes)
-        residuals = _subspaces(vectors - self.centroids[lists[:, 0]])
-        codes = np.stack([_nearest(part, book)[:, 0] for part, book in zip(residuals, self.codebooks)], axis=1)
-        return lists, codes.astype(np.uint8), np.sqrt(_squared_lengths(residuals - self._decode(codes)))
+        """Per vector: its home list, its codes, and its distance from what these decode to."""
+        homes = _nearest(vectors, self.centroids)
+        residuals = _subspaces(vectors - self.centroids[homes])
+        codes = np.stack([_nearest(part, book) for part, book in zip(residuals, self.codebooks)], axis=1)
+        return homes, codes.astype(np.uint8), np.sqrt(_squared_lengths(residuals - self._decode(codes)))
+
+    def probes(self, vectors: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many lists each vector probes, its home included, and these lists one vector after the other."""
+        counts, lists = [], []
+        for rows in _chunks(vectors, self.centroids):
+            probed = _border_distances(vectors[rows], homes[rows], self.centroids) <= self.margin
+            counts.append(probed.sum(axis=1))
+            lists.append(probed.nonzero()[1].astype(np.int32))
+        return np.concatenate(counts), np.concatenate(lists)
 
     def distances(self, home: int, codes: np.ndarray, queries: np.ndarray) -> np.ndarray:
-        """Asymmetric distances (member, query) from coded members of list ``home`` to exact ``queries``."""
+        """Asymmetric distances (member, query) from the coded members of list ``home`` to ``queries``."""
         residuals = _subspaces(queries - self.centroids[home])
         products = np.zeros((len(codes), len(queries)), np.float32)
         for book, part, code in zip(self.codebooks, residuals, codes.T):
@@ -63,6 +90,11 @@ class Quantiser:
         return self.codebooks[np.arange(len(self.codebooks))[:, None], codes.T]
 
 
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """Each vector at length 1; a zero vector stays one."""
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-30)
+
+
 def _subspaces(vectors: np.ndarray) -> np.ndarray:
     """Vectors as (subspace, vector, width), filled up with zeros."""
     padded = np.pad(vectors, [(0, 0), (0, -vectors.shape[1] % SUBSPACE_WIDTH)])
@@ -73,48 +105,70 @@ def _squared_lengths(subspaces: np.ndarray) -> np.ndarray:
     return np.einsum("svw,svw->v", subspaces, subspaces)
 
 
+def _chunks(points: np.ndarray, centroids: np.ndarray) -> Iterator[slice]:
+    step = max(1, _SCORES_AT_ONCE // len(centroids))
+    return (slice(start, start + step) for start in range(0, len(points), step))
+
+
 def _remoteness(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """(point, centroid): half the squared distance, less a constant for each point."""
+    """(point, centroid): half the squared distance, less half the point's squared length."""
     return (centroids**2).sum(axis=1) / 2 - points @ centroids.T
 
 
-def _nearest(points: np.ndarray, centroids: np.ndarray, count: int = 1) -> np.ndarray:
-    """Each point's ``count`` nearest centroids, the nearest first."""
-    found = np.empty((len(points), count), np.int32)
-    step = max(1, _SCORES_AT_ONCE // len(centroids))
-    for start in range(0, len(points), step):
-        scores = _remoteness(points[start : start + step], centroids)
-        best = scores.argmin(axis=1)[:, None] if count == 1 else scores.argpartition([0, count - 1], axis=1)
-        found[start : start + step] = best[:, :count]
-    return found
-
-
-def _k_means(points: np.ndarray, count: int) -> np.ndarray:
-    centroids = points[:count].copy()
-    for _ in range(_ITERATIONS):
-        nearest = _nearest(points, centroids)[:, 0]
-        sizes = np.bincount(nearest, minlength=count)
-        sums = np.stack([np.bincount(nearest, axis, count) for axis in points.T], axis=1)
+def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    found = [_remoteness(points[rows], centroids).argmin(axis=1) for rows in _chunks(points, centroids)]
+    return np.concatenate(found).astype(np.int32)
+
+
+def _border_distances(points: np.ndarray, homes: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """(point, list): how far the point is from the plane midway between that centroid and its own."""
+    scores, own = _remoteness(points, centroids), centroids[homes]
+    squared_gaps = 2 * _remoteness(own, centroids) + (own**2).sum(axis=1, keepdims=True)
+    return (scores - np.take_along_axis(scores, homes[:, None], axis=1)) / np.sqrt(np.maximum(squared_gaps, 1e-12))
+
+
+def _k_means(points: np.ndarray, start: np.ndarray, iterations: int = _ITERATIONS) -> np.ndarray:
+    centroids = start.copy()
+    for _ in range(iterations):
+        nearest = _nearest(points, centroids)
+        sizes = np.bincount(nearest, minlength=len(centroids))
+        sums = np.stack([np.bincount(nearest, axis, len(centroids)) for axis in points.T], axis=1)
         centroids[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
     return centroids
 
 
-def _sufficient_probes(vectors: np.ndarray, centroids: np.ndarray, threshold: float, recall: float) -> int:
-    """The probes with which ``recall`` of the hardest pairs, those right at the threshold, meet in a list.
+def _one_per_direction(centroids: np.ndarray, cosine: float) -> np.ndarray:
+    """A large group of near copies draws many centroids, all of which its members would have to probe."""
+    units = unit(centroids)
+    alike = (np.tril(units[rows] @ units.T > cosine, rows.start - 1) for rows in _chunks(units, units))
+    return centroids[~np.concatenate([earlier.any(axis=1) for earlier in alike])]
+
+
+def _sufficient_margin(sample: np.ndarray, centroids: np.ndarray, threshold: float, recall: float) -> float:
+    """The least margin with which ``recall`` of each of two kinds of pair meet in a list.
 
-    Each vector is given such a partner, in a direction in which the data varies.
+    The hardest pairs, right at the threshold, are made by giving each held-out vector a partner in a
+    direction in which the data varies. The others are the true links among vectors from all over the sample.
     """
-    if len(centroids) == 1 or vectors.shape[1] == 1:
-        return len(centroids)
-    jitter = np.random.default_rng(0).normal(scale=1e-6, size=vectors.shape)
-    aside = np.roll(vectors, 1, axis=0) - np.roll(vectors, 2, axis=0) + jitter
-    aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
-    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
-    partners = (threshold * vectors + np.sqrt(1 - threshold**2) * aside).astype(np.float32)
-
-    def probes_to_reach(seekers: np.ndarray, sought: np.ndarray) -> np.ndarray:
-        scores = _remoteness(seekers, centroids)
-        return (scores <= np.take_along_axis(scores, _nearest(sought, centroids), axis=1)).sum(axis=1)
-
-    needed = np.minimum(probes_to_reach(vectors, partners), probes_to_reach(partners, vectors))
-    return int(np.quantile(needed, recall, method="higher"))
+    if recall >= 1 or len(centroids) == 1 or sample.shape[1] == 1:
+        return link_distance(threshold) / 2 + ROUNDING
+    held_out, spread_out = sample[: _held_out(sample)], sample[:: len(sample) // _held_out(sample)]
+    jitter = np.random.default_rng(0).normal(scale=1e-6, size=held_out.shape)
+    aside = np.roll(held_out, 1, axis=0) - np.roll(held_out, 2, axis=0) + jitter
+    aside = unit(aside - (aside * held_out).sum(axis=1, keepdims=True) * held_out)
+    partners = (threshold * held_out + math.sqrt(1 - threshold**2) * aside).astype(np.float32)
+
+    def margins_to_reach(seekers: np.ndarray, sought: np.ndarray) -> np.ndarray:
+        homes, wanted = _nearest(seekers, centroids), _nearest(sought, centroids)
+        chunks = _chunks(seekers, centroids)
+        return np.concatenate([_border_distances(seekers[rows], homes[rows], centroids)[:, wanted] for rows in chunks])
+
+    hardest = np.minimum(margins_to_reach(held_out, partners), margins_to_reach(partners, held_out)).diagonal()
+    among = margins_to_reach(spread_out, spread_out)
+    true = np.minimum(among, among.T)[np.tril(spread_out @ spread_out.T >= threshold, -1)]
+    return max(float(np.quantile(needed, recall, method="higher")) for needed in (hardest, true) if needed.size)
+
+
+def _held_out(sample: np.ndarray) -> int:
+    """How many vectors at the start of a sample the centroids are not fitted to."""
+    return min(len(sample) // 4, _CALIBRATION_VECTORS)
