@@ -93,7 +93,7 @@ def test_awkward_rows_get_a_verdict_each_and_only_those_without_letters_are_unde
     assert Counter((doc_id, lang == "und") for doc_id, lang, _ in found) == Counter(
         (doc_id, not any(map(str.isalpha, text or ""))) for doc_id, text in rows
     )
-    assert all(score == 0 if lang == "und" else 0.25 <= score <= 1 for _, lang, score in found)
+    assert all(score == 0 if lang == "und" else 0 <= score <= 1 for _, lang, score in found)
 
 
 def test_filtering_keeps_all_columns_of_the_wanted_languages(spark, model):
@@ -103,10 +103,19 @@ def test_filtering_keeps_all_columns_of_the_wanted_languages(spark, model):
     assert tuples(keep_identified(rows, model, languages=["de", "und"], min_score=0).select("doc_id")) == [(1,)]
 
 
+def test_a_text_in_none_of_the_languages_scores_near_zero_and_is_rejected(spark, sample_dir, vocabulary):
+    sample = queries.read_table(spark, sample_dir)
+    model = fit_languages(sample, vocabulary, iterations=2)
+    foreign = documents(spark, list(enumerate([EXAMPLES["ru"], EXAMPLES["ja"], "Wczoraj kupiłam żółty płaszcz."])))
+    found = tuples(identify_languages(foreign, model))
+    assert all(lang in model.languages and score < 0.01 for _, lang, score in found)
+    assert keep_identified(foreign, model).isEmpty() and keep_identified(sample, model).count() == sample.count()
+
+
 def test_a_tie_goes_to_the_first_language_by_name(spark, vocabulary):
     rows = documents(spark, [(1, "same words", "b"), (2, "same words", "a")], SCHEMA)
     found = identify_languages(rows, fit_languages(rows, vocabulary, iterations=1))
-    assert tuples(found) == [(1, "a", 0.5), (2, "a", 0.5)]
+    assert tuples(found) == [(1, "a", pytest.approx(0.5)), (2, "a", pytest.approx(0.5))]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "words", None), (2, None, "en")]], ids=["no rows", "no examples"])

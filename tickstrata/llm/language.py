@@ -4,6 +4,9 @@ Each language has its own piece probabilities. The likelihood of a word is the s
 into pieces, found by the forward algorithm, so no language is held to another's segmentation. Words are
 runs of letters, in lower case and with a space before them. The probabilities are learned by
 expectation-maximisation, each step of which is a Spark job over the counts of distinct words.
+
+The languages also compete with an unknown one, which has the vocabulary's background probabilities. It is
+never the answer, but where it explains a text best, the answer's score is near 0.
 """
 
 from __future__ import annotations
@@ -31,8 +34,9 @@ TEXTS_PER_LANGUAGE = 2000
 ITERATIONS = 4
 MIN_SCORE = 0.5
 
-# Shares of a language's probability that go by all languages' use of the pieces, and evenly to all pieces.
-_POOLED, _EVEN = 0.01, 0.001
+# The share of a language's probability that goes by all languages' use of the pieces.
+_POOLED = 0.01
+_UNKNOWN_PRIOR = 0.01
 _LATTICE_BYTES = 256 << 10
 _LATTICE_CELLS = 4 << 20
 
@@ -129,24 +133,34 @@ def _reestimate(words: DataFrame, vocabulary: Vocabulary, log_probabilities: np.
     totals = expected.groupBy("piece", "language").agg(F.sum("uses").alias("uses")).toArrow()
     uses = np.zeros(log_probabilities.shape)
     uses[totals["piece"].to_numpy(), totals["language"].to_numpy()] = totals["uses"].to_numpy()
-    own = uses / np.maximum(uses.sum(axis=0), 1)
-    smoothed = (1 - _POOLED - _EVEN) * own + _POOLED * own.mean(axis=1, keepdims=True) + _EVEN / vocabulary.size
-    return np.log(smoothed).astype(np.float32)
+    counted, distinct = uses.sum(axis=0), np.minimum(uses, 1).sum(axis=0)
+    own = uses / np.maximum(counted, 1)
+    seen = (1 - _POOLED) * own + _POOLED * own.mean(axis=1, keepdims=True)
+    # Witten-Bell smoothing: new pieces are expected as often as they have come so far.
+    novelty = (distinct + 1) / (counted + distinct + 1)
+    return np.log((1 - novelty) * seen + novelty * vocabulary.background[:, None]).astype(np.float32)
 
 
 def _verdict(model: LanguageModel) -> Column:
     """The language of ``text``. Spark makes no copies of a call that is marked as not deterministic."""
 
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        memo = WordMemo(partial(_score_words, model=model))
+        rivals = _with_unknown_language(model)
+        memo = WordMemo(partial(_score_words, model=rivals))
         for texts in batches:
-            yield from (_identify(texts[span], model, memo) for span in byte_spans(texts))
+            yield from (_identify(texts[span], rivals, memo) for span in byte_spans(texts))
 
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     return F.arrow_udf(identify, "lang_pred string, score double").asNondeterministic()(document_text())
 
 
+def _with_unknown_language(model: LanguageModel) -> LanguageModel:
+    unknown = np.log(model.vocabulary.background, dtype=np.float32)[:, None]
+    languages, priors = [*model.languages, UNDETERMINED], np.append(model.log_priors, np.log(_UNKNOWN_PRIOR))
+    return LanguageModel(model.vocabulary, languages, priors, np.hstack([model.log_probabilities, unknown]))
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, and the text that each comes from."""
     runs = pc.split_pattern_regex(pc.utf8_lower(texts.cast(pa.string())), r"[^\pL\pM]+")
@@ -193,12 +207,13 @@ def _score_words(words: pa.Array, model: LanguageModel) -> pa.Array:
 
 
 def _identify(texts: pa.Array, model: LanguageModel, memo: WordMemo) -> pa.Array:
+    """The verdicts of a model whose last language is the unknown one."""
     words, text_of_word = _words(texts)
     table, positions = memo.look_up(words)
     by_language = table.flatten().to_numpy().reshape(-1, len(model.languages)).T
     evidence = np.stack([np.bincount(text_of_word, scores[positions], len(texts)) for scores in by_language], axis=1)
     evidence = evidence + model.log_priors
-    best = pa.array(model.languages).take(evidence.argmax(axis=1))
+    best = pa.array(model.languages).take(evidence[:, :-1].argmax(axis=1))
     score = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
     has_letter = pc.match_substring_regex(texts, r"\pL")
     fields = [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, score, 0.0)]

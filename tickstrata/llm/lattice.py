@@ -30,6 +30,12 @@ class Vocabulary:
         self._piece_at = np.full(len(nodes), -1, np.int32)
         self._piece_at[[nodes[piece] for piece in distinct]] = np.arange(self.size)
 
+    @property
+    def background(self) -> np.ndarray:
+        """Piece probabilities for no language in particular, by Zipf's law: vocabularies list common pieces first."""
+        weights = 1 / (256 + np.arange(self.size))
+        return weights / weights.sum()
+
     @classmethod
     def from_ranks(cls, path: str) -> Vocabulary:
         """The pieces of a ``.tiktoken`` file, each of whose lines starts with one in base64."""
