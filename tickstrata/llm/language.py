@@ -214,7 +214,8 @@ def _identify(texts: pa.Array, model: LanguageModel, memo: WordMemo) -> pa.Array
     evidence = np.stack([np.bincount(text_of_word, scores[positions], len(texts)) for scores in by_language], axis=1)
     evidence = evidence + model.log_priors
     best = pa.array(model.languages).take(evidence[:, :-1].argmax(axis=1))
-    score = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
+    odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
+    score = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
     has_letter = pc.match_substring_regex(texts, r"\pL")
     fields = [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, score, 0.0)]
     return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
