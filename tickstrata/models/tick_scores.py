@@ -49,8 +49,12 @@ def deviations(ticks: DataFrame, feed: Feed) -> DataFrame:
 
         return against
 
+    # The unique key less its currency names a message, and cannot have more rows than there are currencies.
+    key, code = F.col("primary_key"), F.col("currency")
+    message = F.when(key.endswith(code), F.left(key, F.length(key) - F.length(code))).otherwise(key)
+
     def message_price(currency: str) -> Column:
-        return F.max(F.when(F.col("currency") == currency, F.col("price"))).over(Window.partitionBy("message_id"))
+        return F.max(F.when(code == currency, F.col("price"))).over(Window.partitionBy("message"))
 
     waited = wall_micros(wall_clock("_ingested_at_utc", feed.zone)) - wall_micros(TIME)
     # Long delays are common and are damped; a quote from the future counts for every minute.
@@ -59,7 +63,8 @@ def deviations(ticks: DataFrame, feed: Feed) -> DataFrame:
     moves = {"price_move": move("log_price"), "volume": move("log_volume")}
     moves["excursion"] = lambda other: F.col("log_price") - other["log_price"]
     prepared = ticks.withColumns({**levels, "delay": delay})
-    measured = with_neighbour_medians(prepared, NEIGHBOURS_EACH_SIDE, F.struct(*levels), moves).select(
+    moved = with_neighbour_medians(prepared, NEIGHBOURS_EACH_SIDE, F.struct(*levels), moves)
+    measured = moved.withColumn("message", message).select(
         "primary_key",
         *SERIES,
         TIME,

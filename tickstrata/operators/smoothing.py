@@ -9,7 +9,6 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstrata.functions.binding import let
 from tickstrata.functions.clock import DAY, floor_to, from_wall_micros, wall_micros
 from tickstrata.operators.blocks import BLOCK, blocks_with_neighbours
 
@@ -26,7 +25,7 @@ def exponential_smoothing(
     value and then follows ``w * previous + (1 - w) * value`` with ``w = 0.5 ** (elapsed / half-life)``.
     Unrolled, it is the value plus every earlier change of value, undone and decayed. So inside a block of
     at most a day it is a running sum, and all that a block needs of its past is one number, which is
-    chained over one row per block.
+    chained over one row per block in a logarithmic number of steps.
     """
     time, *tie_break = order
     at = F.col("_at")
@@ -77,20 +76,24 @@ def _hand_overs(local: DataFrame, keys: Sequence[str], value: str, half_lives: M
         named = [distance.alias(name) for name, distance in zip(half_lives, distances, strict=True)]
         return F.struct(since.alias("since"), *named)
 
-    def extend(known: Column, block: Column) -> Column:
-        def after(before: Column) -> Column:
-            inherited = F.element_at(known, -1)
+    def from_block_before(block: Column, at: Column) -> Column:
+        before = F.get(chain, at - 1)
+        distances = [F.coalesce(before[name] - block["_opening"], F.lit(0.0)) for name in half_lives]
+        return past(F.coalesce(before["_end"], block["_bucket"]), distances)
+
+    def twice_as_far_back(known: Column, doublings: Column) -> Column:
+        def extended(own: Column, at: Column) -> Column:
+            earlier = F.get(known, at - F.call_function("shiftleft", F.lit(1), doublings))
             distances = [
-                before[name] + _remainder(inherited, name, half_life, before["_end"]) - block["_opening"]
+                own[name] + F.coalesce(_remainder(earlier, name, half_life, own["since"]), F.lit(0.0))
                 for name, half_life in half_lives.items()
             ]
-            return past(before["_end"], distances)
+            return past(own["since"], distances)
 
-        return F.concat(known, F.array(let(F.element_at(chain, F.size(known)), after)))
+        return F.transform(known, extended)
 
-    no_past = F.array(past(chain[0]["_bucket"], [F.lit(0.0)] * len(half_lives)))
-    past_type = "array<struct<since: bigint, " + ", ".join(f"{name}: double" for name in half_lives) + ">>"
-    pasts = F.aggregate(F.slice(chain, 2, F.size(chain)), no_past.cast(past_type), extend)
+    rounds = F.sequence(F.lit(0), F.log2(F.size(chain)).cast("int"))
+    pasts = F.aggregate(rounds, F.transform(chain, from_block_before), twice_as_far_back)
     return (
         ends.groupBy(*keys)
         .agg(F.sort_array(F.collect_list(summary)).alias("_chain"))

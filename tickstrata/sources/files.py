@@ -20,6 +20,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
+        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -43,8 +44,11 @@ class Folder:
         """Sorted entries of a subfolder, without the hidden ones; none if it does not exist."""
         if not self.exists(name):
             return []
-        found = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
-        return sorted(entry for entry in found if not entry.startswith((".", "_")))
+        # All paths cross from the JVM in one call.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._at(name)))
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        found = (path.rpartition("/")[2] for path in joined.split("\0"))
+        return sorted(entry for entry in found if entry and not entry.startswith((".", "_")))
 
     def last_match(self, pattern: str) -> str | None:
         """The entry that sorts last among those matching a glob."""
