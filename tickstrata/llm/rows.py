@@ -56,6 +56,8 @@ def take_rows(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """
     key_name, times, number = (spare_name(rows, name) for name in ("key", "times", "number"))
     same_key = Window.partitionBy(key_name).orderBy(number)
+    # With no cast left for the join to add, it reuses the window's shuffle, and the texts move only once.
+    key = key.cast(wanted.schema["key"].dataType)
     keyed = rows.withColumns({key_name: key, number: F.xxhash64(F.struct("*").cast("string"))})
     return (
         keyed.withColumn(number, F.row_number().over(same_key))
