@@ -66,6 +66,8 @@ class WordMemo:
 
     def look_up(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """A table of values, and the position of each word's value in it."""
+        # The tables grow from call to call, so Arrow's allocator would keep the outgrown ones without using them.
+        pa.default_memory_pool().release_unused()
         encoded = words.cast(pa.string()).dictionary_encode()
         # Asked this way round, the hash table is built of the fewer words.
         asked_at = pc.index_in(self._words, encoded.dictionary).fill_null(-1).to_numpy()

@@ -54,16 +54,8 @@ class Encoder:
     """One task's use of an :class:`Encoding`. Special tokens are not added, and their names are ordinary text."""
 
     def __init__(self, encoding: Encoding) -> None:
-        # A task has one core, so the library is not to start threads of its own.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._end_id = encoding.end_id
-        self._tokenizer = Tokenizer.from_str(encoding.definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._may_cut = _cuts_between_words(self._tokenizer)
-        self._starts_word, self._ends_word = _word_marks(self._tokenizer)
-        self._memo = WordMemo(self._encode_chunks)
+        chunk_encoder = _ChunkEncoder(encoding.definition)
+        self._end_id, self._may_cut, self._memo = encoding.end_id, chunk_encoder.may_cut, WordMemo(chunk_encoder)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, each closed by the end id, and the offsets of the documents."""
@@ -75,8 +67,22 @@ class Encoder:
         ids = np.insert(chunks.values.to_numpy(), bounds[1:], self._end_id)
         return ids, bounds + np.arange(len(bounds))
 
-    def _encode_chunks(self, chunks: pa.Array) -> pa.LargeListArray:
-        is_word = pc.match_substring_regex(chunks, r"^ \pL+$").to_numpy(zero_copy_only=False) & self._may_cut
+
+class _ChunkEncoder:
+    """The ids of each of many chunks, in few calls to the tokenizer."""
+
+    def __init__(self, definition: str) -> None:
+        # A task has one core, so the library is not to start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._starts_word, self._ends_word = _word_marks(self._tokenizer)
+        self.may_cut = _cuts_between_words(self._tokenizer)
+
+    def __call__(self, chunks: pa.Array) -> pa.LargeListArray:
+        is_word = pc.match_substring_regex(chunks, r"^ \pL+$").to_numpy(zero_copy_only=False) & self.may_cut
         words, others = chunks.filter(is_word), chunks.filter(~is_word)
         parts = [pa.array([], pa.large_list(pa.uint32()))]
         parts += [self._encode_apart(others[span].to_pylist()) for span in byte_spans(others, _CALL_BYTES)]
