@@ -26,6 +26,7 @@ from tickstrata.sources.days import days_since
 from tickstrata.sources.streams import StreamSource
 from tickstrata.sources.warehouse import Warehouse
 from tickstrata.streaming.layers import stream_gold
+from tickstrata.streaming.queries import stream_unique_messages
 
 
 @pytest.fixture
@@ -97,6 +98,14 @@ def test_a_merge_searches_the_stored_keys_once_and_filters_them_before_any_shuff
     assert down_to_the_table.rfind("Exchange") < down_to_the_table.rindex("BroadcastHashJoin")
 
 
+def test_the_ids_of_a_fixed_bronze_are_prepared_once_and_searched_by_range(spark, sample_dir, plan_of):
+    with mock.patch.object(table.Table, "append", autospec=True, side_effect=table.Table.append) as appended:
+        stream_unique_messages(spark, sample_dir)
+    plans = [plan_of(call.args[1]) for call in appended.call_args_list]
+    assert len(plans) == 3 and not any("bronze_messages" in plan for plan in plans)
+    assert all(re.search(r"PushedFilters: .*GreaterThanOrEqual\(message_id,", plan) for plan in plans)
+
+
 def test_a_bloom_filter_lets_all_of_a_batch_through_and_little_else(spark, as_if_huge):
     stored = spark.range(100_000)
     batch = Batch(stored.where("id % 100 = 0"), ["id"])

@@ -92,8 +92,8 @@ def _hand_overs(local: DataFrame, keys: Sequence[str], value: str, half_lives: M
 
         return F.transform(known, extended)
 
-    rounds = F.sequence(F.lit(0), F.log2(F.size(chain)).cast("int"))
-    pasts = F.aggregate(rounds, F.transform(chain, from_block_before), twice_as_far_back)
+    steps = F.sequence(F.lit(0), F.log2(F.size(chain)).cast("int"))
+    pasts = F.aggregate(steps, F.transform(chain, from_block_before), twice_as_far_back)
     return (
         ends.groupBy(*keys)
         .agg(F.sort_array(F.collect_list(summary)).alias("_chain"))
