@@ -25,7 +25,7 @@ def commented(wording):
 
 NOTICES = {
     f"{prose(1, 30_000)}\nReleased under the MIT License.": "MIT",
-    f"{prose(2, 50)} Licensed under CC BY-NC 4.0. {prose(3, 5)}": "CC-BY-NC-4.0",
+    f"{prose(2, 50)} Licensed under CC BY-NC 4.0. {' '.join(map(str, range(500)))}": "CC-BY-NC-4.0",
     "Photo: A. Nobody\nLicensed under CC BY 4.0.": "CC-BY-4.0",
     "Text is available under the Creative Commons Attribution-ShareAlike 4.0 License": "CC-BY-SA-4.0",
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",

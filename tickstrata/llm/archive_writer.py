@@ -51,7 +51,7 @@ def write_archives(
     writes the same packages under the same names.
     """
     folder = storage.new_folder(pages.sparkSession, path)
-    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
+    payload = F.coalesce(F.col("html").cast("string").cast("binary"), F.lit(b""))
     captures = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
         F.make_valid_utf8("url").alias("url"),

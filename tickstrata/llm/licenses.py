@@ -27,7 +27,7 @@ MIN_SIMILARITY = 0.5
 # Parts of words that mark a line or sentence as legal wording.
 CUES = ("licen", "copyright", "rights", "permi", "warrant", "distribut", "public domain", "creative commons", "cc by")
 _LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)([-_][^.]*(\.[0-9]+)*)?(\.(txt|md|rst|lesser))?$"
-_UNIT_END = r"[\r\n]+|(?<=[a-z]{2}[.!?]) "
+_UNIT_END = r"[\r\n]+|(?<=\p{L}{2}[.!?]|[0-9][.]) "
 # A header goes on over this many lines or sentences without a cue.
 _LONGEST_GAP = 3
 # Names, years and other terms that no template has count, but little.
