@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ import xxhash
 
 from tests.llm.corpus import awkward_rows, documents, prose, smallest_reachable, words_of
 from tests.support import records, tuples
-from tickstrata.llm import queries
+from tickstrata.llm import queries, simhash
 from tickstrata.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicates
 from tickstrata.sources.literal import literal_table
 
@@ -50,17 +51,8 @@ def test_hot_groups_are_split_without_changing_the_result(spark, with_copies, as
     assert Counter((row[0], row[1] % 2**64, row[2]) for row in found) == Counter(plain_groups(with_copies))
 
 
-@pytest.mark.parametrize(("distance", "tile_side"), [(0, 512), (1, 512), (2, 5), (3, 512), (3, 5), (5, 40)])
-def test_no_link_is_lost_or_made_up_wherever_the_bits_differ(spark, distance, tile_side):
-    chance = random.Random(distance)
-
-    def flipped(value, count, bits=range(64)):
-        return value ^ sum(1 << bit for bit in chance.sample(bits, count))
-
-    centres = [0, 2**64 - 1, 2**63, *(chance.getrandbits(64) for _ in range(400))]
-    partners = [flipped(centre, distance + chance.choice([0, 0, 1])) for centre in centres]
-    crowd = [flipped(centres[5], chance.randrange(7), range(28, 64)) for _ in range(300)]
-    values = np.unique(np.array([*centres, *partners, *crowd], np.uint64))
+def check_links(spark, fingerprints, distance, tile_side):
+    values = np.unique(np.array(fingerprints, np.uint64))
     place = {node: at for at, node in enumerate(values.view(np.int64).tolist())}
     linked = np.zeros((len(values), len(values)), bool)
     nodes = literal_table(spark, [[node] for node in place], "node long")
@@ -69,6 +61,31 @@ def test_no_link_is_lost_or_made_up_wherever_the_bits_differ(spark, distance, ti
     assert smallest_reachable(place, linked) == smallest_reachable(place, close_pairs(values, distance))
 
 
+def flipped(chance, value, count, bits=range(64)):
+    return value ^ sum(1 << bit for bit in chance.sample(bits, count))
+
+
+@pytest.mark.parametrize(("distance", "tile_side"), [(0, 512), (1, 512), (2, 5), (3, 512), (3, 5), (5, 40)])
+def test_no_link_is_lost_or_made_up_wherever_the_bits_differ(spark, distance, tile_side):
+    chance = random.Random(distance)
+    centres = [0, 2**64 - 1, 2**63, *(chance.getrandbits(64) for _ in range(400))]
+    partners = [flipped(chance, centre, distance + chance.choice([0, 0, 1])) for centre in centres]
+    crowd = [flipped(chance, centres[5], chance.randrange(7), range(28, 64)) for _ in range(300)]
+    check_links(spark, [*centres, *partners, *crowd], distance, tile_side)
+
+
+@pytest.mark.parametrize("free_bits", [range(32), range(32, 64), range(8, 32)], ids=["low", "high", "fewer"])
+def test_hot_segments_are_cut_again_and_lose_no_link(spark, free_bits):
+    chance = random.Random(1)
+    shared = chance.getrandbits(64)
+    crowd = [shared ^ chance.getrandbits(len(free_bits)) << free_bits[0] for _ in range(400)]
+    crowd += [shared ^ chance.getrandbits(16) << 16 for _ in range(80)]
+    partners = [flipped(chance, value, chance.choice([3, 3, 4])) for value in crowd]
+    with mock.patch.object(simhash, "_search", side_effect=simhash._search) as searches:
+        check_links(spark, [*crowd, *partners], 3, tile_side=2)
+    assert [call.args[1] for call in searches.call_args_list] == [64, 32, 16]
+
+
 def test_a_dense_group_gives_far_fewer_links_than_pairs(spark):
     values = sorted({1 << one | 1 << other for one in range(30) for other in range(30)})
     links = link_fingerprints(literal_table(spark, [[value] for value in values], "node long"), max_distance=4)

@@ -9,6 +9,8 @@ bits and meet thousands of times as many strangers. The search loses no link:
    equality. A variant stands for just two segments, so this join has no hot key whatever the data.
 3. The fingerprints behind equal or matched segments are compared in bounded tiles, which return
    spanning stars instead of pairs.
+4. A segment with too many fingerprints for that is *hot*. These and those of its matches are searched in
+   the same way on their other bits, so no bucket costs the square of its size.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ SEED = 42
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 TILE_SIDE = 512
+# A segment is hot if it has more blocks than this, each one side of a tile, and there are bits enough left to cut.
+MOST_BLOCKS, _FEWEST_BITS = 32, 12
 
 _SHINGLES_AT_ONCE = 1 << 15
 _COMPARISONS_AT_ONCE = 1 << 19
@@ -89,24 +93,8 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE, til
     """Links (``node``, ``centre``) that connect the fingerprints in ``node`` just as all close pairs would."""
     if not 0 <= max_distance < BITS:
         raise ValueError(f"the distance must be from 0 to {BITS - 1} bits")
-    count = max_distance // 2 + 1
-    layout = list(pairwise(BITS * number // count for number in range(count + 1)))
-    segments = distinct.select("node", F.explode(F.array(*[_segment(*bits) for bits in layout])).alias("segment"))
-    sizes = segments.groupBy("segment").agg(F.count("*").alias("size"))
-    sizes = materialize(sizes.withColumn("blocks", F.ceil(F.col("size") / tile_side).cast("int")))
-    crowded = sizes.where(F.col("blocks") > 1).select("segment", "blocks")
-    blocks = (
-        salted_join(segments, crowded, ["segment"], "node", "left")
-        .groupBy("segment", F.pmod(F.hash("node"), F.coalesce("blocks", F.lit(1))).alias("block"))
-        .agg(F.collect_list("node").alias("nodes"))
-    )
-    return (
-        _tiles(sizes)
-        .join(blocks, ["segment", "block"])
-        .join(blocks.toDF("other_segment", "other_block", "other_nodes"), ["other_segment", "other_block"])
-        .select("nodes", "other_nodes")
-        .mapInArrow(partial(_verify, max_distance=max_distance), "node long, centre long")
-    )
+    everything = distinct.select("node", F.lit(0).cast("long").alias("scope"), F.col("node").alias("bits"))
+    return _search(everything, BITS, max_distance, tile_side)
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, tile_side: int) -> DataFrame:
@@ -118,40 +106,70 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, tile_s
     return salted_join(rows, labelled, ["node"], "doc_id").withColumnRenamed("node", "fingerprint")
 
 
-def _segment(low: int, high: int) -> Column:
-    """Bits ``low`` up to ``high`` of a fingerprint, with their place in it."""
-    value = F.shiftrightunsigned(F.shiftleft("node", BITS - high), BITS - high + low)
-    return F.struct(F.lit(low).alias("low"), F.lit(high - low).alias("width"), value.alias("value"))
-
-
-def _one_bit_apart(sizes: DataFrame) -> DataFrame:
-    """Pairs of segments that have a variant in common: one with a 0 under the wildcard and one with a 1."""
-    wildcard = F.expr("shiftleft(1L, wildcard)")
+def _search(members: DataFrame, width: int, max_distance: int, tile_side: int) -> DataFrame:
+    """The links within each ``scope``, whose ``node`` fingerprints have ``width`` ``bits`` left to be cut."""
+    count = max_distance // 2 + 1
+    cuts = [_cut(low, high) for low, high in pairwise(width * number // count for number in range(count + 1))]
+    segments, width_left = members.select("node", F.inline(F.array(*cuts))), width - width // count
+    sizes = segments.groupBy("segment").agg(F.count("*").alias("size"))
+    sizes = materialize(sizes.withColumn("blocks", F.ceil(F.col("size") / tile_side).cast("int")))
+    pairs = _matching_segments(sizes)
+    if width_left < max(_FEWEST_BITS, count) or sizes.where(F.col("blocks") > MOST_BLOCKS).isEmpty():
+        return _compare(segments, sizes, pairs, max_distance, tile_side)
+
+    pairs = materialize(pairs)
+    both_ways = pairs.union(pairs.select("other_segment", "other_blocks", "segment", "blocks"))
+    scopes = both_ways.where(F.col("other_blocks") > MOST_BLOCKS).withColumn("scope", F.xxhash64("other_segment"))
+    around_hot = materialize(salted_join(segments, scopes.select("segment", "scope").distinct(), ["segment"], "node"))
+    cool = pairs.where(F.greatest("blocks", "other_blocks") <= MOST_BLOCKS)
+    deeper = _search(around_hot.drop("segment"), width_left, max_distance, tile_side)
+    return _compare(segments, sizes, cool, max_distance, tile_side).union(deeper)
+
+
+def _cut(low: int, high: int) -> Column:
+    """The ``segment`` from bit ``low`` up to ``high``, with its place and scope, and the ``bits`` beside it."""
+    bits = F.col("bits")
+    value = F.shiftrightunsigned(F.shiftleft(bits, BITS - high), BITS - high + low)
+    segment = F.struct("scope", F.lit(low).alias("low"), F.lit(high - low).alias("width"), value.alias("value"))
+    above = F.shiftleft(F.shiftrightunsigned(bits, high), low) if high < BITS else F.lit(0)
+    return F.struct(segment.alias("segment"), bits.bitwiseAND((1 << low) - 1).bitwiseOR(above).alias("bits"))
+
+
+def _matching_segments(sizes: DataFrame) -> DataFrame:
+    """Each shared segment with itself, and the pairs with a variant in common: a 0 and a 1 under its wildcard."""
+    place, wildcard = ["scope", "low", "width"], F.expr("shiftleft(1L, wildcard)")
     variants = sizes.select("segment.*", "blocks").withColumn(
         "wildcard", F.explode(F.sequence(F.lit(0), F.col("width") - 1))
     )
     covers_one = F.col("value").bitwiseAND(wildcard) != 0
-    signature = ["low", "width", "wildcard", F.col("value").bitwiseAND(F.bitwise_not(wildcard)).alias("rest")]
+    signature = [*place, "wildcard", F.col("value").bitwiseAND(F.bitwise_not(wildcard)).alias("rest")]
     zeros = variants.where(~covers_one).select(*signature, "blocks")
     ones = variants.where(covers_one).select(*signature, F.col("blocks").alias("other_blocks"))
-    return zeros.join(ones, ["rest", "wildcard", "low", "width"]).select(
-        F.struct("low", "width", F.col("rest").alias("value")).alias("segment"),
+    one_bit_apart = zeros.join(ones, ["rest", "wildcard", *place]).select(
+        F.struct(*place, F.col("rest").alias("value")).alias("segment"),
         "blocks",
-        F.struct("low", "width", F.col("rest").bitwiseOR(wildcard).alias("value")).alias("other_segment"),
+        F.struct(*place, F.col("rest").bitwiseOR(wildcard).alias("value")).alias("other_segment"),
         "other_blocks",
     )
+    return one_bit_apart.union(sizes.where(F.col("size") > 1).select("segment", "blocks", "segment", "blocks"))
 
 
-def _tiles(sizes: DataFrame) -> DataFrame:
-    """The pairs of blocks to compare: within each segment that fingerprints share, and across matched ones."""
-    shared = sizes.where(F.col("size") > 1).select(
-        "segment", "blocks", F.col("segment").alias("other_segment"), F.col("blocks").alias("other_blocks")
+def _compare(segments: DataFrame, sizes: DataFrame, pairs: DataFrame, max_distance: int, tile_side: int) -> DataFrame:
+    """The links among the fingerprints of each pair of segments, found in one tile per pair of their blocks."""
+    crowded = sizes.where(F.col("blocks") > 1).select("segment", "blocks")
+    blocks = (
+        salted_join(segments, crowded, ["segment"], "node", "left")
+        .groupBy("segment", F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1))).cast("int").alias("block"))
+        .agg(F.collect_list("node").alias("nodes"))
     )
     first_other = F.when(F.col("segment") == F.col("other_segment"), F.col("block")).otherwise(0)
     return (
-        shared.unionByName(_one_bit_apart(sizes))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        pairs.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("other_block", F.explode(F.sequence(first_other, F.col("other_blocks") - 1)))
+        .join(blocks, ["segment", "block"])
+        .join(blocks.toDF("other_segment", "other_block", "other_nodes"), ["other_segment", "other_block"])
+        .select("nodes", "other_nodes")
+        .mapInArrow(partial(_verify, max_distance=max_distance), "node long, centre long")
     )
 
 
