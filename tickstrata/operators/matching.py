@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import copy
 from collections.abc import Sequence
 from functools import reduce
 
@@ -68,10 +67,12 @@ class Batch:
     The range of a leading text key is pushed to the table's scan. The batch is then broadcast if its measured
     size is within ``tuning.broadcast_bytes``. Beyond that a Bloom filter of no more than this size is, and
     only the table's rows that pass it are shuffled. ``rows`` is read several times.
+
+    A ``unique`` batch keeps only its keys, and makes the search fail if it has one of them twice.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
-        self._rows, self._key = rows, list(key)
+    def __init__(self, rows: DataFrame, key: Sequence[str], unique: bool = False) -> None:
+        self._rows, self._key = _unique_keys(rows, key) if unique else rows, list(key)
         leading, self._in_range = F.col(key[0]), F.lit(True)
         is_text = dict(rows.dtypes)[key[0]] == "string"
         extremes = [extreme(leading).cast("binary") for extreme in (F.min, F.max) if is_text]
@@ -82,13 +83,6 @@ class Batch:
         if has_null:
             self._in_range |= leading.isNull()
 
-    def unique(self) -> Batch:
-        """The batch's keys alone, which make a search fail if one of them is there twice."""
-        complaint = F.concat(F.lit("more than one incoming row for key "), F.to_json(F.struct(*self._key)))
-        counted, checked = self._rows.groupBy(*self._key).agg(F.count("*").alias("_rows")), copy.copy(self)
-        checked._rows = counted.where(F.assert_true(F.col("_rows") == 1, complaint).isNull()).drop("_rows")
-        return checked
-
     def find_in(self, large: DataFrame, how: str = "left_semi") -> DataFrame:
         """The rows of ``large`` with one of the keys; with ``how="inner"`` along with the batch's other columns."""
         candidates = large.where(self._in_range)
@@ -107,3 +101,9 @@ class Batch:
         bloom = self._rows.withColumns(marks).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
         probed = large.withColumns(marks).join(F.broadcast(bloom), "_word")
         return probed.where(F.col("_set").bitwiseAND(F.col("_bits")) == F.col("_bits")).drop(*marks, "_set")
+
+
+def _unique_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    complaint = F.concat(F.lit("more than one incoming row for key "), F.to_json(F.struct(*key)))
+    counted = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
+    return counted.where(F.assert_true(F.col("_rows") == 1, complaint).isNull()).select(*key)

@@ -147,8 +147,8 @@ class Table:
         def change(base: Version) -> Change:
             path, added = self._write(rows)
             keys = added.select(*key) if deletes is None else added.select(*key).union(deletes.select(*key))
-            matches = Batch(keys, key).unique().find_in(self._located(base, base.paths, days).select(*key, _FILE))
-            paths, removed = self._remove(base, materialize(matches), key)
+            stored = self._located(base, base.paths, days).select(*key, _FILE)
+            paths, removed = self._remove(base, materialize(Batch(keys, key, unique=True).find_in(stored)), key)
             return Change([*paths, path], removed, added)
 
         self._change(rows, step, change)
