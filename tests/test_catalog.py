@@ -3,12 +3,14 @@
 from dataclasses import replace
 from datetime import datetime
 
+import pytest
+
 from tests.support import assert_same, bronze_rows, payload, records, run_sql, silver_rows, tick, tuples, utc
 from tickstrata import Warehouse
 from tickstrata.plans.build import run_build
 from tickstrata.plans.erase import erase_asset
 from tickstrata.plans.queries import catalog_publish
-from tickstrata.sources import schemas
+from tickstrata.sources import schemas, views
 from tickstrata.sources.literal import literal_table
 from tickstrata.sources.views import describe_by_name
 
@@ -25,7 +27,9 @@ def test_names_give_the_current_rows_after_every_kind_of_change(spark, warehouse
     assert not reader.catalog.getTable("dev_gold.prices").isTemporary
 
 
-def test_a_view_spans_own_and_adopted_files_whatever_their_names(spark, tmp_path):
+@pytest.mark.parametrize("separate_reads", [0, 16])
+def test_a_view_spans_own_and_adopted_files_whatever_their_names(spark, tmp_path, monkeypatch, separate_reads):
+    monkeypatch.setattr(views, "MOST_SEPARATE_READS", separate_reads)
     warehouse, foreign = Warehouse(spark, str(tmp_path / "it's a `ware`, 100% house")), str(tmp_path / "a,b c")
     for number in range(3):
         silver_rows(spark, tick(number, datetime(2026, 1, 1), 1.0)).coalesce(1).write.mode("append").parquet(foreign)

@@ -366,6 +366,8 @@ def _report(warehouse: Warehouse, args: Namespace) -> None:
 def _sql(warehouse: Warehouse, args: Namespace) -> None:
     """query the warehouse's tables"""
     warehouse.register_views()
+    if not warehouse.spark.catalog.tableExists(warehouse.catalog_name("bronze")):
+        warehouse.publish_layers()
     _deliver(warehouse.spark.sql(args.statement), args)
 
 

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from tickstrata.sources.table import Observer, Table
 
+MOST_SEPARATE_READS = 16
+
 
 @dataclass(frozen=True)
 class CatalogView(Observer):
@@ -36,8 +38,8 @@ class CatalogView(Observer):
             by_folder = defaultdict(list, {table.manifest.data.uri: own} if own else {})
             for folder, _, name in (path.rpartition("/") for path in set(version.paths).difference(own)):
                 by_folder[folder].append(name)
-            globs = [_glob(folder, sorted(names)) for folder, names in sorted(by_folder.items())]
-            self.publish(globs, StructType.fromJson(version.schema))
+            locations = [each for folder in sorted(by_folder) for each in _locations(folder, by_folder[folder])]
+            self.publish(locations, StructType.fromJson(version.schema))
 
     def publish(self, locations: Sequence[str], schema: StructType) -> None:
         """Point the view at the Parquet files of some folders or globs, with the descriptions as they are now."""
@@ -73,9 +75,12 @@ def describe_by_name(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
-def _glob(folder: str, names: Sequence[str]) -> str:
-    folder, *names = (re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", text) for text in (folder, *names))
-    return f"{folder}/{{{','.join(names)}}}"
+def _locations(folder: str, names: Sequence[str]) -> list[str]:
+    """Many entries are read through one glob, and few one by one, as Spark logs a warning for every glob."""
+    folder, *names = (re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", text) for text in (folder, *sorted(names)))
+    if len(names) > MOST_SEPARATE_READS:
+        return [f"{folder}/{{{','.join(names)}}}"]
+    return [f"{folder}/{name}" for name in names]
 
 
 def _identifier(name: str) -> str:
