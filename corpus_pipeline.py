@@ -13,19 +13,30 @@ from tickstrata.llm import language, mixing, packing, presets, quality, simhash
 from tickstrata.llm.queries import read_table
 from tickstrata.sources.scratch import materialize
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """A task holds several copies of each batch of texts, so Spark's 64 MB is lowered unless it was chosen."""
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, "8m")
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents; drop texts that are null, have no letter or fit none clearly."""
+    _use_small_batches(spark)
     return language.keep_identified(docs, language.fit_languages(docs, presets.multilingual_vocabulary()))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail a rule of the standard policy, as null and empty texts do."""
+    _use_small_batches(spark)
     return quality.keep_passing(docs, quality.STANDARD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates or repeated rows: that with the smallest id."""
+    _use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -36,6 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of sequences of 2048 tokens, with their ids. A document that the mix repeats is packed each time."""
+    _use_small_batches(spark)
     pieces = packing.pack_documents(docs, presets.byte_encoding(), capacity=2048)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
