@@ -51,6 +51,24 @@ def test_notices_are_found_anywhere_and_other_texts_are_left_alone(spark):
     assert all(row["basis"] == ("own" if row["license"] else "none") for row in found)
 
 
+def test_a_licence_file_goes_by_its_title_and_not_by_the_licences_it_cites(spark):
+    cites = f"{prose(6, 200)}\nThis work is licensed under the GNU Affero General Public License, version 3.\n"
+    openings = {
+        "   GNU GENERAL PUBLIC LICENSE\n      Version 3, 29 June 2007": "GPL-3.0",
+        "\r\nGNU GENERAL PUBLIC LICENSE\r\nVersion 2, June 1991": "GPL-2.0",
+        "### GNU LESSER GENERAL PUBLIC LICENSE\n\nVersion 2.1, February 1999": "LGPL-2.1",
+        "GNU Free Documentation License\nVersion 1.3, 3 November 2008": "GFDL-1.3",
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal": "CC0-1.0",
+        "Boost Software License - Version 1.0 - August 17th, 2003": "BSL-1.0",
+        "All rights reserved.": "AGPL-3.0",
+        "Terms of Example Works": "AGPL-3.0",
+    }
+    texts = [f"{opening}\n\n{cites}" for opening in openings]
+    rows = [(number, "r", f"{number}/COPYING", text) for number, text in enumerate(texts)]
+    found = dict(tuples(scan_licenses(documents(spark, rows, SCHEMA)).select("doc_id", "license")))
+    assert found == dict(enumerate(openings.values()))
+
+
 def test_similarities_are_the_cosines_of_dense_vectors(spark):
     def terms(text):
         words = re.findall(r"[^\W_]+(?:\.[0-9]+)*", text.lower())

@@ -46,6 +46,25 @@ _NAMES = {
     "Unlicense": ["the Unlicense"],
 }
 
+# SPDX ids of long licences, with the title at the top of their full text.
+_TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License, Version 2.0, January 2004",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "CC0-1.0": "Creative Commons Legal Code, CC0 1.0 Universal",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "GFDL-1.2": "GNU Free Documentation License, Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License, Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License, Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "MPL-1.1": "Mozilla Public License, Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
+
 # The standard headers, and the granting clauses of the short licences, as their stewards publish them.
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
 in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
@@ -84,6 +103,7 @@ TEMPLATES = (
         for verb in ("licensed", "released")
     ),
     *(Template(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in _NAMES),
+    *(Template(license_id, title) for license_id, title in _TITLES.items()),
     Template("AGPL-3.0", _GNU_HEADER.format(name="GNU Affero General Public License", version="3")),
     Template("Apache-2.0", _APACHE_HEADER),
     Template("BSD-2-Clause", _BSD),

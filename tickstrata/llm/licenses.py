@@ -1,7 +1,7 @@
 """Which licence each file is under, by its own notice or else by the nearest licence file above it.
 
-A *passage* is a licence file as a whole, or a notice anywhere in a text: a sentence or line with a word
-that licences use, or a run of them as in a header. Each distinct passage is compared with the templates
+A *passage* is a licence file as a whole, its title, or a notice anywhere in a text: a sentence or line with a
+word that licences use, or a run of them as in a header. Each distinct passage is compared with the templates
 by the cosine of sparse TF-IDF vectors over words and word pairs, which is a join on the terms they share.
 A term weighs by how few licences use it, so one file's verdict does not depend on the rest of the corpus.
 """
@@ -32,6 +32,10 @@ _UNIT_END = r"[\r\n]+|(?<=\p{L}{2}[.!?]|[0-9][.]) "
 _LONGEST_GAP = 3
 # Names, years and other terms that no template has count, but little.
 _UNKNOWN_TERM_IDF = 1.0
+# A title takes up to this many lines, and settles a licence file if it is this similar to a template.
+_TITLE_LINES, _TITLE_SIMILARITY = 2, 0.8
+# The kinds of match, strongest first.
+_TITLED, _GRANTED, _RESERVED, _UNMATCHED = range(4)
 
 
 def scan_licenses(
@@ -42,8 +46,9 @@ def scan_licenses(
     ``basis`` is ``own`` for a notice in the text or a licence file itself, ``inherited`` for the nearest
     folder of its repository with a licence file, and else ``none``, with nulls for ``license``,
     ``similarity`` and the ``evidence`` path. A licence file that matches no template, such as an empty
-    one, is ``NOASSERTION`` and still hides those above it. Among several matches a granted licence beats a
-    bare reservation of rights, then the more similar one wins, then the first by name.
+    one, is ``NOASSERTION`` and still hides those above it. Long licences cite others, so among several matches
+    that of a licence file's title comes first. Then a granted licence beats a bare reservation of rights,
+    then the more similar one wins, then the first by name.
 
     A null text is empty, null is a repository like any other, and a row with a null path inherits nothing.
     Rows with a null or repeated id or path, and repeated rows, are each judged. Further columns are
@@ -60,11 +65,12 @@ def scan_licenses(
             _folder(F.col("repository"), F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))).alias("folder"),
             is_license_file.alias("is_license_file"),
             _passages(F.col("text"), is_license_file).alias("passages"),
+            F.when(is_license_file, _titles(F.col("text"))).otherwise(F.array()).alias("titles"),
         )
     )
     unrecognised = F.when(F.col("is_license_file"), _finding(F.lit(UNRECOGNISED), F.lit(None).cast("double")))
     judged = materialize(
-        located.drop("passages")
+        located.drop("passages", "titles")
         .join(_own_findings(located, templates, min_similarity), "row", "left")
         .withColumn("own", F.coalesce("own", unrecognised).withField("evidence", F.col("path")))
     )
@@ -103,8 +109,8 @@ def _folder(repository: Column, parts: Column) -> Column:
 
 def _finding(license_id: Column, similarity: Column) -> Column:
     """A match, laid out so that the least of several is the best."""
-    strength = F.when(license_id == UNRECOGNISED, 2).when(license_id == RESERVED, 1).otherwise(0)
-    order = F.struct(strength.alias("strength"), (-similarity).alias("distance"))
+    kind = F.when(license_id == UNRECOGNISED, _UNMATCHED).when(license_id == RESERVED, _RESERVED).otherwise(_GRANTED)
+    order = F.struct(kind.alias("kind"), (-similarity).alias("distance"))
     return F.struct(order.alias("order"), license_id.alias("license"), similarity.alias("similarity"))
 
 
@@ -137,6 +143,12 @@ def _passages(text: Column, is_license_file: Column) -> Column:
     return F.when(is_license_file, F.array_append(found, text)).otherwise(found)
 
 
+def _titles(text: Column) -> Column:
+    """What may be the title of a licence file: its opening line that is not blank, alone and with those after it."""
+    openings = [rf"\A(?:\s*+[^\r\n]++){{1,{lines}}}" for lines in range(1, _TITLE_LINES + 1)]
+    return F.array_distinct(F.array(*[F.regexp_extract(text, opening, 0) for opening in openings]))
+
+
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     """The damped ``frequency`` of each word and word pair. A version number such as 2.0 is one word."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+(?:\.[0-9]+){0,3}"), 0)
@@ -167,15 +179,20 @@ def _postings(spark: SparkSession, templates: Sequence[Template]) -> Lookup:
 
 def _own_findings(located: DataFrame, templates: Sequence[Template], min_similarity: float) -> DataFrame:
     """The best match among each row's passages. A passage that many files share is scored once."""
-    passages = located.select("row", F.explode("passages").alias("text"))
-    passages = passages.withColumn("passage", F.unhex(F.sha2("text", 256)))
+    listed = F.posexplode(F.concat("titles", "passages")).alias("at", "text")
+    passages = located.select("row", F.size("titles").alias("n_titles"), listed).withColumns(
+        {"is_title": F.col("at") < F.col("n_titles"), "passage": F.unhex(F.sha2("text", 256))}
+    )
     best = (
         template_similarities(passages.select("passage", "text").distinct(), templates)
         .where(F.col("similarity") >= min_similarity)
         .groupBy("passage")
         .agg(F.min(_finding(F.col("license"), F.col("similarity"))).alias("own"))
     )
-    return salted_join(passages.drop("text"), best, ["passage"], "row").groupBy("row").agg(F.min("own").alias("own"))
+    own = F.col("own")
+    settles = F.col("is_title") & (own.similarity >= _TITLE_SIMILARITY) & (own.order.kind == _GRANTED)
+    ranked = F.when(settles, own.withField("order.kind", F.lit(_TITLED))).otherwise(own)
+    return salted_join(passages.drop("text"), best, ["passage"], "row").groupBy("row").agg(F.min(ranked).alias("own"))
 
 
 def _inherited_findings(judged: DataFrame) -> DataFrame:
