@@ -53,13 +53,13 @@ class Feed:
 
     @property
     def price_fields(self) -> list[str]:
-        """Payload fields with a price in them."""
-        return [currency.price_field for currency in self.currencies]
+        """Payload fields with a price in them, each once."""
+        return list(dict.fromkeys(currency.price_field for currency in self.currencies))
 
     @property
     def measure_fields(self) -> list[str]:
-        """Payload fields with a number in them: the prices, then the volumes."""
-        return self.price_fields + [currency.volume_field for currency in self.currencies]
+        """Payload fields with a number in them, each once: the prices, then the volumes."""
+        return list(dict.fromkeys([*self.price_fields, *(currency.volume_field for currency in self.currencies)]))
 
 
 DEFAULT_FEED = Feed()
