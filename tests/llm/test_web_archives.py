@@ -19,7 +19,7 @@ from tests.support import assert_same, records, tuples, utc
 from tickstrata.llm import queries, sql, zip_directory
 from tickstrata.llm.archive_reader import list_members, locate_records, read_archives, read_records, resolve_revisits
 from tickstrata.llm.archive_writer import write_archives
-from tickstrata.llm.warc_records import format_record, parse_record
+from tickstrata.llm.warc_records import format_record, parse_record, scan_entries
 
 SCHEMA = "page_id long, url string, html string"
 ODD_URLS = [None, "", "http://example.org/a b\r\nWARC-Type: revisit", 'https://例え.example/é?q={"a": 1}#top', "!x"]
@@ -156,6 +156,51 @@ def test_records_that_cannot_be_reached_are_an_error_and_not_skipped(spark, tmp_
         read_archives(spark, foreign_package(tmp_path, **layout)).collect()
 
 
+def test_a_scan_finds_plain_and_compressed_records_of_any_size():
+    chance = random.Random(2)
+    blocks = [b"", b"\r\n", format_record({}, b"a record within a record"), bytes(900_000), chance.randbytes(300_000)]
+    blocks = [*blocks, *map(chance.randbytes, range(65_440, 65_540))]
+    plain = [format_record({"WARC-Target-URI": f"u{at}"}, block) for at, block in enumerate(blocks)]
+    content = b"".join(stored for record in plain for stored in (record, gzip.compress(record)))
+    entries = list(scan_entries(io.BytesIO(b"before" + content + b"after"), len(b"before"), len(content)))
+    found = [(it.url, parse_record(content[it.offset : it.offset + it.length]).payload) for it in entries]
+    assert found == [(f"u{at}", block) for at, block in enumerate(blocks) for _ in range(2)]
+
+
+def test_a_scan_refuses_what_it_cannot_index_whole():
+    record = format_record({}, b"block")
+    # Damaged on purpose.
+    for content in (record[:-6], gzip.compress(record)[:-3], record + b"junk", gzip.compress(record * 2)):
+        with pytest.raises((ValueError, EOFError)):
+            list(scan_entries(io.BytesIO(content + record), 0, len(content)))
+
+
+def test_scanning_packages_without_an_index_gives_what_their_index_said(spark, pages, tmp_path):
+    write_archives(documents(spark, pages, SCHEMA), str(tmp_path))
+    for file in list(tmp_path.glob("*.wacz")):
+        with zipfile.ZipFile(file) as archive:
+            bare = zipped({"bare.warc.gz": (archive.read("archive/data.warc.gz"), zipfile.ZIP_STORED)})
+        file.with_stem(f"bare-{file.stem}").write_bytes(bare)
+    located = locate_records(list_members(spark, str(tmp_path)), scan_unindexed=True)
+    read = read_records(located).select("file", "position", "record_id", "payload_digest")
+    found = tuples(located.join(read, ["file", "position"]).drop("file", "position"))
+    indexed = Counter(row[1:] for row in found if row[0] == "archive/data.warc.gz")
+    assert Counter(row[1:] for row in found if row[0] == "bare.warc.gz") == indexed and indexed.total() == len(pages)
+
+
+def test_a_damaged_record_is_named_and_can_be_kept_beside_the_others(spark, tmp_path):
+    located = locate_records(list_members(spark, foreign_package(tmp_path)))
+    ((position,),) = tuples(located.where("url = 'u1'").select("position"))
+    # Overwritten on purpose, within the compressed data.
+    with (tmp_path / "foreign.wacz").open("r+b") as file:
+        file.seek(position + 20)
+        file.write(bytes(8))
+    found = read_records(located, keep_damaged=True).selectExpr("payload", "damage IS NOT NULL")
+    assert set(tuples(found)) == {(b"missing", False), (None, True), (b"two", False)}
+    with pytest.raises(Exception, match=f"foreign.wacz, byte {position}"):
+        read_records(located).collect()
+
+
 def test_no_rows_give_no_packages(spark, tmp_path):
     assert write_archives(documents(spark, [], SCHEMA), str(tmp_path)).isEmpty()
     assert resolve_revisits(read_archives(spark, str(tmp_path))).collect() == []

@@ -2,13 +2,16 @@
 
 Each step is a DataFrame that can be filtered before the next one reads more: the packages' members, from
 their central directories; the records' places, from the CDXJ indexes among these members; and the records,
-each by a read of its own range. One large package is spread over as many tasks as it needs.
+each by a read of its own range. One large package is spread over as many tasks as it needs. A ZIP file of
+WARC members without an index can be given one by a pass over each member.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
-from itertools import chain
+from functools import partial
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickstrata.llm import storage, zip_directory
 from tickstrata.llm.arrays import spans
-from tickstrata.llm.warc_records import PAGE_ID_HEADER, Record, digest, parse_record
+from tickstrata.llm.warc_records import DAMAGE, PAGE_ID_HEADER, Entry, Record, digest, parse_record, scan_entries
 from tickstrata.llm.zip_directory import Member
 from tickstrata.operators.skew import salted_join
 from tickstrata.sources.scratch import materialize
@@ -24,6 +27,7 @@ from tickstrata.sources.scratch import materialize
 _WARC_NAME, _INDEX_NAME = r"\.warc(\.gz)?$", r"\.cdxj?(\.gz)?$"
 _INDEX_FIELDS = "url string, mime string, filename string, offset string, length string"
 _STRETCH_BYTES = 2 << 20
+_ENTRIES_AT_ONCE = 4096
 _HEADERS = pa.map_(pa.string(), pa.string())
 
 
@@ -33,11 +37,12 @@ def list_members(spark: SparkSession, path: str, pattern: str = "*.wacz") -> Dat
     return storage.list_files(spark, path, pattern).mapInArrow(_list_members, schema)
 
 
-def locate_records(members: DataFrame) -> DataFrame:
+def locate_records(members: DataFrame, scan_unindexed: bool = False) -> DataFrame:
     """Per indexed record: ``url``, ``mime``, ``file``, ``member``, and its ``position`` and ``length`` in the file.
 
-    A record that several indexes list is there once. These are errors, since records would be lost: a
-    package with WARC members but no index, and an entry that does not lie within a stored WARC member.
+    A record that several indexes list is there once. An entry that does not lie within a stored WARC member
+    is an error, since its record would be lost. So is a package with WARC members but no index, unless
+    ``scan_unindexed`` allows a full read of these members, one task each, to find their records.
     """
     members, name = materialize(members), F.col("name")
     unindexed = (
@@ -45,7 +50,7 @@ def locate_records(members: DataFrame) -> DataFrame:
         .agg((F.bool_or(name.rlike(_WARC_NAME)) & ~F.bool_or(name.rlike(_INDEX_NAME))).alias("unindexed"))
         .where("unindexed")
     )
-    if found := unindexed.first():
+    if not scan_unindexed and (found := unindexed.first()):
         raise ValueError(f"{found.file} has no index")
     indexes = members.where(name.rlike(_INDEX_NAME))
     entries = materialize(
@@ -62,24 +67,30 @@ def locate_records(members: DataFrame) -> DataFrame:
     within = F.col("offset").between(0, F.col("size") - F.col("length"))
     complaint = F.format_string("%s: no stored member holds byte %s of %s", "file", "offset", "filename")
     position = F.when(within, F.col("data_offset") + F.col("offset")).otherwise(F.raise_error(complaint))
-    return materialize(
+    located = (
         salted_join(entries, stored, ["file", "filename"], "offset", "left")
         .groupBy("file", name.alias("member"), position.alias("position"))
         .agg(*[F.max(column).alias(column) for column in ("length", "url", "mime")])
     )
+    if scan_unindexed:
+        located = located.unionByName(_scanned(members.where(name.rlike(_WARC_NAME)).join(unindexed, "file", "semi")))
+    return materialize(located)
 
 
-def read_records(located: DataFrame) -> DataFrame:
+def read_records(located: DataFrame, keep_damaged: bool = False) -> DataFrame:
     """The records at some or all rows of :func:`locate_records`, with their headers and payloads.
 
     ``payload_digest`` is computed from the bytes read. A revisit record has no payload of its own: see
-    :func:`resolve_revisits`. ``page_id`` is null where a record names none. A damaged record is an error,
-    and no packages give no rows.
+    :func:`resolve_revisits`. ``page_id`` is null where a record names none, and no packages give no rows.
+
+    A damaged record is an error. With ``keep_damaged`` it is instead a row with only its place and the
+    ``damage``, which is null for all others, so that one bad record does not end the reading of a crawl.
     """
     ranges = located.select("file", "member", "position", "length")
     parsed = "headers map<string,string>, http_status int, http_headers map<string,string>, payload binary"
     records = storage.in_reading_order(ranges, "position", "length", _STRETCH_BYTES).mapInArrow(
-        _read_records, f"{ranges.schema.toDDL()}, {parsed}, payload_digest string"
+        partial(_read_records, keep_damaged=keep_damaged),
+        f"{ranges.schema.toDDL()}, {parsed}, payload_digest string, damage string",
     )
     header = F.col("headers").getItem
     return records.select(
@@ -141,12 +152,51 @@ def _index_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({"file": pa.repeat(uri, len(lines)), "line": decoded})
 
 
-def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scanned(warcs: DataFrame) -> DataFrame:
+    ordered = storage.in_reading_order(warcs, "data_offset", "size", _STRETCH_BYTES)
+    schema = "file string, member string, data_offset long, url string, mime string, offset long, length long"
+    entries = ordered.mapInArrow(_scan_members, schema)
+    return entries.withColumn("position", F.col("data_offset") + F.col("offset")).drop("data_offset", "offset")
+
+
+def _scan_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kinds = [pa.string(), pa.string(), pa.int64(), pa.int64()]
+    for warc in (row for batch in batches for row in batch.to_pylist()):
+        uri, member = warc.pop("file"), Member(**warc)
+        place, entries = {"file": uri, "member": member.name, "data_offset": member.data_offset}, _entries(uri, member)
+        while some := list(islice(entries, _ENTRIES_AT_ONCE)):
+            columns = {name: pa.repeat(value, len(some)) for name, value in place.items()}
+            yield pa.record_batch(columns | dict(zip(Entry._fields, map(pa.array, zip(*some), kinds))))
+
+
+def _entries(uri: str, member: Member) -> Iterator[Entry]:
+    if member.method != zip_directory.STORED:
+        raise ValueError(f"{uri}: {member.name} is no stored member")
+    with io.BufferedReader(storage.open_file(uri), _STRETCH_BYTES) as stream:
+        try:
+            yield from scan_entries(stream, member.data_offset, member.size)
+        except DAMAGE as error:
+            raise ValueError(f"{uri}: {member.name}: {error}") from error
+
+
+def _read_records(batches: Iterator[pa.RecordBatch], keep_damaged: bool) -> Iterator[pa.RecordBatch]:
+    names = [*Record._fields, "payload_digest", "damage"]
+    kinds = [_HEADERS, pa.int32(), _HEADERS, pa.binary(), pa.string(), pa.string()]
     for archive, ranges in storage.open_each(batches):
         positions, lengths = ranges["position"].to_numpy(), ranges["length"].to_numpy()
         for span in spans(lengths, _STRETCH_BYTES):
-            records = [parse_record(data) for data in storage.read_ranges(archive, positions[span], lengths[span])]
-            rows = ranges[span]
-            for name, values, kind in zip(Record._fields, zip(*records), [_HEADERS, pa.int32(), _HEADERS, pa.binary()]):
+            rows, records = ranges[span], map(_parsed, storage.read_ranges(archive, positions[span], lengths[span]))
+            for name, values, kind in zip(names, zip(*records), kinds):
                 rows = rows.append_column(name, pa.array(values, kind))
-            yield rows.append_column("payload_digest", pa.array([digest(record.payload) for record in records]))
+            if not keep_damaged and (damaged := rows.select(["file", "position", "damage"]).drop_null().to_pylist()):
+                raise ValueError("{file}, byte {position}: {damage}".format(**damaged[0]))
+            yield rows
+
+
+def _parsed(stored: bytes) -> tuple:
+    """The fields of a record, its payload's digest, and its damage."""
+    try:
+        record = parse_record(stored)
+    except DAMAGE as error:
+        return *[None] * len(Record._fields), None, str(error)
+    return *record, digest(record.payload), None

@@ -1,12 +1,13 @@
-"""Single records of the WARC format (ISO 28500)."""
+"""Records of the WARC format (ISO 28500), and where they lie in a stream."""
 
 from __future__ import annotations
 
 import base64
 import hashlib
 import re
-from collections.abc import Mapping
-from typing import NamedTuple
+import zlib
+from collections.abc import Iterator, Mapping
+from typing import BinaryIO, NamedTuple
 
 from tickstrata.llm.zip_directory import GZIP_WINDOW, inflate
 
@@ -16,6 +17,11 @@ _GZIP_MAGIC = b"\x1f\x8b"
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _STATUS = re.compile(r"HTTP/\S+ +([0-9]{3})\b")
+# A scan reads this much at a time, and looks for a record's WARC and HTTP headers within as much of its start.
+_SCAN_BYTES = 64 << 10
+
+# What reading a damaged record raises.
+DAMAGE = (ValueError, EOFError, zlib.error)
 
 
 class Record(NamedTuple):
@@ -27,6 +33,15 @@ class Record(NamedTuple):
     payload: bytes
 
 
+class Entry(NamedTuple):
+    """What an index says of a record."""
+
+    url: str | None
+    mime: str | None
+    offset: int
+    length: int
+
+
 def digest(payload: bytes) -> str:
     """SHA-1 in upper-case base32, as archives name payloads."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -41,19 +56,69 @@ def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
 def parse_record(stored: bytes) -> Record:
     """The record that ``stored`` starts with, compressed or not. One that is cut off is an error."""
     data = b"".join(inflate([stored], GZIP_WINDOW)) if stored.startswith(_GZIP_MAGIC) else stored
-    version, headers, rest = _split_head(data)
-    if not version.startswith("WARC/") or "content-length" not in headers:
-        raise ValueError("no WARC record starts here")
-    size = int(headers["content-length"])
+    headers, size, rest = _open_record(data)
     if len(rest) < size:
         raise EOFError("a WARC record is cut off")
+    return _with_block(headers, rest[:size])
+
+
+def scan_entries(stream: BinaryIO, start: int, size: int) -> Iterator[Entry]:
+    """Index the records, compressed one by one or plain, in ``size`` bytes from ``start`` on. None is held whole."""
+    at, end = start, start + size
+    while at < end:
+        stream.seek(at)
+        ahead = stream.read(min(_SCAN_BYTES, end - at))
+        if line_breaks := len(ahead) - len(ahead.lstrip(b"\r\n")):
+            at += line_breaks
+            continue
+        is_compressed = ahead.startswith(_GZIP_MAGIC)
+        opening, available, stop = _pass_gzip_stream(stream, ahead, end) if is_compressed else (ahead, end - at, None)
+        headers, block_bytes, rest = _open_record(opening)
+        record_bytes = len(opening) - len(rest) + block_bytes
+        if available < record_bytes:
+            raise EOFError("a WARC record is cut off")
+        if is_compressed and available > record_bytes + len(b"\r\n\r\n"):
+            raise ValueError("records that are compressed together cannot be read by range")
+        record, length = _with_block(headers, rest[:block_bytes]), stop - at if is_compressed else record_bytes
+        yield Entry(headers.get("warc-target-uri"), _media_type(record), at - start, length)
+        at += length
+
+
+def _pass_gzip_stream(stream: BinaryIO, pending: bytes, end: int) -> tuple[bytes, int, int]:
+    """Of the gzip stream that starts with ``pending``: the opening and size of its content, and where it stops."""
+    inflater, opening, size = zlib.decompressobj(GZIP_WINDOW), b"", 0
+    while not inflater.eof:
+        pending = pending or stream.read(min(_SCAN_BYTES, end - stream.tell()))
+        content = inflater.decompress(pending, _SCAN_BYTES)
+        if not pending and not content:
+            raise EOFError("a compressed stream is cut off")
+        opening += content[: _SCAN_BYTES - len(opening)]
+        size, pending = size + len(content), inflater.unconsumed_tail
+    return opening, size, stream.tell() - len(inflater.unused_data)
+
+
+def _open_record(data: bytes) -> tuple[dict[str, str], int, bytes]:
+    """A record's headers, the size of its block, and all that follows the headers."""
+    version, headers, rest = _split_head(data)
+    if not version.startswith("WARC/") or not headers.get("content-length", "").isdecimal():
+        raise ValueError("no WARC record starts here")
+    return headers, int(headers["content-length"]), rest
+
+
+def _with_block(headers: dict[str, str], block: bytes) -> Record:
     if not headers.get("content-type", "").startswith("application/http"):
-        return Record(headers, None, {}, rest[:size])
-    first_line, http_headers, payload = _split_head(rest[:size])
+        return Record(headers, None, {}, block)
+    first_line, http_headers, payload = _split_head(block)
     status = _STATUS.match(first_line)
     return Record(headers, status and int(status[1]), http_headers, payload)
 
 
+def _media_type(record: Record) -> str | None:
+    if record.headers.get("warc-type") == "revisit":
+        return "warc/revisit"
+    return (record.http_headers or record.headers).get("content-type", "").partition(";")[0].strip() or None
+
+
 def _split_head(message: bytes) -> tuple[str, dict[str, str], bytes]:
     head, *body = _BLANK_LINE.split(message, maxsplit=1)
     first_line, *lines = _FOLD.sub(" ", head.decode(errors="replace")).split("\n")
