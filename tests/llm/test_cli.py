@@ -64,8 +64,10 @@ def test_vectors_licences_and_flat_token_files(run, given, output, tmp_path):
     given(rows, "doc_id long, vec_id long, embedding array<float>, repository string, path string, text string")
     np.array([7, 0, 7, 7, 0], "<u2").tofile(tmp_path / "tokens.bin")
     run("dedup-vectors", "given")
+    run("vector-recall", "given", "--found", str(tmp_path / "dedup-vectors"), "--query-every", "2")
     run("licenses", "given")
     run("count-tokens", "tokens.bin", "--end-id", "0")
     assert output("dedup-vectors", "vec_id", "kept") == [(1, True), (2, False)]
+    assert output("vector-recall", "queries", "true_links", "recall") == [(1, 1, 1)]
     assert output("licenses", "license", "basis") == [("MIT", "inherited"), ("MIT", "own")]
     assert output("count-tokens", "n_tokens") == [(2,), (3,)]

@@ -15,6 +15,7 @@ from tickstrata.llm.lattice import Vocabulary
 from tickstrata.llm.license_templates import TEMPLATES, load_templates
 from tickstrata.llm.token_counts import document_lengths
 from tickstrata.llm.tokenizer import Encoding
+from tickstrata.llm.vector_recall import QUERY_EVERY, measure_recall
 from tickstrata.session import get_spark
 
 ARGUMENTS = {
@@ -28,6 +29,8 @@ ARGUMENTS = {
     "--max-distance": {"type": int, "default": simhash.MAX_DISTANCE, "help": "in bits"},
     "--threshold": {"type": float, "default": 0.9, "help": "least cosine of a link"},
     "--recall": {"type": float, "default": IndexSettings.recall},
+    "--found": {"required": True, "help": "output of dedup-vectors with the same threshold"},
+    "--query-every": {"type": int, "default": QUERY_EVERY, "help": "the ids divisible by this are the queries"},
     "--weights": {"type": json.loads, "required": True, "help": 'JSON, such as {"web": 3, "books": 1}'},
     "--share": {"type": float, "default": mixing.Recipe.share, "help": "size of the mix over that of the input"},
     "--max-epochs": {"type": int, "default": mixing.Recipe.max_epochs},
@@ -39,6 +42,9 @@ ARGUMENTS = {
     "--pattern": {"default": "*.bin", "help": "names of the token files"},
     "--templates": {"help": "local folder of <SPDX id>.txt files, to match beside the built-in wordings"},
     "--min-revisit-bytes": {"type": int, "default": 0},
+    "--packages": {"default": "*.wacz", "help": "names of the ZIP files"},
+    "--scan-unindexed": {"action": "store_true", "help": "find the records of packages that have no index"},
+    "--keep-damaged": {"action": "store_true", "help": "report damaged records as rows instead of failing"},
     "--where": {"default": "true", "help": "SQL condition on the index; only what meets it is read"},
 }
 
@@ -80,6 +86,12 @@ def _dedup_vectors(spark: SparkSession, args: Namespace) -> DataFrame:
     return near_duplicate_vectors(spark.read.parquet(args.input), args.threshold, IndexSettings(args.recall))
 
 
+def _vector_recall(spark: SparkSession, args: Namespace) -> DataFrame:
+    """measure by brute force how many links dedup-vectors found"""
+    embeddings, found = spark.read.parquet(args.input), spark.read.parquet(args.found)
+    return measure_recall(embeddings, found, args.threshold, args.query_every)
+
+
 def _mix(spark: SparkSession, args: Namespace) -> DataFrame:
     """repeat or leave out documents so that the sources meet their weights"""
     recipe = mixing.Recipe(args.weights, args.share, args.max_epochs, seed=args.seed)
@@ -122,8 +134,9 @@ def _write_archives(spark: SparkSession, args: Namespace) -> None:
 
 def _read_archives(spark: SparkSession, args: Namespace) -> DataFrame:
     """read the records of ZIP-packaged web archives"""
-    located = archive_reader.locate_records(archive_reader.list_members(spark, args.input))
-    return archive_reader.read_records(located.where(args.where))
+    members = archive_reader.list_members(spark, args.input, args.packages)
+    located = archive_reader.locate_records(members, args.scan_unindexed)
+    return archive_reader.read_records(located.where(args.where), args.keep_damaged)
 
 
 JOBS = {
@@ -134,6 +147,7 @@ JOBS = {
     "keep-quality": (_keep_quality, "--policy"),
     "dedup": (_dedup, "--shingle-words", "--max-distance"),
     "dedup-vectors": (_dedup_vectors, "--threshold", "--recall"),
+    "vector-recall": (_vector_recall, "--found", "--threshold", "--query-every"),
     "mix": (_mix, "--weights", "--share", "--max-epochs", "--seed"),
     "pack": (_pack, "--tokenizer", "--end-id", "--capacity"),
     "write-tokens": (_write_tokens, "--tokenizer", "--end-id"),
@@ -141,7 +155,7 @@ JOBS = {
     "count-tokens": (_count_tokens, "--end-id", "--id-type", "--pattern"),
     "licenses": (_licenses, "--templates"),
     "write-archives": (_write_archives, "--min-revisit-bytes"),
-    "read-archives": (_read_archives, "--where"),
+    "read-archives": (_read_archives, "--packages", "--scan-unindexed", "--keep-damaged", "--where"),
 }
 
 

@@ -64,9 +64,7 @@ def near_duplicate_vectors(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
-    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
-    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), _usable(vector).alias("vector"))
+    rows = usable_vectors(embeddings)
     distinct = materialize(
         rows.where(F.isnotnull("vector"))
         .groupBy("vector")
@@ -90,10 +88,14 @@ def near_duplicate_vectors(
     )
 
 
-def _usable(vector: Column) -> Column:
-    """The vector if it has a direction, else null. Spark orders NaN above infinity."""
+def usable_vectors(embeddings: DataFrame) -> DataFrame:
+    """Per row: ``vec_id``, and its embedding as ``vector`` if that has a direction, else null."""
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    # Spark orders NaN above infinity.
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    return F.when(finite & F.exists(vector, lambda value: value != 0), vector)
+    usable = F.when(finite & F.exists(vector, lambda value: value != 0), vector)
+    return embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), usable.alias("vector"))
 
 
 def _digest() -> Column:
