@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same, bronze_rows, crash_at_commit, payload, records, silver_rows, tick, tuples, utc
 from tickstrata import Currency, Feed
 from tickstrata.plans.catch_up import nightly_run_time, replay_nightly_runs
-from tickstrata.plans.erase import erase_asset
+from tickstrata.plans.erase import delist_asset, erase_asset, relist_asset
 from tickstrata.plans.gold import STAMP, restate_range, run_gold, summarise
 from tickstrata.plans.quarantine import replay_quarantine, run_silver_with_quarantine
 from tickstrata.plans.repair import merge_and_repair
@@ -202,6 +202,35 @@ def test_an_erasure_rewrites_only_the_files_with_the_asset_and_only_once(spark,
     assert untouched < erased == files()
 
 
+def test_a_delisted_asset_stays_out_of_silver_until_it_is_relisted(spark, warehouse):
+    def messages():
+        return {message_id for (message_id,) in tuples(warehouse.silver.read().select("message_id"))}
+
+    early, late = utc(2026, 3, 1), utc(2026, 3, 2)
+    first = [("1", payload(asset="gone"), early), ("2", payload(), early), ("3", payload(), early)]
+    later = [("2", payload(asset="gone"), late), ("4", payload(asset="gone"), late), ("5", "oops", late)]
+    bronze = bronze_rows(spark, *first, *later, ("6", payload(asset="Gone"), late))
+    run_silver(warehouse, bronze_rows(spark, *first))
+    delist_asset(warehouse, "gone")
+    assert messages() == {"2", "3"}
+    for full_refresh in (False, True):
+        run_silver(warehouse, bronze, full_refresh=full_refresh)
+        assert messages() == {"3", "5", "6"}
+    add_currency(warehouse, bronze, Currency("USN", "price_usd", "volume_usd"))
+    assert messages() == {"3", "5", "6"}
+    relist_asset(warehouse, "gone")
+    run_silver(warehouse, bronze, full_refresh=True)
+    assert messages() == set("123456")
+
+
+def test_a_repaired_quote_of_a_delisted_asset_does_not_enter_silver(spark, warehouse, listed):
+    bronze = bronze_rows(spark, ("1", payload(), utc(2026, 3, 1)), ("2", payload(asset=" Bitcoin"), utc(2026, 3, 1)))
+    delist_asset(warehouse, "bitcoin")
+    assert run_silver_with_quarantine(warehouse, bronze, listed).count() == 2
+    replay_quarantine(warehouse, listed)
+    assert warehouse.silver.read().isEmpty() and warehouse.table("silver", "quarantine").read().isEmpty()
+
+
 def test_nightly_runs_take_the_earlier_of_a_repeated_hour():
     starts = [nightly_run_time(date(2026, 4, day), "Australia/Melbourne") for day in (4, 5, 6)]
     assert starts == [utc(2026, 4, 3, 15), utc(2026, 4, 4, 15), utc(2026, 4, 5, 16)]

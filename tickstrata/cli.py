@@ -23,7 +23,7 @@ from tickstrata.plans.build import bronze_to_check, checks_of, run_all_layers, r
 from tickstrata.plans.catch_up import replay_nightly_runs
 from tickstrata.plans.dimension import describe_assets
 from tickstrata.plans.environments import build_environment
-from tickstrata.plans.erase import erase_asset
+from tickstrata.plans.erase import delist_asset, erase_asset, relist_asset
 from tickstrata.plans.export import export_report, prices_side_by_side
 from tickstrata.plans.gold import DEFAULT_LOOK_BACK_DAYS, restate_range, run_gold
 from tickstrata.plans.quarantine import replay_quarantine, run_silver_with_quarantine
@@ -256,6 +256,16 @@ def _erase(warehouse: Warehouse, args: Namespace) -> None:
     erase_asset(warehouse, args.asset)
 
 
+def _delist(warehouse: Warehouse, args: Namespace) -> None:
+    """remove an asset from silver and gold, and keep it out of later runs"""
+    delist_asset(warehouse, args.asset)
+
+
+def _relist(warehouse: Warehouse, args: Namespace) -> None:
+    """let a delisted asset into later runs again"""
+    relist_asset(warehouse, args.asset)
+
+
 def _add_currency(warehouse: Warehouse, args: Namespace) -> None:
     """add a currency to silver from the raw history, and have later runs keep it current"""
     usual = Currency.named(args.code)
@@ -397,6 +407,8 @@ JOBS = {
     "quarantine": (_quarantine, "--listed"),
     "replay-quarantine": (_replay_quarantine, "--listed"),
     "erase": (_erase, "asset"),
+    "delist": (_delist, "asset"),
+    "relist": (_relist, "asset"),
     "add-currency": (_add_currency, "code", "--price-field", "--volume-field"),
     "backfill": (_backfill, "--responses"),
     "archive": (_archive, "--first", "--last"),

@@ -13,7 +13,7 @@ from tickstrata.operators.checks import Check, Freshness, Recency, failing_rows,
 from tickstrata.plans.check_file import load_checks
 from tickstrata.plans.expectations import Expectations, for_feed
 from tickstrata.plans.gold import run_gold
-from tickstrata.plans.silver import in_all_currencies, run_silver
+from tickstrata.plans.silver import run_silver, silver_scope
 from tickstrata.sources.literal import literal_table
 from tickstrata.sources.streams import StreamSource
 from tickstrata.sources.table import Table
@@ -64,7 +64,7 @@ def checks_of(
 ) -> Expectations:
     """The checks that ``check_file`` declares, which may refer to ``tables``, or else those of the feed."""
     if check_file is None:
-        return for_feed(in_all_currencies(warehouse)[0], as_of)
+        return for_feed(silver_scope(warehouse)[0], as_of)
     return load_checks(warehouse.spark, check_file, as_of, tables)
 
 

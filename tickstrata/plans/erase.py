@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tickstrata.plans.silver import delisted_assets
+from tickstrata.sources.literal import literal_table
 from tickstrata.sources.warehouse import Warehouse
 
 
@@ -11,7 +13,18 @@ def erase_asset(warehouse: Warehouse, asset: str) -> None:
     """Remove the rows with exactly this asset from silver and gold, rewriting only the files that hold one.
 
     Silver goes first, so that no gold run brings the asset back, and a run that stopped is simply run again.
-    Bronze keeps the raw messages, so a full refresh restores the asset.
+    Bronze keeps the raw messages, so a full refresh restores the asset; :func:`delist_asset` prevents that.
     """
     for table in (warehouse.silver, warehouse.gold):
         table.delete_where(F.col("asset") == asset)
+
+
+def delist_asset(warehouse: Warehouse, asset: str) -> None:
+    """Erase an asset, and have every job that writes silver leave it out from its next start on."""
+    delisted_assets(warehouse).upsert(literal_table(warehouse.spark, [(asset,)], "asset string"), ["asset"])
+    erase_asset(warehouse, asset)
+
+
+def relist_asset(warehouse: Warehouse, asset: str) -> None:
+    """Let an asset's new messages into silver again. A full refresh then restores its history from bronze."""
+    delisted_assets(warehouse).delete_where(F.col("asset") == asset)

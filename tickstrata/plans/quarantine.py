@@ -10,7 +10,7 @@ from tickstrata.functions.binding import pinned
 from tickstrata.functions.json_text import parse_object
 from tickstrata.operators.matching import Batch
 from tickstrata.plans.messages import mark_listed, parse_messages
-from tickstrata.plans.silver import in_all_currencies, silver_rows
+from tickstrata.plans.silver import silver_rows, silver_scope
 from tickstrata.sources.scratch import materialize
 from tickstrata.sources.warehouse import SILVER_KEY, Warehouse
 
@@ -19,11 +19,11 @@ _JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 
 
 def judge_messages(
-    messages: DataFrame, listed_assets: DataFrame, feed: Feed = DEFAULT_FEED, unquoted: Column | None = None
+    messages: DataFrame, listed_assets: DataFrame, feed: Feed = DEFAULT_FEED, excluded: Column | None = None
 ) -> DataFrame:
     """Silver rows with the first ``reason`` to quarantine them, if any, and flawed messages' ``raw_payload``.
 
-    ``unquoted`` rows, in an optional currency without a price, are neither clean nor flawed and are left out.
+    ``excluded`` rows, which silver would not store in any case, are neither clean nor flawed and are left out.
     """
 
     def bad_price(price: Column) -> Column:
@@ -40,14 +40,14 @@ def judge_messages(
         {"reason": message_reason, "raw_payload": F.when(flawed, F.col("raw_payload"))}
     )
     rows = silver_rows(judged, feed, "reason", "raw_payload")
-    rows = rows if unquoted is None else rows.where(~unquoted)
+    rows = rows if excluded is None else rows.where(~excluded)
     return rows.withColumn("reason", F.coalesce("reason", F.when(bad_price(F.col("price")), "bad_price")))
 
 
 def run_silver_with_quarantine(warehouse: Warehouse, bronze: DataFrame, listed_assets: DataFrame) -> DataFrame:
     """Rebuild silver from the clean rows and ``silver.quarantine`` from the others; return the quarantine."""
-    feed, unquoted = in_all_currencies(warehouse)
-    judged = materialize(judge_messages(parse_messages(bronze, feed.measure_fields), listed_assets, feed, unquoted))
+    feed, excluded = silver_scope(warehouse)
+    judged = materialize(judge_messages(parse_messages(bronze, feed.measure_fields), listed_assets, feed, excluded))
     warehouse.silver.replace(judged.where(F.isnull("reason")).drop("reason", "raw_payload"))
     held = judged.where(F.isnotnull("reason")).select(*HELD_COLUMNS, "_ingested_at_utc")
     return warehouse.store("silver", "quarantine", held)
@@ -84,9 +84,9 @@ def replay_quarantine(warehouse: Warehouse, listed_assets: DataFrame) -> DataFra
 
     Returns every row that was held with its ``old_reason``, and its ``new_reason`` or its values in silver.
     Silver takes the rows before the quarantine lets go of them, so a run may stop at any point. A later
-    correction that silver already has is not undone.
+    correction that silver already has is not undone, and a row of a delisted asset is let go without entering it.
     """
-    feed, _ = in_all_currencies(warehouse)
+    feed, excluded = silver_scope(warehouse)
     silver, quarantine = warehouse.silver, warehouse.table("silver", "quarantine")
     held = quarantine.read()
     deliveries = held.select("message_id", "raw_payload", F.col("_ingested_at_utc").alias("_ingested_at"))
@@ -94,7 +94,7 @@ def replay_quarantine(warehouse: Warehouse, listed_assets: DataFrame) -> DataFra
     verdicts = materialize(judged.join(held.select(*SILVER_KEY, F.col("reason").alias("old_reason")), SILVER_KEY))
     recovered = verdicts.where(F.isnull("reason")).drop("reason", "old_reason")
     if not recovered.isEmpty():
-        silver.upsert_newer(recovered, SILVER_KEY, "_ingested_at_utc")
+        silver.upsert_newer(recovered, SILVER_KEY, "_ingested_at_utc", gone=excluded)
         quarantine.upsert(held.limit(0), SILVER_KEY, deletes=recovered)
     stored = Batch(recovered.select(*SILVER_KEY), SILVER_KEY).find_in(silver.read()).drop("message_id")
     outcomes = verdicts.select(*SILVER_KEY, "old_reason", F.col("reason").alias("new_reason"))

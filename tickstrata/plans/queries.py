@@ -20,7 +20,7 @@ from tickstrata.plans import archive, backfill, environments, expectations, expo
 from tickstrata.plans.build import run_all_layers, run_build, store_silver_failures
 from tickstrata.plans.catch_up import replay_nightly_runs
 from tickstrata.plans.dimension import describe_assets
-from tickstrata.plans.erase import erase_asset
+from tickstrata.plans.erase import delist_asset, erase_asset
 from tickstrata.plans.repair import merge_and_repair
 from tickstrata.plans.sandbox import balanced_sample
 from tickstrata.sources import datasets
@@ -107,6 +107,13 @@ def silver_erase_asset(spark: SparkSession, data_dir: str, asset: str = "brulumr
     return ticks.unionByName(facts, allowMissingColumns=True)
 
 
+def silver_delist_asset(spark: SparkSession, data_dir: str, asset: str = "ethereum") -> DataFrame:
+    """Silver after an asset was delisted and the next deliveries, which still quote it, were merged."""
+    warehouse = _warehouse_with_silver(spark, data_dir)
+    delist_asset(warehouse, asset)
+    return silver.run_silver(warehouse, datasets.bronze(spark, data_dir)).read()
+
+
 def silver_add_currency(spark: SparkSession, data_dir: str, code: str = "EUR") -> DataFrame:
     """Silver after a further currency was added from the raw history, without a rebuild."""
     warehouse, bronze = Warehouse.temporary(spark), datasets.bronze(spark, data_dir)

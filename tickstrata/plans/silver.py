@@ -61,17 +61,25 @@ def _landed_between(
     return landed.where((start.isNull() | (time > start)) & (end.isNull() | (time < end)))
 
 
-def in_all_currencies(warehouse: Warehouse) -> tuple[Feed, Column | None]:
-    """The feed with its optional and added currencies among the ordinary ones, and which rows are then ``unquoted``.
+def silver_scope(warehouse: Warehouse) -> tuple[Feed, Column | None]:
+    """The feed with its optional and added currencies among the ordinary ones, and which rows are ``excluded``.
 
-    An unquoted row is not stored, and removes the row that it would replace. There is no such condition
-    while no currency is optional.
+    These are the rows of an optional currency without a price, and those of a delisted asset. Such a row is
+    not stored, and removes the row that it would replace. The condition is ``None`` while none can occur.
     """
     feed, added = warehouse.feed, _added_currencies(warehouse)
     stored = [Currency(*row) for row in added.read().orderBy("code").collect()] if added.exists() else []
     optional = {it.code: it for it in (*stored, *feed.optional_currencies) if it.code not in feed.currency_codes}
-    unquoted = F.col("currency").isin(*optional) & F.isnull("price") if optional else None
-    return replace(feed, currencies=(*feed.currencies, *optional.values())), unquoted
+    noted = delisted_assets(warehouse)
+    delisted = [asset for (asset,) in noted.read().collect()] if noted.exists() else []
+    unquoted = F.col("currency").isin(list(optional)) & F.isnull("price")
+    excluded = unquoted | F.col("asset").isin(delisted).eqNullSafe(True) if optional or delisted else None
+    return replace(feed, currencies=(*feed.currencies, *optional.values())), excluded
+
+
+def delisted_assets(warehouse: Warehouse) -> Table:
+    """The ``asset`` names that silver is to stay free of. Each is entered by hand, so they are few."""
+    return warehouse.table("silver", "delisted_assets")
 
 
 def run_silver(
@@ -94,16 +102,16 @@ def run_silver(
         deliveries = _landed_between(warehouse, bronze, None, before)
     else:
         deliveries = new_deliveries(warehouse, bronze, before)
-    feed, unquoted = in_all_currencies(warehouse)
+    feed, excluded = silver_scope(warehouse)
     rows = flatten(deliveries, feed)
     if full_refresh or not silver.exists():
-        silver.replace(passing_rows(rows if unquoted is None else rows.where(~unquoted), screen))
-    elif unquoted is None:
+        silver.replace(passing_rows(rows if excluded is None else rows.where(~excluded), screen))
+    elif excluded is None:
         silver.upsert(passing_rows(rows, screen), SILVER_KEY)
     else:
         with scratch_scope():
             rows = materialize(rows)
-            silver.upsert(passing_rows(rows.where(~unquoted), screen), SILVER_KEY, deletes=rows.where(unquoted))
+            silver.upsert(passing_rows(rows.where(~excluded), screen), SILVER_KEY, deletes=rows.where(excluded))
     return silver
 
 
@@ -115,8 +123,8 @@ def add_currency(warehouse: Warehouse, bronze: DataFrame, currency: Currency) ->
     noted = literal_table(warehouse.spark, [astuple(currency)], "code string, price_field string, volume_field string")
     _added_currencies(warehouse).upsert(noted, ["code"])
     rows = flatten(bronze, replace(warehouse.feed, currencies=(currency,))).where(F.isnotnull("price"))
-    silver = warehouse.silver
-    silver.upsert(rows, SILVER_KEY)
+    silver, (_, excluded) = warehouse.silver, silver_scope(warehouse)
+    silver.upsert(rows if excluded is None else rows.where(~excluded), SILVER_KEY)
     return silver
 
 

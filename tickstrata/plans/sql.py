@@ -109,6 +109,14 @@ UNION ALL
 SELECT 'gold', daily_summary_pk, asset, currency, trade_date, daily_close, tick_count FROM {summarised("remaining")}
 """
 
+_PAST_REMAINING = """(
+    FROM bronze_messages WHERE coalesce(_ingested_at > (SELECT max(_ingested_at_utc) FROM remaining), true))"""
+
+SILVER_DELIST_ASSET = f"""
+WITH remaining AS (FROM price_ticks WHERE asset IS DISTINCT FROM 'ethereum'), incoming AS {flattened(_PAST_REMAINING)}
+SELECT * FROM {upserted("remaining", "incoming", "primary_key")} WHERE asset IS DISTINCT FROM 'ethereum'
+"""
+
 SILVER_ADD_CURRENCY = f"""
 SELECT * FROM {flattened("bronze_messages", ("AUD", "USD", "EUR"))} WHERE currency <> 'EUR' OR price IS NOT NULL
 """

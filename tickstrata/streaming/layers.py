@@ -9,7 +9,7 @@ from tickstrata.functions.keys import surrogate_key
 from tickstrata.operators.bars import combine_bars
 from tickstrata.operators.matching import Batch, Lookup
 from tickstrata.plans.gold import FACT_COLUMNS, GOLD_KEY, GROUP, daily_bars, to_facts, with_trade_date
-from tickstrata.plans.silver import flatten, in_all_currencies
+from tickstrata.plans.silver import flatten, silver_scope
 from tickstrata.sources.days import days_in
 from tickstrata.sources.manifest import Step
 from tickstrata.sources.scratch import materialize
@@ -23,12 +23,12 @@ def stream_silver(warehouse: Warehouse, bronze: DataFrame) -> Table:
 
     A row only gives way to one that landed later, so neither the order of batches nor a replay matters.
     """
-    silver, (feed, unquoted) = warehouse.silver, in_all_currencies(warehouse)
+    silver, (feed, excluded) = warehouse.silver, silver_scope(warehouse)
 
     def apply(batch: DataFrame, _: Step) -> None:
-        if unquoted is not None and silver.exists():
+        if excluded is not None and silver.exists():
             batch = _not_superseded(batch, silver.read())
-        silver.upsert_newer(flatten(batch, feed), SILVER_KEY, "_ingested_at_utc", gone=unquoted)
+        silver.upsert_newer(flatten(batch, feed), SILVER_KEY, "_ingested_at_utc", gone=excluded)
 
     drain(bronze, warehouse.checkpoint("silver"), apply)
     return silver
