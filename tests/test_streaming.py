@@ -10,6 +10,7 @@ import pytest
 from tests.support import assert_same, crash_at_commit, payload, records, silver_rows, tick, tuples, utc
 from tickstrata import Currency, Feed, tuning
 from tickstrata.plans.build import run_all_layers
+from tickstrata.plans.erase import delist_asset
 from tickstrata.plans.gold import FACT_COLUMNS, summarise
 from tickstrata.sources import schemas
 from tickstrata.sources.literal import literal_table
@@ -149,6 +150,16 @@ def test_a_withdrawn_optional_price_stays_away_whatever_the_order_of_batches(war
     assert tuples(table.read().where("currency = 'EUR'").select("message_id", "price")) == [("3", 3)]
 
 
+def test_a_stream_keeps_a_delisted_asset_out_of_silver(warehouse, bronze):
+    def delivery(name, day, asset):
+        return name, payload(asset), utc(2026, 3, day), utc(2026, 3, day)
+
+    delist_asset(warehouse, "gone")
+    stream_silver(warehouse, bronze(delivery("1", 1, "gone"), delivery("2", 1, "stays"), delivery("3", 2, "stays")))
+    table = stream_silver(warehouse, bronze(delivery("2", 2, "gone"), delivery("3", 1, "gone"), delivery("4", 1, None)))
+    assert tuples(table.read().where("currency = 'USD'").select("message_id", "asset")) == [("3", "stays"), ("4", None)]
+
+
 def test_gold_counts_a_replayed_batch_once_and_takes_late_rows(spark, warehouse, silver):
     recent = [tick(1, datetime(2026, 1, 1, 12), 2.0), tick(2, datetime(2026, 3, 1), 9.0), tick(3, None, 1.0)]
     late = [tick(4, datetime(2026, 1, 1, 6), None), tick(5, None, 3.0)]
