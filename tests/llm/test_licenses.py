@@ -11,7 +11,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import records, tuples
-from tickstrata.llm.license_templates import RESERVED, TEMPLATES, load_templates
+from tickstrata.llm.license_templates import RESERVED, TEMPLATES, Template, load_templates
 from tickstrata.llm.licenses import UNRECOGNISED, scan_licenses, template_similarities
 from tickstrata.sources.literal import literal_table
 
@@ -51,6 +51,51 @@ def test_notices_are_found_anywhere_and_other_texts_are_left_alone(spark):
     assert all(row["basis"] == ("own" if row["license"] else "none") for row in found)
 
 
+def own_licenses(spark, texts, **options):
+    """The licence that each text declares as an ordinary file beside an MIT licence file; None if it inherits."""
+    rows = [(number, "r", f"{number}.c", text) for number, text in enumerate(texts)]
+    files = documents(spark, [*rows, (-1, "r", "LICENSE", WORDINGS["MIT"])], SCHEMA)
+    found = records(scan_licenses(files, **options).where("doc_id >= 0").orderBy("doc_id"))
+    return [row["license"] if row["basis"] == "own" else None for row in found]
+
+
+def test_every_template_is_found_wherever_it_stands_in_an_ordinary_file(spark):
+    english = "Most of the river froze, and nobody in the village went out on it.\n" * 20
+    cases = [
+        (text, name)
+        for name, wording in TEMPLATES
+        for text in (
+            wording,
+            f"/*\n{commented(wording)}\n */\n{prose(7, 100)}",
+            f"{prose(8, 600)} {wording}\n{prose(9, 100)}",
+            f"{english}{textwrap.fill(wording, 25)}\n{english}",
+        )
+    ]
+    texts, names = zip(*cases)
+    assert own_licenses(spark, texts) == list(names)
+
+
+def test_a_notice_needs_no_legal_word_but_a_bare_name_or_number_is_none(spark):
+    expected = {
+        "released under CC-BY-NC 4.0": "CC-BY-NC-4.0",
+        "Copyright 2020 Example Works\nThis work is released under the GPLv2.": "GPL-2.0",
+        "Released under MIT": "MIT",
+        "// AGPLv3": "AGPL-3.0",
+        "Licence: MIT": "MIT",
+        "Komm mit.": None,
+        "version = 1.1": None,
+        "2.1": None,
+        "Start the Apache server.": None,
+    }
+    assert own_licenses(spark, expected) == list(expected.values())
+
+
+def test_the_caller_s_templates_and_threshold_decide_what_is_found(spark):
+    templates = [*TEMPLATES, Template("Frobnitz", "Share freely."), Template("Quux", "Take it and go your own way.")]
+    texts = [f"{prose(10, 200)}\n{notice}" for notice in ("Share freely.", "Take it and")]
+    assert own_licenses(spark, texts, templates=templates, min_similarity=0.3) == ["Frobnitz", "Quux"]
+
+
 def test_a_licence_file_goes_by_its_title_and_not_by_the_licences_it_cites(spark):
     cites = f"{prose(6, 200)}\nThis work is licensed under the GNU Affero General Public License, version 3.\n"
     openings = {

@@ -1,7 +1,7 @@
 """Which licence each file is under, by its own notice or else by the nearest licence file above it.
 
-A *passage* is a licence file as a whole, its title, or a notice anywhere in a text: a sentence or line with a
-word that licences use, or a run of them as in a header. Each distinct passage is compared with the templates
+A *passage* is a licence file as a whole, its title, or a notice anywhere in a text; see
+:mod:`tickstrata.llm.license_notices`. Each distinct passage is compared with the templates
 by the cosine of sparse TF-IDF vectors over words and word pairs, which is a join on the terms they share.
 A term weighs by how few licences use it, so one file's verdict does not depend on the rest of the corpus.
 """
@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickstrata.functions.binding import let
+from tickstrata.llm.license_notices import NoticeFinder
 from tickstrata.llm.license_templates import RESERVED, TEMPLATES, Template
 from tickstrata.llm.rows import document_id, document_text
 from tickstrata.operators.matching import Lookup
@@ -24,12 +26,8 @@ from tickstrata.sources.scratch import materialize
 UNRECOGNISED = "NOASSERTION"
 MIN_SIMILARITY = 0.5
 
-# Parts of words that mark a line or sentence as legal wording.
-CUES = ("licen", "copyright", "rights", "permi", "warrant", "distribut", "public domain", "creative commons", "cc by")
 _LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)([-_][^.]*(\.[0-9]+)*)?(\.(txt|md|rst|lesser))?$"
-_UNIT_END = r"[\r\n]+|(?<=\p{L}{2}[.!?]|[0-9][.]) "
-# A header goes on over this many lines or sentences without a cue.
-_LONGEST_GAP = 3
+_UNIT_END = r"\r\n?|\n|(?<=\p{L}{2}[.!?]|[0-9][.]) "
 # Names, years and other terms that no template has count, but little.
 _UNKNOWN_TERM_IDF = 1.0
 # A title takes up to this many lines, and settles a licence file if it is this similar to a template.
@@ -56,6 +54,8 @@ def scan_licenses(
     """
     parts = F.filter(F.split("path", r"[/\\]"), lambda part: ~part.isin("", "."))
     is_license_file = F.try_element_at(parts, F.lit(-1)).rlike(_LICENSE_FILE).eqNullSafe(True)
+    postings = _postings(files.sparkSession, templates)
+    notices = _notices(F.col("text"), _notice_finder(templates, postings, min_similarity))
     located = materialize(
         files.select(document_id(), "repository", "path", document_text()).select(
             F.monotonically_increasing_id().alias("row"),
@@ -64,14 +64,14 @@ def scan_licenses(
             "path",
             _folder(F.col("repository"), F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))).alias("folder"),
             is_license_file.alias("is_license_file"),
-            _passages(F.col("text"), is_license_file).alias("passages"),
+            F.concat(notices, F.when(is_license_file, F.array("text")).otherwise(F.array())).alias("passages"),
             F.when(is_license_file, _titles(F.col("text"))).otherwise(F.array()).alias("titles"),
         )
     )
     unrecognised = F.when(F.col("is_license_file"), _finding(F.lit(UNRECOGNISED), F.lit(None).cast("double")))
     judged = materialize(
         located.drop("passages", "titles")
-        .join(_own_findings(located, templates, min_similarity), "row", "left")
+        .join(_own_findings(located, postings, min_similarity), "row", "left")
         .withColumn("own", F.coalesce("own", unrecognised).withField("evidence", F.col("path")))
     )
     finding = F.coalesce("own", "inherited")
@@ -89,8 +89,11 @@ def template_similarities(passages: DataFrame, templates: Sequence[Template] = T
 
     Licences that share no term with the passage are left out.
     """
-    terms = _term_frequencies(passages, "passage")
-    weighted = _postings(passages.sparkSession, templates).join_to(terms, "passage", "left")
+    return _similarities(passages, _postings(passages.sparkSession, templates))
+
+
+def _similarities(passages: DataFrame, postings: Lookup) -> DataFrame:
+    weighted = postings.join_to(_term_frequencies(passages, "passage"), "passage", "left")
     weight = F.col("frequency") * F.coalesce("idf", F.lit(_UNKNOWN_TERM_IDF))
     lengths = weighted.groupBy("passage").agg(F.sqrt(F.sum(weight * weight)).alias("length"))
     return (
@@ -114,33 +117,20 @@ def _finding(license_id: Column, similarity: Column) -> Column:
     return F.struct(order.alias("order"), license_id.alias("license"), similarity.alias("similarity"))
 
 
-def _has_cue(text: Column) -> Column:
-    return text.rlike(f"(?i){'|'.join(CUES)}")
-
-
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """A text's units with a cue, the runs that these form, and the whole of a licence file."""
+def _notice_finder(templates: Sequence[Template], postings: Lookup, min_similarity: float) -> NoticeFinder:
+    """A finder with the very words and weights of the cosine. Its size follows the templates, not the corpus."""
+    texts = _template_table(postings.rows.sparkSession, templates).select("license", _plain(F.col("text")))
+    terms = postings.rows.select("term", "idf", "postings.template", "postings.weight").collect()
+    by_term = {term: (idf, numbers, weights) for term, idf, numbers, weights in terms}
+    return NoticeFinder([Template(*row) for row in texts.collect()], by_term, _UNKNOWN_TERM_IDF, min_similarity)
 
-    def notices(units: Column, cued: Column) -> Column:
-        def without_neighbour(step: int) -> Column:
-            def is_alone(at: Column, number: Column) -> Column:
-                return F.coalesce(F.abs(F.get(cued, number + step) - at) > _LONGEST_GAP + 1, F.lit(True))
 
-            return F.filter(cued, is_alone)
+def _notices(text: Column, finder: NoticeFinder) -> Column:
+    def find_all(texts: pa.Array) -> pa.Array:
+        return pa.array([finder.notices(units.as_py()) for units in texts], pa.list_(pa.string()))
 
-        runs = F.zip_with(
-            without_neighbour(-1),
-            without_neighbour(1),
-            lambda first, last: F.array_join(F.slice(units, first + 1, last - first + 1), " "),
-        )
-        return F.array_union(F.transform(cued, lambda at: F.get(units, at)), runs)
-
-    def with_cues(units: Column) -> Column:
-        cued = F.array_compact(F.transform(units, lambda unit, at: F.when(_has_cue(unit), at)))
-        return let(cued, lambda bound: notices(units, bound))
-
-    found = F.when(_has_cue(text), let(F.split(text, _UNIT_END), with_cues)).otherwise(F.array())
-    return F.when(is_license_file, F.array_append(found, text)).otherwise(found)
+    plain_units = F.transform(F.split(text, _UNIT_END), lambda unit: F.when(unit.rlike(r"\S"), _plain(unit)))
+    return F.arrow_udf(find_all, "array<string>")(plain_units)
 
 
 def _titles(text: Column) -> Column:
@@ -149,22 +139,34 @@ def _titles(text: Column) -> Column:
     return F.array_distinct(F.array(*[F.regexp_extract(text, opening, 0) for opening in openings]))
 
 
+def _words(text: Column) -> Column:
+    """In lower case. A version number such as 2.0 is one word."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:\.[0-9]+){0,3}"), 0)
+
+
+def _plain(text: Column) -> Column:
+    return F.array_join(_words(text), " ")
+
+
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    """The damped ``frequency`` of each word and word pair. A version number such as 2.0 is one word."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+(?:\.[0-9]+){0,3}"), 0)
+    """The damped ``frequency`` of each word and word pair."""
 
     def with_pairs(bound: Column) -> Column:
         pairs = F.transform(bound, lambda word, at: F.concat(word, F.lit(" "), F.get(bound, at + 1)))
         return F.concat(bound, F.array_compact(pairs))
 
-    terms = texts.select(*keys, F.explode(let(words, with_pairs)).alias("term"))
+    terms = texts.select(*keys, F.explode(let(_words(F.col("text")), with_pairs)).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("frequency"))
 
 
+def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
+    numbered = [(number, *template) for number, template in enumerate(templates)]
+    return literal_table(spark, numbered, "template int, license string, text string").coalesce(1)
+
+
 def _postings(spark: SparkSession, templates: Sequence[Template]) -> Lookup:
     """Per term of the templates: its ``idf``, and its weight in each template's unit vector."""
-    numbered = [(number, *template) for number, template in enumerate(templates)]
-    texts = literal_table(spark, numbered, "template int, license string, text string").coalesce(1)
+    texts = _template_table(spark, templates)
     licenses_using = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     weight = F.col("frequency") * F.col("idf")
     postings = (
@@ -177,14 +179,14 @@ def _postings(spark: SparkSession, templates: Sequence[Template]) -> Lookup:
     return Lookup(postings, ["term"])
 
 
-def _own_findings(located: DataFrame, templates: Sequence[Template], min_similarity: float) -> DataFrame:
+def _own_findings(located: DataFrame, postings: Lookup, min_similarity: float) -> DataFrame:
     """The best match among each row's passages. A passage that many files share is scored once."""
     listed = F.posexplode(F.concat("titles", "passages")).alias("at", "text")
     passages = located.select("row", F.size("titles").alias("n_titles"), listed).withColumns(
         {"is_title": F.col("at") < F.col("n_titles"), "passage": F.unhex(F.sha2("text", 256))}
     )
     best = (
-        template_similarities(passages.select("passage", "text").distinct(), templates)
+        _similarities(passages.select("passage", "text").distinct(), postings)
         .where(F.col("similarity") >= min_similarity)
         .groupBy("passage")
         .agg(F.min(_finding(F.col("license"), F.col("similarity"))).alias("own"))
