@@ -10,14 +10,14 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same, records, run_sql, silver_rows, tick, tuples, utc
-from tickstrata.analytics.ticks import SERIES, base_ticks, usable_ticks
+from tickstrata.analytics.ticks import SERIES, base_ticks, daily_closes, usable_ticks
 from tickstrata.models import linear, sql
 from tickstrata.models.factors import explain_by_factors
 from tickstrata.models.forecasts import classify_directions, forecast_ranges
 from tickstrata.models.kmeans import fit_centres
 from tickstrata.models.tick_scores import score_ticks
 from tickstrata.models.tiers import TRAITS, sort_into_tiers
-from tickstrata.models.volatility import backtest, forecast_risk
+from tickstrata.models.volatility import backtest, fit_volatility, forecast_risk, walk_forward
 from tickstrata.monitoring.quotes import spikes
 from tickstrata.sources import datasets
 from tickstrata.sources.literal import literal_table
@@ -233,6 +233,26 @@ def test_intervals_hold_the_unseen_closes_of_the_long_history(spark, sample_dir)
     assert totals.within_99 / totals.forecasts > 0.97 and totals.losses_beyond_risk / totals.forecasts < 0.03
 
 
+def test_the_backtest_scores_every_close_once_a_return_is_known_also_after_a_gap(spark):
+    ticks = [tick(day, START + timedelta(days=day), 1 + day % 2 / 50) for day in range(61) if day != 50]
+    assert tuples(backtest(silver_rows(spark, *ticks)).select("forecasts", "within_99")) == [(58, 58)]
+
+
+def test_walking_forward_equals_a_fit_to_the_earlier_closes_alone(spark):
+    prices = np.exp(np.cumsum(np.random.default_rng(7).standard_t(4, (3, 90)) / 50, axis=1))
+    days = {"gaps": [day for day in range(90) if day % 9], "late": range(69, 90), "stopped": range(30)}
+    rows = [
+        tick(f"{asset}{day}", START + timedelta(days=day), prices[number, day], asset)
+        for number, asset in enumerate(days)
+        for day in days[asset]
+    ]
+    closes, today = daily_closes(silver_rows(spark, *rows)), (START + timedelta(days=70)).date()
+    fitted = fit_volatility(closes.where(f"trade_date < '{today}'")).where(f"forecast_date = '{today}'")
+    columns = "last_close", "degrees_of_freedom", "forecast_volatility"
+    walked = tuples(walk_forward(closes).where(f"trade_date = '{today}'").select(*columns))
+    assert len(walked) == 2 and walked == [pytest.approx(row, rel=1e-9) for row in tuples(fitted.select(*columns))]
+
+
 def test_nearly_all_spikes_are_flagged_and_few_other_ticks(spark, warehouse, sample_dir):
     silver = datasets.silver(spark, str(Path(sample_dir).with_name("sf0.1")))
     usable = score_ticks(warehouse, silver).where("reason <> 'unusable'").select("primary_key", "needs_review")

@@ -54,5 +54,5 @@ def history_volatility_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volatility_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the forecast intervals held the latest closes of each series of the long tick history."""
+    """How often the forecast intervals held the closes of each series of the long tick history."""
     return backtest(usable_ticks(datasets.tick_history(spark, data_dir)))

@@ -36,6 +36,8 @@ MARKET_RETURNS_FOR_LEVEL = 2
 INTERVALS = (95, 99)
 
 _SERIES_PER_PASS = 256
+# So many variance ratios can be multiplied within the range of a double, and then share one logarithm.
+_RETURNS_PER_PRODUCT = 32
 _FITTED = ("alpha", "beta", "degrees_of_freedom", "variance_ratio")
 
 
@@ -85,22 +87,50 @@ def forecast_risk(warehouse: Warehouse, ticks: DataFrame) -> DataFrame:
     return with_intervals(warehouse.store("models", "volatility", fit_volatility(daily_closes(ticks))))
 
 
-def backtest(ticks: DataFrame, origins: int = 20) -> DataFrame:
+def walk_forward(closes: DataFrame) -> DataFrame:
+    """Every close but a series' first, with the forecast of a model fitted to all closes of earlier dates.
+
+    The market's part in it ends on the day before too. After a gap the volatility is that of the whole gap,
+    and it is null as long as no series has had two closes.
+    """
+    closes = materialize(closes)
+    series = materialize(_series(closes)).repartition(closes.sparkSession.sparkContext.defaultParallelism, *SERIES)
+    days = np.sort(closes.select(F.unix_date("trade_date")).distinct().toArrow()[0].to_numpy())
+    summed = series.mapInArrow(partial(_pool_days, days=days), "cell long, likelihood double, returns long")
+    pooled = summed.groupBy("cell").agg(F.try_divide(F.sum("likelihood"), F.sum("returns"))).toArrow()
+    priors = np.zeros((len(days), len(DEGREES_OF_FREEDOM), len(DYNAMICS)))
+    priors.flat[pooled[0].to_numpy()] = MARKET_RETURNS_FOR_SHAPE * pooled[1].fill_null(0).to_numpy()
+
+    fitted = "day int, returns long, mean_square double, degrees_of_freedom double, variance_ratio double"
+    schema = f"{series.select(*SERIES).schema.toDDL()}, {fitted}"
+    models = materialize(series.mapInArrow(partial(_fit_days, days=days, priors=priors), schema))
+    usual = models.where("returns > 0").groupBy("day").agg(F.percentile_approx("mean_square", 0.5).alias("usual"))
+    squares = F.col("returns") * F.col("mean_square") * F.col("variance_ratio")
+    variance = (squares + MARKET_RETURNS_FOR_LEVEL * F.col("usual")) / (F.col("returns") + MARKET_RETURNS_FOR_LEVEL)
+    day = F.unix_date("trade_date")
+    before = {"gap": day - F.lag(day).over(calendar()), "last_close": F.lag("daily_close").over(calendar())}
+    return (
+        closes.withColumns({"day": day, **before})
+        .where(F.isnotnull("last_close"))
+        .join(models, [*SERIES, "day"])
+        .join(F.broadcast(usual), "day", "left")
+        .withColumn("forecast_volatility", F.sqrt(variance * F.col("gap")))
+        .select(*closes.columns, "last_close", "degrees_of_freedom", "forecast_volatility")
+    )
+
+
+def backtest(ticks: DataFrame, origins: int | None = None) -> DataFrame:
     """Per series, how often the intervals held a close that the model had not seen.
 
-    Each of the last ``origins`` closes that follows a close of the day before is forecast from a copy of the
-    series that ends on that day. The market's model is fitted to all these copies together.
+    All closes that :func:`walk_forward` forecasts are scored, or on request only the last ``origins`` of a series.
     """
-    latest_first = F.row_number().over(calendar().orderBy(F.desc("trade_date")))
-    closes = materialize(daily_closes(ticks).withColumn("age", latest_first))
-    copy = F.struct("asset", F.col("origin").cast("int").alias("origin")).alias("asset")
-    histories = closes.withColumn("origin", F.explode(F.sequence(F.lit(1), F.lit(origins)))).where("age > origin")
-    forecasts = with_intervals(fit_volatility(histories.select(copy, "currency", "trade_date", "daily_close")))
-    actual = closes.where(F.col("age") <= origins).withColumnsRenamed({"age": "origin", "trade_date": "forecast_date"})
+    forecasts = with_intervals(walk_forward(daily_closes(ticks))).where(F.isnotnull("forecast_volatility"))
+    if origins is not None:
+        latest_first = F.row_number().over(calendar().orderBy(F.desc("trade_date")))
+        forecasts = forecasts.withColumn("age", latest_first).where(F.col("age") <= origins)
     close = F.col("daily_close")
     return (
-        forecasts.join(actual.select(copy, "currency", "forecast_date", close), [*SERIES, "forecast_date"])
-        .groupBy(F.col("asset.asset").alias("asset"), "currency")
+        forecasts.groupBy(*SERIES)
         .agg(
             F.count("*").alias("forecasts"),
             *[
@@ -199,15 +229,79 @@ def _pool_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"candidate": np.arange(len(summed)), "likelihood": summed, "returns": returns})
 
 
+def _weigh(evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per row of log likelihoods by tails and dynamics: the belief in each dynamics, and the likeliest tails."""
+    belief = np.exp(evidence - evidence.max(axis=(1, 2), keepdims=True))
+    belief /= belief.sum(axis=(1, 2), keepdims=True)
+    return belief.sum(axis=1), np.array(DEGREES_OF_FREEDOM, float)[belief.sum(axis=2).argmax(axis=1)]
+
+
 def _fit_batches(batches: Iterator[pa.RecordBatch], prior: np.ndarray) -> Iterator[pa.RecordBatch]:
     alpha, persistence = np.array(DYNAMICS).T
     for trial in _trials(batches):
-        evidence = trial.likelihood + prior
-        belief = np.exp(evidence - evidence.max(axis=(1, 2), keepdims=True))
-        belief /= belief.sum(axis=(1, 2), keepdims=True)
-        dynamics, tails = belief.sum(axis=1), np.array(DEGREES_OF_FREEDOM, float)[belief.sum(axis=2).argmax(axis=1)]
+        dynamics, tails = _weigh(trial.likelihood + prior)
         estimates = dynamics @ alpha, dynamics @ (persistence - alpha), tails, (dynamics * trial.next_variance).sum(1)
         fitted = trial.series.drop_columns("points")
         for name, values in zip(_FITTED, estimates, strict=True):
             fitted = fitted.append_column(name, pa.array(values))
         yield fitted
+
+
+class _Walk(NamedTuple):
+    """Every candidate tried on one series, with a row per day for the returns before that day."""
+
+    returns: np.ndarray
+    mean_square: np.ndarray
+    likelihood: np.ndarray
+    next_variance: np.ndarray
+
+
+def _walk(points: pa.StructArray, days: np.ndarray) -> _Walk:
+    """Try the candidates on every beginning of a series, each with its own mean square.
+
+    In units of that, a variance is ``level + shocks / mean square``, so one recursion serves all beginnings.
+    """
+    own_days, squares = points.field("day").to_numpy(), points.field("change").to_numpy() ** 2
+    mean_square = np.append(0.0, np.cumsum(squares) / np.arange(1, len(squares) + 1))
+    inverse = np.divide(1, mean_square, out=np.zeros_like(mean_square), where=mean_square > 0)[:, None]
+    (alpha, persistence), degrees = np.array(DYNAMICS).T, np.array(DEGREES_OF_FREEDOM)[:, None, None]
+    level, shocks = np.ones((len(inverse), len(DYNAMICS))), np.zeros((len(inverse), len(DYNAMICS)))
+    for at, gap in enumerate(np.diff(own_days, append=own_days[-1:] + 1)):
+        decay = persistence ** (gap - 1)
+        level[at + 1] = 1 + ((persistence - alpha) * (level[at] - 1) - alpha) * decay
+        shocks[at + 1] = ((persistence - alpha) * shocks[at] + alpha * squares[at]) * decay
+
+    likelihood = np.zeros((len(degrees), *level.shape))
+    for start in range(0, len(squares), _RETURNS_PER_PRODUCT):
+        later = likelihood[:, start + 1 :]
+        variances, widened = np.ones(later.shape[1:]), np.ones(later.shape)
+        for at in range(start, min(start + _RETURNS_PER_PRODUCT, len(squares))):
+            variance = level[at] + shocks[at] * inverse[at + 1 :]
+            variances[at - start :] *= variance
+            widened[:, at - start :] *= variance + squares[at] * inverse[at + 1 :] / (degrees - 2)
+        later += degrees / 2 * np.log(variances) - (degrees + 1) / 2 * np.log(widened)
+    for by_beginning, tails in zip(likelihood, DEGREES_OF_FREEDOM, strict=True):
+        by_beginning += _log_density(0.0, tails) * np.arange(len(level))[:, None]
+    likelihood[:, mean_square == 0] = 0
+    known = np.searchsorted(own_days, days)
+    return _Walk(known, mean_square[known], likelihood.swapaxes(0, 1)[known], (level + shocks * inverse)[known])
+
+
+def _pool_days(batches: Iterator[pa.RecordBatch], days: np.ndarray) -> Iterator[pa.RecordBatch]:
+    summed = np.zeros((len(days), len(DEGREES_OF_FREEDOM), len(DYNAMICS)))
+    returns = np.zeros(summed.shape, np.int64)
+    for walk in (_walk(points.values, days) for batch in batches for points in batch["points"]):
+        summed += walk.likelihood
+        returns += (walk.returns * (walk.mean_square > 0))[:, None, None]
+    yield pa.record_batch({"cell": np.arange(summed.size), "likelihood": summed.ravel(), "returns": returns.ravel()})
+
+
+def _fit_days(batches: Iterator[pa.RecordBatch], days: np.ndarray, priors: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, points in enumerate(batch["points"]):
+            walk = _walk(points.values, days)
+            dynamics, tails = _weigh(walk.likelihood + priors)
+            keys = {name: pa.repeat(batch[name][row], len(days)) for name in SERIES}
+            known = {"day": days, "returns": walk.returns, "mean_square": walk.mean_square}
+            fitted = {"degrees_of_freedom": tails, "variance_ratio": (dynamics * walk.next_variance).sum(axis=1)}
+            yield pa.record_batch(keys | known | fitted)
