@@ -8,12 +8,14 @@ from unittest import mock
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import DataFrameWriter
 
 from tests.llm.corpus import awkward_rows, documents, prose, smallest_reachable, words_of
 from tests.support import records, tuples
 from tickstrata.llm import queries, simhash
 from tickstrata.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicates
 from tickstrata.sources.literal import literal_table
+from tickstrata.sources.scratch import materialize
 
 
 def plain_fingerprint(text, width=3):
@@ -103,6 +105,28 @@ def test_exactly_one_row_of_each_group_stays(spark, with_copies):
     assert all(row[0] == name_of[row][2] for row in stayed)
 
 
+@pytest.fixture
+def broadcasts_of(capsys):
+    """The columns of each table that a job plans to broadcast, in any of its steps."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain("formatted")
+        write(writer, *arguments, **options)
+
+    def planned(job):
+        with mock.patch.object(DataFrameWriter, "parquet", explain_and_write):
+            materialize(job())
+        inputs = re.findall(r"\) BroadcastExchange\nInput.*", capsys.readouterr().out)
+        return {tuple(re.findall(r"(\w+)#", each)) for each in inputs}
+
+    return planned
+
+
+def test_dropping_duplicates_broadcasts_only_the_crowded_segments(spark, with_copies, broadcasts_of):
+    assert broadcasts_of(lambda: drop_near_duplicates(documents(spark, with_copies))) == {("segment", "blocks")}
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicates(documents(spark, [])).collect() == drop_near_duplicates(documents(spark, [])).collect() == []
 

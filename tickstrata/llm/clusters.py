@@ -28,13 +28,13 @@ def spanning_stars(ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np
 def with_component_id(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Give each ``node`` its ``component`` and that component's smallest ``least_id`` as ``component_id``.
 
-    ``links`` has ``node`` and ``centre``. ``nodes`` is read more than once.
+    ``links`` has ``node`` and ``centre``. ``nodes`` is read more than once, and never broadcast.
     """
     roots = connected_components(links, "node", "centre")
     members = roots.unionByName(roots.select(F.col("component").alias("node"), "component").distinct())
-    linked = materialize(members.join(nodes.select("node", "least_id"), "node"))
+    linked = materialize(members.join(nodes.select("node", "least_id").hint("merge"), "node"))
     least = linked.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    labels = salted_join(linked.drop("least_id"), least, ["component"], "node")
-    return nodes.join(labels, "node", "left").withColumns(
+    labels = salted_join(linked.drop("least_id"), least.hint("merge"), ["component"], "node")
+    return nodes.join(labels.hint("merge"), "node", "left").withColumns(
         {"component": F.coalesce("component", "node"), "component_id": F.coalesce("component_id", "least_id")}
     )

@@ -52,7 +52,8 @@ def row_key(*content: str) -> Column:
 def take_rows(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """Each row as many ``times`` as ``wanted`` says for its ``key``, and not at all if it is not listed.
 
-    Of several rows with one key a single one, picked by a hash of its columns, stands for all.
+    Of several rows with one key a single one, picked by a hash of its columns, stands for all. Both tables grow
+    with the corpus, so neither is broadcast.
     """
     key_name, times, number = (spare_name(rows, name) for name in ("key", "times", "number"))
     same_key = Window.partitionBy(key_name).orderBy(number)
@@ -62,7 +63,7 @@ def take_rows(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     return (
         keyed.withColumn(number, F.row_number().over(same_key))
         .where(F.col(number) == 1)
-        .join(wanted.where(F.col("times") > 0).select("key", "times").toDF(key_name, times), key_name)
+        .join(wanted.where(F.col("times") > 0).select("key", "times").toDF(key_name, times).hint("merge"), key_name)
         .withColumn(number, F.explode(F.sequence(F.lit(1), times)))
         .drop(key_name, times, number)
     )

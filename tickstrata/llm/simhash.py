@@ -11,6 +11,9 @@ bits and meet thousands of times as many strangers. The search loses no link:
    spanning stars instead of pairs.
 4. A segment with too many fingerprints for that is *hot*. These and those of its matches are searched in
    the same way on their other bits, so no bucket costs the square of its size.
+
+Tables that grow with the corpus are joined by merging. Spark would judge them by their compressed files,
+blind to the variants that each row turns into, and broadcast what takes a hundred times that in memory.
 """
 
 from __future__ import annotations
@@ -42,6 +45,7 @@ MOST_BLOCKS, _FEWEST_BITS = 32, 12
 
 _SHINGLES_AT_ONCE = 1 << 15
 _COMPARISONS_AT_ONCE = 1 << 19
+_LINKS_AT_ONCE = 1 << 18
 _LARGE_TILE = 1 << 12
 
 
@@ -103,7 +107,7 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, tile_s
     rows = materialize(texts.select(document_id(), row_key("text").alias("key"), hashed))
     distinct = materialize(rows.groupBy("node").agg(F.min("doc_id").alias("least_id")))
     labelled = with_component_id(distinct, link_fingerprints(distinct, max_distance, tile_side))
-    return salted_join(rows, labelled, ["node"], "doc_id").withColumnRenamed("node", "fingerprint")
+    return salted_join(rows, labelled.hint("merge"), ["node"], "doc_id").withColumnRenamed("node", "fingerprint")
 
 
 def _search(members: DataFrame, width: int, max_distance: int, tile_side: int) -> DataFrame:
@@ -120,7 +124,8 @@ def _search(members: DataFrame, width: int, max_distance: int, tile_side: int) -
     pairs = materialize(pairs)
     both_ways = pairs.union(pairs.select("other_segment", "other_blocks", "segment", "blocks"))
     scopes = both_ways.where(F.col("other_blocks") > MOST_BLOCKS).withColumn("scope", F.xxhash64("other_segment"))
-    around_hot = materialize(salted_join(segments, scopes.select("segment", "scope").distinct(), ["segment"], "node"))
+    scopes = scopes.select("segment", "scope").distinct()
+    around_hot = materialize(salted_join(segments, scopes.hint("merge"), ["segment"], "node"))
     cool = pairs.where(F.greatest("blocks", "other_blocks") <= MOST_BLOCKS)
     deeper = _search(around_hot.drop("segment"), width_left, max_distance, tile_side)
     return _compare(segments, sizes, cool, max_distance, tile_side).union(deeper)
@@ -145,7 +150,7 @@ def _matching_segments(sizes: DataFrame) -> DataFrame:
     signature = [*place, "wildcard", F.col("value").bitwiseAND(F.bitwise_not(wildcard)).alias("rest")]
     zeros = variants.where(~covers_one).select(*signature, "blocks")
     ones = variants.where(covers_one).select(*signature, F.col("blocks").alias("other_blocks"))
-    one_bit_apart = zeros.join(ones, ["rest", "wildcard", *place]).select(
+    one_bit_apart = zeros.join(ones.hint("merge"), ["rest", "wildcard", *place]).select(
         F.struct(*place, F.col("rest").alias("value")).alias("segment"),
         "blocks",
         F.struct(*place, F.col("rest").bitwiseOR(wildcard).alias("value")).alias("other_segment"),
@@ -162,12 +167,13 @@ def _compare(segments: DataFrame, sizes: DataFrame, pairs: DataFrame, max_distan
         .groupBy("segment", F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1))).cast("int").alias("block"))
         .agg(F.collect_list("node").alias("nodes"))
     )
+    other_blocks = blocks.toDF("other_segment", "other_block", "other_nodes")
     first_other = F.when(F.col("segment") == F.col("other_segment"), F.col("block")).otherwise(0)
     return (
         pairs.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("other_block", F.explode(F.sequence(first_other, F.col("other_blocks") - 1)))
-        .join(blocks, ["segment", "block"])
-        .join(blocks.toDF("other_segment", "other_block", "other_nodes"), ["other_segment", "other_block"])
+        .join(blocks.hint("merge"), ["segment", "block"])
+        .join(other_blocks.hint("merge"), ["other_segment", "other_block"])
         .select("nodes", "other_nodes")
         .mapInArrow(partial(_verify, max_distance=max_distance), "node long, centre long")
     )
@@ -185,11 +191,22 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+    """The stars of a task's tiles, joined across batches, as the tiles of one group arrive scattered."""
+    held, size = [], 0
     for batch in batches:
         for ones, others in _comparisons(batch):
             close = np.bitwise_count((ones ^ others).view(np.uint64)) <= max_distance
-            links = (side[close] for side in np.broadcast_arrays(ones, others))
-            yield pa.record_batch(list(spanning_stars(*links)), names=["node", "centre"])
+            held.append(spanning_stars(*(side[close] for side in np.broadcast_arrays(ones, others))))
+            size += len(held[-1][0])
+            if size >= _LINKS_AT_ONCE:
+                yield _joined(held)
+                held, size = [], 0
+    if held:
+        yield _joined(held)
+
+
+def _joined(stars: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    return pa.record_batch(list(spanning_stars(*map(np.concatenate, zip(*stars)))), names=["node", "centre"])
 
 
 def _comparisons(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -2,7 +2,8 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of steps grows
 with the logarithm of a component's size, not with its diameter, and the number of edges never grows.
-The links of a hub that has too many for one task are salted.
+The links of a hub that has too many for one task are salted. Links are joined by merging, as their
+compressed size says little about what a broadcast of them would take.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 def _with_least_neighbour(links: DataFrame, end: str, other_end: str, has_hubs: bool) -> DataFrame:
     """Add ``least``, the least of the lesser neighbours of each link's ``end``; null if it has none."""
     least = links.groupBy(F.col("node").alias("_end")).agg(F.min("lesser").alias("least"))
-    least = least.withColumnRenamed("_end", end)
+    least = least.withColumnRenamed("_end", end).hint("merge")
     return salted_join(links, least, [end], other_end, "left") if has_hubs else links.join(least, end, "left")
 
 
