@@ -13,6 +13,7 @@ from pyspark.sql import DataFrameWriter
 from tests.llm.corpus import awkward_rows, documents, prose, smallest_reachable, words_of
 from tests.support import records, tuples
 from tickstrata.llm import queries, simhash
+from tickstrata.llm.clusters import with_component_id
 from tickstrata.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicates
 from tickstrata.sources.literal import literal_table
 from tickstrata.sources.scratch import materialize
@@ -127,6 +128,16 @@ def test_dropping_duplicates_broadcasts_only_the_crowded_segments(spark, with_co
     assert broadcasts_of(lambda: drop_near_duplicates(documents(spark, with_copies))) == {("segment", "blocks")}
 
 
+def test_grouping_broadcasts_only_the_crowded_segments(spark, with_copies, broadcasts_of):
+    assert broadcasts_of(lambda: near_duplicates(documents(spark, with_copies))) == {("segment", "blocks")}
+
+
+def test_following_a_chain_of_links_broadcasts_nothing(spark, broadcasts_of):
+    nodes = spark.range(4).selectExpr("id AS node", "id AS least_id")
+    links = spark.range(3).selectExpr("id + 1 AS node", "id AS centre")
+    assert broadcasts_of(lambda: with_component_id(nodes, links)) == set()
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicates(documents(spark, [])).collect() == drop_near_duplicates(documents(spark, [])).collect() == []
 
