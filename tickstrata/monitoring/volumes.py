@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructField
 
+from tickstrata import tuning
 from tickstrata.functions.clock import utc_date
+from tickstrata.operators.skew import MAX_PIECES
 from tickstrata.plans.messages import parse_messages
+from tickstrata.sources.scratch import materialize
 from tickstrata.sources.table import Table
 from tickstrata.sources.warehouse import Warehouse
 
@@ -17,33 +21,61 @@ WEEK = 7
 # A sketch keeps 2 ** this many hashes: 128 KB a day for a standard error of 0.8%.
 SKETCH_LOG_ENTRIES = 14
 
+_PIECES_PER_PART = 10
+# A value that fills a piece is expected 16 times in the sample, and drawn fewer than 4 times once in 10,000.
+_DRAWS_PER_PIECE, _FREQUENT_DRAWS = 16, 4
+
 
 def column_profile(rows: DataFrame, period: Column, period_name: str) -> DataFrame:
     """Per non-null ``period`` and column: nulls, exact distinct values, the top frequency and numeric extremes.
 
-    One scan counts every column's values, with a grouping set per column.
+    Each column is counted on its own, in as many parts as the number of rows calls for, so a task holds a bounded
+    number of values. A sample only picks the values that are counted before the shuffle instead, lest one of them
+    crowd a part; every row is counted either way. ``rows`` is read more than once.
     """
-    names = rows.columns
-    counts = (
-        rows.withColumn(period_name, period)
-        .groupingSets([[period_name, name] for name in names], period_name, *names)
-        .agg(
-            F.count("*").alias("occurrences"),
-            F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in names]).alias("column_name"),
-        )
-    )
-    has_value = F.coalesce(*[F.when(F.isnotnull(name), True) for name in names], F.lit(False))
-    numbers = [F.col(each.name).cast("double") for each in rows.schema if isinstance(each.dataType, NumericType)]
-    nothing = F.lit(None).cast("double")
-    number = F.nanvl(F.coalesce(*numbers, nothing), nothing)
-    occurrences = F.col("occurrences")
-    return counts.groupBy(period_name, "column_name").agg(
+    total = rows.count()
+    piece_size = max(tuning.block_rows(rows.sparkSession), total // MAX_PIECES)
+    parts = total // (_PIECES_PER_PART * piece_size) + 1
+    frequent = F.broadcast(_frequent_values(rows, period, piece_size))
+    counts = reduce(DataFrame.union, [_value_counts(rows, period, field, frequent, parts) for field in rows.schema])
+    occurrences, has_value = F.col("occurrences"), F.col("has_value")
+    return counts.groupBy(F.col("period").alias(period_name), "column_name").agg(
         F.sum(occurrences).alias("row_count"),
         F.sum(F.when(has_value, 0).otherwise(occurrences)).alias("null_count"),
         F.count_if(has_value).alias("distinct_count"),
         F.max(F.when(has_value, occurrences).otherwise(0)).alias("top_count"),
-        F.min(number).alias("min_number"),
-        F.max(number).alias("max_number"),
+        F.min("number").alias("min_number"),
+        F.max("number").alias("max_number"),
+    )
+
+
+def _value_hash(period: Column, name: str) -> Column:
+    return F.xxhash64(F.lit(name), period, name)
+
+
+def _frequent_values(rows: DataFrame, period: Column, piece_size: int) -> DataFrame:
+    """The ``value_hash`` of the values that may fill ``piece_size`` rows of a period in their column."""
+    sample = rows.sample(min(1.0, _DRAWS_PER_PIECE / piece_size), seed=0)
+    hashes = F.explode(F.array(*[_value_hash(period, name) for name in rows.columns]))
+    drawn = sample.select(hashes.alias("value_hash")).groupBy("value_hash").count()
+    return materialize(drawn.where(F.col("count") >= _FREQUENT_DRAWS).drop("count"))
+
+
+def _value_counts(rows: DataFrame, period: Column, field: StructField, frequent: DataFrame, parts: int) -> DataFrame:
+    """One row per ``period`` and value of a column, null included, with its ``occurrences``."""
+    key = ["period", "value"]
+    values = rows.select(period, field.name, _value_hash(period, field.name)).toDF(*key, "value_hash")
+    common = values.join(frequent, "value_hash", "left_semi")
+    rare = values.join(frequent, "value_hash", "left_anti").repartition(parts, *key)
+    nothing = F.lit(None).cast("double")
+    number = F.nanvl(F.col("value").cast("double"), nothing) if isinstance(field.dataType, NumericType) else nothing
+    counts = common.groupBy(*key).count().union(rare.groupBy(*key).count())
+    return counts.select(
+        "period",
+        F.lit(field.name).alias("column_name"),
+        F.col("count").alias("occurrences"),
+        F.isnotnull("value").alias("has_value"),
+        number.alias("number"),
     )
 
 
