@@ -4,14 +4,16 @@ import itertools
 import math
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from time import thread_time
 from zoneinfo import ZoneInfo
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_same, records, run_sql, silver_rows, tick, tuples, utc
 from tickstrata.analytics.ticks import SERIES, base_ticks, daily_closes, usable_ticks
-from tickstrata.models import linear, sql
+from tickstrata.models import linear, sql, volatility
 from tickstrata.models.factors import explain_by_factors
 from tickstrata.models.forecasts import classify_directions, forecast_ranges
 from tickstrata.models.kmeans import fit_centres
@@ -253,6 +255,40 @@ def test_walking_forward_equals_a_fit_to_the_earlier_closes_alone(spark):
     assert len(walked) == 2 and walked == [pytest.approx(row, rel=1e-9) for row in tuples(fitted.select(*columns))]
 
 
+def as_points(days, changes):
+    return pa.StructArray.from_arrays([pa.array(days, pa.int32()), pa.array(changes, pa.float64())], ["day", "change"])
+
+
+@pytest.mark.parametrize(
+    "sizes",
+    [np.full(200, 0.02), np.repeat([0, 1e-15, 300, 0.01], 50), 1e-12 * 1.15 ** np.arange(200), np.zeros(200)],
+    ids=["steady", "jumping", "growing", "flat"],
+)
+def test_each_beginning_has_the_likelihood_of_its_own_fit_however_the_variance_drifts(sizes):
+    random = np.random.default_rng(3)
+    days, changes = np.cumsum(random.choice([1, 1, 1, 4], len(sizes))), sizes * random.standard_t(4, len(sizes))
+    walk = volatility._walk(as_points(days, changes), days + 1)
+    for length in (1, 16, 17, 33, 51, 100, 101, 160, 200):
+        beginning = {
+            "points": pa.ListArray.from_arrays([0, length], as_points(days, changes)),
+            "forecast_date": [days[length - 1] + 1],
+            "mean_square": [np.mean(changes[:length] ** 2)],
+        }
+        fit = volatility._try_candidates(pa.record_batch(beginning))
+        assert walk.likelihood[length - 1] == pytest.approx(fit.likelihood[0], rel=0, abs=1e-9)
+
+
+def test_the_time_of_a_walk_follows_the_length_of_the_series_not_its_square():
+    def seconds(length):
+        points = as_points(range(length), np.random.default_rng(5).normal(0, 0.02, length))
+        began = thread_time()
+        volatility._walk(points, np.arange(length))
+        return thread_time() - began
+
+    short, long = (min(seconds(length) for _ in range(3)) for length in (150, 16 * 150))
+    assert long < 4 * 16 * short
+
+
 def test_nearly_all_spikes_are_flagged_and_few_other_ticks(spark, warehouse, sample_dir):
     silver = datasets.silver(spark, str(Path(sample_dir).with_name("sf0.1")))
     usable = score_ticks(warehouse, silver).where("reason <> 'unusable'").select("primary_key", "needs_review")

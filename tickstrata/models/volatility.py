@@ -13,11 +13,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.polynomial.chebyshev import chebpts1, chebvander
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,10 @@ INTERVALS = (95, 99)
 
 _SERIES_PER_PASS = 256
 # So many variance ratios can be multiplied within the range of a double, and then share one logarithm.
-_RETURNS_PER_PRODUCT = 32
+_RETURNS_PER_PRODUCT = 16
+# From so many points a polynomial gives a log variance to rounding error, within a factor e of a mean square.
+_NODES = chebpts1(16)
+_FROM_NODES = np.linalg.inv(chebvander(_NODES, len(_NODES) - 1))
 _FITTED = ("alpha", "beta", "degrees_of_freedom", "variance_ratio")
 
 
@@ -263,28 +268,65 @@ def _walk(points: pa.StructArray, days: np.ndarray) -> _Walk:
     """
     own_days, squares = points.field("day").to_numpy(), points.field("change").to_numpy() ** 2
     mean_square = np.append(0.0, np.cumsum(squares) / np.arange(1, len(squares) + 1))
-    inverse = np.divide(1, mean_square, out=np.zeros_like(mean_square), where=mean_square > 0)[:, None]
-    (alpha, persistence), degrees = np.array(DYNAMICS).T, np.array(DEGREES_OF_FREEDOM)[:, None, None]
-    level, shocks = np.ones((len(inverse), len(DYNAMICS))), np.zeros((len(inverse), len(DYNAMICS)))
-    for at, gap in enumerate(np.diff(own_days, append=own_days[-1:] + 1)):
-        decay = persistence ** (gap - 1)
-        level[at + 1] = 1 + ((persistence - alpha) * (level[at] - 1) - alpha) * decay
-        shocks[at + 1] = ((persistence - alpha) * shocks[at] + alpha * squares[at]) * decay
-
-    likelihood = np.zeros((len(degrees), *level.shape))
-    for start in range(0, len(squares), _RETURNS_PER_PRODUCT):
-        later = likelihood[:, start + 1 :]
-        variances, widened = np.ones(later.shape[1:]), np.ones(later.shape)
-        for at in range(start, min(start + _RETURNS_PER_PRODUCT, len(squares))):
-            variance = level[at] + shocks[at] * inverse[at + 1 :]
-            variances[at - start :] *= variance
-            widened[:, at - start :] *= variance + squares[at] * inverse[at + 1 :] / (degrees - 2)
-        later += degrees / 2 * np.log(variances) - (degrees + 1) / 2 * np.log(widened)
-    for by_beginning, tails in zip(likelihood, DEGREES_OF_FREEDOM, strict=True):
-        by_beginning += _log_density(0.0, tails) * np.arange(len(level))[:, None]
-    likelihood[:, mean_square == 0] = 0
+    inverse = np.divide(1, mean_square, out=np.zeros_like(mean_square), where=mean_square > 0)
+    level, shocks = _variance_parts(squares, np.diff(own_days, append=own_days[-1:] + 1))
+
+    # A density takes the logarithms of the variance, and of the variance widened by the return for its tails.
+    degrees = np.array(DEGREES_OF_FREEDOM)[:, None]
+    widening = squares[:, None, None] * np.vstack([[0.0], 1 / (degrees - 2)])
+    logs = _running_logs(level[:-1, None], shocks[:-1, None] + widening, inverse[1:])
+    constants = np.array([[_log_density(0.0, tails)] * len(DYNAMICS) for tails in DEGREES_OF_FREEDOM])
+    likelihood = np.arange(len(level))[:, None, None] * constants
+    likelihood[1:] += degrees / 2 * logs[:, :1] - (degrees + 1) / 2 * logs[:, 1:]
+    likelihood[mean_square == 0] = 0
     known = np.searchsorted(own_days, days)
-    return _Walk(known, mean_square[known], likelihood.swapaxes(0, 1)[known], (level + shocks * inverse)[known])
+    return _Walk(known, mean_square[known], likelihood[known], (level + shocks * inverse[:, None])[known])
+
+
+def _variance_parts(squares: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``level`` and ``shocks`` by dynamics, before each return and after the last."""
+    alpha, persistence = np.array(DYNAMICS).T
+    lengths, which = np.unique(gaps, return_inverse=True)
+    decay = (persistence ** (lengths[:, None] - 1))[which]
+    level = np.vstack([np.ones_like(alpha), 1 - persistence * decay])
+    shocks = np.vstack([np.zeros_like(alpha), alpha * squares[:, None] * decay])
+    parts = np.stack([level, shocks], axis=1)
+    for before, after, carried in zip(parts, parts[1:], (persistence - alpha) * decay):
+        after += carried * before
+    return parts[:, 0], parts[:, 1]
+
+
+def _running_logs(level: np.ndarray, slope: np.ndarray, inverse: np.ndarray) -> np.ndarray:
+    """For each return ``k``, the sum of ``log(level[t] + slope[t] * inverse[k])`` over the returns ``t`` up to it.
+
+    The returns of its own block are multiplied out. The sum over all earlier blocks is a smooth function of
+    ``log(inverse)``, so it is carried along at the nodes of each band that this visits, and interpolated.
+    The work thus follows the number of returns, not its square.
+    """
+    lines = np.stack(np.broadcast_arrays(level, slope), axis=1).reshape(len(slope), 2, math.prod(slope.shape[1:]))
+    blocks = [slice(start, start + _RETURNS_PER_PRODUCT) for start in range(0, len(lines), _RETURNS_PER_PRODUCT)]
+    sums = np.empty_like(lines[:, 0])
+    for block in blocks:
+        factors = np.vander(inverse[block], 2, increasing=True) @ lines[block]
+        factors[np.tri(len(factors), k=-1, dtype=bool)] = 1
+        sums[block] = np.log(factors.prod(axis=0))
+    for members, nodes, weights in _bands(inverse):
+        earlier, at_nodes = 0.0, np.vander(nodes, 2, increasing=True)
+        for before, block in pairwise(blocks[: members[-1] // _RETURNS_PER_PRODUCT + 1]):
+            earlier += np.log((at_nodes @ lines[before]).prod(axis=0))
+            now = slice(*np.searchsorted(members, [block.start, block.stop]))
+            sums[members[now]] += weights[now] @ earlier
+    return sums.reshape(slope.shape)
+
+
+def _bands(values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Bands that cover the positive ``values``: the places of those in each, its nodes, and their weights for each."""
+    places = np.flatnonzero(values > 0)
+    while places.size:
+        logs = np.log(values[places])
+        centre, inside = logs.min() + 1, logs <= logs.min() + 2
+        yield places[inside], np.exp(centre + _NODES), chebvander(logs[inside] - centre, len(_NODES) - 1) @ _FROM_NODES
+        places = places[~inside]
 
 
 def _pool_days(batches: Iterator[pa.RecordBatch], days: np.ndarray) -> Iterator[pa.RecordBatch]:
