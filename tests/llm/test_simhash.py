@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.llm.corpus import awkward_rows, documents, prose, smallest_reachable, words_of
 from tests.support import records, tuples
+from tickstrata import tuning
 from tickstrata.llm import queries, simhash
 from tickstrata.llm.clusters import with_component_id
 from tickstrata.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicates
@@ -138,6 +139,34 @@ def test_following_a_chain_of_links_broadcasts_nothing(spark, broadcasts_of):
     assert broadcasts_of(lambda: with_component_id(nodes, links)) == set()
 
 
+@pytest.fixture
+def salted_broadcasts_of(spark, broadcasts_of):
+    """As ``broadcasts_of``, with small groups hot, and with the broadcasts that Spark decides on while a step runs."""
+    frame = type(spark.range(0))
+    explain = frame.explain
+
+    def run_and_explain(rows, mode):
+        rows.collect()
+        explain(rows, mode)
+
+    spark.conf.set(tuning.BLOCK_ROWS, 7)
+    with mock.patch.object(frame, "explain", run_and_explain):
+        yield broadcasts_of
+    spark.conf.unset(tuning.BLOCK_ROWS)
+
+
+def test_a_large_group_of_copies_adds_only_hot_keys_to_the_broadcasts(spark, salted_broadcasts_of):
+    rows = documents(spark, [(number, prose(min(number, 10), 50)) for number in range(30)])
+    assert salted_broadcasts_of(lambda: near_duplicates(rows)) == {("segment", "blocks"), ("_other_node", "_salts")}
+
+
+def test_following_the_links_of_a_hub_broadcasts_only_hot_keys(spark, salted_broadcasts_of):
+    nodes = spark.range(30).selectExpr("id AS node", "id AS least_id")
+    links = spark.range(2, 30).selectExpr("id AS node", "1L AS centre").union(spark.sql("SELECT 1L, 0L"))
+    hot_keys = {("_other_lesser", "_salts"), ("_other_component", "_salts")}
+    assert salted_broadcasts_of(lambda: with_component_id(nodes, links)) == hot_keys
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicates(documents(spark, [])).collect() == drop_near_duplicates(documents(spark, [])).collect() == []
 
