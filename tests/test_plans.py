@@ -13,7 +13,7 @@ from tests.test_queries_match_sql import QUERIES, STATEMENTS
 from tickstrata import tuning
 from tickstrata.operators.matching import Batch, Lookup
 from tickstrata.operators.parallelism import spread
-from tickstrata.operators.skew import SALT, Groups
+from tickstrata.operators.skew import SALT, Groups, salted_join
 from tickstrata.plans import expectations
 from tickstrata.plans.build import bronze_to_check
 from tickstrata.plans.environments import build_environment
@@ -146,6 +146,18 @@ def test_only_hot_keys_are_salted(spark, as_if_huge):
     assert (copied.count(), dealt.join(copied, ["name", SALT]).count()) == (50 + 10, 3000)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_broadcasts_its_hot_keys_and_neither_side(spark, plan_of, request, how):
+    spark.conf.set(tuning.BLOCK_ROWS, 100)
+    request.addfinalizer(lambda: spark.conf.unset(tuning.BLOCK_ROWS))
+    rows = spark.range(900).selectExpr("id", "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id % 50 END AS name")
+    partners = spark.range(80).selectExpr("id AS label", "nullif(id % 40, 0) AS name")
+    joined, plain = salted_join(rows, partners, ["name"], "id", how), rows.join(partners, "name", how)
+    assert joined.columns == plain.columns and Counter(joined.collect()) == Counter(plain.collect())
+    broadcasts = re.findall(r"\) BroadcastExchange\nInput.*", plan_of(joined))
+    assert {tuple(re.findall(r"(\w+)#", each)) for each in broadcasts} == {("_other_name", "_salts")}
+
+
 def test_only_narrow_scans_are_spread(spark):
     narrow, wide = spark.range(10, numPartitions=1), spark.range(10, numPartitions=5)
     assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism

@@ -46,7 +46,7 @@ class Groups:
         salts = F.coalesce("_salts", F.lit(1))
         dealt = hot.join_to(self._rows, row_id, "left").withColumn(SALT, F.pmod(F.hash(row_id), salts))
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-        copied = partners.join(hot.rows, self._keys, "left").withColumn(SALT, every_salt)
+        copied = hot.join_to(partners, self._keys[0], "left").withColumn(SALT, every_salt)
         return dealt.drop("_salts"), copied.drop("_salts")
 
 
@@ -55,7 +55,10 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows``, of which one key may hold any share, with ``partners``, of which a key has few.
 
-    ``rows`` is read more than once; materialize it if it is costly.
+    ``rows`` is read more than once; materialize it if it is costly. If a key is hot, the sides are merged and only
+    the hot keys are broadcast: a hint on ``partners`` ends at the join that looks up their salts, and Spark would
+    be free to broadcast either side.
     """
-    dealt, copied = Groups(rows, keys).salted(partners, row_id)
-    return dealt.join(copied, [*keys, SALT], how).drop(SALT)
+    groups = Groups(rows, keys)
+    dealt, copied = groups.salted(partners, row_id)
+    return dealt.join(copied.hint("merge") if groups.any_hot else copied, [*keys, SALT], how).drop(SALT)
